@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,32 +11,28 @@ from pyspark.sql import functions as F
 MEAN_DECIMALS = 2
 RATIO_DECIMALS = 4
 
-# In the numbering of ``weekday``, which starts with Monday as 0.
-_SATURDAY = 5
+# Saturday and Sunday in the numbering of ``weekday``, which starts with Monday as 0.
+_WEEKEND = (5, 6)
 
 
 def _rounded(number: str, decimals: int) -> str:
     """Scale, round half to even, scale back. ``round`` and ``bround`` both differ from this on ties."""
-    return f"rint(({number}) * 1e{decimals}) / 1e{decimals}"
+    return f"rint({number} * 1e{decimals}) / 1e{decimals}"
 
 
-def _total(days: Sequence[str]) -> str:
-    """Null on overflow, so that one absurd row cannot end a job."""
-    total = f"coalesce({days[0]}, 0)"
-    for day in days[1:]:
-        total = f"try_add({total}, coalesce({day}, 0))"
-    return total
+def _sum(days: Iterable[str]) -> str:
+    return " + ".join(f"coalesce(double({day}), 0D)" for day in days)
 
 
 def window_total(days: Sequence[str]) -> Column:
-    """The sum, with lost days counting as 0."""
-    return F.expr(_total(days))
+    """The sum, with lost days counting as 0. Null on overflow, so that one absurd row cannot end a job."""
+    return F.expr(reduce("try_add({}, {})".format, [f"coalesce({day}, 0)" for day in days]))
 
 
 def window_mean(days: Sequence[str]) -> Column:
     """The mean of the days that are not null; null if all are."""
-    present = " + ".join(f"int({day} IS NOT NULL)" for day in days)
-    return F.expr(_rounded(f"try_divide({_total(days)}, {present})", MEAN_DECIMALS))
+    present = " + ".join(f"double({day} IS NOT NULL)" for day in days)
+    return F.expr(_rounded(f"try_divide({_sum(days)}, {present})", MEAN_DECIMALS))
 
 
 def last_to_first_ratio(days: Sequence[str]) -> Column:
@@ -47,7 +44,8 @@ def last_to_first_ratio(days: Sequence[str]) -> Column:
 def weekend_ratio(days: Sequence[str], opening_date: str) -> Column:
     """The share of Saturdays and Sundays; 0 without an opening date or a positive total."""
     weekend = [
-        f"IF((weekday({opening_date}) + {elapsed}) % 7 >= {_SATURDAY}, {day}, 0)" for elapsed, day in enumerate(days)
+        f"IF(weekday({opening_date}) IN {tuple((free - elapsed) % 7 for free in _WEEKEND)}, {day}, 0)"
+        for elapsed, day in enumerate(days)
     ]
-    share = _rounded(f"try_divide({_total(weekend)}, greatest({_total(days)}, 0))", RATIO_DECIMALS)
+    share = _rounded(f"try_divide({_sum(weekend)}, greatest({_sum(days)}, 0D))", RATIO_DECIMALS)
     return F.expr(f"coalesce({share}, 0D)")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from launchcurve.functions import features as formulas
 from launchcurve.functions.numbers import as_vector, none_null
 from launchcurve.functions.text import compact_date, parse_archived_date
-from launchcurve.operators.grouped import approximate_quantiles, exact_quantiles
+from launchcurve.operators.grouped import approximate_quantiles, evaluate_once, exact_quantiles
 from launchcurve.schemas import (
     DERIVED_FEATURES,
     FEATURES,
@@ -43,8 +43,11 @@ def _derived(daily_value: str, n_days: int, opening_date: str) -> dict[str, Colu
 def with_features(first_weeks: DataFrame, n_days: int = WEEK) -> DataFrame:
     """Add the derived features and keep all other columns. Needs no shuffle."""
     require_columns(first_weeks.columns, first_week_columns(n_days), "the first-week table")
-    dated = first_weeks.withColumn("opening_date", parse_archived_date("open_dt"))
-    return dated.withColumns(_derived("day{day}_{measure}", n_days, "opening_date")).drop("opening_date")
+    derived = _derived("day{day}_{measure}", n_days, "opening_date")
+    means = {name: derived.pop(name) for name in MEAN_FEATURES}
+    # In a single step, Spark would generate a method too long for the JVM to compile.
+    averaged = evaluate_once(first_weeks, opening_date=parse_archived_date("open_dt"), **means)
+    return evaluate_once(averaged, **derived).drop("opening_date")
 
 
 def feature_table(first_weeks: DataFrame, n_days: int = WEEK) -> DataFrame:
@@ -68,7 +71,8 @@ def window_features(film_openings: DataFrame, windows: Sequence[int]) -> DataFra
             TARGET,
         )
         rows.append(F.when(none_null([*days, TARGET]), row))
-    return film_openings.withColumns(opening_dates).select(F.inline(F.array(*rows))).where("n_days IS NOT NULL")
+    per_film = film_openings.withColumns(opening_dates).select(F.array(*rows).alias("windows"))
+    return per_film.select(F.inline_outer("windows")).where("n_days IS NOT NULL")
 
 
 def scorable_films(films: DataFrame) -> DataFrame:
