@@ -55,7 +55,7 @@ HELP = {
     "chart": "raw chart: a table or, for batch jobs, a chart store",
     "dropout_rate": "share of hidden units dropped in training",
     "epoch_losses": "landing folder of losses per trial and epoch",
-    "feed_csv": "CSV file, or folder named *.csv, with a date column and the feed's field names",
+    "feed_csv": "CSV file, or folder of them, with a date column and the feed's field names",
     "files_per_batch": "most files to take in one batch",
     "films": "feature table or first-week table",
     "first_weeks": "first-week table",

@@ -11,33 +11,43 @@ from pyspark.sql import functions as F
 
 from launchcurve.errors import NoFilmsError
 from launchcurve.functions.forecast import to_admissions
-from launchcurve.learning.vectors import as_matrix, sum_vectors
+from launchcurve.learning.vectors import as_matrix
 from launchcurve.schemas import FEATURES
 
 # Directions in which the films vary less than this, relative to the widest, count as not varying.
-RANK_TOLERANCE = 1e-12
+RANK_TOLERANCE = 1e-10
 
-_TERMS = len(FEATURES) + 1
+# The tasks' factors are merged into this many, of 18 by 18 numbers each, before they are fetched.
+MERGED_FACTORS = 8
+
+_TERMS = ("1", *[f"features[{position}]" for position in range(len(FEATURES))])
+_EQUATIONS = "equation ARRAY<DOUBLE>"
 
 
 def linear_forecasts(matrix: DataFrame) -> DataFrame:
     """Fit the label on the training rows of a training matrix, and add ``pred_log`` and ``forecast`` to all.
 
-    The weekly total is the sum of seven other features, so the normal equations are singular.
-    Spark ML would then fall back on an iterative solver; their minimum-norm solution is exact.
+    The weekly total is the sum of seven other features, and on such a singular problem Spark ML
+    falls back on an iterative solver. A distributed QR factorisation (Demmel et al., 2012) solves
+    it exactly, in one pass.
     """
-    training = matrix.where("split_name = 'train'").select("features", "label")
-    totals = sum_vectors(training, _normal_equations, _TERMS * (_TERMS + 1))
-    if not totals:
+    equations = matrix.where("split_name = 'train'").selectExpr("concat(array(1D), features, array(label)) AS equation")
+    per_task = equations.mapInArrow(_condensed, _EQUATIONS)
+    factors = per_task.repartition(MERGED_FACTORS).mapInArrow(_condensed, _EQUATIONS).toArrow()
+    if not len(factors):
         raise NoFilmsError("there are no usable films to train on")
-    equations = totals[0].reshape(_TERMS, -1)
-    varying = np.flatnonzero(equations.diagonal())
-    solution = np.linalg.lstsq(equations[np.ix_(varying, varying)], equations[varying, -1], rcond=RANK_TOLERANCE)[0]
-    terms = ["1", *[f"features[{position}]" for position in range(len(FEATURES))]]
-    line = " + ".join(f"{weight!r}D * {terms[term]}" for term, weight in zip(varying, solution.tolist()))
+    system = as_matrix(factors["equation"], len(_TERMS) + 1)
+    weights = np.linalg.lstsq(system[:, :-1], system[:, -1], rcond=RANK_TOLERANCE)[0]
+    # Other values of a constant feature are scaled to huge numbers, so its weight must be exactly 0.
+    weights[~system[:, :-1].any(axis=0)] = 0
+    line = " + ".join(f"{weight!r}D * {term}" for weight, term in zip(weights.tolist(), _TERMS))
     return matrix.withColumn("pred_log", F.expr(line)).withColumn("forecast", to_admissions("pred_log"))
 
 
-def _normal_equations(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-    columns = np.column_stack([np.ones(len(batch)), as_matrix(batch["features"], len(FEATURES)), batch["label"]])
-    yield 0, (columns[:, :_TERMS].T @ columns).ravel()
+def _condensed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Any number of equations as one triangle of them with the same least-squares solutions."""
+    factor = np.empty((0, len(_TERMS) + 1))
+    for batch in batches:
+        factor = np.linalg.qr(np.vstack([factor, as_matrix(batch["equation"], factor.shape[1])]), mode="r")
+    if len(factor):
+        yield pa.record_batch({"equation": list(factor)})

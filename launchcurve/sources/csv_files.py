@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from launchcurve.sources import files
 
 # Titles may hold line breaks, so a file cannot be split for reading; short files keep it parallel.
 ROWS_PER_FILE = 1_000_000
@@ -12,24 +15,28 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
 }
 
 
-def reader(spark: SparkSession, line_end: str | None = "\n") -> DataFrameReader:
-    """Empty fields are read as null.
+def read(spark: SparkSession, location: str, schema: StructType | None = None) -> DataFrame:
+    """Empty fields are read as null. Without a schema, the header names the columns and all are text.
 
-    With ``line_end=None`` the line ending is detected, for files of other programs; carriage
-    returns inside a value may then come back as line feeds.
+    The line ending is taken from the first header. Left to detect it, the parser would also
+    rewrite line breaks inside values.
     """
-    lines = {"lineSep": line_end} if line_end else {}
-    return spark.read.format("csv").options(**_DIALECT, **lines, multiLine=True)
+    line_end = "\r\n" if files.first_line(spark, location).endswith(b"\r") else "\n"
+    return spark.read.options(**_DIALECT, lineSep=line_end, multiLine=True).csv(location, schema)
 
 
 def writer(rows: DataFrame) -> DataFrameWriter:
     """Null, empty text and NaN are all written as an empty field."""
     numbers = {name: F.expr(f"nanvl({name}, NULL)") for name, kind in rows.dtypes if kind == "double"}
-    options = {**_DIALECT, "lineSep": "\n", "quoteAll": True, "maxRecordsPerFile": ROWS_PER_FILE}
-    return rows.withColumns(numbers).write.format("csv").options(**options)
+    return (
+        rows.withColumns(numbers)
+        .write.format("csv")
+        .options(**_DIALECT, lineSep="\n", quoteAll=True, maxRecordsPerFile=ROWS_PER_FILE)
+        .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    )

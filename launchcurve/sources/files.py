@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+from launchcurve.errors import MissingInputError
+
+_LONGEST_HEADER = 1 << 14
+
 
 def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
@@ -15,9 +20,10 @@ def glob_escape(location: str) -> str:
     return re.sub(r"([\\*?\[\]{},])", r"\\\1", location)
 
 
-def exists(spark: SparkSession, location: str) -> bool:
+def require(spark: SparkSession, location: str) -> None:
     system, path = _resolve(spark, location)
-    return system.exists(path)
+    if not system.exists(path):
+        raise MissingInputError(f"nothing is stored at {location}")
 
 
 def is_file(spark: SparkSession, location: str) -> bool:
@@ -39,20 +45,26 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 def write_text(spark: SparkSession, location: str, text: str = "") -> None:
     """Create a file; fails if it is already there."""
     system, path = _resolve(spark, location)
-    stream = system.create(path, False)
-    try:
+    with closing(system.create(path, False)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
 
 
 def read_text(spark: SparkSession, location: str) -> str:
     system, path = _resolve(spark, location)
-    stream = system.open(path)
-    try:
+    with closing(system.open(path)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
+
+
+def first_line(spark: SparkSession, location: str) -> bytes:
+    """What precedes the first line feed of a file, or of any one data file below a folder."""
+    system, path = _resolve(spark, location)
+    listing = system.listFiles(path, True)
+    while listing.hasNext():
+        status = listing.next()
+        if status.getLen() and not status.getPath().getName().startswith(("_", ".")):
+            with closing(system.open(status.getPath())) as stream:
+                return bytes(stream.readNBytes(_LONGEST_HEADER)).partition(b"\n")[0]
+    return b""
 
 
 def _resolve(spark: SparkSession, location: str):

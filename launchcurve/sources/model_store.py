@@ -7,7 +7,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from launchcurve import schemas
-from launchcurve.errors import MissingInputError
 from launchcurve.sources import files, tables
 from launchcurve.sources.commits import CommitLog
 
@@ -38,7 +37,6 @@ def load_models(spark: SparkSession, location: str) -> Models:
     if not commits:
         return Models(tables.MODEL_CONFIGS.load(spark, location), tables.MODEL_WEIGHTS.load(spark, location))
     metadata = files.join(commits[-1].folder, METADATA)
-    if not files.exists(spark, metadata):
-        raise MissingInputError(f"the models at {location} have no metadata")
+    files.require(spark, metadata)
     configs = spark.read.schema(schemas.MODEL_CONFIGS).json(metadata, mode="FAILFAST")
     return Models(configs, tables.MODEL_WEIGHTS.load(spark, commits[-1].folder))

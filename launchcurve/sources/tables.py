@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from launchcurve import schemas
-from launchcurve.errors import MissingInputError
 from launchcurve.sources import csv_files, files
 
 FORMATS = ("parquet", "csv")
@@ -42,11 +41,11 @@ class Table:
         declared = {field.name: field for field in self.schema}
         in_file_order = StructType([declared.get(name, StructField(name, StringType())) for name in found])
         absent = {name: F.lit(None).cast(declared[name].dataType) for name in self.optional if name not in found}
-        return csv_files.reader(spark).schema(in_file_order).load(location).withColumns(absent).select(*declared)
+        return csv_files.read(spark, location, in_file_order).withColumns(absent).select(*declared)
 
     def stream(self, spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
         """Read the Parquet files of a landing folder as they arrive. A single file works too."""
-        _require(spark, location)
+        files.require(spark, location)
         if files.is_file(spark, location):
             # The file source takes a folder or a pattern, but not the path of one file.
             folder, _, name = files.qualified(spark, location).rpartition("/")
@@ -86,8 +85,8 @@ def is_csv(location: str) -> bool:
 
 def column_names(spark: SparkSession, location: str) -> list[str]:
     """The columns that a stored table has, from one file's footer or header."""
-    _require(spark, location)
-    return (csv_files.reader(spark).load(location) if is_csv(location) else spark.read.parquet(location)).columns
+    files.require(spark, location)
+    return (csv_files.read(spark, location) if is_csv(location) else spark.read.parquet(location)).columns
 
 
 def write_table(
@@ -99,16 +98,10 @@ def write_table(
     ``rows`` has are replaced.
     """
     spark, location = rows.sparkSession, location_of(folder, name, table_format)
-    if is_csv(location):
-        writer, reader = csv_files.writer(rows), csv_files.reader(spark)
-    else:
-        writer, reader = rows.write.format("parquet"), spark.read.format("parquet")
+    writer = csv_files.writer(rows) if is_csv(location) else rows.write.format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
     writer.mode("overwrite").save(location)
-    return reader.schema(rows.schema).load(location).select(*rows.columns)
-
-
-def _require(spark: SparkSession, location: str) -> None:
-    if not files.exists(spark, location):
-        raise MissingInputError(f"nothing is stored at {location}")
+    if is_csv(location):
+        return csv_files.read(spark, location, rows.schema).select(*rows.columns)
+    return spark.read.schema(rows.schema).parquet(location).select(*rows.columns)
