@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 
 from launchcurve.errors import JobError
 from launchcurve.plans import collect, daily, features, forecast, report, train, tune
+from launchcurve.queries import catalogue
 from launchcurve.session import build_session
 from launchcurve.streaming import feeds, films, trials
 
@@ -47,12 +48,14 @@ JOBS = (
     trials.stream_early_stop,
     trials.stream_leaderboard,
     trials.stream_holdout_metrics,
+    catalogue.query,
 )
 
 HELP = {
     "archive": "chart table that a new store starts from; read in place and never changed",
     "batch_size": "films per training batch",
     "chart": "raw chart: a table or, for batch jobs, a chart store",
+    "data_dir": "folder of NAME.parquet tables",
     "dropout_rate": "share of hidden units dropped in training",
     "epoch_losses": "landing folder of losses per trial and epoch",
     "feed_csv": "CSV file, or folder of them, with a date column and the feed's field names",
@@ -67,6 +70,7 @@ HELP = {
     "max_epochs": "most epochs of a fit",
     "model_id": "id to save the model under",
     "models": "saved models, or a folder with the two model tables",
+    "name": f"one of {', '.join(sorted(catalogue.QUERIES))}",
     "num_layers": "number of hidden layers",
     "output": "folder in which the job replaces its own tables",
     "patience": "epochs without a lower validation loss that end a fit",

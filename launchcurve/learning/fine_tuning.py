@@ -40,6 +40,9 @@ def fine_tune(
     state[0] = start.vector
     network = Network(state[0], *start.dimensions)
     examples = materialize(usable_films.select("features", log_label(TARGET).alias("label")))
+    if examples.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
+        # Every step costs far more than a scan, so even a few files are worth spreading over all cores.
+        examples = materialize(examples.repartition(spark.sparkContext.defaultParallelism))
 
     losses = []
     for step in range(steps + 1):

@@ -25,7 +25,7 @@ BROADCAST_MODELS = 1_000
 BROADCAST_BYTES = 64 << 20
 
 # Otherwise a model meets its rows in slices of about this many.
-SLICE_ROWS = 100_000
+SLICE_ROWS = 500_000
 
 _OUTPUT = StructType([StructField("pred_log", DoubleType()), StructField("claimed_mape", DoubleType())])
 _CONFIG = (
@@ -130,12 +130,14 @@ class Scorer:
             return part.append_column("_output", _outputs(configs, part["model_id"], part["features"]))
 
         slices = rows.groupBy("model_id").agg(F.expr(f"ceil(count(*) / {self._slice_rows}) AS _slices"))
-        sliced = join_summary(rows, slices, ["model_id"]).withColumn("_slice", F.pmod(F.xxhash64(*rows.columns), "_slices"))
+        own_slice = F.pmod(F.xxhash64(*rows.columns), "_slices")
+        sliced = join_summary(rows, slices, ["model_id"]).withColumn("_slice", own_slice)
         copies = self._configs.join(slices, "model_id").selectExpr("*", "explode(sequence(0, _slices - 1)) AS _slice")
-        # Spread first, so that many tasks copy the weights of a model that has many slices.
-        weights = copies.repartition("model_id", "_slice").join(self._weights, "model_id")
-        paired = sliced.groupBy("model_id", "_slice").cogroup(weights.toDF(*weights.columns).groupBy("model_id", "_slice"))
-        return paired.applyInArrow(score_slice, StructType([*sliced.schema.toNullable(), StructField("_output", _OUTPUT)]))
+        weights = copies.join(self._weights.hint("merge"), "model_id")
+        # Renaming gives this side keys of its own, although both sides descend from ``rows``.
+        weights = weights.toDF(*weights.columns)
+        paired = sliced.groupBy("model_id", "_slice").cogroup(weights.groupBy("model_id", "_slice"))
+        return paired.applyInArrow(score_slice, sliced.schema.toNullable().add("_output", _OUTPUT))
 
 
 def _outputs(configs: Mapping[int, Mapping], model_ids: pa.Array, features: pa.Array) -> pa.Array:
@@ -147,4 +149,5 @@ def _outputs(configs: Mapping[int, Mapping], model_ids: pa.Array, features: pa.A
             config, own = configs[model_id], ids == model_id
             network = Network(config["vector"], config["num_layers"], config["hidden_units"])
             pred_log[own], mape[own] = network.predict(network_inputs(config, matrix[own])), config["mape"]
-    return pa.StructArray.from_arrays([pa.array(values, from_pandas=True) for values in (pred_log, mape)], _OUTPUT.names)
+    columns = [pa.array(values, mask=np.isnan(values)) for values in (pred_log, mape)]
+    return pa.StructArray.from_arrays(columns, _OUTPUT.names)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Groups up to this size may be held in one aggregation buffer.
-BUFFERED_VALUES = 100_000
+BUFFERED_VALUES = 50_000
 SKETCH_ACCURACY = 2_000
 
 
@@ -22,12 +22,13 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()]))))
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Give each row the columns of its group's summary. Without keys, there is one summary row.
 
     Adaptive execution splits a hot key only if both sides of a join come straight from a shuffle.
     A summary that is still partitioned by its grouping keys does not, and the hot group would meet
-    it in one task. Joining on the packed keys gives the summary a shuffle of its own.
+    it in one task. Joining on the packed keys gives the summary a shuffle of its own. A left join
+    also ensures that, if Spark broadcasts a side, it is never the rows.
     """
     added = [name for name in summary.columns if name not in keys]
     if not keys:
@@ -61,7 +62,7 @@ def exact_quantiles(
     rows = rows.withColumn("_value", F.col(value).cast("double"))
     largest = rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
     if largest > buffered_values:
-        rows = _narrowed(rows, keys, sorted(fractions.values()), accuracy=10 * math.isqrt(largest))
+        rows = _narrowed(rows, keys, sorted(fractions.values()), accuracy=max(SKETCH_ACCURACY, math.isqrt(largest)))
     return _with_quantiles(rows, keys, F.percentile("_value", list(fractions.values())), fractions, aggregates)
 
 
@@ -93,4 +94,4 @@ def _narrowed(rows: DataFrame, keys: Sequence[str], fractions: list[float], accu
         f"WHEN _value <= _edges[{low + 1}] THEN greatest(_value, _edges[{low}])" for low in range(0, len(edges), 2)
     )
     moved = f"CASE WHEN _edges IS NULL OR _value IS NULL THEN _value {into_bracket} ELSE _edges[{len(edges) - 1}] END"
-    return join_summary(rows, brackets, keys, "left").withColumn("_value", F.expr(moved))
+    return join_summary(rows, brackets, keys).withColumn("_value", F.expr(moved))

@@ -59,7 +59,7 @@ def verdicts(trials: DataFrame, patience: int = PATIENCE, max_epochs: int = MAX_
     """Whether each trial should 'stop', has 'finished' or is still 'running'."""
     return _walked(trials.withColumn("patience", F.lit(patience))).selectExpr(
         "trial_id",
-        f"CASE WHEN stopped_early THEN 'stop' WHEN stop_epoch = {max_epochs} THEN 'finished' ELSE 'running' END AS verdict",
+        f"IF(stopped_early, 'stop', IF(stop_epoch = {max_epochs}, 'finished', 'running')) AS verdict",
         "stop_epoch AS last_epoch",
         "best_epoch",
         "best_val_loss",
@@ -83,7 +83,8 @@ def patience_sweep(trials: DataFrame, settings: Sequence[int]) -> DataFrame:
         )
     )
     every_setting = trials.sparkSession.range(1, numPartitions=1).select(patience)
-    return every_setting.join(totals, "patience", "left").fillna(0, ["trials", "stopped", "epochs_saved", "missed_best"])
+    counts = ["trials", "stopped", "epochs_saved", "missed_best"]
+    return every_setting.join(totals, "patience", "left").fillna(0, counts)
 
 
 def curves_by_rate(epoch_losses: DataFrame, trial_log: DataFrame) -> DataFrame:

@@ -42,7 +42,8 @@ def with_split(
     drawn = films.withColumn("_draw", F.expr(f"struct(xxhash64({seed}L, movie_cd) AS hash, movie_cd)"))
     borders = _borders(drawn.select(*keys, "_draw"), keys, shares)
     choice = " ".join(f"WHEN _draw < _after_{name} THEN '{name}'" for name in shares)
-    return join_summary(drawn, borders, keys).selectExpr(*films.columns, f"CASE {choice} ELSE '{rest}' END AS split_name")
+    split_name = f"CASE {choice} ELSE '{rest}' END AS split_name"
+    return join_summary(drawn, borders, keys).selectExpr(*films.columns, split_name)
 
 
 def _borders(draws: DataFrame, keys: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
@@ -51,19 +52,25 @@ def _borders(draws: DataFrame, keys: Sequence[str], shares: Mapping[str, float])
     in_order = Window.partitionBy(*keys).orderBy("bucket")
     everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ends = accumulate((f"floor(total * {share}D)" for share in shares.values()), "{} + {}".format)
-    places = ", ".join(f"'{name}', {end} - through + count + 1" for name, end in zip(shares, ends))
-    border_buckets = (
+    # For each set: the range that holds the film after its last one, and that film's place within it.
+    located = [
+        F.expr(f"min(struct(bucket, {end} - through + count + 1 AS place)) FILTER (WHERE through > {end}) AS {name}")
+        for name, end in zip(shares, ends)
+    ]
+    locations = (
         draws.groupBy(*keys, "bucket")
         .count()
         .withColumns({"through": F.sum("count").over(in_order), "total": F.sum("count").over(everything)})
-        .selectExpr(*keys, "bucket", "count", f"stack({len(shares)}, {places}) AS (set_name, border_place)")
-        .where("border_place BETWEEN 1 AND count")
+        .groupBy(*keys)
+        .agg(*located)
     )
-    place = F.row_number().over(Window.partitionBy(*keys, "set_name").orderBy("_draw"))
+    sets = ", ".join(f"'{name}', {name}" for name in shares)
     return (
-        draws.join(border_buckets, [*keys, "bucket"])
-        .withColumn("place", place)
-        .where("place = border_place")
+        join_summary(draws, locations, keys)
+        .selectExpr(*draws.columns, f"stack({len(shares)}, {sets}) AS (set_name, border)")
+        .where("bucket = border.bucket")
+        .withColumn("place", F.row_number().over(Window.partitionBy(*keys, "set_name").orderBy("_draw")))
+        .where("place = border.place")
         .groupBy(*keys)
         .agg(*[F.expr(f"min(_draw) FILTER (WHERE set_name = '{name}') AS _after_{name}") for name in shares])
     )

@@ -58,8 +58,9 @@ def drift(features: DataFrame, configs: DataFrame) -> DataFrame:
     """Per model and feature, how many deviations the valid requests lie from the model's scaler."""
     valid = features.where("status = 'ok'").select("model_id", as_vector(FEATURES).alias("features"))
     scaled = join_summary(valid, configs.select("model_id", "feature_mean", "feature_std"), ["model_id"])
+    if_model_known = F.when(F.isnotnull("feature_mean"), standardised())
     described = (
-        scaled.select("model_id", F.posexplode(standardised()).alias("feature", "z"))
+        scaled.select("model_id", F.posexplode(if_model_known).alias("feature", "z"))
         .groupBy("model_id", "feature")
         .agg(
             F.expr("count(*) AS requests"),

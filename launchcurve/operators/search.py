@@ -100,13 +100,13 @@ def candidates(top: DataFrame, search_space: DataFrame) -> DataFrame:
     pool, or nothing at all if it is not in the pool itself.
     """
     beside = Window.partitionBy("param_name").orderBy("pool_pos").rowsBetween(-1, 1)
-    neighbours = search_space.select("param_name", "param_value", F.collect_list("param_value").over(beside).alias("near"))
+    neighbours = search_space.withColumn("near", F.collect_list("param_value").over(beside))
     multiples = ", ".join(f"param_value * {factor}D" for factor in RATE_FACTORS)
     rates = f"filter(array({multiples}), rate -> rate BETWEEN {RATE_LIMITS[0]}D AND {RATE_LIMITS[1]}D)"
     widened = (
         parameter_values(top, "search_id")
         .join(neighbours, ["param_name", "param_value"], "left")
-        .selectExpr("search_id", "param_name", f"explode_outer(IF(param_name = 'learning_rate', {rates}, near)) AS value")
+        .selectExpr("*", f"explode_outer(IF(param_name = 'learning_rate', {rates}, near)) AS value")
     )
     lists = [
         F.expr(f"sort_array(collect_set({kind}(value)) FILTER (WHERE param_name = '{name}')) AS {name}")

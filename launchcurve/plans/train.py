@@ -17,7 +17,6 @@ from launchcurve.learning.training_set import TrainingSet
 from launchcurve.operators import bundles, evaluation, features
 from launchcurve.operators import films as charted
 from launchcurve.operators.chart import clean_rows
-from launchcurve.operators.grouped import join_summary
 from launchcurve.schemas import DERIVED_FEATURES, TARGET, VALIDATION_SCORES
 from launchcurve.sources import files, tables
 from launchcurve.sources.chart_store import read_chart
@@ -67,8 +66,10 @@ def yearly_backtest(
     options: TrainingOptions = TrainingOptions(),
 ) -> DataFrame:
     """Forecast each year's films with a network that has seen only earlier years."""
-    data = TrainingSet.of_split_films(cohorts.by_year(read_usable_films(spark, films, "open_year"), options.seed), options)
-    scored = Scorer(trainer.as_models(data, fit_and_log(data, parameters))).score(data.films.where("split_name = 'test'"))
+    usable = read_usable_films(spark, films, "open_year")
+    data = TrainingSet.of_split_films(cohorts.by_year(usable, options.seed), options)
+    scorer = Scorer(trainer.as_models(data, fit_and_log(data, parameters)))
+    scored = scorer.score(data.films.where("split_name = 'test'"))
     forecasts = scored.select("movie_cd", "open_year", TARGET, "earlier_films", "forecast")
     return tables.write_table(forecasts, output, "yearly_backtest")
 
@@ -123,7 +124,7 @@ def publish_models(data: TrainingSet, parameters: Hyperparameters, output: str)
     untested = trainer.as_models(data, fits)
     tested = materialize(Scorer(untested).score(data.films.where("split_name = 'test'")).drop("features"))
     performance = tested.groupBy("model_id").agg(F.struct(*accuracy(TARGET, "forecast")).alias("test_performance"))
-    configs = untested.configs.drop("test_performance").join(performance, "model_id")
+    configs = data.join_per_model(untested.configs.drop("test_performance"), performance)
 
     tables.write_table(trainer.learning_curves(fits).drop("trial"), output, "learning_curve")
     tables.write_table(evaluation.predicted_vs_actual(tested, "model_id", TARGET), output, "predicted_vs_actual")
@@ -131,7 +132,7 @@ def publish_models(data: TrainingSet, parameters: Hyperparameters, output: str)
 
     saved = load_models(fits.sparkSession, files.join(output, MODELS))
     scores = saved.configs.select("model_id", "test_performance.*").toDF("model_id", *TEST_SCORES)
-    return join_summary(Scorer(saved).score(data.films), scores, ["model_id"])
+    return data.join_per_model(Scorer(saved).score(data.films), scores)
 
 
 def _stamped(models: Models) -> Models:

@@ -9,23 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from launchcurve.operators import collection, responses
 from launchcurve.operators.chart import clean_rows
 from launchcurve.plans.collect import collect
+from launchcurve.queries.inputs import RUN_DATE, new_collection
 from launchcurve.schemas import FEED_FIELDS
-from launchcurve.sources.scratch import new_folder
 from launchcurve.sources.tables import CHART_RESPONSES, DAILY_CHART, MARKETS
 
-RUN_DATE = datetime.date(2026, 1, 1)
-
-
-def new_collection(spark: SparkSession, data_dir: str, run_date: datetime.date) -> dict:
-    """The arguments of a collection run into a new store that starts from the folder's chart."""
-    return {
-        "markets": MARKETS.location(data_dir),
-        "responses": CHART_RESPONSES.location(data_dir),
-        "archive": DAILY_CHART.location(data_dir),
-        "store": new_folder(spark, "chart-store"),
-        "run_date": run_date,
-    }
-
 
 def collect_chart(spark: SparkSession, data_dir: str, run_date: datetime.date = RUN_DATE) -> DataFrame:
     """Run one collection, and return the rows that it appended to the chart."""

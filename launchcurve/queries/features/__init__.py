@@ -10,7 +10,7 @@ from launchcurve.operators import features, films, preparation
 from launchcurve.operators.chart import clean_rows
 from launchcurve.plans import daily
 from launchcurve.plans import features as jobs
-from launchcurve.queries.collection import RUN_DATE, new_collection
+from launchcurve.queries.inputs import RUN_DATE, archived_films, new_collection
 from launchcurve.schemas import TARGET
 from launchcurve.sources.scratch import materialize, new_folder
 from launchcurve.sources.tables import DAILY_CHART, FIRST_WEEKS
@@ -65,8 +65,3 @@ def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable films split, standardised by the training set, and labelled on the log scale."""
     usable = features.usable_films(archived_films(spark, data_dir)).select("movie_cd", "features", TARGET)
     return preparation.training_matrix(preparation.with_split(materialize(usable)))
-
-
-def archived_films(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The folder's archive of first weeks, with the derived features."""
-    return features.with_features(FIRST_WEEKS.load(spark, data_dir))

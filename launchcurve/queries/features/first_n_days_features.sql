@@ -16,7 +16,8 @@ SELECT n_days, movie_cd, strftime(opened, '%Y%m%d') AS open_dt,
             ELSE 0
        END AS last_to_first_ratio,
        CASE WHEN window_total > 0
-            THEN round_even(sum(IF(isodow(opened + day_offset - 1) >= 6, audi_cnt, 0)) / window_total * 10000, 0) / 10000
+            THEN round_even(sum(IF(isodow(opened + day_offset - 1) >= 6, audi_cnt, 0))
+                            / window_total * 10000, 0) / 10000
             ELSE 0
        END AS weekend_ratio,
        target_audience

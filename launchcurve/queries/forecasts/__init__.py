@@ -10,8 +10,7 @@ from launchcurve.learning.scoring import Scorer
 from launchcurve.operators import bundles, evaluation, features, requests
 from launchcurve.plans import daily
 from launchcurve.plans.forecast import forecast
-from launchcurve.queries.collection import RUN_DATE, new_collection
-from launchcurve.queries.features import archived_films
+from launchcurve.queries.inputs import RUN_DATE, archived_films, new_collection
 from launchcurve.schemas import TARGET
 from launchcurve.sources.model_store import load_models
 from launchcurve.sources.scratch import new_folder

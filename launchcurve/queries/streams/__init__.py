@@ -41,7 +41,8 @@ def stream_opening_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One answer for each request."""
-    answers = films.stream_forecasts(spark, tables.FORECAST_REQUESTS.location(data_dir), data_dir, _output(spark)).read()
+    requests = tables.FORECAST_REQUESTS.location(data_dir)
+    answers = films.stream_forecasts(spark, requests, data_dir, _output(spark)).read()
     return answers.select("request_id", "model_id", "status", "week1_total", "forecast", "lower_bound", "upper_bound")
 
 

@@ -1,6 +1,7 @@
 -- Each market's calls, cut into runs wherever they pause for more than 30 minutes.
 WITH paused AS (
-    SELECT *, fetched_at > lag(fetched_at) OVER (PARTITION BY market_id ORDER BY fetched_at) + INTERVAL 30 MINUTE AS pause
+    SELECT *,
+           fetched_at > lag(fetched_at) OVER (PARTITION BY market_id ORDER BY fetched_at) + INTERVAL 30 MINUTE AS pause
     FROM {{judged_responses}}
 ), numbered AS (
     SELECT *, count(*) FILTER (pause) OVER (PARTITION BY market_id ORDER BY fetched_at) AS run FROM paused

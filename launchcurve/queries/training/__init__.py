@@ -11,8 +11,8 @@ from launchcurve.learning.options import Hyperparameters, TrainingOptions
 from launchcurve.learning.scoring import Scorer
 from launchcurve.learning.training_set import TrainingSet
 from launchcurve.plans import daily, train, tune
-from launchcurve.queries.collection import RUN_DATE, new_collection
 from launchcurve.queries.features import training_matrix
+from launchcurve.queries.inputs import RUN_DATE, new_collection
 from launchcurve.schemas import TARGET
 from launchcurve.sources.scratch import materialize, new_folder
 from launchcurve.sources.tables import DAILY_CHART, FIRST_WEEKS, SEARCH_SPACE, TRIAL_LOG

@@ -67,7 +67,8 @@ def early_stop_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def patience_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training saved against validation loss given up, for several patience settings."""
-    return loss_histories.patience_sweep(loss_histories.histories(EPOCH_LOSSES.load(spark, data_dir)), PATIENCE_SETTINGS)
+    histories = loss_histories.histories(EPOCH_LOSSES.load(spark, data_dir))
+    return loss_histories.patience_sweep(histories, PATIENCE_SETTINGS)
 
 
 def loss_curves_by_rate(spark: SparkSession, data_dir: str) -> DataFrame:

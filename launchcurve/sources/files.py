@@ -17,7 +17,7 @@ def join(folder: str, *names: str) -> str:
 
 
 def glob_escape(location: str) -> str:
-    return re.sub(r"([\\*?\[\]{},])", r"\\\1", location)
+    return re.sub(r"([\\*?\[\]{},])", r"\\\1", str(location))
 
 
 def require(spark: SparkSession, location: str) -> None:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from launchcurve.operators import collection, collection_runs
 from launchcurve.operators import responses as feed
@@ -28,21 +27,12 @@ def stream_chart(
     chart = ChartStore(spark, store, archive)
     landing = tables.CHART_RESPONSES.stream(spark, responses, pace.files_per_batch)
     archived = materialize(collection.stored_dates(chart.archived()))
-    keys = list(feed.LIST_KEY)
 
     def add_lists(batch: DataFrame, _number: int) -> None:
-        appended = chart.appended().withColumn("streamed", F.expr("response_id IS NOT NULL AND run_date IS NULL"))
-        settled = archived.union(collection.stored_dates(appended.where("NOT streamed")))
-        held = appended.where("streamed AND list_pos = 1").selectExpr(*keys, "response_id AS held_id")
-        lists = materialize(
-            feed.first_lists(batch)
-            .join(settled, keys, "left_anti")
-            .join(held, keys, "left")
-            .where("held_id IS NULL OR response_id < held_id")
-        )
-        added, corrected = lists.selectExpr("count(*)", "count(held_id)").first()
+        lists = materialize(collection.lists_to_add(materialize(feed.first_lists(batch)), archived, chart.appended()))
+        added, corrected = lists.selectExpr("count(*)", "count(replaces)").first()
         if added:
-            withdrawn = lists.where("held_id IS NOT NULL").selectExpr("held_id AS response_id")
+            withdrawn = lists.where("replaces IS NOT NULL").selectExpr("replaces AS response_id")
             chart.append(feed.chart_rows(lists), withdrawn=withdrawn if corrected else None)
 
     runner.run(landing, store, add_lists, pace)

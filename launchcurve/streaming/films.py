@@ -28,7 +28,9 @@ def stream_film_features(spark: SparkSession, chart: str, output: str, pace: Pac
     )
 
 
-def stream_opening_forecasts(spark: SparkSession, chart: str, models: str, output: str, pace: Pace = Pace()) -> KeyedTable:
+def stream_opening_forecasts(
+    spark: SparkSession, chart: str, models: str, output: str, pace: Pace = Pace()
+) -> KeyedTable:
     """Forecast each film, with the newest usable model, as soon as its first week is complete."""
     scorer = Scorer(bundles.newest_usable(load_models(spark, models)))
 

@@ -24,7 +24,8 @@ def stream_early_stop(
 
     A late epoch can overturn a verdict, so the state is the trial's history up to ``max_epochs``.
     """
-    histories = loss_histories.histories(tables.EPOCH_LOSSES.stream(spark, epoch_losses, pace.files_per_batch), max_epochs)
+    losses = tables.EPOCH_LOSSES.stream(spark, epoch_losses, pace.files_per_batch)
+    histories = loss_histories.histories(losses, max_epochs)
     table = KeyedTable(spark, files.join(output, "trial_verdicts"), ["trial_id"])
     return runner.upsert(histories, table, pace, lambda trials: loss_histories.verdicts(trials, patience, max_epochs))
 

@@ -12,7 +12,8 @@ from launchcurve.sources import tables
 from tests import rows
 
 START = datetime.date(2025, 11, 20)
-NUMBERS = [None, "", " ", "x", "NaN", "inf", "12d", "1,234", "12.7", "-0.9", "120e-1", "+5", "１２", "\t7\n", "1e15", "5.", ".5"]
+NOT_NUMBERS = [None, "", " ", "x", "NaN", "inf", "12d", "1,234", "１２", "1e15"]
+UNTIDY_NUMBERS = ["12.7", "-0.9", "120e-1", "+5", "\t7\n", "5.", ".5"]
 DATES = [None, "", " ", "2025", "20250230", "2025/12/01", "2025-12-1", "00001201", "2025120", "19000101", "20251201 "]
 TITLES = [None, "", " 가을 ", 'a, "b"', "back\\slash\\", "two\nlines", "cr\r\nlf\r", "é 🎬", "#1", "NaN", "x" * 3000]
 NOT_FINITE = [None, math.nan, math.inf, -math.inf]
@@ -70,10 +71,8 @@ def _repeated(rng: Random, content: list[dict]) -> list[dict]:
 
 def _markets() -> list[dict]:
     windows = [(0, 400), (5, 30), (-4000, 20), (30, 5), (100, 200), (-2999, 0), (41, 41)]
-    return [
-        {"market_id": market, "collect_start": START + datetime.timedelta(a), "collect_end": START + datetime.timedelta(b)}
-        for market, (a, b) in enumerate(windows, 1)
-    ]
+    dates = [[START + datetime.timedelta(days) for days in window] for window in windows]
+    return [{"market_id": market, "collect_start": a, "collect_end": b} for market, (a, b) in enumerate(dates, 1)]
 
 
 def _listed(rng: Random) -> list[dict]:
@@ -84,12 +83,13 @@ def _listed(rng: Random) -> list[dict]:
         no_total = _sometimes(rng, {}, [{"audi_acc": None}])
         days = range(rng.choice([-1, 1, 1, 1, 9]), rng.choice([5, 8, 12, 18]))
         for row in rows.film_run(code, opened, days, market_id=rng.choice([1, 1, 2, 3, 99]), **no_total):
-            listed.append(row | {"audi_cnt": str(rng.choice([0, 100, 100, 160, 3200])), "rank_inten": str(rng.randint(-3, 3))})
+            admissions, move = rng.choice([0, 100, 100, 160, 3200]), rng.randint(-3, 3)
+            listed.append(row | {"audi_cnt": str(admissions), "rank_inten": str(move)})
     return listed
 
 
 def _dirtied(rng: Random, row: dict) -> dict:
-    row = row | {name: _sometimes(rng, row[name], NUMBERS, 0.04) for name in schemas.MEASURES}
+    row = row | {name: _sometimes(rng, row[name], NOT_NUMBERS + UNTIDY_NUMBERS, 0.04) for name in schemas.MEASURES}
     for name in ("chart_date", "open_dt"):
         harmless = [f" {row[name]}\t", f"-{row[name]}", row[name].replace("-", "")]
         row[name] = _sometimes(rng, _sometimes(rng, row[name], harmless), DATES, 0.02)
@@ -118,13 +118,15 @@ def _first_weeks(rng: Random) -> list[dict]:
             unusual = rng.choice([[None], [0], [None, 0, -5]])
             week |= {name: _sometimes(rng, week[name], unusual, chance) for name in schemas.daily_columns(measure)}
         opened = week["open_dt"]
-        week["open_dt"] = _sometimes(rng, opened, [*DATES, f"{opened}.0", f"\t{opened} ", f"{opened} .0", "2016-02-03"], 0.4)
+        untidy = [*DATES, f"{opened}.0", f"\t{opened} ", f"{opened} .0", "2016-02-03"]
+        week["open_dt"] = _sometimes(rng, opened, untidy, 0.4)
         week["target_audience"] = _sometimes(rng, week["target_audience"], [0, -1])
         week["movie_nm"] = rng.choice(TITLES)
     return weeks
 
 
 def _requests(rng: Random) -> list[dict]:
+    means = ("avg_screen", "avg_show", "avg_rank", "rank_trend")
     return [
         rows.request(
             number,
@@ -132,7 +134,7 @@ def _requests(rng: Random) -> list[dict]:
             model_id=rng.randint(0, 6),
             requested_at=rng.choice([rows.NOON, datetime.datetime(2025, 12, 31, 23, 59, 59, 999999)]),
             open_date=_sometimes(rng, rng.choice(["2024-02-29", " 20251231\t", "2-0-2-5-0-6-0-7"]), DATES, 0.4),
-            **{name: _sometimes(rng, 2.125, NOT_FINITE, 0.4) for name in ("avg_screen", "avg_show", "avg_rank", "rank_trend")},
+            **{name: _sometimes(rng, 2.125, NOT_FINITE, 0.4) for name in means},
         )
         for number in range(200)
     ]
@@ -164,9 +166,15 @@ def _trials(rng: Random) -> list[dict]:
     trials = []
     for (search_id, stage), size in sizes.items():
         for number in range(1, size + 1):
-            error = _sometimes(rng, float(rng.choice([10, 10, 11, 12, 14, 90])), NOT_FINITE, 1 if search_id == 6 else 0.15)
-            changes = {"trial_id": len(trials), "search_id": search_id, "stage": stage}
-            changes |= {"val_r2": rng.choice([*NOT_FINITE, 0.1 + 0.2]), "time_seconds": _sometimes(rng, 1.5, NOT_FINITE[1:])}
+            failing = 1 if search_id == 6 else 0.15
+            error = _sometimes(rng, float(rng.choice([10, 10, 11, 12, 14, 90])), NOT_FINITE, failing)
+            changes = {
+                "trial_id": len(trials),
+                "search_id": search_id,
+                "stage": stage,
+                "val_r2": rng.choice([*NOT_FINITE, 0.1 + 0.2]),
+                "time_seconds": _sometimes(rng, 1.5, NOT_FINITE[1:]),
+            }
             trials.append(rows.trial(number, error, tuple(map(rng.choice, pools)), **changes))
     rng.shuffle(trials)
     return trials

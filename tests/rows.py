@@ -53,7 +53,8 @@ def numbered(rows: Iterable[dict]) -> list[dict]:
 
 
 def body(*chart_rows: dict) -> str:
-    entries = [{field: row[column] for column, field in schemas.FEED_FIELDS.items() if column in row} for row in chart_rows]
+    fields = schemas.FEED_FIELDS.items()
+    entries = [{field: row[column] for column, field in fields if column in row} for row in chart_rows]
     return json.dumps({"boxOfficeResult": {"dailyBoxOfficeList": entries}})
 
 

@@ -29,6 +29,13 @@ def test_from_responses_to_forecasts(spark, tiny_dir, tmp_path):
     assert {row.model_id for row in answered.collect()} == {107}
 
 
+def test_a_query_is_published_under_its_name(spark, tiny_dir, tmp_path):
+    places = ["--data-dir", tiny_dir, "--output", str(tmp_path)]
+    assert cli.main(["query", "--name", "chart_row_funnel", *places], spark) == 0
+    assert spark.read.parquet(f"{tmp_path}/chart_row_funnel.parquet").count() == 8
+    assert cli.main(["query", "--name", "new_folder", *places], spark) == 1
+
+
 def test_a_failed_job_says_why(spark, tmp_path, caplog):
     assert cli.main(["preprocess", "--chart", f"{tmp_path}/nowhere", "--output", str(tmp_path)], spark) == 1
     assert "nothing is stored at" in caplog.text

@@ -79,7 +79,7 @@ def test_adam_equals_the_textbook_update():
 
 
 def test_a_fit_stops_on_ties_and_keeps_its_best_weights():
-    fit = Fit(Trial(1, 1, 0.01, 1, 2, 0.0, 4, 0.0), TrainingOptions(patience=2))
+    fit = Fit(Trial(1, 1, 0.01, 1, 2, 0.0, 4, 0.0, 1.0), TrainingOptions(patience=2))
     for loss in (5.0, 4.0, 4.0, np.nan):
         assert not fit.done
         fit.state[0] = fit.next_epoch

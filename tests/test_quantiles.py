@@ -10,7 +10,7 @@ import pytest
 
 from launchcurve.operators.evaluation import ERROR_QUANTILES
 from launchcurve.operators.features import PROFILE_QUANTILES
-from launchcurve.operators.grouped import exact_quantiles
+from launchcurve.operators.grouped import SKETCH_ACCURACY, exact_quantiles
 from launchcurve.operators.trial_reports import QUARTILES
 from launchcurve.queries import chart, features, forecasts, sql_for, tuning
 from tests.compare import assert_same_rows, run_sql
@@ -34,7 +34,7 @@ def test_groups_too_large_to_buffer_still_get_exact_quantiles(spark):
         "ascending": np.arange(50_001.0),
         "few values": rng.integers(0, 3, 30_000).astype(float),
         "two halves": np.repeat([-1.0, 1.0], 10_000),
-        "just sketched": rng.normal(size=4_472),
+        "just sketched": rng.normal(size=SKETCH_ACCURACY + 1),
         "pair": np.array([1.0, 4.0]),
     }
     names = [name for name, values in groups.items() for _ in range(len(values) + 1)]
