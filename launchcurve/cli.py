@@ -16,6 +16,7 @@ from launchcurve.errors import JobError
 from launchcurve.plans import collect, daily, features, forecast, report, train, tune
 from launchcurve.queries import catalogue
 from launchcurve.session import build_session
+from launchcurve.sources.tables import FORMATS
 from launchcurve.streaming import feeds, films, trials
 
 log = logging.getLogger(__name__)
@@ -85,7 +86,7 @@ HELP = {
     "shard_films": "about the most films that one task trains on",
     "steps": "number of full-batch steps",
     "store": "chart store",
-    "table_format": "parquet or csv",
+    "table_format": "format of the written tables",
     "through_line": "last line number to export",
     "trial_log": "log of tuning trials",
     "trials": "number of combinations that the random stage draws",
@@ -94,17 +95,16 @@ HELP = {
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one job, and return the exit status."""
-    chosen = vars(build_parser().parse_args(arguments))
+    parser = build_parser()
+    chosen = vars(parser.parse_args(arguments))
+    try:
+        values = {name: _value(chosen, name, kind) for name, kind, _ in _parameters(chosen["job"])}
+    except ValueError as error:
+        parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("launchcurve").setLevel(logging.INFO)
-    job, values = chosen["job"], {}
-    for name, kind, _ in _parameters(job):
-        if dataclasses.is_dataclass(kind):
-            values[name] = kind(**{field.name: chosen[field.name] for field in dataclasses.fields(kind)})
-        else:
-            values[name] = chosen[name]
     try:
-        job(spark or build_session(), **values)
+        chosen["job"](spark or build_session(), **values)
     except JobError as error:
         log.error("%s", error)
         return 1
@@ -133,12 +133,20 @@ def _parameters(job: Callable) -> list[tuple[str, type, object]]:
     return [(name, kinds[name], taken.default) for name, taken in inspect.signature(job).parameters.items()][1:]
 
 
+def _value(chosen: dict, name: str, kind: type) -> object:
+    """A job's argument. One that is a dataclass is put together from the options for its fields."""
+    if dataclasses.is_dataclass(kind):
+        return kind(**{field.name: chosen[field.name] for field in dataclasses.fields(kind)})
+    return chosen[name]
+
+
 def _add_option(command: argparse.ArgumentParser, name: str, kind: type, default: object) -> None:
     kind = next(iter(typing.get_args(kind)), kind)
     required = default is inspect.Parameter.empty
     command.add_argument(
         "--" + name.replace("_", "-"),
         type=datetime.date.fromisoformat if kind is datetime.date else kind,
+        choices=FORMATS if name == "table_format" else None,
         required=required,
         default=default,
         help=HELP[name] + ("" if required or default is None else f" (default: {default})"),

@@ -1,0 +1,103 @@
+"""Training on films that fill several shards.
+
+Each epoch trains a copy of the network on every shard and averages the copies, optimiser state
+included (local SGD: McMahan et al., 2017; Stich, 2019). Fits are run in waves that share these
+passes over the data. Films stay on the executors; only a wave's networks are broadcast and fetched.
+"""
+
+from __future__ import annotations
+
+import math
+import time
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from launchcurve.learning.fitting import Fit, Shard, Trial, train_epoch, validate
+from launchcurve.learning.options import TrainingOptions
+from launchcurve.learning.vectors import sum_vectors
+from launchcurve.sources.scratch import materialize
+
+# The most weights in one wave. With the optimiser's state, each takes 12 bytes.
+WAVE_WEIGHTS = 12_000_000
+
+# Each task sends back whole networks, so very many shards share this many tasks per core.
+TASKS_PER_CORE = 8
+
+
+def waves(trials: Iterable[Trial]) -> Iterator[list[Trial]]:
+    """The trials in groups of at most ``WAVE_WEIGHTS`` weights."""
+    wave, weights = [], 0
+    for trial in trials:
+        if wave and weights + trial.size > WAVE_WEIGHTS:
+            yield wave
+            wave, weights = [], 0
+        wave.append(trial)
+        weights += trial.size
+    if wave:
+        yield wave
+
+
+def fit_wave(shards: DataFrame, wave: list[Trial], options: TrainingOptions) -> list[Fit]:
+    """Run a wave's fits to their ends, with one job for training and one for validation per epoch."""
+    fits, work = [Fit(trial, options) for trial in wave], _in_lanes(shards, wave)
+    while active := [fit for fit in fits if not fit.done]:
+        started = time.perf_counter()
+        train_copy = partial(_train_copy, epoch=active[0].next_epoch, seed=options.seed)
+        trained = _sum_over_shards(work, "train", [(fit.state, fit.trial) for fit in active], train_copy)
+        for fit, total in zip(active, trained):
+            fit.state[:] = total[2:].reshape(fit.state.shape) / total[0]
+        validated = _sum_over_shards(work, "val", [(fit.weights, fit.trial) for fit in active], validate)
+        for fit, total, sums in zip(active, trained, validated):
+            fit.record(films_used=total[0], train_error=total[1], validation=sums)
+            fit.seconds += (time.perf_counter() - started) / len(active)
+    return fits
+
+
+def _in_lanes(shards: DataFrame, wave: list[Trial]) -> DataFrame:
+    """The wave's shards. If they are fewer than the cores, each is copied into lanes that share its trials."""
+    per_model = {trial.model_id: trial.shards for trial in wave}
+    total, cores = sum(per_model.values()), shards.sparkSession.sparkContext.defaultParallelism
+    lanes = min(len(wave) // len(per_model), math.ceil(cores / total))
+    copies = shards.where(F.col("model_id").isin(*per_model)).selectExpr(
+        "*", f"{lanes} AS lanes", f"explode(sequence(0, {lanes - 1})) AS lane"
+    )
+    tasks = min(total * lanes, TASKS_PER_CORE * cores)
+    return materialize(copies.repartitionByRange(tasks, "model_id", "shard", "lane"))
+
+
+def _train_copy(state: np.ndarray, trial: Trial, shard: Shard, epoch: int, seed: int) -> np.ndarray:
+    """Films used, their squared error, and the state after the epoch, weighted by those films."""
+    state = state.copy()
+    used, error = train_epoch(state, trial, shard, epoch, seed)
+    return np.concatenate([[used, error], state.ravel() * np.float32(used)])
+
+
+def _sum_over_shards(
+    work: DataFrame,
+    split_name: str,
+    starts: list[tuple[np.ndarray, Trial]],
+    compute: Callable[[np.ndarray, Trial, Shard], np.ndarray],
+) -> list[np.ndarray]:
+    """For each start, the sum of ``compute`` over the shards of its model."""
+    by_model: dict[int, list] = {}
+    for key, (array, trial) in enumerate(starts):
+        by_model.setdefault(trial.model_id, []).append((key, array, tuple(trial)))
+    shared = work.sparkSession.sparkContext.broadcast(by_model)
+
+    def on_shards(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+        for row, place in enumerate(batch.select(["model_id", "lane", "lanes"]).to_pylist()):
+            shard = Shard.from_row(batch, row, split_name)
+            for key, array, fields in shared.value[place["model_id"]][place["lane"] :: place["lanes"]]:
+                yield key, compute(array, Trial(*fields), shard)
+
+    needed = work.where(F.col("model_id").isin(*by_model)).select("model_id", "shard", "lane", "lanes", split_name)
+    try:
+        totals = sum_vectors(needed, on_shards, sum(array.size for array, _ in starts))
+    finally:
+        shared.destroy()
+    return [totals[key] for key in range(len(starts))]

@@ -19,6 +19,7 @@ from launchcurve.operators.grouped import join_summary
 from launchcurve.operators.requests import request_features
 from launchcurve.schemas import FEATURES
 from launchcurve.sources.model_store import Models
+from launchcurve.sources.scratch import materialize
 
 # Models are sent to every task only if there are at most this many, of at most this total size.
 BROADCAST_MODELS = 1_000
@@ -67,13 +68,12 @@ class Scorer:
     limits, as with one model per market, each model's weights are shuffled to its own rows instead.
     """
 
-    def __init__(self, models: Models, broadcast_bytes: int = BROADCAST_BYTES, slice_rows: int = SLICE_ROWS):
+    def __init__(self, models: Models):
         self._configs, self._weights = scoring_configs(models), models.weights
-        self._slice_rows = slice_rows
         self._shared = None
         configs = {row.model_id: row.asDict() for row in self._configs.take(BROADCAST_MODELS + 1)}
         size = 8 * sum(vector_size(config["num_layers"], config["hidden_units"]) for config in configs.values())
-        if len(configs) > BROADCAST_MODELS or size > broadcast_bytes:
+        if len(configs) > BROADCAST_MODELS or size > BROADCAST_BYTES:
             self._model_ids = self._configs.agg(F.collect_list("model_id")).scalar()
             return
         tensors = self._weights.where(F.col("model_id").isin(list(configs))).toArrow()
@@ -87,7 +87,7 @@ class Scorer:
 
         All three are null where there is no such model.
         """
-        scored = self._by_shuffle(rows) if self._shared is None else self._by_broadcast(rows)
+        scored = self._by_shuffle(materialize(rows)) if self._shared is None else self._by_broadcast(rows)
         return scored.select(*rows.columns, "_output.*").withColumn("forecast", to_admissions("pred_log"))
 
     def score_with_every_model(self, films: DataFrame) -> DataFrame:
@@ -129,7 +129,7 @@ class Scorer:
                 configs[config["model_id"]] = config | {"vector": load_network(config, tensors).vector}
             return part.append_column("_output", _outputs(configs, part["model_id"], part["features"]))
 
-        slices = rows.groupBy("model_id").agg(F.expr(f"ceil(count(*) / {self._slice_rows}) AS _slices"))
+        slices = rows.groupBy("model_id").agg(F.expr(f"ceil(count(*) / {SLICE_ROWS}) AS _slices"))
         own_slice = F.pmod(F.xxhash64(*rows.columns), "_slices")
         sliced = join_summary(rows, slices, ["model_id"]).withColumn("_slice", own_slice)
         copies = self._configs.join(slices, "model_id").selectExpr("*", "explode(sequence(0, _slices - 1)) AS _slice")

@@ -54,6 +54,21 @@ def request_features(requests: DataFrame) -> DataFrame:
     return derived.selectExpr("request_id", "model_id", "status", *if_valid)
 
 
+def audit(answers: DataFrame) -> DataFrame:
+    """Per requested model: why requests went unanswered, and how many answers are implausible.
+
+    A film cannot end below its own first week. An inverted band means that even the upper bound does.
+    """
+    counted = {
+        **{reason: f"status = '{reason}'" for reason in ("missing_day", "bad_date", "no_model")},
+        "answered": "status = 'ok'",
+        "below_first_week": "forecast < week1_total",
+        "band_inverted": "lower_bound > upper_bound",
+    }
+    counts = [F.expr(f"count_if({condition}) AS {name}") for name, condition in counted.items()]
+    return answers.groupBy("model_id").agg(F.expr("count(*) AS requests"), *counts)
+
+
 def drift(features: DataFrame, configs: DataFrame) -> DataFrame:
     """Per model and feature, how many deviations the valid requests lie from the model's scaler."""
     valid = features.where("status = 'ok'").select("model_id", as_vector(FEATURES).alias("features"))

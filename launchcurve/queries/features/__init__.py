@@ -13,7 +13,7 @@ from launchcurve.plans import features as jobs
 from launchcurve.queries.inputs import RUN_DATE, archived_films, new_collection
 from launchcurve.schemas import TARGET
 from launchcurve.sources.scratch import materialize, new_folder
-from launchcurve.sources.tables import DAILY_CHART, FIRST_WEEKS
+from launchcurve.sources.tables import DAILY_CHART, FIRST_WEEKS, write_table
 
 WINDOWS = (3, 7, 14)
 
@@ -23,6 +23,13 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.derive_features(spark, FIRST_WEEKS.location(data_dir), new_folder(spark, "features")).table
 
 
+def feature_csv_handover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the feature job from CSV to CSV, as a team does that exchanges its tables that way."""
+    output = new_folder(spark, "features")
+    write_table(FIRST_WEEKS.load(spark, data_dir), output, FIRST_WEEKS.name, "csv")
+    return jobs.publish_features(FIRST_WEEKS.read(spark, FIRST_WEEKS.location(output, "csv")), output, "csv")
+
+
 def chart_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run preprocessing and feature work in one go, from the raw chart to the training table."""
     return jobs.chart_to_features(spark, DAILY_CHART.location(data_dir), new_folder(spark, "features"))

@@ -1,0 +1,3 @@
+-- The feature table as CSV gives it back: unchanged, but with null for empty text.
+SELECT * REPLACE (nullif(movie_cd, '') AS movie_cd, nullif(movie_nm, '') AS movie_nm, nullif(open_dt, '') AS open_dt)
+FROM {{feature_table}}

@@ -28,6 +28,12 @@ def refresh_and_forecast(spark: SparkSession, data_dir: str, run_date: datetime.
     return daily.refresh_and_forecast(spark, models=data_dir, output=new_folder(spark, "forecasts"), **collection)
 
 
+def forecast_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per requested model, the requests that it rejects and the answers that are implausible."""
+    scorer = Scorer(bundles.usable(load_models(spark, data_dir)))
+    return requests.audit(scorer.answer(requests.each_once(FORECAST_REQUESTS.load(spark, data_dir))))
+
+
 def model_bundle_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each saved model is fit for use."""
     return bundles.check(load_models(spark, data_dir))

@@ -24,4 +24,12 @@ SETTINGS = {
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("launchcurve").config(map=SETTINGS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        # Streams keep a state store for each partition, and Spark's default is far too many for one machine.
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -2,7 +2,8 @@
 
 Each write goes to a new numbered folder and ends by creating a marker file in it. Readers see only
 folders with a marker, so an interrupted write is never read, and its retry starts clean. Nothing is
-renamed or deleted, which makes this safe on object stores. A location takes one writer at a time.
+renamed or deleted, which makes this safe on object stores. A location is meant for one writer at a
+time; one that finds its number taken when it comes to commit fails rather than doubling rows.
 """
 
 from __future__ import annotations
@@ -15,8 +16,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from launchcurve.errors import MissingInputError
+from launchcurve.errors import JobError, MissingInputError
 from launchcurve.sources import files
+from launchcurve.sources.scratch import materialize
 
 MARKER = "_COMMITTED"
 
@@ -53,6 +55,8 @@ class CommitLog:
             number = max((commit.number + 1 for commit in self.commits()), default=0)
         folder = files.join(self.location, f"{number:08d}-{kind}-{uuid.uuid4().hex[:8]}")
         yield folder
+        if self.find(number):
+            raise JobError(f"another job wrote to {self.location} in the meantime; run this one again")
         files.write_text(self.spark, files.join(folder, MARKER))
 
     def _read(self, commits: Sequence[Commit]) -> DataFrame:
@@ -109,7 +113,7 @@ class KeyedTable(CommitLog):
             changes = changes.unionByName(removed.select(*self.keys), allowMissingColumns=True)
         changes = changes.withColumn("_commit", F.lit(number).cast("long"))
         if len(live) > self.compact_after:
-            self.replace(self._merge(self.read(), changes), number)
+            self.replace(self._merge(self.read(), materialize(changes)), number)
         else:
             with self.commit("changes", number) as folder:
                 changes.write.parquet(folder)

@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from launchcurve.errors import JobError
+from launchcurve.session import is_local
 from launchcurve.sources import files
 
 SETTING = "spark.checkpoint.dir"
@@ -18,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise JobError(f"set {SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="launchcurve-")
     if not context.getCheckpointDir():

@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from launchcurve import schemas
+from launchcurve.errors import MissingInputError
 from launchcurve.sources import csv_files, files
 
 FORMATS = ("parquet", "csv")
@@ -86,7 +88,12 @@ def is_csv(location: str) -> bool:
 def column_names(spark: SparkSession, location: str) -> list[str]:
     """The columns that a stored table has, from one file's footer or header."""
     files.require(spark, location)
-    return (csv_files.read(spark, location) if is_csv(location) else spark.read.parquet(location)).columns
+    try:
+        return (csv_files.read(spark, location) if is_csv(location) else spark.read.parquet(location)).columns
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            raise MissingInputError(f"there is no table in {location}") from error
+        raise
 
 
 def write_table(

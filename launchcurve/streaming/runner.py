@@ -12,6 +12,8 @@ from launchcurve.sources.commits import CommitLog, KeyedTable
 
 BatchWriter = Callable[[DataFrame, int], object]
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -23,8 +25,19 @@ class Pace:
 
 def run(stream: DataFrame, location: str, write_batch: BatchWriter, pace: Pace) -> None:
     """Hand each batch of new or updated rows to ``write_batch``, which must tolerate a replay."""
+
+    def write_adaptively(batch: DataFrame, number: int) -> None:
+        """Spark plans a stateful stream without adaptive execution, but the joins on its output need that."""
+        settings = batch.sparkSession.conf
+        before = settings.get(_ADAPTIVE)
+        settings.set(_ADAPTIVE, stream.sparkSession.conf.get(_ADAPTIVE))
+        try:
+            write_batch(batch, number)
+        finally:
+            settings.set(_ADAPTIVE, before)
+
     trigger = {"processingTime": f"{pace.poll_seconds} seconds"} if pace.poll_seconds else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
+    writer = stream.writeStream.outputMode("update").foreachBatch(write_adaptively).trigger(**trigger)
     query = writer.option("checkpointLocation", files.join(location, "_checkpoint")).start()
     try:
         query.awaitTermination()

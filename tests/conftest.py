@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 
+from launchcurve.learning import scoring
 from launchcurve.session import build_session
 from tests import odd_tables
 
@@ -42,6 +43,13 @@ def odd_dir(tmp_path_factory) -> str:
     return odd_tables.write_all(tmp_path_factory.mktemp("odd"), seed=7)
 
 
+@pytest.fixture
+def no_model_is_small(monkeypatch) -> None:
+    """Score as if the models were too large to broadcast, in slices of a few rows."""
+    monkeypatch.setattr(scoring, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(scoring, "SLICE_ROWS", 7)
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for the length of a ``with`` block."""

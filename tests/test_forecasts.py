@@ -56,8 +56,8 @@ def test_hand_worked_accuracy(spark, pairs, expected):
     assert_same_rows(scores.agg(*accuracy("actual", "forecast")), [expected])
 
 
-def test_models_too_large_to_broadcast_give_the_same_forecasts(spark, odd_dir):
-    scorer = Scorer(bundles.usable(load_models(spark, odd_dir)), broadcast_bytes=0, slice_rows=7)
+def test_models_too_large_to_broadcast_give_the_same_forecasts(spark, odd_dir, no_model_is_small):
+    scorer = Scorer(bundles.usable(load_models(spark, odd_dir)))
     asked = requests.each_once(FORECAST_REQUESTS.load(spark, odd_dir))
     assert_matches_sql(scorer.answer(asked), "forecast_batch", odd_dir)
     films = features.scorable_films(features.with_features(FIRST_WEEKS.load(spark, odd_dir)))

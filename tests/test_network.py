@@ -79,9 +79,9 @@ def test_adam_equals_the_textbook_update():
 
 
 def test_a_fit_stops_on_ties_and_keeps_its_best_weights():
-    fit = Fit(Trial(1, 1, 0.01, 1, 2, 0.0, 4, 0.0, 1.0), TrainingOptions(patience=2))
+    fit = Fit(Trial(1, 1, 0.01, 1, 2, 0.0, 4, mean_label=0.0, val_variance=1.0, shards=1), TrainingOptions(patience=2))
     for loss in (5.0, 4.0, 4.0, np.nan):
         assert not fit.done
-        fit.state[0] = fit.next_epoch
+        fit.weights[:] = fit.next_epoch
         fit.record(1, 1.0, np.array([1, loss, 0, 0, 0, 0]))
     assert fit.done and fit.best_epoch == 2 and set(fit.best_weights) == {2}

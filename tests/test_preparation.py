@@ -80,4 +80,5 @@ def test_linear_baseline_is_the_least_squares_fit(spark, request, folder):
 
     found = training.linear_baseline(spark, data_dir).orderBy("movie_cd").toPandas()
     np.testing.assert_allclose(found.pred_log, expected, rtol=1e-7)
-    np.testing.assert_allclose(found.forecast, np.maximum(np.expm1(found.pred_log), 0))
+    with np.errstate(over="ignore"):
+        np.testing.assert_allclose(found.forecast, np.maximum(np.expm1(found.pred_log), 0))

@@ -63,6 +63,16 @@ def test_csv_columns_are_matched_by_name_and_optional_ones_may_be_absent(spark,
     assert_same_rows(FORECAST_REQUESTS.read(spark, str(path)), expected)
 
 
+@pytest.mark.parametrize("table_format", tables.FORMATS)
+def test_an_absent_or_empty_folder_is_no_table(spark, tmp_path, table_format):
+    folder = tmp_path / f"chart.{table_format}"
+    with pytest.raises(MissingInputError, match="nothing is stored"):
+        DAILY_CHART.read(spark, str(folder))
+    folder.mkdir()
+    with pytest.raises(MissingInputError, match="no table"):
+        DAILY_CHART.read(spark, str(folder))
+
+
 def test_keyed_table_follows_its_upserts_through_compaction(spark, tmp_path):
     table, expected = KeyedTable(spark, str(tmp_path), ["key"], compact_after=2), {}
     for number in range(6):

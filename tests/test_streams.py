@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import numpy as np
@@ -12,13 +14,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from launchcurve.errors import NoUsableModelError
+from launchcurve.operators.trial_reports import STAGE_KEY
 from launchcurve.queries import sql_for
 from launchcurve.sources import tables
 from launchcurve.sources.chart_store import ChartStore
+from launchcurve.sources.commits import KeyedTable
 from launchcurve.streaming import feeds, films, trials
 from launchcurve.streaming.runner import Pace
 from tests import rows
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_matches_sql, assert_same_rows, run_sql
 from tests.stops import stopping_after_batch, stopping_before_commit
 
 ONE_FILE = Pace(files_per_batch=1)
@@ -70,6 +74,25 @@ def test_shuffled_arrival_with_stops(spark, odd_dir, landing, tmp_path, stream,
     assert_same_rows(held.select(*columns), expected)
 
 
+def land_in_parts(data_dir: str, table: tables.Table, landing: Path, parts: int) -> None:
+    content = pq.read_table(table.location(data_dir))
+    for number, part in enumerate(np.array_split(np.arange(len(content)), parts)):
+        pq.write_table(content.take(part), landing / f"{number}.parquet")
+
+
+def test_a_stream_carries_on_through_compaction(spark, odd_dir, landing, tmp_path):
+    land_in_parts(odd_dir, tables.HOLDOUT_SCORES, landing, 19)
+    table = trials.stream_holdout_metrics(spark, str(landing), str(tmp_path), ONE_FILE)
+    assert [commit.number for commit in table.commits() if commit.kind == "snapshot"] == [0, 17]
+    assert_matches_sql(table.read(), "holdout_metrics", odd_dir)
+
+
+def test_requests_are_answered_by_models_too_large_to_broadcast(spark, odd_dir, landing, tmp_path, no_model_is_small):
+    land_in_parts(odd_dir, tables.FORECAST_REQUESTS, landing, 3)
+    answers = films.stream_forecasts(spark, str(landing), odd_dir, str(tmp_path), ONE_FILE)
+    assert_matches_sql(answers.read(), "forecast_batch", odd_dir)
+
+
 def test_a_late_call_joins_two_runs(spark, landing, tmp_path):
     def runs_after(name: str, minutes: dict[int, int]) -> list[tuple]:
         calls = [
@@ -84,6 +107,24 @@ def test_a_late_call_joins_two_runs(spark, landing, tmp_path):
     assert runs_after("b.parquet", {2: 30, 3: 60}) == [(1, 3, 3600.0), (4, 1, 0.0)]
 
 
+def test_a_polling_stream_picks_up_files_while_it_runs(spark, landing, tmp_path):
+    board = KeyedTable(spark, str(tmp_path / "leaderboard"), STAGE_KEY)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(trials.stream_leaderboard, spark, str(landing), str(tmp_path), Pace(poll_seconds=1))
+        try:
+            for number in (0, 1):
+                finished = rows.write(tmp_path, tables.TRIAL_LOG, [rows.trial(number, 5.0 - number)])
+                Path(finished).rename(landing / f"{number}.parquet")
+                deadline = time.monotonic() + 60
+                while not board.find(number) and not running.done() and time.monotonic() < deadline:
+                    time.sleep(0.2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert sorted(running.result().read().select("place", "trial", "scored_trials").collect()) == [(1, 1, 2), (2, 0, 2)]
+
+
 def test_an_absurd_request_does_not_stop_the_stream(spark, odd_dir, landing, tmp_path):
     rows.write(landing, tables.FORECAST_REQUESTS, [rows.request(1, [2**63 - 1] * 7), rows.request(2, [5] * 7)])
     answers = films.stream_forecasts(spark, str(landing), odd_dir, str(tmp_path)).read()
