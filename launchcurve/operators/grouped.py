@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Groups up to this size may be held in one aggregation buffer.
@@ -22,6 +23,16 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()]))))
 
 
+def may_broadcast(spark: SparkSession, size: int) -> bool:
+    """Whether this many measured bytes are within the session's limit for a broadcast join.
+
+    For aggregates and unnested arrays, Spark's own estimate can be off by orders of magnitude.
+    """
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", limit).groups()
+    return size <= int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Give each row the columns of its group's summary. Without keys, there is one summary row.
 

@@ -54,7 +54,7 @@ def film_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def film_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every film's final admissions, and whether they may still grow."""
-    return films.targets(chart_clean(spark, data_dir))
+    return films.targets(materialize(films.monthly_runs(chart_clean(spark, data_dir))))
 
 
 def cumulative_audit(spark: SparkSession, data_dir: str) -> DataFrame:

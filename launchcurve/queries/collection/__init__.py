@@ -11,6 +11,7 @@ from launchcurve.operators.chart import clean_rows
 from launchcurve.plans.collect import collect
 from launchcurve.queries.inputs import RUN_DATE, new_collection
 from launchcurve.schemas import FEED_FIELDS
+from launchcurve.sources.scratch import materialize
 from launchcurve.sources.tables import CHART_RESPONSES, DAILY_CHART, MARKETS
 
 
@@ -37,7 +38,7 @@ def backfill_plan(spark: SparkSession, data_dir: str, run_date: datetime.date =
 
 def collection_summary(spark: SparkSession, data_dir: str, run_date: datetime.date = RUN_DATE) -> DataFrame:
     """What a collection run would achieve for each market, without storing anything."""
-    covered = _coverage(spark, data_dir, run_date)
+    covered = materialize(_coverage(spark, data_dir, run_date))
     collected = collection.collected_rows(collection.backfill_plan(covered), CHART_RESPONSES.load(spark, data_dir))
     return collection.run_summary(covered, collected)
 

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -99,16 +99,21 @@ def column_names(spark: SparkSession, location: str) -> list[str]:
 def write_table(
     rows: DataFrame, folder: str, name: str, table_format: str = "parquet", partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Replace one table of an output folder, and return it as read back.
-
-    The folder's other contents are never touched. With ``partition_by``, only the partitions that
-    ``rows`` has are replaced.
-    """
+    """Replace one table of an output folder, and return it as read back. Nothing else there is touched."""
     spark, location = rows.sparkSession, location_of(folder, name, table_format)
-    writer = csv_files.writer(rows) if is_csv(location) else rows.write.format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").save(location)
+    _writer(rows, table_format).save(location, partitionBy=list(partition_by))
     if is_csv(location):
         return csv_files.read(spark, location, rows.schema).select(*rows.columns)
     return spark.read.schema(rows.schema).parquet(location).select(*rows.columns)
+
+
+def write_partition(
+    rows: DataFrame, folder: str, name: str, column: str, value: int, table_format: str = "parquet"
+) -> None:
+    """Replace the part of a table in which ``column`` has ``value``, even with no rows, and keep the rest."""
+    part = files.join(location_of(folder, name, table_format), f"{column}={value}")
+    _writer(rows.drop(column), table_format).save(part)
+
+
+def _writer(rows: DataFrame, table_format: str) -> DataFrameWriter:
+    return (csv_files.writer(rows) if table_format == "csv" else rows.write.format(table_format)).mode("overwrite")

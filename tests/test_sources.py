@@ -12,7 +12,7 @@ import pytest
 
 from launchcurve.errors import JobError, MissingInputError
 from launchcurve.plans.collect import export_chart_csv
-from launchcurve.plans.report import publish_trial_log
+from launchcurve.plans.report import publish_stage_log, publish_trial_log
 from launchcurve.sources import scratch, tables
 from launchcurve.sources.commits import AppendTable, KeyedTable
 from launchcurve.sources.model_store import Models, load_models, save_models
@@ -46,15 +46,31 @@ def test_export_adds_only_new_lines_and_leaves_earlier_files(spark, odd_dir, tmp
     assert_same_rows(titles, DAILY_CHART.read(spark, source).selectExpr("line_no", "coalesce(movie_nm, '')"))
 
 
+def test_export_fills_the_holes_of_an_interrupted_append(spark, odd_dir, tmp_path):
+    chart = DAILY_CHART.load(spark, odd_dir)
+    tables.write_table(chart.where("line_no BETWEEN 50 AND 90"), str(tmp_path), DAILY_CHART.name, "csv")
+    export_chart_csv(spark, DAILY_CHART.location(odd_dir), str(tmp_path))
+    copy = DAILY_CHART.read(spark, DAILY_CHART.location(str(tmp_path), "csv"))
+    assert_same_rows(copy.select("line_no"), chart.select("line_no"))
+
+
 def test_a_stage_log_replaces_only_its_own_folder_and_keeps_every_bit(spark, tmp_path):
     errors = [0.1 + 0.2, 5e-324, 1.7976931348623157e308, 2e-3, -math.inf, None]
     second = [rows.trial(number, error, stage=2) for number, error in enumerate(errors, 10)]
     publish_trial_log(rows.frame(spark, TRIAL_LOG, [rows.trial(1, 1.0), rows.trial(2, 2.0, stage=2)]), str(tmp_path))
-    publish_trial_log(rows.frame(spark, TRIAL_LOG, second), str(tmp_path))
+    publish_stage_log(rows.frame(spark, TRIAL_LOG, second), str(tmp_path), stage=2)
     back = TRIAL_LOG.read(spark, TRIAL_LOG.location(str(tmp_path), "csv"))
     assert_same_rows(back, rows.frame(spark, TRIAL_LOG, [rows.trial(1, 1.0), *second]), tolerance=0)
 
 
+def test_nothing_stale_survives_an_empty_stage_or_a_shorter_log(spark, tmp_path):
+    output, log = str(tmp_path), rows.frame(spark, TRIAL_LOG, [rows.trial(1, 1.0), rows.trial(2, 2.0, stage=2)])
+    publish_trial_log(log, output)
+    publish_stage_log(log.limit(0), output, stage=2)
+    assert [row.trial for row in TRIAL_LOG.read(spark, TRIAL_LOG.location(output, "csv")).collect()] == [1]
+    assert [row.trial for row in publish_trial_log(log.where("stage = 2"), output).collect()] == [2]
+
+
 def test_csv_columns_are_matched_by_name_and_optional_ones_may_be_absent(spark, tmp_path):
     path = tmp_path / "requests.csv"
     header = "model_id,day1,day2,day3,day4,day5,day6,day7,note,request_id,requested_at"
