@@ -27,7 +27,9 @@ log = logging.getLogger(__name__)
 
 MODELS = "models"
 TEST_SCORES = ("test_mae", "test_mape", "test_r2")
-LOGGED_FITS = 20
+
+# With many models, the log shows only this many; the saved metadata has all test scores.
+LOGGED_MODELS = 20
 
 
 def final_fit(
@@ -54,7 +56,11 @@ def market_models(
     openings = charted.labelled_openings(charted.openings(clean_rows(read_chart(spark, chart))))
     usable = features.usable_films(features.with_features(openings)).select("movie_cd", "market_id", "features", TARGET)
     data = TrainingSet.of_split_films(cohorts.by_market(usable, options.seed), options)
-    forecasts = publish_models(data, parameters, output)
+    if data.models:
+        forecasts = publish_models(data, parameters, output)
+    else:
+        log.warning("No market has %s films, so any earlier models stay in place", cohorts.MIN_FILMS)
+        forecasts = data.films.withColumn("forecast", F.lit(None).cast("double"))
     return forecasts.select("movie_cd", "market_id", "market_films", "split_name", TARGET, "forecast")
 
 
@@ -108,7 +114,7 @@ def fit_and_log(data: TrainingSet, parameters: Hyperparameters) -> DataFrame:
     """Fit each model of the training set and log validation scores; fail if any fit diverged."""
     fits = trainer.fit_models(data, parameters)
     summary = fits.selectExpr("model_id", "size(history) AS epochs", "best_epoch", *VALIDATION_SCORES)
-    for fit in summary.orderBy(F.isnotnull("best_epoch"), "model_id").take(LOGGED_FITS):
+    for fit in summary.orderBy(F.isnotnull("best_epoch"), "model_id").take(LOGGED_MODELS):
         if fit.best_epoch is None:
             raise NoUsableModelError(f"training of model {fit.model_id} diverged with {parameters}")
         log.info("Fitted %s", fit.asDict())
@@ -132,6 +138,8 @@ def publish_models(data: TrainingSet, parameters: Hyperparameters, output: str)
 
     saved = load_models(fits.sparkSession, files.join(output, MODELS))
     scores = saved.configs.select("model_id", "test_performance.*").toDF("model_id", *TEST_SCORES)
+    for model in scores.orderBy(F.desc("test_mape")).take(LOGGED_MODELS):
+        log.info("Saved %s", model.asDict())
     return data.join_per_model(Scorer(saved).score(data.films), scores)
 
 
