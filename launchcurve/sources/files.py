@@ -21,43 +21,43 @@ def glob_escape(location: str) -> str:
 
 
 def require(spark: SparkSession, location: str) -> None:
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     if not system.exists(path):
         raise MissingInputError(f"nothing is stored at {location}")
 
 
 def is_file(spark: SparkSession, location: str) -> bool:
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     return system.isFile(path)
 
 
 def qualified(spark: SparkSession, location: str) -> str:
     """The location with its scheme and full path, so that it means the same from anywhere."""
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     return system.makeQualified(path).toString()
 
 
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    system, path = _resolve(spark, join(glob_escape(folder), pattern))
+    system, path = resolve(spark, join(glob_escape(folder), pattern))
     return [status.getPath().toString() for status in system.globStatus(path) or ()]
 
 
 def write_text(spark: SparkSession, location: str, text: str = "") -> None:
     """Create a file; fails if it is already there."""
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     with closing(system.create(path, False)) as stream:
         stream.write(text.encode())
 
 
 def read_text(spark: SparkSession, location: str) -> str:
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     with closing(system.open(path)) as stream:
         return bytes(stream.readAllBytes()).decode()
 
 
 def first_line(spark: SparkSession, location: str) -> bytes:
     """What precedes the first line feed of a file, or of any one data file below a folder."""
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     listing = system.listFiles(path, True)
     while listing.hasNext():
         status = listing.next()
@@ -67,6 +67,7 @@ def first_line(spark: SparkSession, location: str) -> bytes:
     return b""
 
 
-def _resolve(spark: SparkSession, location: str):
+def resolve(spark: SparkSession, location: str):
+    """The Hadoop file system of a location, and its path there."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
