@@ -25,8 +25,8 @@ def line_edits(docs: DataFrame, rare_docs: int = 100, min_block_chars: int = 20)
     Lines end at line feeds, and are compared by a 64-bit hash, without outer white space. A line is
     rare if at most ``rare_docs`` documents hold it. Each document is paired with the first holder,
     by ``doc_id``, of each of its rare lines. Every pair is aligned with patience diff, and the later
-    document loses the common blocks of at least ``min_block_chars`` characters. Shorter blocks are
-    taken for coincidence, and lines that the alignment finds to have moved stay.
+    document loses the common blocks of at least ``min_block_chars`` characters, including those that
+    the alignment shows to have moved. Shorter blocks are taken for coincidence.
 
     Frequent lines would pair unrelated documents, so they need no partner: each run of them that
     is long enough goes from all but their first holder. Boilerplate and very large groups of copies
@@ -98,6 +98,16 @@ def _longest_rising(matches: list[Match]) -> list[Match]:
     return found[::-1]
 
 
+def _with_moved(aligned: list[Match], earlier: Sequence[int], later: Sequence[int]) -> list[Match]:
+    """Add the common lines that an alignment has to leave out because they cross it, in the later document's order."""
+    partners, places = {j: i for i, j in aligned}, {line: i for i, line in reversed(list(enumerate(earlier)))}
+    for j, line in enumerate(later):
+        if j not in partners and line in places:
+            following = partners.get(j - 1, len(earlier)) + 1
+            partners[j] = following if line in earlier[following : following + 1] else places[line]
+    return [(partners[j], j) for j in sorted(partners)]
+
+
 def _in_long_blocks(matches: list[Match], lengths: Sequence[int], min_block_chars: int) -> list[int]:
     """The later document's lines in long enough runs of matches, apart from blank lines that lead a run."""
     removed = []
@@ -117,7 +127,7 @@ def _with_removed_lines(docs: DataFrame, rare_docs: int, min_block_chars: int) -
         for row in zip(own, lengths, others, is_partner):
             lines, sizes, other = (cell.values.to_numpy().tolist() for cell in row[:3])
             if row[3].as_py():
-                matches = patience_matches(other, lines)
+                matches = _with_moved(patience_matches(other, lines), other, lines)
             else:
                 frequent = set(other)
                 matches = [(at, at) for at, line in enumerate(lines) if line in frequent or not sizes[at]]
