@@ -1,103 +1,190 @@
-"""Training on films that fill several shards.
+"""Fits whose replicas each have a task of their own.
 
-Each epoch trains a copy of the network on every shard and averages the copies, optimiser state
-included (local SGD: McMahan et al., 2017; Stich, 2019). Fits are run in waves that share these
-passes over the data. Films stay on the executors; only a wave's networks are broadcast and fetched.
+Films are laid out once, a partition per replica, and stay there. Each stretch is one stage: a task
+averages what the replicas sent it, streams its films, and sends its new weights on. Weights and
+optimiser state thus only pass between executors. This uses pair RDDs, because only their union is
+sure to put new messages in front of stored, ordered films without shuffling or sorting those again.
 """
 
 from __future__ import annotations
 
-import math
+import itertools
+import pickle
 import time
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
+from operator import itemgetter
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import RDD, StorageLevel, cloudpickle
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from launchcurve.learning.fitting import Fit, Shard, Trial, train_epoch, validate
+from launchcurve.learning.fitting import (
+    VALIDATION,
+    Block,
+    Fit,
+    Progress,
+    Replica,
+    Stretch,
+    Trial,
+    add_up,
+    validate,
+    windows,
+)
 from launchcurve.learning.options import TrainingOptions
-from launchcurve.learning.vectors import sum_vectors
+from launchcurve.learning.training_set import TrainingSet
 from launchcurve.sources.scratch import materialize
 
-# The most weights in one wave. With the optimiser's state, each takes 12 bytes.
-WAVE_WEIGHTS = 12_000_000
-
-# Each task sends back whole networks, so very many shards share this many tasks per core.
-TASKS_PER_CORE = 8
-
-
-def waves(trials: Iterable[Trial]) -> Iterator[list[Trial]]:
-    """The trials in groups of at most ``WAVE_WEIGHTS`` weights."""
-    wave, weights = [], 0
-    for trial in trials:
-        if wave and weights + trial.size > WAVE_WEIGHTS:
-            yield wave
-            wave, weights = [], 0
-        wave.append(trial)
-        weights += trial.size
-    if wave:
-        yield wave
-
-
-def fit_wave(shards: DataFrame, wave: list[Trial], options: TrainingOptions) -> list[Fit]:
-    """Run a wave's fits to their ends, with one job for training and one for validation per epoch."""
-    fits, work = [Fit(trial, options) for trial in wave], _in_lanes(shards, wave)
-    while active := [fit for fit in fits if not fit.done]:
-        started = time.perf_counter()
-        train_copy = partial(_train_copy, epoch=active[0].next_epoch, seed=options.seed)
-        trained = _sum_over_shards(work, "train", [(fit.state, fit.trial) for fit in active], train_copy)
-        for fit, total in zip(active, trained):
-            fit.state[:] = total[2:].reshape(fit.state.shape) / total[0]
-        validated = _sum_over_shards(work, "val", [(fit.weights, fit.trial) for fit in active], validate)
-        for fit, total, sums in zip(active, trained, validated):
-            fit.record(films_used=total[0], train_error=total[1], validation=sums)
-            fit.seconds += (time.perf_counter() - started) / len(active)
-    return fits
-
-
-def _in_lanes(shards: DataFrame, wave: list[Trial]) -> DataFrame:
-    """The wave's shards. If they are fewer than the cores, each is copied into lanes that share its trials."""
-    per_model = {trial.model_id: trial.shards for trial in wave}
-    total, cores = sum(per_model.values()), shards.sparkSession.sparkContext.defaultParallelism
-    lanes = min(len(wave) // len(per_model), math.ceil(cores / total))
-    copies = shards.where(F.col("model_id").isin(*per_model)).selectExpr(
-        "*", f"{lanes} AS lanes", f"explode(sequence(0, {lanes - 1})) AS lane"
-    )
-    tasks = min(total * lanes, TASKS_PER_CORE * cores)
-    return materialize(copies.repartitionByRange(tasks, "model_id", "shard", "lane"))
-
-
-def _train_copy(state: np.ndarray, trial: Trial, shard: Shard, epoch: int, seed: int) -> np.ndarray:
-    """Films used, their squared error, and the state after the epoch, weighted by those films."""
-    state = state.copy()
-    used, error = train_epoch(state, trial, shard, epoch, seed)
-    return np.concatenate([[used, error], state.ravel() * np.float32(used)])
-
-
-def _sum_over_shards(
-    work: DataFrame,
-    split_name: str,
-    starts: list[tuple[np.ndarray, Trial]],
-    compute: Callable[[np.ndarray, Trial, Shard], np.ndarray],
-) -> list[np.ndarray]:
-    """For each start, the sum of ``compute`` over the shards of its model."""
-    by_model: dict[int, list] = {}
-    for key, (array, trial) in enumerate(starts):
-        by_model.setdefault(trial.model_id, []).append((key, array, tuple(trial)))
-    shared = work.sparkSession.sparkContext.broadcast(by_model)
-
-    def on_shards(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-        for row, place in enumerate(batch.select(["model_id", "lane", "lanes"]).to_pylist()):
-            shard = Shard.from_row(batch, row, split_name)
-            for key, array, fields in shared.value[place["model_id"]][place["lane"] :: place["lanes"]]:
-                yield key, compute(array, Trial(*fields), shard)
-
-    needed = work.where(F.col("model_id").isin(*by_model)).select("model_id", "shard", "lane", "lanes", split_name)
+# Trials of one model share their passes over its films, in teams of about this many weights.
+TEAM_WEIGHTS = 4_000_000
+# Up to this many replicas send their weights straight to each other. More let one of them do the adding.
+DIRECT_REPLICAS = 8
+# The state is checkpointed after at most this many stretches.
+STRETCHES_PER_JOB = 16
+
+# A message is ((seat, kind), content), where the seat is the partition of one replica of one team.
+_TRIALS, _MEMBERS, _PROGRESS, _RESULT, _FILMS = range(5)
+_SEAT = itemgetter(0)
+
+Message = tuple[tuple[int, int], object]
+
+
+class Member:
+    """A replica with its own copy of the fit's record, so that all replicas stop together without being told."""
+
+    def __init__(self, trial: Trial, number: int, options: TrainingOptions):
+        self.replica, self.fit = Replica(trial, number, options.seed), Fit(trial, options)
+        self.stretches = self.films = self.error = 0
+        # The weights and training loss of an epoch that still awaits its validation.
+        self.closing: tuple[np.ndarray | None, float] | None = None
+
+    def receive(self, total: Progress) -> None:
+        self.fit.seconds += total.seconds
+        if self.closing:
+            self.fit.record(*self.closing, total.validation)
+        self.replica.adopt(total)
+        self.stretches, self.films, self.error = self.stretches + 1, self.films + total.films, self.error + total.error
+        self.closing = None
+        if self.stretches % self.fit.options.averagings_per_epoch == 0:
+            self.closing = None if self.replica.number else self.replica.state[0].copy(), self.error / self.films
+            self.films = self.error = 0
+
+    def stretches_left(self) -> int:
+        """An epoch is validated during the stretch after it, and recorded at the start of the next."""
+        epochs = len(self.fit.history) + self.fit.epochs_left
+        return epochs * self.fit.options.averagings_per_epoch + 1 - self.stretches
+
+
+def fit_spread(data: TrainingSet, trials: DataFrame, keep_weights: bool) -> DataFrame:
+    """The pickled ``result`` of each trial. Between jobs, only the number of stretches left is fetched."""
+    options = data.options
+    teams = materialize(_teams(trials, options.replicas))
+    seats = teams.count() * options.replicas
+
+    def deliver(messages: RDD) -> RDD:
+        return messages.partitionBy(seats, _SEAT)
+
+    # Each seat's films come from one sorted partition, so they keep their order.
+    copies = data.blocks.join(teams.drop("trials"), "model_id").withColumn("seat", F.expr("int(first_seat + replica)"))
+    ordered = copies.repartitionById(seats, F.col("seat")).sortWithinPartitions("stretch", "block")
+    films = deliver(ordered.select("seat", *Block._fields).rdd.map(lambda row: ((row[0], _FILMS), row[1:])))
+    films.persist(StorageLevel.MEMORY_AND_DISK)
+    starts = teams.selectExpr(f"explode(sequence(first_seat, first_seat + {options.replicas - 1}))", "trials")
+    messages = deliver(starts.rdd.map(lambda row: ((row[0], _TRIALS), [tuple(trial) for trial in row[1]])))
+
+    left = min(options.max_epochs, options.patience) * options.averagings_per_epoch + 2
     try:
-        totals = sum_vectors(needed, on_shards, sum(array.size for array, _ in starts))
+        while left:
+            for _ in range(min(left, STRETCHES_PER_JOB)):
+                seated = messages.union(films)
+                messages = deliver(seated.mapPartitions(partial(_take_turn, options, keep_weights)))
+                if options.replicas > DIRECT_REPLICAS:
+                    messages = deliver(messages.mapPartitions(partial(_relay, options.replicas)))
+            messages.checkpoint()
+            left = _contents(messages, _MEMBERS).keys().fold(0, max)
+            seated.cleanShuffleDependencies()
     finally:
-        shared.destroy()
-    return [totals[key] for key in range(len(starts))]
+        films.unpersist()
+    return trials.sparkSession.createDataFrame(_contents(messages, _RESULT), "result BINARY")
+
+
+def _teams(trials: DataFrame, replicas: int) -> DataFrame:
+    """One row per team, with its trials and its first seat. There are no more teams than tasks."""
+    weights = F.expr("bigint(hidden_units) * hidden_units * num_layers")
+    earlier = F.sum(weights).over(Window.partitionBy("model_id").orderBy("trial")) - weights
+    return (
+        trials.withColumn("team", F.floor(earlier / TEAM_WEIGHTS))
+        .groupBy("model_id", "team")
+        .agg(F.collect_list(F.struct(*Trial._fields)).alias("trials"))
+        .withColumn("first_seat", (F.row_number().over(Window.orderBy("model_id", "team")) - 1) * replicas)
+    )
+
+
+def _contents(messages: RDD, kind: int) -> RDD:
+    return messages.filter(lambda message: message[0][1] == kind).values()
+
+
+def _take_turn(options: TrainingOptions, keep_weights: bool, messages: Iterator[Message]) -> Iterator[Message]:
+    """One seat's part in one stretch. Its messages come first, and then its films."""
+    members, totals, blocks, seat = [], [], (), 0
+    for (seat, kind), content in messages:
+        if kind == _FILMS:
+            blocks = map(Block._make, itertools.chain([content], (later for _, later in messages)))
+            break
+        if kind == _TRIALS:
+            members = [Member(Trial(*fields), seat % options.replicas, options) for fields in content]
+        elif kind == _MEMBERS:
+            members = pickle.loads(content[1])
+        elif kind == _PROGRESS:
+            totals = _with_added(totals, content)
+        else:
+            yield (seat, kind), content
+
+    first_seat = seat - seat % options.replicas
+    with np.errstate(all="ignore"):
+        for member, total in zip(members, totals):
+            member.receive(Progress(*total))
+        active = [member for member in members if member.fit.epochs_left]
+        progress = _pass_over(blocks, active) if active else None
+    for member in members:
+        if seat == first_seat and not member.fit.epochs_left:
+            yield (seat, _RESULT), (pickle.dumps(member.fit.result(keep_weights)),)
+    if active:
+        yield (seat, _MEMBERS), (max(member.stretches_left() for member in active), cloudpickle.dumps(active))
+        for number in range(options.replicas if options.replicas <= DIRECT_REPLICAS else 1):
+            yield (first_seat + number, _PROGRESS), progress
+
+
+def _pass_over(blocks: Iterable[Block], members: list[Member]) -> list[tuple]:
+    """Validate the epoch that has just ended, if one has, and train the next stretch. Validation films come first."""
+    started, number = time.perf_counter(), members[0].stretches % members[0].fit.options.averagings_per_epoch
+    stretches, sums = [Stretch(member.replica) for member in members], [0.0] * len(members)
+    wanted = (VALIDATION, number) if members[0].closing else (number,)
+    for kind, own in itertools.groupby((block for block in blocks if block.stretch in wanted), itemgetter(1)):
+        for window in windows(own):
+            for place, stretch in enumerate(stretches):
+                if kind == VALIDATION:
+                    sums[place] += validate(stretch.replica.state[0], stretch.trial, window)
+                else:
+                    stretch.learn(window)
+    trained = [stretch.finish() for stretch in stretches]
+    seconds = (time.perf_counter() - started) / len(members)
+    return [tuple(own._replace(validation=validation, seconds=seconds)) for own, validation in zip(trained, sums)]
+
+
+def _relay(replicas: int, messages: Iterator[Message]) -> Iterator[Message]:
+    """A team's first seat adds up the progress of all, and sends each of them the total."""
+    totals, seat = [], 0
+    for (seat, kind), content in messages:
+        if kind == _PROGRESS:
+            totals = _with_added(totals, content)
+        else:
+            yield (seat, kind), content
+    for number in range(replicas if totals else 0):
+        yield (seat + number, _PROGRESS), totals
+
+
+def _with_added(totals: list[tuple], progress: list[tuple]) -> list[tuple]:
+    with np.errstate(all="ignore"):
+        return [tuple(add_up(pair)) for pair in zip(totals or itertools.repeat(()), progress)]

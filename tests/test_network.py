@@ -5,11 +5,13 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from launchcurve.learning import adam
+from launchcurve.learning import adam, fitting
 from launchcurve.learning.fitting import Fit, Trial
 from launchcurve.learning.network import Network, vector_size
 from launchcurve.learning.options import TrainingOptions
 
+TRIAL = Trial(1, 1, 0.01, 1, 2, 0.0, 4, mean_label=0.0, val_variance=1.0, film_count=10)
+
 
 def random_network(num_layers: int = 2, hidden_units: int = 4) -> Network:
     rng = np.random.default_rng(0)
@@ -79,9 +81,22 @@ def test_adam_equals_the_textbook_update():
 
 
 def test_a_fit_stops_on_ties_and_keeps_its_best_weights():
-    fit = Fit(Trial(1, 1, 0.01, 1, 2, 0.0, 4, mean_label=0.0, val_variance=1.0, shards=1), TrainingOptions(patience=2))
-    for loss in (5.0, 4.0, 4.0, np.nan):
-        assert not fit.done
-        fit.weights[:] = fit.next_epoch
-        fit.record(1, 1.0, np.array([1, loss, 0, 0, 0, 0]))
-    assert fit.done and fit.best_epoch == 2 and set(fit.best_weights) == {2}
+    fit = Fit(TRIAL, TrainingOptions(patience=2))
+    for epoch, loss in enumerate((5.0, 4.0, 4.0, np.nan), 1):
+        assert fit.epochs_left
+        fit.record(np.full(3, epoch), 1.0, np.array([1, loss, 0, 0, 0, 0]))
+    assert not fit.epochs_left and fit.best_epoch == 2 and set(fit.best_weights) == {2}
+
+
+@pytest.mark.parametrize("count, sizes", [(1, [1]), (3, [3]), (8, [4, 4]), (9, [4, 5]), (14, [4, 4, 4, 2])])
+def test_every_film_is_in_exactly_one_batch(monkeypatch, count, sizes):
+    monkeypatch.setattr(fitting, "WINDOW_FILMS", 5)
+    films, seen = np.zeros(count, fitting.FILM), []
+    films["actual"] = np.expm1(np.arange(count))
+    monkeypatch.setattr(Network, "batch_gradient", lambda _, inputs, labels, *rest: seen.append(labels) or 0.0)
+    stretch = fitting.Stretch(fitting.Replica(TRIAL, 0, seed=1))
+    for window in fitting.windows(fitting.Block(0, 0, at, films[at : at + 3].tobytes()) for at in range(0, count, 3)):
+        stretch.learn(window)
+    assert stretch.finish().films == count
+    assert [len(batch) for batch in seen] == sizes
+    assert sorted(np.concatenate(seen)) == pytest.approx(list(range(count)))
