@@ -69,6 +69,11 @@ def compact_date(date: str) -> Column:
     return F.expr(f"replace(string({date}), '-')")
 
 
+def month_label(text: str) -> Column:
+    """The month of a date text, like '2014-07', or 'undated' if ``parse_date`` finds no date in it."""
+    return F.coalesce(F.substring(parse_date(text).cast("string"), 1, 7), F.lit("undated"))
+
+
 def plain_decimal(number: Column) -> Column:
     """The shortest text with a decimal point and no exponent: 0.0001 where a cast gives 1.0E-4."""
     return F.call_function("format_number", number, F.lit(_PLAIN_DECIMAL_FORMAT))

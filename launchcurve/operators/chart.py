@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from launchcurve.functions.numbers import whole_or_zero
-from launchcurve.functions.text import parse_date, parse_number, period_label
+from launchcurve.functions.text import month_label, parse_date, parse_number, period_label, trimmed
 from launchcurve.operators.grouped import evaluate_once
-from launchcurve.schemas import DAILY_MEASURES, MEASURES
+from launchcurve.schemas import DAILY_MEASURES, FEED_FIELDS, MEASURES
 
 CLEAN_COLUMNS = ("line_no", "market_id", "movie_cd", "movie_nm", "chart_date", "open_dt", "day_offset", *MEASURES)
 
@@ -41,7 +41,8 @@ def typed_rows(chart: DataFrame) -> DataFrame:
 
 def clean_rows(chart: DataFrame) -> DataFrame:
     """The typed rows that are usable and dated on or after their film's opening. Repeats stay."""
-    return typed_rows(chart).where("day_offset >= 1").select(*CLEAN_COLUMNS)
+    identified = chart.where("movie_cd != '' AND open_dt != ''")
+    return typed_rows(identified).where("day_offset >= 1").select(*CLEAN_COLUMNS)
 
 
 def null_counts() -> dict[str, Column]:
@@ -107,3 +108,15 @@ def distinct_counts(clean: DataFrame) -> DataFrame:
         *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("films", "active_markets")],
     )
     return periods.select(period_label("year", "month").alias("period"), "row_count", "films", "active_markets")
+
+
+def inventory(chart: DataFrame) -> DataFrame:
+    """What a raw chart holds per market and month: rows, distinct date texts, lines and bytes of text."""
+    text_bytes = " + ".join(f"bigint(coalesce(octet_length({name}), 0))" for name in ("chart_date", *FEED_FIELDS))
+    return chart.groupBy("market_id", month_label("chart_date").alias("chart_month")).agg(
+        F.expr("count(*) AS row_count"),
+        F.count_distinct(F.nullif(trimmed("chart_date"), F.lit(""))).alias("stored_dates"),
+        F.expr("min(line_no) AS first_line"),
+        F.expr("max(line_no) AS last_line"),
+        F.expr(f"sum({text_bytes}) AS text_bytes"),
+    )

@@ -6,7 +6,7 @@ slots need ordering, and the calendar bounds their number for even the busiest m
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from launchcurve.operators.grouped import join_summary
@@ -39,6 +39,11 @@ def slotted(calls: DataFrame) -> DataFrame:
     )
 
 
+def slot_month() -> Column:
+    """The month that a ``slot`` lies in, like '2014-07'."""
+    return F.expr(f"left(string(date_add(DATE '0001-01-01', int(slot * {PAUSE_MICROSECONDS} DIV 86400000000))), 7)")
+
+
 def summarise(calls: DataFrame) -> DataFrame:
     """One row per run of slotted calls, with the first and last slot that it covers."""
     in_time = Window.partitionBy("market_id").orderBy("slot")

@@ -39,7 +39,7 @@ def backfill_plan(spark: SparkSession, data_dir: str, run_date: datetime.date =
 def collection_summary(spark: SparkSession, data_dir: str, run_date: datetime.date = RUN_DATE) -> DataFrame:
     """What a collection run would achieve for each market, without storing anything."""
     covered = materialize(_coverage(spark, data_dir, run_date))
-    collected = collection.collected_rows(collection.backfill_plan(covered), CHART_RESPONSES.load(spark, data_dir))
+    collected = collection.collected_rows(covered, CHART_RESPONSES.load(spark, data_dir))
     return collection.run_summary(covered, collected)
 
 

@@ -73,6 +73,13 @@ def require_columns(found: Iterable[str], required: Iterable[str], what: str) ->
 FEATURES = tuple(feature_names())
 REQUEST_DAYS = tuple(f"day{day}" for day in range(1, WEEK + 1))
 
+# Column of a first-week or feature table -> its name in tables that keep the feed's spelling.
+FEED_SPELLINGS = {name: FEED_FIELDS[name] for name in FILM_IDENTITY} | {
+    ours: theirs
+    for measure in ("scrn_cnt", "show_cnt", "rank_inten")
+    for ours, theirs in zip(daily_columns(measure), daily_columns(FEED_FIELDS[measure]))
+}
+
 _TEXT, _INT, _LONG, _DOUBLE = T.StringType(), T.IntegerType(), T.LongType(), T.DoubleType()
 _DATE, _MOMENT = T.DateType(), T.TimestampNTZType()
 
@@ -90,7 +97,7 @@ VALIDATION_SCORES = ("val_mae", "val_mape", "val_r2")
 
 MARKETS = _struct(market_id=_LONG, market_name=_TEXT, collect_start=_DATE, collect_end=_DATE)
 DAILY_CHART = _struct(line_no=_LONG, market_id=_LONG, chart_date=_TEXT, **dict.fromkeys(FEED_FIELDS, _TEXT))
-CHART_PROVENANCE = _struct(response_id=_LONG, list_pos=_INT, run_date=_DATE)
+CHART_PROVENANCE = _struct(response_id=_LONG, list_pos=_INT, run_date=_DATE, source_file=_TEXT, record_no=_LONG)
 CHART_RESPONSES = _struct(
     response_id=_LONG,
     market_id=_LONG,

@@ -1,9 +1,9 @@
 """All-or-nothing writes on plain files, for jobs that must survive being stopped at any moment.
 
-Each write goes to a new numbered folder and ends by creating a marker file in it. Readers see only
-folders with a marker, so an interrupted write is never read, and its retry starts clean. Nothing is
-renamed or deleted, which makes this safe on object stores. A location is meant for one writer at a
-time; one that finds its number taken when it comes to commit fails rather than doubling rows.
+Each write goes to a new folder, and ends by claiming its number: it renames a marker that names the
+folder to ``_commits/NUMBER``. Readers see only claimed folders, so an interrupted write is never read,
+and its retry starts clean. Where renaming is atomic, as on HDFS and local disks, only one of two
+writers can get a number, and the other fails. On object stores, keep to one writer at a time.
 """
 
 from __future__ import annotations
@@ -22,6 +22,9 @@ from launchcurve.sources.scratch import materialize
 
 MARKER = "_COMMITTED"
 
+_CLAIMS = "_commits"
+_KEYS = "_keys"
+
 
 class Commit(NamedTuple):
     number: int
@@ -38,26 +41,35 @@ class CommitLog:
 
     def commits(self) -> list[Commit]:
         """Oldest first."""
-        found = []
-        for marker in files.glob(self.spark, self.location, f"[0-9]*-*-*/{MARKER}"):
-            folder = marker.rpartition("/")[0]
-            number, kind, _ = folder.rpartition("/")[2].split("-")
-            found.append(Commit(int(number), kind, folder))
-        return sorted(found)
+        return self._claimed("*")
+
+    def newest(self) -> Commit | None:
+        return max(self.commits(), default=None)
 
     def find(self, number: int) -> Commit | None:
-        return next((commit for commit in self.commits() if commit.number == number), None)
+        return next(iter(self._claimed(str(number))), None)
 
     @contextmanager
     def commit(self, kind: str, number: int | None = None) -> Iterator[str]:
         """Yield a folder to fill. It becomes visible if the block ends without an error."""
         if number is None:
             number = max((commit.number + 1 for commit in self.commits()), default=0)
-        folder = files.join(self.location, f"{number:08d}-{kind}-{uuid.uuid4().hex[:8]}")
-        yield folder
-        if self.find(number):
+        name = f"{number:08d}-{kind}-{uuid.uuid4().hex[:8]}"
+        yield files.join(self.location, name)
+        claim = files.join(self.location, f"_claim-{name}")
+        files.write_text(self.spark, files.join(claim, name, MARKER))
+        files.move_folder(self.spark, claim, files.join(self.location, _CLAIMS, str(number)))
+        winner = self.find(number)
+        if not (winner and winner.folder.endswith(name)):
             raise JobError(f"another job wrote to {self.location} in the meantime; run this one again")
-        files.write_text(self.spark, files.join(folder, MARKER))
+
+    def _claimed(self, numbers: str) -> list[Commit]:
+        found = []
+        for claim in files.glob(self.spark, self.location, f"{_CLAIMS}/{numbers}/[0-9]*-*-*"):
+            name = claim.rpartition("/")[2]
+            number, kind, _ = name.split("-")
+            found.append(Commit(int(number), kind, files.join(self.location, name)))
+        return sorted(found)
 
     def _read(self, commits: Sequence[Commit]) -> DataFrame:
         if not commits:
@@ -71,9 +83,9 @@ class AppendTable(CommitLog):
     def read(self) -> DataFrame:
         return self._read(self.commits())
 
-    def append(self, rows: DataFrame, number: int) -> DataFrame:
-        """Return the batch as stored."""
-        if done := self.find(number):
+    def append(self, rows: DataFrame, number: int | None = None) -> DataFrame:
+        """Return the batch as stored. Without a number, it takes the next one."""
+        if number is not None and (done := self.find(number)):
             return self._read([done])
         with self.commit("rows", number) as folder:
             rows.write.parquet(folder)
@@ -100,6 +112,7 @@ class KeyedTable(CommitLog):
         """Make ``rows`` the whole table."""
         with self.commit("snapshot", number) as folder:
             rows.write.parquet(folder)
+            files.write_text(self.spark, files.join(folder, _KEYS), ",".join(self.keys))
 
     def upsert(self, rows: DataFrame, number: int | None = None, removed: DataFrame | None = None) -> None:
         """Replace the keys that ``rows`` has. Keys of ``removed`` go, unless ``rows`` has them too."""
@@ -131,3 +144,11 @@ class KeyedTable(CommitLog):
         newest = changes.withColumn("_age", age).where("_age = 1 AND _present")
         untouched = snapshot.join(changes.select(*self.keys), self.keys, "left_anti")
         return untouched.select(*snapshot.columns).union(newest.select(*snapshot.columns))
+
+
+def read_committed(spark: SparkSession, location: str) -> DataFrame | None:
+    """The rows of the keyed or appended table at a location, or None if it holds neither."""
+    first = next(iter(CommitLog(spark, location).commits()), None)
+    if first and first.kind == "snapshot":
+        return KeyedTable(spark, location, files.read_text(spark, files.join(first.folder, _KEYS)).split(",")).read()
+    return AppendTable(spark, location).read() if first and first.kind == "rows" else None

@@ -1,15 +1,27 @@
-"""The CSV dialect for exchanging tables: UTF-8 with headers, and every character of a text kept."""
+"""The CSV dialect for exchanging tables: UTF-8 with headers, and every character of a text kept.
+
+Spark's CSV reader takes one line ending and one header for a whole folder, or else rewrites the line
+breaks inside values. So files are read as text and cut up by regular expressions on the executors,
+each by its own header. Records may end in LF or CRLF, even within one file.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructField, StructType
+
+from launchcurve.errors import MissingInputError
+from launchcurve.schemas import require_columns
 
-from launchcurve.sources import files
+# Titles may hold line breaks, so a task reads a whole file at once; short files keep that cheap and parallel.
+ROWS_PER_FILE = 100_000
 
-# Titles may hold line breaks, so a file cannot be split for reading; short files keep it parallel.
-ROWS_PER_FILE = 1_000_000
+# A field is a quoted part, in which quotes are doubled, or anything up to a comma or a line ending.
+_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
+_RECORD = rf"(?!\r?\n|\z|\A\x{{FEFF}}){_FIELD}(?:,{_FIELD})*+"
 
 _DIALECT = {
     "header": True,
@@ -21,14 +33,49 @@ _DIALECT = {
 }
 
 
-def read(spark: SparkSession, location: str, schema: StructType | None = None) -> DataFrame:
-    """Empty fields are read as null. Without a schema, the header names the columns and all are text.
+def whole_files(spark: SparkSession, location: str) -> DataFrame:
+    """One row per file that is not empty: ``file``, ``content``, ``header``, and a column per ``name=value`` folder."""
+    texts = spark.read.text(location, wholetext=True).withColumn("file", F.col("_metadata.file_path"))
+    texts = texts.withColumnRenamed("value", "content").withColumn("header", F.regexp_extract("content", _RECORD, 0))
+    return texts.withColumn("header", _fields("header"))
+
+
+def record_count() -> Column:
+    """How many records follow the header of one of ``whole_files``."""
+    return F.greatest(F.regexp_count("content", F.lit(_RECORD)) - 1, F.lit(0)).cast("long")
+
+
+def records(texts: DataFrame) -> DataFrame:
+    """The records after the header of each of ``whole_files``: a ``record_no`` from 1, and ``fields`` as text."""
+    each = F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD), 0)).alias("record_no", "record")
+    numbered = texts.select("*", each).drop("content", "header").where("record_no > 0")
+    return numbered.withColumn("fields", _fields("record")).drop("record")
+
+
+def read(spark: SparkSession, location: str, schema: StructType, aliases: Mapping[str, str] | None = None) -> DataFrame:
+    """Columns are found by name, or by their alias. Fields that are empty, absent or not of their type are null."""
+    texts = whole_files(spark, location)
+    placed = texts.withColumn("places", F.array(*[_place(name, aliases or {}) for name in schema.names]))
 
-    The line ending is taken from the first header. Left to detect it, the parser would also
-    rewrite line breaks inside values.
-    """
-    line_end = "\r\n" if files.first_line(spark, location).endswith(b"\r") else "\n"
-    return spark.read.options(**_DIALECT, lineSep=line_end, multiLine=True).csv(location, schema)
+    def typed(number: int, field: StructField) -> str:
+        text = field.name if field.name in texts.columns else f"nullif(try_element_at(fields, places[{number}]), '')"
+        if isinstance(field.dataType, IntegralType):
+            # Whole numbers that have been through a float column end in '.0'.
+            text = f"IF(endswith({text}, '.0'), substring_index({text}, '.', 1), string({text}))"
+        return f"try_cast({text} AS {field.dataType.simpleString()}) AS {field.name}"
+
+    return records(placed).selectExpr(*[typed(number, field) for number, field in enumerate(schema)])
+
+
+def check_headers(spark: SparkSession, location: str, required: Sequence[str], aliases: Mapping[str, str]) -> list[str]:
+    """The first file's header. Fails with the name of any file that lacks required columns, and with all those."""
+    found = F.array_compact(F.array(*[F.when(_place(name, aliases).isNotNull(), name) for name in required]))
+    judged = whole_files(spark, location).select("file", "header", found.alias("found"))
+    worst = judged.orderBy(F.size("found"), "file").first()
+    if worst is None:
+        raise MissingInputError(f"there is no table in {location}")
+    require_columns(worst.found, required, worst.file)
+    return worst.header
 
 
 def writer(rows: DataFrame) -> DataFrameWriter:
@@ -40,3 +87,18 @@ def writer(rows: DataFrame) -> DataFrameWriter:
         .options(**_DIALECT, lineSep="\n", quoteAll=True, maxRecordsPerFile=ROWS_PER_FILE)
         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
     )
+
+
+def _fields(record: str) -> Column:
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.like('"%"'), inner).otherwise(field)
+
+    quoted = F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1), unquoted)
+    return F.when(F.col(record).contains('"'), quoted).otherwise(F.split(record, ","))
+
+
+def _place(name: str, aliases: Mapping[str, str]) -> Column:
+    """Where a file's header has the column, from 1, or null."""
+    places = ", ".join(f"array_position(header, '{spelling}')" for spelling in (name, aliases.get(name, name)))
+    return F.expr(f"int(nullif(greatest({places}), 0))")

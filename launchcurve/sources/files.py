@@ -9,8 +9,6 @@ from pyspark.sql import SparkSession
 
 from launchcurve.errors import MissingInputError
 
-_LONGEST_HEADER = 1 << 14
-
 
 def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
@@ -55,16 +53,11 @@ def read_text(spark: SparkSession, location: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
-def first_line(spark: SparkSession, location: str) -> bytes:
-    """What precedes the first line feed of a file, or of any one data file below a folder."""
-    system, path = resolve(spark, location)
-    listing = system.listFiles(path, True)
-    while listing.hasNext():
-        status = listing.next()
-        if status.getLen() and not status.getPath().getName().startswith(("_", ".")):
-            with closing(system.open(status.getPath())) as stream:
-                return bytes(stream.readNBytes(_LONGEST_HEADER)).partition(b"\n")[0]
-    return b""
+def move_folder(spark: SparkSession, folder: str, destination: str) -> None:
+    """Rename a folder in one step. A destination that is already there keeps what it holds."""
+    system, path = resolve(spark, destination)
+    system.mkdirs(path.getParent())
+    system.rename(resolve(spark, folder)[1], path)
 
 
 def resolve(spark: SparkSession, location: str):

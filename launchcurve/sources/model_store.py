@@ -5,12 +5,15 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from launchcurve import schemas
 from launchcurve.sources import files, tables
 from launchcurve.sources.commits import CommitLog
 
 METADATA = "model_configs.json"
+# True in the metadata of a model whose test metrics were measured on the model that it was tuned from.
+INHERITED = "test_performance_inherited"
 
 
 class Models(NamedTuple):
@@ -20,23 +23,28 @@ class Models(NamedTuple):
     weights: DataFrame
 
 
+def no_models(spark: SparkSession) -> Models:
+    return Models(*[spark.createDataFrame([], half).limit(0) for half in (schemas.MODEL_CONFIGS, schemas.MODEL_WEIGHTS)])
+
+
 def save_models(models: Models, location: str) -> None:
     """Make these the models at ``location``. Readers get the earlier ones until both halves are whole."""
     with CommitLog(models.configs.sparkSession, location).commit("models") as folder:
         models.weights.select(*schemas.MODEL_WEIGHTS.names).write.parquet(tables.MODEL_WEIGHTS.location(folder))
-        metadata = models.configs.select(*schemas.MODEL_CONFIGS.names)
+        metadata = models.configs.select(*schemas.MODEL_CONFIGS.names, *{INHERITED} & set(models.configs.columns))
         metadata.write.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(files.join(folder, METADATA))
 
 
-def load_models(spark: SparkSession, location: str) -> Models:
+def load_models(spark: SparkSession, location: str, with_marks: bool = False) -> Models:
     """The models last saved at ``location``, or those of a folder that holds both model tables.
 
-    Fails if the metadata or the weights are missing altogether.
+    Fails if the metadata or the weights are missing altogether. ``with_marks`` also reads ``INHERITED``.
     """
     commits = CommitLog(spark, location).commits()
     if not commits:
         return Models(tables.MODEL_CONFIGS.load(spark, location), tables.MODEL_WEIGHTS.load(spark, location))
     metadata = files.join(commits[-1].folder, METADATA)
     files.require(spark, metadata)
-    configs = spark.read.schema(schemas.MODEL_CONFIGS).json(metadata, mode="FAILFAST")
+    marks = [StructField(INHERITED, BooleanType())] if with_marks else []
+    configs = spark.read.schema(StructType([*schemas.MODEL_CONFIGS, *marks])).json(metadata, mode="FAILFAST")
     return Models(configs, tables.MODEL_WEIGHTS.load(spark, commits[-1].folder))

@@ -1,29 +1,38 @@
-"""Tables with declared schemas. A location that ends in ``.csv`` is CSV; any other is Parquet."""
+"""Tables with declared schemas. A location that ends in ``.csv`` is CSV; any other is Parquet, plain or committed."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from launchcurve import schemas
 from launchcurve.errors import MissingInputError
 from launchcurve.sources import csv_files, files
+from launchcurve.sources.commits import read_committed
 
 FORMATS = ("parquet", "csv")
 
 
 @dataclass(frozen=True)
 class Table:
-    """A kind of table. Columns named in ``optional`` are read as null where a file lacks them."""
+    """A kind of table. Columns named in ``optional`` are read as null where a file lacks them.
+
+    A CSV header may call a column by its name in ``aliases``.
+    """
 
     name: str
     schema: StructType
     optional: tuple[str, ...] = ()
+    aliases: Mapping[str, str] = field(default_factory=dict, compare=False)
+
+    @property
+    def required(self) -> list[str]:
+        return [name for name in self.schema.names if name not in self.optional]
 
     def location(self, folder: str, table_format: str = "parquet") -> str:
         """Where a folder of tables keeps this one."""
@@ -35,15 +44,22 @@ class Table:
 
     def read(self, spark: SparkSession, location: str) -> DataFrame:
         """Read with the declared types; fail if the table or any required column is absent."""
-        found = column_names(spark, location)
-        required = [name for name in self.schema.names if name not in self.optional]
-        schemas.require_columns(found, required, f"table {self.name} at {location}")
-        if not is_csv(location):
+        if is_csv(location):
+            return self.read_csv(spark, location)
+        committed = read_committed(spark, location)
+        found = _parquet_columns(spark, location) if committed is None else committed.columns
+        schemas.require_columns(found, self.required, f"table {self.name} at {location}")
+        if committed is None:
             return spark.read.schema(self.schema).parquet(location)
-        declared = {field.name: field for field in self.schema}
-        in_file_order = StructType([declared.get(name, StructField(name, StringType())) for name in found])
-        absent = {name: F.lit(None).cast(declared[name].dataType) for name in self.optional if name not in found}
-        return csv_files.read(spark, location, in_file_order).withColumns(absent).select(*declared)
+        return committed.withColumns({name: F.lit(None) for name in self.optional if name not in found}).to(self.schema)
+
+    def read_csv(self, spark: SparkSession, location: str) -> DataFrame:
+        """Like ``read``, for CSV files under any name. Every file's header is checked."""
+        files.require(spark, location)
+        in_folders = csv_files.whole_files(spark, location).columns
+        in_header = [name for name in self.required if name not in in_folders]
+        csv_files.check_headers(spark, location, in_header, self.aliases)
+        return csv_files.read(spark, location, self.schema, self.aliases)
 
     def stream(self, spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
         """Read the Parquet files of a landing folder as they arrive. A single file works too."""
@@ -60,8 +76,8 @@ class Table:
 MARKETS = Table("markets", schemas.MARKETS, optional=("market_name",))
 DAILY_CHART = Table("daily_chart", schemas.DAILY_CHART)
 CHART_RESPONSES = Table("chart_responses", schemas.CHART_RESPONSES)
-FIRST_WEEKS = Table("first_weeks", schemas.FIRST_WEEKS)
-FILM_FEATURES = Table("film_features", schemas.FILM_FEATURES)
+FIRST_WEEKS = Table("first_weeks", schemas.FIRST_WEEKS, aliases=schemas.FEED_SPELLINGS)
+FILM_FEATURES = Table("film_features", schemas.FILM_FEATURES, aliases=schemas.FEED_SPELLINGS)
 FORECAST_REQUESTS = Table(
     "forecast_requests",
     schemas.FORECAST_REQUESTS,
@@ -71,6 +87,7 @@ MODEL_CONFIGS = Table("model_configs", schemas.MODEL_CONFIGS)
 MODEL_WEIGHTS = Table("model_weights", schemas.MODEL_WEIGHTS)
 SEARCH_SPACE = Table("search_space", schemas.SEARCH_SPACE)
 TRIAL_LOG = Table("trial_log", schemas.TRIAL_LOG)
+STAGE_LOG = Table("stage_log", schemas.TRIAL_LOG[1:])
 EPOCH_LOSSES = Table("epoch_losses", schemas.EPOCH_LOSSES)
 HOLDOUT_SCORES = Table("holdout_scores", schemas.HOLDOUT_SCORES)
 
@@ -85,15 +102,15 @@ def is_csv(location: str) -> bool:
     return location.rstrip("/").endswith(".csv")
 
 
-def column_names(spark: SparkSession, location: str) -> list[str]:
-    """The columns that a stored table has, from one file's footer or header."""
+def film_table(spark: SparkSession, location: str, as_csv: bool = False) -> Table:
+    """Whether a location holds a feature table or a first-week table, by one file's footer or header."""
     files.require(spark, location)
-    try:
-        return (csv_files.read(spark, location) if is_csv(location) else spark.read.parquet(location)).columns
-    except AnalysisException as error:
-        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-            raise MissingInputError(f"there is no table in {location}") from error
-        raise
+    if as_csv or is_csv(location):
+        found = csv_files.check_headers(spark, location, (), {})
+    else:
+        committed = read_committed(spark, location)
+        found = _parquet_columns(spark, location) if committed is None else committed.columns
+    return FILM_FEATURES if set(schemas.DERIVED_FEATURES) & set(found) else FIRST_WEEKS
 
 
 def write_table(
@@ -103,7 +120,7 @@ def write_table(
     spark, location = rows.sparkSession, location_of(folder, name, table_format)
     _writer(rows, table_format).save(location, partitionBy=list(partition_by))
     if is_csv(location):
-        return csv_files.read(spark, location, rows.schema).select(*rows.columns)
+        return csv_files.read(spark, location, rows.schema)
     return spark.read.schema(rows.schema).parquet(location).select(*rows.columns)
 
 
@@ -115,5 +132,15 @@ def write_partition(
     _writer(rows.drop(column), table_format).save(part)
 
 
+def _parquet_columns(spark: SparkSession, location: str) -> list[str]:
+    files.require(spark, location)
+    try:
+        return spark.read.parquet(location).columns
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            raise MissingInputError(f"there is no table in {location}") from error
+        raise
+
+
 def _writer(rows: DataFrame, table_format: str) -> DataFrameWriter:
     return (csv_files.writer(rows) if table_format == "csv" else rows.write.format(table_format)).mode("overwrite")

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from launchcurve.operators import collection, collection_runs
 from launchcurve.operators import responses as feed
 from launchcurve.operators.collection_runs import SLOT_KEY
 from launchcurve.sources import files, tables
 from launchcurve.sources.chart_store import ChartStore
-from launchcurve.sources.commits import AppendTable, KeyedTable
-from launchcurve.sources.scratch import materialize
+from launchcurve.sources.commits import KeyedTable
+from launchcurve.sources.monthly import COMPACT_AFTER, MonthlyTable
+from launchcurve.sources.scratch import materialize, temporary_folder
 from launchcurve.streaming import runner
 from launchcurve.streaming.runner import Pace
 
@@ -22,20 +24,28 @@ def stream_chart(
 
     A date's list comes from its earliest usable response. Should that land after a later one, the
     later one's rows are withdrawn in the same commit. Rows that the stream did not add stay as they
-    are. The store itself is the state, so a replayed batch finds nothing left to add.
+    are. The store itself is the state, so a replayed batch finds nothing left to add. A batch reads
+    only the months of its own dates, and the stream compacts the store as it goes.
     """
     chart = ChartStore(spark, store, archive)
     landing = tables.CHART_RESPONSES.stream(spark, responses, pace.files_per_batch)
-    archived = materialize(collection.stored_dates(chart.archived()))
 
     def add_lists(batch: DataFrame, _number: int) -> None:
-        lists = materialize(collection.lists_to_add(materialize(feed.first_lists(batch)), archived, chart.appended()))
+        offered = materialize(feed.first_lists(batch))
+        months = chart.table.months_of(offered)
+        known_dates = archived.where(F.col("month").isin(months))
+        lists = materialize(collection.lists_to_add(offered, known_dates, chart.appended(months)))
         added, corrected = lists.selectExpr("count(*)", "count(replaces)").first()
         if added:
             withdrawn = lists.where("replaces IS NOT NULL").selectExpr("replaces AS response_id")
             chart.append(feed.chart_rows(lists), withdrawn=withdrawn if corrected else None)
+            chart.table.compact(COMPACT_AFTER)
 
-    runner.run(landing, store, add_lists, pace)
+    with temporary_folder(spark, "archived-dates") as folder:
+        # Sorted by month, so that Parquet statistics lead a batch to its own months.
+        dates = collection.stored_dates(chart.archived()).withColumn("month", chart.table.month)
+        archived = tables.write_table(dates.orderBy("month", "market_id"), folder, "dates")
+        runner.run(landing, store, add_lists, pace)
     return chart
 
 
@@ -49,21 +59,25 @@ def stream_fetch_health(spark: SparkSession, responses: str, output: str, pace:
 def stream_collection_runs(spark: SparkSession, responses: str, output: str, pace: Pace = Pace()) -> KeyedTable:
     """Keep a summary of each market's collection runs current. A late call can extend or join runs.
 
-    Only the runs within reach of a batch's calls are summarised again, from a log of narrow calls.
+    Only the runs within reach of a batch's calls are summarised again, from their months of a log of
+    narrow calls, which the stream compacts as it goes.
     """
     runs = KeyedTable(spark, files.join(output, "collection_runs"), ["first_response_id"])
-    call_log = AppendTable(spark, files.join(runs.location, "calls"))
+    calls = collection_runs.slotted(feed.calls(tables.CHART_RESPONSES.stream(spark, responses, pace.files_per_batch)))
+    call_log = MonthlyTable(spark, files.join(runs.location, "calls"), calls.schema, collection_runs.slot_month())
 
     def update_runs(batch: DataFrame, number: int) -> None:
-        fresh = call_log.append(batch, number)
+        fresh = materialize(batch)
+        if call_log.notes.get("batch") != number:
+            call_log.append(fresh, notes=lambda _: {"batch": number})
+            call_log.compact(COMPACT_AFTER)
         if not runs.commits():
             runs.upsert(collection_runs.summarise(fresh), number)
             return
         reached = materialize(collection_runs.within_reach(runs.read(), fresh))
         slots = collection_runs.slots_of(reached).select(*SLOT_KEY).union(fresh.select(*SLOT_KEY).distinct())
-        involved = materialize(call_log.read().join(slots, list(SLOT_KEY), "left_semi"))
+        involved = materialize(call_log.read(call_log.months_of(slots)).join(slots, list(SLOT_KEY), "left_semi"))
         runs.upsert(collection_runs.summarise(involved), number, removed=reached)
 
-    calls = feed.calls(tables.CHART_RESPONSES.stream(spark, responses, pace.files_per_batch))
-    runner.run_into(collection_runs.slotted(calls), runs, update_runs, pace)
+    runner.run_into(calls, runs, update_runs, pace)
     return runs

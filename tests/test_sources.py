@@ -5,16 +5,18 @@ from __future__ import annotations
 import csv
 import json
 import math
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from itertools import product
 from types import SimpleNamespace
 
 import pytest
 
-from launchcurve.errors import JobError, MissingInputError
+from launchcurve.errors import JobError, MissingColumnsError, MissingInputError
 from launchcurve.plans.collect import export_chart_csv
 from launchcurve.plans.report import publish_stage_log, publish_trial_log
 from launchcurve.sources import scratch, tables
-from launchcurve.sources.commits import AppendTable, KeyedTable
+from launchcurve.sources.commits import AppendTable, CommitLog, KeyedTable
 from launchcurve.sources.model_store import Models, load_models, save_models
 from launchcurve.sources.tables import DAILY_CHART, FORECAST_REQUESTS, MODEL_CONFIGS, MODEL_WEIGHTS, TRIAL_LOG
 from tests import rows
@@ -112,6 +114,32 @@ def test_appending_a_batch_again_adds_nothing(spark, tmp_path):
     assert table.read().count() == 6
 
 
+def test_of_two_writers_that_claim_one_number_only_one_commits(spark, tmp_path):
+    log, both_ready = CommitLog(spark, str(tmp_path)), threading.Barrier(2)
+
+    def write(kind: str) -> None:
+        with log.commit(kind, 0):
+            both_ready.wait()
+
+    with ThreadPoolExecutor(2) as pool:
+        attempts = {kind: pool.submit(write, kind) for kind in ("first", "second")}
+    (winner,) = log.commits()
+    assert attempts.pop(winner.kind).exception() is None
+    assert isinstance(attempts.popitem()[1].exception(), JobError)
+
+
+@pytest.mark.parametrize("endings", [("\r\n", "\n"), ("\n", "\r\n")])
+def test_each_csv_file_has_its_own_line_endings_and_header(spark, tmp_path, endings):
+    folder = tmp_path / "search_space.csv"
+    folder.mkdir()
+    (folder / "a.csv").write_text("pool_pos,param_value,param_name\n1,0.5,a\n2.0,inf,b\n", newline=endings[0])
+    (folder / "b.csv").write_text('param_name,param_value,pool_pos\n"c",,"3"\n', newline=endings[1])
+    assert_same_rows(tables.SEARCH_SPACE.read(spark, str(folder)), [("a", 1, 0.5), ("b", 2, math.inf), ("c", 3, None)])
+    (folder / "c.csv").write_text("param_name\nd\n")
+    with pytest.raises(MissingColumnsError, match="c.csv lacks required columns: pool_pos, param_value"):
+        tables.SEARCH_SPACE.read(spark, str(folder))
+
+
 def saved_model(spark, model_id: int) -> Models:
     config, tensors = rows.model(model_id)
     return Models(rows.frame(spark, MODEL_CONFIGS, [config]), rows.frame(spark, MODEL_WEIGHTS, tensors))

@@ -93,7 +93,23 @@ def test_requests_are_answered_by_models_too_large_to_broadcast(spark, odd_dir,
     assert_matches_sql(answers.read(), "forecast_batch", odd_dir)
 
 
-def test_a_late_call_joins_two_runs(spark, landing, tmp_path):
+@pytest.mark.parametrize("files_per_batch", [1, 2], ids=["two batches", "one batch"])
+def test_a_padded_date_is_stored_once_whatever_the_batches(spark, landing, tmp_path, monkeypatch, files_per_batch):
+    monkeypatch.setattr(feeds, "COMPACT_AFTER", 1)
+    archive = rows.write(tmp_path, tables.DAILY_CHART, [{"line_no": 1, "market_id": 1, "chart_date": "20250202\t"}])
+    for name, dates in (("a", {2: " 20250101", 3: "20250101"}), ("b", {1: " 20250101", 4: " 20250202"})):
+        calls = [rows.response(number, date, rows.body({"movie_cd": "1"})) for number, date in dates.items()]
+        pq.write_table(rows.as_arrow(tables.CHART_RESPONSES, calls), landing / f"{name}.parquet")
+    arguments = (spark, str(landing), str(tmp_path / "store"), archive, Pace(files_per_batch))
+    with pytest.raises(StreamingQueryException, match="Stopped"), stopping_after_batch():
+        feeds.stream_chart(*arguments)
+    stored = feeds.stream_chart(*arguments).appended()
+    assert_same_rows(stored.select("chart_date", "response_id"), [(" 20250101", 1), ("20250101", 3)])
+
+
+def test_a_late_call_joins_two_runs(spark, landing, tmp_path, monkeypatch):
+    monkeypatch.setattr(feeds, "COMPACT_AFTER", 1)
+
     def runs_after(name: str, minutes: dict[int, int]) -> list[tuple]:
         calls = [
             rows.response(number, "20250101", None, fetched_at=rows.NOON + datetime.timedelta(minutes=minute))
