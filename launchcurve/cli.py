@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from launchcurve.errors import JobError
-from launchcurve.plans import collect, daily, features, forecast, report, train, tune
+from launchcurve.plans import collect, daily, features, forecast, imports, release, report, train, tune
 from launchcurve.queries import catalogue
 from launchcurve.session import build_session
 from launchcurve.sources.tables import FORMATS
@@ -23,18 +23,23 @@ log = logging.getLogger(__name__)
 
 JOBS = (
     collect.collect,
-    collect.import_feed_csv,
+    collect.compact_chart,
     collect.export_chart_csv,
+    imports.import_feed_csv,
+    imports.import_film_archive,
+    imports.import_search_logs,
     features.preprocess,
     features.derive_features,
     features.chart_to_features,
     tune.random_search,
     tune.refined_search,
+    tune.resume_search,
     tune.train_and_publish,
     train.final_fit,
     train.market_models,
     train.yearly_backtest,
     train.fine_tune,
+    release.promote_model,
     forecast.forecast,
     report.trial_report,
     daily.refresh_and_forecast,
@@ -54,7 +59,9 @@ JOBS = (
 
 HELP = {
     "archive": "chart table that a new store starts from; read in place and never changed",
+    "averagings_per_epoch": "how often in an epoch the replicas' weights are averaged",
     "batch_size": "films per training batch",
+    "block_films": "about the most films that are stored together; has no effect on results",
     "chart": "raw chart: a table or, for batch jobs, a chart store",
     "data_dir": "folder of NAME.parquet tables",
     "dropout_rate": "share of hidden units dropped in training",
@@ -66,9 +73,10 @@ HELP = {
     "hidden_units": "units per hidden layer",
     "holdout_scores": "landing folder of network outputs on held-out films",
     "learning_rate": "step size of the optimiser",
-    "market_id": "market that the rows belong to",
+    "market_id": "market of all files, unless they lie in market_id=N folders",
     "markets": "table of markets and their collection windows",
     "max_epochs": "most epochs of a fit",
+    "missing_values": "words that stand for a missing value, such as NA",
     "model_id": "id to save the model under",
     "models": "saved models, or a folder with the two model tables",
     "name": f"one of {', '.join(sorted(catalogue.QUERIES))}",
@@ -77,13 +85,15 @@ HELP = {
     "patience": "epochs without a lower validation loss that end a fit",
     "poll_seconds": "keep running, and look for new files this often",
     "quota": "most dates to try per market",
+    "replicas": "copies of a network that are trained side by side",
     "requests": "forecast requests",
     "responses": "landed responses of the feeds",
     "run_date": "day of the run, yyyy-MM-dd; dates up to the day before are due",
     "search_id": "id to log the trials, and to save the model, under",
     "search_space": "table of the parameters' value pools",
     "seed": "seed of the split, the draw of trials and the weights",
-    "shard_films": "about the most films that one task trains on",
+    "stage_logs": "folder of CSV logs in search_id=N/stage=K folders",
+    "starting_models": "saved models that a new model store starts from; never changed",
     "steps": "number of full-batch steps",
     "store": "chart store",
     "table_format": "format of the written tables",
@@ -141,13 +151,15 @@ def _value(chosen: dict, name: str, kind: type) -> object:
 
 
 def _add_option(command: argparse.ArgumentParser, name: str, kind: type, default: object) -> None:
+    is_list = typing.get_origin(kind) is Sequence
     kind = next(iter(typing.get_args(kind)), kind)
     required = default is inspect.Parameter.empty
     command.add_argument(
         "--" + name.replace("_", "-"),
         type=datetime.date.fromisoformat if kind is datetime.date else kind,
+        nargs="*" if is_list else None,
         choices=FORMATS if name == "table_format" else None,
         required=required,
         default=default,
-        help=HELP[name] + ("" if required or default is None else f" (default: {default})"),
+        help=HELP[name] + ("" if required or default in (None, ()) else f" (default: {default})"),
     )

@@ -90,9 +90,13 @@ class Scorer:
         scored = self._by_shuffle(materialize(rows)) if self._shared is None else self._by_broadcast(rows)
         return scored.select(*rows.columns, "_output.*").withColumn("forecast", to_admissions("pred_log"))
 
+    def for_every_model(self, films: DataFrame) -> DataFrame:
+        """One row per film and ``model_id``."""
+        return films.select(F.explode(self._model_ids).alias("model_id"), "*")
+
     def score_with_every_model(self, films: DataFrame) -> DataFrame:
         """One scored row per film and model, with its band. Films need ``features`` and ``week1_total``."""
-        return with_band(self.score(films.select(F.explode(self._model_ids).alias("model_id"), "*")))
+        return with_band(self.score(self.for_every_model(films)))
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """A forecast with its band for each request, or the ``status`` that says why there is none."""

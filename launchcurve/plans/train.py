@@ -17,10 +17,10 @@ from launchcurve.learning.training_set import TrainingSet
 from launchcurve.operators import bundles, evaluation, features
 from launchcurve.operators import films as charted
 from launchcurve.operators.chart import clean_rows
-from launchcurve.schemas import DERIVED_FEATURES, TARGET, VALIDATION_SCORES
+from launchcurve.schemas import TARGET, VALIDATION_SCORES
 from launchcurve.sources import files, tables
 from launchcurve.sources.chart_store import read_chart
-from launchcurve.sources.model_store import Models, load_models, save_models
+from launchcurve.sources.model_store import INHERITED, Models, load_models, save_models
 from launchcurve.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -28,7 +28,7 @@ log = logging.getLogger(__name__)
 MODELS = "models"
 TEST_SCORES = ("test_mae", "test_mape", "test_r2")
 
-# With many models, the log shows only this many; the saved metadata has all test scores.
+# With many models, the log shows only this many; the written tables have the scores of all.
 LOGGED_MODELS = 20
 
 
@@ -52,7 +52,10 @@ def market_models(
     parameters: Hyperparameters = Hyperparameters(),
     options: TrainingOptions = TrainingOptions(),
 ) -> DataFrame:
-    """Train, test and save one model for each market with enough films; its ``model_id`` is the market's."""
+    """Train, test and save one model for each market with enough films; its ``model_id`` is the market's.
+
+    A market whose training diverges is reported, and gets neither a model nor forecasts; the others are saved.
+    """
     openings = charted.labelled_openings(charted.openings(clean_rows(read_chart(spark, chart))))
     usable = features.usable_films(features.with_features(openings)).select("movie_cd", "market_id", "features", TARGET)
     data = TrainingSet.of_split_films(cohorts.by_market(usable, options.seed), options)
@@ -74,7 +77,7 @@ def yearly_backtest(
     """Forecast each year's films with a network that has seen only earlier years."""
     usable = read_usable_films(spark, films, "open_year")
     data = TrainingSet.of_split_films(cohorts.by_year(usable, options.seed), options)
-    scorer = Scorer(trainer.as_models(data, fit_and_log(data, parameters)))
+    scorer = Scorer(trainer.as_models(data, fit_and_log(data, parameters, output)))
     scored = scorer.score(data.films.where("split_name = 'test'"))
     forecasts = scored.select("movie_cd", "open_year", TARGET, "earlier_films", "forecast")
     return tables.write_table(forecasts, output, "yearly_backtest")
@@ -90,51 +93,66 @@ def fine_tune(
 ) -> DataFrame:
     """Continue training the newest usable model on all labelled films, and save it as a separate copy.
 
-    No film is held out, so the copy keeps the test metrics of the model that it started from.
+    No film is held out, so the copy keeps the test metrics of the model that it started from, and its
+    metadata marks them as inherited.
     """
     destination = files.join(output, MODELS)
     if files.qualified(spark, destination) == files.qualified(spark, models):
         raise JobError("the tuned model needs a location of its own, so that the starting model stays in use")
     start = bundles.newest_usable(load_models(spark, models))
     tuned, losses = fine_tuning.fine_tune(start, read_usable_films(spark, films), steps, learning_rate)
-    save_models(_stamped(tuned), destination)
+    save_models(stamped(tuned._replace(configs=tuned.configs.withColumn(INHERITED, F.lit(True)))), destination)
     return tables.write_table(losses, output, "fine_tuning_losses")
 
 
 def read_usable_films(spark: SparkSession, location: str, *kept: str) -> DataFrame:
     """Code, feature vector and target of the usable films of a feature table or a first-week table."""
-    if set(DERIVED_FEATURES) & set(tables.column_names(spark, location)):
-        films = tables.FILM_FEATURES.read(spark, location)
-    else:
-        films = features.with_features(tables.FIRST_WEEKS.read(spark, location))
+    table = tables.film_table(spark, location)
+    films = table.read(spark, location)
+    if table is tables.FIRST_WEEKS:
+        films = features.with_features(films)
     return features.usable_films(films).select("movie_cd", "features", TARGET, *kept)
 
 
-def fit_and_log(data: TrainingSet, parameters: Hyperparameters) -> DataFrame:
-    """Fit each model of the training set and log validation scores; fail if any fit diverged."""
+def fit_and_log(data: TrainingSet, parameters: Hyperparameters, output: str | None = None) -> DataFrame:
+    """Fit each model of the training set, log validation scores, and write those of all models to ``output``.
+
+    Fits that diverged have no best epoch. They are reported, and the job fails only if no fit is sound.
+    """
     fits = trainer.fit_models(data, parameters)
     summary = fits.selectExpr("model_id", "size(history) AS epochs", "best_epoch", *VALIDATION_SCORES)
-    for fit in summary.orderBy(F.isnotnull("best_epoch"), "model_id").take(LOGGED_MODELS):
-        if fit.best_epoch is None:
-            raise NoUsableModelError(f"training of model {fit.model_id} diverged with {parameters}")
+    if output:
+        summary = tables.write_table(summary, output, "validation_scores")
+    shown = summary.orderBy(F.isnotnull("best_epoch"), "model_id").take(LOGGED_MODELS)
+    for fit in shown:
         log.info("Fitted %s", fit.asDict())
+    if shown and shown[0].best_epoch is None:
+        diverged = summary.where("best_epoch IS NULL").count()
+        if diverged == data.models:
+            raise NoUsableModelError(f"training diverged with {parameters}")
+        log.error("Training of %s of %s models diverged, first that of %s", diverged, data.models, shown[0].model_id)
     return fits
 
 
-def publish_models(data: TrainingSet, parameters: Hyperparameters, output: str) -> DataFrame:
-    """Fit, test and save each model of the training set, with learning curves and test forecasts.
-
-    Returns all films with a ``forecast`` and test scores that come from the saved copies.
-    """
-    fits = fit_and_log(data, parameters)
+def tested_models(data: TrainingSet, fits: DataFrame) -> tuple[Models, DataFrame]:
+    """The sound fits as models with their test metrics, and the scored test films."""
     untested = trainer.as_models(data, fits)
     tested = materialize(Scorer(untested).score(data.films.where("split_name = 'test'")).drop("features"))
     performance = tested.groupBy("model_id").agg(F.struct(*accuracy(TARGET, "forecast")).alias("test_performance"))
     configs = data.join_per_model(untested.configs.drop("test_performance"), performance)
+    return Models(configs, untested.weights), tested.where("forecast IS NOT NULL")
+
+
+def publish_models(data: TrainingSet, parameters: Hyperparameters, output: str) -> DataFrame:
+    """Fit, test and save each model of the training set, with learning curves and test forecasts.
 
+    Returns all films with a ``forecast`` and test scores that come from the saved copies.
+    """
+    fits = fit_and_log(data, parameters, output)
+    models, tested = tested_models(data, fits)
     tables.write_table(trainer.learning_curves(fits).drop("trial"), output, "learning_curve")
     tables.write_table(evaluation.predicted_vs_actual(tested, "model_id", TARGET), output, "predicted_vs_actual")
-    save_models(_stamped(Models(configs, untested.weights)), files.join(output, MODELS))
+    save_models(stamped(models), files.join(output, MODELS))
 
     saved = load_models(fits.sparkSession, files.join(output, MODELS))
     scores = saved.configs.select("model_id", "test_performance.*").toDF("model_id", *TEST_SCORES)
@@ -143,6 +161,8 @@ def publish_models(data: TrainingSet, parameters: Hyperparameters, output: str)
     return data.join_per_model(Scorer(saved).score(data.films), scores)
 
 
-def _stamped(models: Models) -> Models:
+def stamped(models: Models, not_before: datetime.datetime | None = None) -> Models:
+    """The models with the present time as ``saved_at``."""
     now = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
+    now = max(now, not_before or now)
     return models._replace(configs=models.configs.withColumn("saved_at", F.expr(f"TIMESTAMP_NTZ '{now}'")))

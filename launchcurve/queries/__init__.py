@@ -12,6 +12,11 @@ from pathlib import Path
 
 
 def sql_for(name: str) -> str:
-    """The statement in ``NAME.sql``, with each ``{{other}}`` in it replaced by that one as a subquery."""
+    """The statement in ``NAME.sql``, with its subqueries filled in."""
     (path,) = Path(__file__).parent.glob(f"*/{name}.sql")
-    return re.sub(r"\{\{(\w+)\}\}", lambda used: f"(\n{sql_for(used[1])})", path.read_text(encoding="utf-8"))
+    return with_subqueries(path.read_text(encoding="utf-8"))
+
+
+def with_subqueries(statement: str) -> str:
+    """The statement with each ``{{other}}`` in it replaced by that one as a subquery."""
+    return re.sub(r"\{\{(\w+)\}\}", lambda used: f"(\n{sql_for(used[1])})", statement)

@@ -6,6 +6,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from launchcurve.learning import reliance
 from launchcurve.learning.scoring import Scorer
 from launchcurve.operators import bundles, evaluation, features, requests
 from launchcurve.plans import daily
@@ -60,6 +61,12 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.model_comparison(_scored(spark, data_dir, features.usable_films(archived_films(spark, data_dir))))
 
 
+def feature_reliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable model's error over the labelled archive when one feature is held at its training mean."""
+    films = features.usable_films(archived_films(spark, data_dir))
+    return reliance.feature_reliance(bundles.usable(load_models(spark, data_dir)), films)
+
+
 def holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy of the logged hold-out scores per trial and set."""
     return evaluation.holdout_metrics(_counted_scores(spark, data_dir))

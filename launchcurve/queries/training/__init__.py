@@ -10,7 +10,7 @@ from launchcurve.learning import linear, trainer
 from launchcurve.learning.options import Hyperparameters, TrainingOptions
 from launchcurve.learning.scoring import Scorer
 from launchcurve.learning.training_set import TrainingSet
-from launchcurve.plans import daily, train, tune
+from launchcurve.plans import daily, release, train, tune
 from launchcurve.queries.features import training_matrix
 from launchcurve.queries.inputs import RUN_DATE, new_collection
 from launchcurve.schemas import TARGET
@@ -49,6 +49,17 @@ def refined_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return tune.refined_search(spark, *inputs, new_folder(spark, "search"))
 
 
+def resume_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finish the second stage of every interrupted search, and return the merged logs."""
+    inputs = (FIRST_WEEKS.location(data_dir), TRIAL_LOG.location(data_dir), SEARCH_SPACE.location(data_dir))
+    return tune.resume_search(spark, *inputs, new_folder(spark, "search"))
+
+
+def model_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let a newly trained network challenge the newest saved one, in a copy of the folder's models."""
+    return release.promote_model(spark, FIRST_WEEKS.location(data_dir), new_folder(spark, "models"), data_dir)
+
+
 def train_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole training job, from both searches to a saved model."""
     inputs = (FIRST_WEEKS.location(data_dir), SEARCH_SPACE.location(data_dir))
