@@ -1,7 +1,8 @@
 """Shuffling one entry per word of a corpus, at a few bytes each.
 
 A Spark row per entry would cost several times the text itself. So a task sends each ``part`` of a
-shuffle one row, whose ``payload`` holds compressed integer arrays.
+shuffle one row, whose ``payload`` holds compressed integer arrays. With very many parts such rows
+would be tiny again, so entries then travel in several hops, as in a radix sort.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ MESSAGES = "part int, payload binary"
 # Keys are hashed into buckets that each expect this many entries, and into enough buckets to keep a cluster busy.
 BUCKET_ENTRIES = 2_000_000
 FEWEST_BUCKETS = 64
+# The most tasks that one task sends to.
+FAN_OUT = 4096
 
 # An array's length, its smallest value, the bytes per entry, and whether entries are differences.
 _HEADER = "<IqB?"
@@ -62,12 +66,52 @@ def bucket_count(entries: int) -> int:
     return max(math.ceil(entries / BUCKET_ENTRIES), min(FEWEST_BUCKETS, 1 + 20 * entries // BUCKET_ENTRIES))
 
 
-def scatter(parts: np.ndarray, arrays_of: Callable[[np.ndarray], Arrays]) -> pa.RecordBatch:
-    """One message for each part that entries go to. ``arrays_of`` gets the positions of its entries, in order."""
-    order = np.argsort(parts.astype(np.min_scalar_type(parts.max(initial=0))), kind="stable")
-    starts, sizes = runs(parts[order])
-    payloads = [pack(arrays_of(order[start : start + size])) for start, size in zip(starts, sizes)]
-    return pa.record_batch({"part": parts[order[starts]].astype(np.int32), "payload": pa.array(payloads, pa.binary())})
+class Post:
+    """Sends entries, given as integer columns of one length and best sorted by the first, to numbered parts.
+
+    ``shrink`` may turn a message's columns into smaller arrays, which is how they arrive; ``expand`` undoes it.
+    """
+
+    def __init__(
+        self,
+        parts: int,
+        shrink: Callable[..., Arrays] = lambda *columns: columns,
+        expand: Callable[..., Arrays] = lambda *arrays: arrays,
+    ):
+        self.parts, self.shrink, self.expand = parts, shrink, expand
+        hops = max(math.ceil(math.log(parts, FAN_OUT)), 1)
+        # How many parts share one message, hop by hop.
+        self.spans = [math.ceil(parts ** (1 / hops)) ** later for later in reversed(range(hops))]
+
+    def send(self, parts: np.ndarray, columns: Arrays, hop: int = 0) -> pa.RecordBatch:
+        """The messages that take each entry towards its part."""
+        span = self.spans[hop]
+        groups = (parts // span).astype(np.min_scalar_type(self.parts // span))
+        order = np.argsort(groups, kind="stable")
+        starts, sizes = runs(groups[order])
+        payloads = [
+            pack([*self.shrink(*[column[at] for column in columns]), *([parts[at]] if span > 1 else [])])
+            for at in (order[start : start + size] for start, size in zip(starts, sizes))
+        ]
+        # The parts of a group take turns to relay for it, so no relay gets more than a part does.
+        firsts = parts[order[starts]] // span * span
+        receivers = firsts + TaskContext.get().partitionId() % np.minimum(span, self.parts - firsts)
+        return pa.record_batch({"part": receivers.astype(np.int32), "payload": pa.array(payloads, pa.binary())})
+
+    def relayed(self, messages: DataFrame) -> DataFrame:
+        """Sent messages after all but their last hop: each now holds the entries of its own part only."""
+        for hop in range(1, len(self.spans)):
+            messages = deliver(messages, self.parts).mapInArrow(self._relay(hop), MESSAGES)
+        return messages
+
+    def _relay(self, hop: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def relay(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, messages in received(batches):
+                for *columns, parts in _batched([*self.expand(*arrays), parts] for *arrays, parts in messages):
+                    order = np.argsort(columns[0])
+                    yield self.send(parts[order], [column[order] for column in columns], hop)
+
+        return relay
 
 
 def received(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[Arrays]]]:
@@ -84,19 +128,10 @@ def deliver(messages: DataFrame, parts: int) -> DataFrame:
 
 def combine(messages: Iterable[Arrays], reduce: Callable[..., Arrays]) -> Arrays:
     """Reduce the concatenated columns of messages a batch at a time, so that memory follows the distinct keys."""
-
-    def reduced() -> Arrays:
-        columns = [np.concatenate(column) for column in zip(*held)]
-        held.clear()
-        return reduce(*columns)
-
-    held, waiting = [], 0
-    for message in messages:
-        if waiting > BUCKET_ENTRIES:
-            held, waiting = [reduced()], 0
-        held.append(message)
-        waiting += len(message[0])
-    return reduced()
+    total = None
+    for columns in _batched(messages):
+        total = reduce(*(columns if total is None else map(np.concatenate, zip(total, columns))))
+    return total
 
 
 def bucket_table(
@@ -122,6 +157,7 @@ class Routes:
         self.copies = np.ones(buckets, np.int64)
         self.copies[loads["part"].to_numpy()] += (loads["load"].to_numpy() * scale / (2 * BUCKET_ENTRIES)).astype(int)
         self.firsts = bounds_of(self.copies)
+        self.count = int(self.firsts[-1])
 
     def parts(self, buckets: np.ndarray, askers: np.ndarray) -> np.ndarray:
         """The part that answers each look-up. The ids of the askers spread them over a bucket's copies."""
@@ -139,4 +175,23 @@ class Routes:
             F.lit(False).alias("is_request"),
         )
         both = copies.unionByName(requests.withColumn("is_request", F.lit(True)))
-        return deliver(both, int(self.firsts[-1])).sortWithinPartitions("part", "is_request")
+        return deliver(both, self.count).sortWithinPartitions("part", "is_request")
+
+
+def _batched(messages: Iterable[Arrays]) -> Iterator[Arrays]:
+    """The columns of messages, concatenated in batches of about a bucket's entries."""
+
+    def emptied() -> Arrays:
+        columns = [np.concatenate(column) for column in zip(*held)]
+        held.clear()
+        return columns
+
+    held, entries = [], 0
+    for message in messages:
+        held.append(message)
+        entries += len(message[0])
+        if entries > BUCKET_ENTRIES:
+            entries = 0
+            yield emptied()
+    if held:
+        yield emptied()

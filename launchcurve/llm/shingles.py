@@ -75,6 +75,7 @@ def map_profiles(
     buckets = exchange.bucket_count(volume // _BYTES_PER_WORD)
     frequencies = store(_shared_frequencies(texts, width, buckets))
     routes = exchange.Routes(frequencies, buckets)
+    outward, homeward = exchange.Post(routes.count), exchange.Post(buckets)
 
     def idf(holders: np.ndarray | int) -> np.ndarray:
         return 1 + np.log((1 + smoothing) * size / (holders + smoothing * size))
@@ -87,10 +88,10 @@ def map_profiles(
             shingles, owners, counts = count_shingles(chunk["text"], width)
             nodes, lengths = chunk["node"].to_numpy(), np.bincount(owners, counts, len(chunk)).astype(np.int64)
             # Each text's length travels along, as an entry with a count of 0.
-            texts = np.argsort(lengths)
-            entries = [np.append(lengths[texts], shingles), nodes[np.append(texts, owners)], np.append(0 * texts, counts)]
-            parts = routes.parts(np.append(home(nodes[texts]), _buckets(shingles, buckets)), entries[1])
-            yield exchange.scatter(parts, lambda at: [column[at] for column in entries])
+            by_length = np.argsort(lengths)
+            askers = nodes[np.append(by_length, owners)]
+            parts = routes.parts(np.append(home(nodes[by_length]), _buckets(shingles, buckets)), askers)
+            yield outward.send(parts, [np.append(lengths[by_length], shingles), askers, np.append(0 * lengths, counts)])
 
     def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, messages in exchange.received(batches):
@@ -101,8 +102,8 @@ def map_profiles(
                 kept = np.flatnonzero((places >= 0) | (counts == 0))
                 found.append(np.stack([nodes[kept], shingles[kept], counts[kept], holders[places[kept]]]))
             entries = np.hstack(found)
-            order = np.argsort(entries[0])
-            yield exchange.scatter(home(entries[0, order]), lambda at: entries[:, order[at]])
+            entries = entries.take(np.argsort(entries[0]), axis=1)
+            yield homeward.send(home(entries[0]), entries)
 
     def profiles(batches: Iterable[pa.RecordBatch]) -> Iterator[Profile]:
         for _, messages in exchange.received(batches):
@@ -115,26 +116,28 @@ def map_profiles(
                     total = counts[own] @ weights + unshared * idf(1)
                     yield Profile(nodes[first], total, shingles[own], counts[own], weights)
 
-    requests = texts.select("node", "text").mapInArrow(ask, exchange.MESSAGES)
-    answers = routes.meet(frequencies, requests).mapInArrow(answer, exchange.MESSAGES)
+    requests = outward.relayed(texts.select("node", "text").mapInArrow(ask, exchange.MESSAGES))
+    answers = homeward.relayed(routes.meet(frequencies, requests).mapInArrow(answer, exchange.MESSAGES))
     return exchange.deliver(answers, buckets).mapInArrow(lambda batches: describe(profiles(batches)), schema)
 
 
 def _shared_frequencies(texts: DataFrame, width: int, buckets: int) -> DataFrame:
     """A bucketed table of the shingles that several texts hold, with the number of their holders."""
+    post = exchange.Post(buckets)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             shingles = count_shingles(chunk["text"], width)[0]
             starts, holders = runs(shingles)
             distinct = shingles[starts]
-            yield exchange.scatter(_buckets(distinct, buckets), lambda at: [distinct[at], holders[at]])
+            yield post.send(_buckets(distinct, buckets), [distinct, holders])
 
     def build(messages: Iterator[exchange.Arrays]) -> tuple[exchange.Arrays, int]:
         shingles, holders = exchange.combine(messages, sum_by)
         return [shingles[holders > 1], holders[holders > 1]], holders.sum()
 
-    return exchange.bucket_table(texts.select("text").mapInArrow(count, exchange.MESSAGES), buckets, 2, build)
+    counted = post.relayed(texts.select("text").mapInArrow(count, exchange.MESSAGES))
+    return exchange.bucket_table(counted, buckets, 2, build)
 
 
 def _buckets(shingles: np.ndarray, count: int) -> np.ndarray:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from launchcurve.llm import exchange
-from launchcurve.llm.arrays import GOLDEN, chain, find, runs, spread, sum_by
+from launchcurve.llm.arrays import GOLDEN, chain, find, mix, runs, spread, sum_by
 from launchcurve.llm.frames import scratch_tables, settle, share
 from launchcurve.llm.text import BETWEEN_SPACES, Words, chunks, whole_text
 
@@ -92,11 +92,11 @@ class Followers:
 
     def __init__(self, arrays: exchange.Arrays, contexts: Contexts):
         self.symbols, self.keys, self.counts = arrays
-        self.contexts = contexts
+        self.contexts, self.places = contexts, np.arange(len(self.symbols))
         self.numbers, self.nodes = np.divmod(self.keys, contexts.size)
 
     def numbers_of(self, symbols: np.ndarray) -> np.ndarray:
-        return find(self.symbols, np.arange(len(self.symbols)), symbols, default=-1)
+        return find(self.symbols, self.places, symbols, default=-1)
 
     def after(self, numbers: np.ndarray, nodes: np.ndarray | int) -> np.ndarray:
         return find(self.keys, self.counts, numbers * self.contexts.size + nodes)
@@ -197,11 +197,18 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     """
     buckets, load = model.buckets, share(docs.sparkSession, model.tree)
     routes = exchange.Routes(model.followers, buckets, docs.count() / max(model.train_documents, 1))
+    post = exchange.Post(routes.count, _shrink_requests, _expand_requests)
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree = load()
         for chunk in chunks(batches):
-            yield _requests(chunk, tree, routes, buckets)
+            tokens = Tokens(chunk["text"])
+            symbols, nodes = tree.contexts.walk(tokens)
+            order = np.argsort(symbols)
+            symbols, nodes, texts = symbols[order], nodes[order], tokens.texts[order]
+            ids, tags = chunk["id"].to_numpy()[texts], chunk["tag"].to_numpy()[texts]
+            parts = routes.parts(tree.contexts.buckets(symbols, nodes, buckets), ids)
+            yield post.send(parts, [symbols, tree.states[nodes], ids, tags])
 
     def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, messages in exchange.received(batches):
@@ -214,7 +221,7 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     requests = docs.select(ids, F.hash("text").alias("tag"), whole_text()).mapInArrow(ask, exchange.MESSAGES)
     # Rows of the same id and text are summed together, and the number of ends tells how many they were.
     return (
-        routes.meet(model.followers, requests)
+        routes.meet(model.followers, post.relayed(requests))
         .mapInArrow(answer, _PARTIAL_SUMS)
         .groupBy("id", "tag")
         .agg(*[F.sum(name).alias(name) for name in _SUMS])
@@ -259,26 +266,26 @@ def _candidates(texts: DataFrame, max_depth: int, min_share: float) -> tuple[Con
 
 
 def _count_followers(texts: DataFrame, load: Callable[[], Contexts], buckets: int) -> DataFrame:
+    post = exchange.Post(buckets, _shrink_symbols, _expand_symbols)
+
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         contexts = load()
         for chunk in chunks(batches):
             symbols, nodes = contexts.walk(Tokens(chunk["text"]))
             symbols, nodes, counts = _sum_pairs(symbols, nodes, np.ones(len(nodes), np.int64))
-            parts = contexts.buckets(symbols, nodes, buckets)
-            yield exchange.scatter(parts, lambda at: [*_distinct(symbols[at]), nodes[at], counts[at]])
+            yield post.send(contexts.buckets(symbols, nodes, buckets), [symbols, nodes, counts])
 
     def build(messages: Iterator[exchange.Arrays]) -> tuple[exchange.Arrays, int]:
         contexts = load()
-        pairs = ((np.repeat(symbols, repeats), nodes, counts) for symbols, repeats, nodes, counts in messages)
-        symbols, nodes, counts = exchange.combine(pairs, _sum_pairs)
-        symbols, repeats = _distinct(symbols)
+        pairs = exchange.combine((_expand_symbols(*message) for message in messages), _sum_pairs)
+        symbols, repeats, nodes, counts = _shrink_symbols(*pairs)
         firsts, depths = np.repeat(np.arange(len(symbols)) * contexts.size, repeats), contexts.depths[nodes]
         # A word that follows a context also follows each of its suffixes.
         levels = [(depths >= depth, suffixes) for depth, suffixes in enumerate(contexts.suffixes)]
         keys = np.concatenate([firsts[deep] + suffixes[nodes[deep]] for deep, suffixes in levels])
         return [symbols, *sum_by(keys, np.concatenate([counts[deep] for deep, _ in levels]))], counts.sum()
 
-    return exchange.bucket_table(texts.mapInArrow(count, exchange.MESSAGES), buckets, 4, build)
+    return exchange.bucket_table(post.relayed(texts.mapInArrow(count, exchange.MESSAGES)), buckets, 4, build)
 
 
 def _sum_per_node(
@@ -304,19 +311,6 @@ def _sum_per_node(
     return [np.bincount(table["node"].to_numpy(), table[name].to_numpy(), size) for name in names]
 
 
-def _requests(chunk: pa.RecordBatch, tree: Tree, routes: exchange.Routes, buckets: int) -> pa.RecordBatch:
-    ids, tags, tokens = chunk["id"].to_numpy(), chunk["tag"].to_numpy(), Tokens(chunk["text"])
-    symbols, nodes = tree.contexts.walk(tokens)
-    order = np.argsort(symbols)
-    symbols, nodes, texts = symbols[order], nodes[order], tokens.texts[order]
-
-    def request(at: np.ndarray) -> exchange.Arrays:
-        asks = np.bincount(texts[at], minlength=len(ids)) > 0
-        return [*_distinct(symbols[at]), tree.states[nodes[at]], np.cumsum(asks)[texts[at]] - 1, ids[asks], tags[asks]]
-
-    return exchange.scatter(routes.parts(tree.contexts.buckets(symbols, nodes, buckets), ids[texts]), request)
-
-
 def _partial_sums(request: exchange.Arrays, tree: Tree, followers: Followers) -> pa.RecordBatch:
     symbols, repeats, states, texts, ids, tags = request
     counts, base, smoothed = tree.probabilities(followers, symbols, repeats, states)
@@ -333,6 +327,24 @@ def _sum_pairs(symbols: np.ndarray, nodes: np.ndarray, counts: np.ndarray) -> tu
     return distinct[keys >> 32], keys & 0xFFFFFFFF, counts
 
 
-def _distinct(sorted_values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    starts, repeats = runs(sorted_values)
-    return sorted_values[starts], repeats
+def _shrink_symbols(symbols: np.ndarray, *others: np.ndarray) -> exchange.Arrays:
+    """Sorted symbols travel once each, with the number of their repeats."""
+    starts, repeats = runs(symbols)
+    return symbols[starts], repeats, *others
+
+
+def _expand_symbols(symbols: np.ndarray, repeats: np.ndarray, *others: np.ndarray) -> exchange.Arrays:
+    return np.repeat(symbols, repeats), *others
+
+
+def _shrink_requests(symbols: np.ndarray, states: np.ndarray, ids: np.ndarray, tags: np.ndarray) -> exchange.Arrays:
+    """Each text's id and tag travel once too, and its tokens carry its number within the message."""
+    texts, distinct = pd.factorize(mix(ids).view(np.int64) + tags)
+    examples = np.empty(len(distinct), np.int64)
+    examples[texts] = np.arange(len(texts))
+    return _shrink_symbols(symbols, states, texts, ids[examples], tags[examples])
+
+
+def _expand_requests(*request: np.ndarray) -> exchange.Arrays:
+    symbols, states, texts, ids, tags = _expand_symbols(*request)
+    return symbols, states, ids[texts], tags[texts]

@@ -17,7 +17,7 @@ from tests.compare import assert_same_rows
 from tests.llm import corpus
 
 # The syllables of languages made up for the test.
-SYLLABLES = {"ka": "ka ki ta to na mi", "lö": "lö rü sch en ber ta", "жи": "жи ша ро да не", "unknown": "qu ix pf yz ka"}
+SYLLABLES = {"ka": "ka ki ta to na mi", "lö": "lö rü sch en ta", "жи": "жи ша ро да не", "unknown": "qu ix pf yz ka"}
 
 
 def speech(lang: str, seed: int, words: int = 30) -> str:

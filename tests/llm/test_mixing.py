@@ -40,7 +40,8 @@ def test_small_sources_stop_at_three_epochs_and_every_prefix_is_fair(spark, sett
 
 
 def test_odd_rows_each_count_and_sources_without_weight_are_left_out(spark):
-    rows = [*[(*row, None, "odd") for row in corpus.ODD_ROWS], (1, "one two", None, "unweighted"), (2, "", None, "void")]
+    rows = [(*row, None, "odd") for row in corpus.ODD_ROWS]
+    rows += [(1, "one two", None, "unweighted"), (2, "", None, "void")]
     docs = corpus.frame(spark, rows)
     weights = spark.createDataFrame([("odd", 1), ("void", 9), ("absent", 4)], "source string, weight int")
     plan = plan_mix(docs, weights, budget_share=5, max_epochs=2)

@@ -48,6 +48,7 @@ def test_classes_match_brute_force_with_hot_shingles_and_sliced_buckets(spark, m
     monkeypatch.setattr(weighted_minhash, "COMPARED_TOGETHER", 50)
     monkeypatch.setattr(text, "CHUNK_BYTES", 5000)
     monkeypatch.setattr(exchange, "FEWEST_BUCKETS", 3)
+    monkeypatch.setattr(exchange, "FAN_OUT", 2)
     monkeypatch.setattr(exchange, "BUCKET_ENTRIES", 20_000)
     base = corpus.prose(0, 150)
     group = [corpus.edited(base, seed, seed % 3) for seed in range(60)]

@@ -72,6 +72,7 @@ def test_scores_match_the_plain_tree_however_the_work_is_cut(spark, monkeypatch)
     monkeypatch.setattr(text, "CHUNK_BYTES", 3000)
     monkeypatch.setattr(exchange, "BUCKET_ENTRIES", 4000)
     monkeypatch.setattr(exchange, "FEWEST_BUCKETS", 1)
+    monkeypatch.setattr(exchange, "FAN_OUT", 2)
     training = [*[(n, patterned(n)) for n in range(200)], *[(n, "same " * 100) for n in range(200, 300)]]
     training += corpus.ODD_ROWS[:-1]
     scored = [*training[150:], *[(n, patterned(n)) for n in range(300, 500)], corpus.ODD_ROWS[-1]]

@@ -32,7 +32,8 @@ def model(spark):
     toxic = [*map(insulting, range(60)), *[f"harmless bystanders {insulting(0)} watch quietly"] * 40]
     texts = [*toxic, *[corpus.prose(seed, 60, 300) for seed in range(100, 500)]]
     labels = [*[(n, int(n < len(toxic))) for n in range(len(texts))], (9001, 0), (9002, None), (None, 1), (7777, 1)]
-    return fit_toxicity(corpus.frame(spark, [*enumerate(texts), *corpus.ODD_ROWS]), spark.createDataFrame(labels, LABELS))
+    docs = corpus.frame(spark, [*enumerate(texts), *corpus.ODD_ROWS])
+    return fit_toxicity(docs, spark.createDataFrame(labels, LABELS))
 
 
 def segments_by_definition(scores: list[int], start: int, end: int) -> list[tuple]:
