@@ -57,8 +57,8 @@ def import_feed_csv(
         texts = texts.withColumn("market_id", F.lit(market_id))
     texts = texts.select(_source_file(), F.col("market_id").cast("long"), "content", "header")
 
-    is_feed = F.col("header") == F.lit(FEED_HEADER)
-    surveyed = materialize(texts.select("source_file", is_feed.alias("is_feed"), csv_files.record_count().alias("size")))
+    is_feed = (F.col("header") == F.lit(FEED_HEADER)).alias("is_feed")
+    surveyed = materialize(texts.select("source_file", is_feed, csv_files.record_count().alias("size")))
     rejected = (
         listed.select(_source_file())
         .join(surveyed, "source_file", "left")
@@ -113,9 +113,10 @@ def _source_file() -> Column:
 def _unread_ends(surveyed: DataFrame, chart: ChartStore) -> DataFrame:
     """For each file with new records: how many are ``imported`` already, and the line that its record 0 would have."""
     stored = chart.appended().where("source_file IS NOT NULL").groupBy("source_file")
-    known = surveyed.join(stored.agg(F.max("record_no").alias("imported")), "source_file", "left").fillna({"imported": 0})
+    known = surveyed.join(stored.agg(F.max("record_no").alias("imported")), "source_file", "left")
+    longer = known.fillna({"imported": 0}).where("size > imported")
     name = F.substring_index("source_file", "/", -1)
     # One row per file.
     in_order = Window.orderBy(F.substring_index(name, ".", 1).try_cast("long").asc_nulls_last(), name, "source_file")
     line_before = F.sum(F.col("size") - F.col("imported")).over(in_order) - F.col("size") + chart.last_line()
-    return materialize(known.where("size > imported").select("source_file", "imported", line_before.alias("line_before")))
+    return materialize(longer.select("source_file", "imported", line_before.alias("line_before")))

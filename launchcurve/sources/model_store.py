@@ -24,7 +24,8 @@ class Models(NamedTuple):
 
 
 def no_models(spark: SparkSession) -> Models:
-    return Models(*[spark.createDataFrame([], half).limit(0) for half in (schemas.MODEL_CONFIGS, schemas.MODEL_WEIGHTS)])
+    halves = (schemas.MODEL_CONFIGS, schemas.MODEL_WEIGHTS)
+    return Models(*[spark.createDataFrame([], half).limit(0) for half in halves])
 
 
 def save_models(models: Models, location: str) -> None:

@@ -75,7 +75,8 @@ def test_bare_stage_logs_give_a_trial_log_exports_and_reports(spark, tmp_path):
         return [",".join(line.strip('"').split('","')[:2]) for line in file.read_text().splitlines()]
 
     assert first_columns("top_trials") == ["rank,trial", "1,3", "2,5", "3,1"]
-    assert first_columns("grid_candidates")[::3] == ["parameter,values", "hidden_units,[64, 128, 256]", "TOTAL_COMBINATIONS,243"]
+    every_third = first_columns("grid_candidates")[::3]
+    assert every_third == ["parameter,values", "hidden_units,[64, 128, 256]", "TOTAL_COMBINATIONS,243"]
     assert spark.read.parquet(f"{tmp_path}/trial_leaderboard.parquet").count() == 9
     lay_out(Path(folder), {"search_id=6/stage=1/short.csv": "trial,val_mae\n1,2\n"})
     with pytest.raises(MissingColumnsError, match="short.csv"):
