@@ -62,7 +62,7 @@ HELP = {
     "averagings_per_epoch": "how often in an epoch the replicas' weights are averaged",
     "batch_size": "films per training batch",
     "block_films": "about the most films that are stored together; has no effect on results",
-    "chart": "raw chart: a table or, for batch jobs, a chart store",
+    "chart": "raw chart: a table or a chart store",
     "data_dir": "folder of NAME.parquet tables",
     "dropout_rate": "share of hidden units dropped in training",
     "epoch_losses": "landing folder of losses per trial and epoch",

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
 from launchcurve.learning.scoring import Scorer
 from launchcurve.operators import bundles, features, films
 from launchcurve.operators.chart import clean_rows
 from launchcurve.operators.requests import each_once
+from launchcurve.plans.features import catch_up
 from launchcurve.schemas import WEEK
 from launchcurve.sources import files, tables
+from launchcurve.sources.chart_store import ChartStore
 from launchcurve.sources.commits import AppendTable, KeyedTable
 from launchcurve.sources.model_store import load_models
 from launchcurve.streaming import runner
@@ -19,10 +23,16 @@ from launchcurve.streaming.runner import Pace
 def stream_film_features(spark: SparkSession, chart: str, output: str, pace: Pace = Pace()) -> KeyedTable:
     """Keep the feature table current: add a film when its first week completes, then raise its target.
 
-    The state is a film's seven first rows and its highest total, whatever the length of its run.
+    The state is a film's seven first rows and its highest total, whatever the length of its run. A chart
+    store is followed by its commits instead, since a file stream would also read its unfinished writes.
     """
-    rows = clean_rows(tables.DAILY_CHART.stream(spark, chart, pace.files_per_batch))
     table = KeyedTable(spark, files.join(output, "live_features"), ["movie_cd"])
+    while (store := ChartStore(spark, chart)).exists():
+        catch_up(table, store)
+        if not pace.poll_seconds:
+            return table
+        time.sleep(pace.poll_seconds)
+    rows = clean_rows(tables.DAILY_CHART.stream(spark, chart, pace.files_per_batch))
     return runner.upsert(
         films.openings(rows), table, pace, lambda openings: features.feature_table(films.labelled_openings(openings))
     )

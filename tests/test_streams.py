@@ -123,6 +123,14 @@ def test_a_late_call_joins_two_runs(spark, landing, tmp_path, monkeypatch):
     assert runs_after("b.parquet", {2: 30, 3: 60}) == [(1, 3, 3600.0), (4, 1, 0.0)]
 
 
+def test_film_features_follow_a_chart_store(spark, tmp_path):
+    store, opened = ChartStore(spark, str(tmp_path / "store")), datetime.date(2025, 1, 1)
+    for days, expected in ((range(1, 7), []), ([7, 8], [("A", 800)])):
+        store.append(rows.frame(spark, tables.DAILY_CHART, rows.film_run("A", opened, days)), order=["chart_date"])
+        table = films.stream_film_features(spark, store.location, str(tmp_path))
+        assert_same_rows(table.read().select("movie_cd", "target_audience"), expected)
+
+
 def test_a_polling_stream_picks_up_files_while_it_runs(spark, landing, tmp_path):
     board = KeyedTable(spark, str(tmp_path / "leaderboard"), STAGE_KEY)
     with ThreadPoolExecutor(1) as pool:
