@@ -58,10 +58,10 @@ def import_feed_csv(
     texts = texts.select(_source_file(), F.col("market_id").cast("long"), "content", "header")
 
     is_feed = (F.col("header") == F.lit(FEED_HEADER)).alias("is_feed")
-    surveyed = materialize(texts.select("source_file", is_feed, csv_files.record_count().alias("size")))
+    counted = materialize(texts.select("source_file", is_feed, csv_files.record_count().alias("size")))
     rejected = (
         listed.select(_source_file())
-        .join(surveyed, "source_file", "left")
+        .join(counted, "source_file", "left")
         .where("is_feed IS NOT TRUE")
         .selectExpr("source_file", "IF(is_feed IS NULL, 'empty', 'wrong_header') AS reason")
     )
@@ -69,7 +69,7 @@ def import_feed_csv(
     def value(place: int) -> Column:
         return F.when(~F.get("fields", place).isin("", *missing_values), F.get("fields", place))
 
-    unread = csv_files.records(texts.join(_unread_ends(surveyed.where("is_feed"), chart), "source_file"))
+    unread = csv_files.records(texts.join(_unread_ends(counted.where("is_feed"), chart), "source_file"))
     rows = unread.where("record_no > imported").withColumns(
         {"line_no": F.col("line_before") + F.col("record_no"), "record_no": F.col("record_no").cast("long")}
         | {name: value(place) for place, name in enumerate(["chart_date", *schemas.FEED_FIELDS])}
@@ -110,10 +110,10 @@ def _source_file() -> Column:
     return F.replace("file", F.lit(":///"), F.lit(":/")).alias("source_file")
 
 
-def _unread_ends(surveyed: DataFrame, chart: ChartStore) -> DataFrame:
+def _unread_ends(counted: DataFrame, chart: ChartStore) -> DataFrame:
     """For each file with new records: how many are ``imported`` already, and the line that its record 0 would have."""
     stored = chart.appended().where("source_file IS NOT NULL").groupBy("source_file")
-    known = surveyed.join(stored.agg(F.max("record_no").alias("imported")), "source_file", "left")
+    known = counted.join(stored.agg(F.max("record_no").alias("imported")), "source_file", "left")
     longer = known.fillna({"imported": 0}).where("size > imported")
     name = F.substring_index("source_file", "/", -1)
     # One row per file.
