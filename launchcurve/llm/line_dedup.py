@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 from launchcurve.llm.frames import document_key, keyed, scratch_tables, settle
 from launchcurve.operators.grouped import join_summary
 
+# Longer documents are aligned in overlapping pages of this many lines, so that a pair costs a bounded
+# amount even if one document has as many partners as lines. Each page counts as a holder of its lines.
+PAGE_LINES = 1024
+PAGE_OVERLAP = 64
+
 _SPACE = " \t\x0b\x0c\r"
 
 Match = tuple[int, int]
@@ -135,26 +140,34 @@ def _with_removed_lines(docs: DataFrame, rare_docs: int, min_block_chars: int) -
         return pa.array(found, pa.list_(pa.int32()))
 
     with scratch_tables(docs.sparkSession, "line-dedup") as store:
-        outlines = store(_outlines(docs))
-        copied = store(_copied_lines(outlines))
+        pages, page = store(_pages(docs)), ["key", "start"]
+        copied = store(_copied_lines(pages))
         is_rare = F.col("holders") <= rare_docs
-        earlier = outlines.select(F.col("key.doc_id").alias("first_holder"), F.col("lines").alias("others"))
-        partners = copied.where(is_rare).select("key", "first_holder").distinct().join(earlier, "first_holder")
-        frequent = copied.where(~is_rare).groupBy("key").agg(F.collect_list("line").alias("others"))
+        earlier = pages.select(_holder().alias("first_holder"), F.col("lines").alias("others"))
+        partners = copied.where(is_rare).select(*page, "first_holder").distinct().join(earlier, "first_holder")
+        frequent = copied.where(~is_rare).groupBy(*page).agg(F.collect_list("line").alias("others"))
         removed = settle(
-            partners.select("key", "others", F.lit(True).alias("is_partner"))
+            partners.select(*page, "others", F.lit(True).alias("is_partner"))
             .unionByName(frequent.withColumn("is_partner", F.lit(False)))
-            .join(outlines, "key")
-            .select("key", repeated("lines", "lengths", "others", "is_partner").alias("places"))
+            .join(pages, page)
+            .select(*page, F.explode(repeated("lines", "lengths", "others", "is_partner")).alias("place"))
             .groupBy("key")
-            .agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("places")))).alias("removed"))
-            .where(F.size("removed") > 0)
+            .agg(F.sort_array(F.collect_set(F.col("start") + F.col("place"))).alias("removed"))
         )
     return keyed(docs).join(removed.hint("shuffle_hash"), "key", "left")
 
 
-def _outlines(docs: DataFrame) -> DataFrame:
-    """The hash and the length of each line of each distinct document."""
+def _holder() -> Column:
+    return F.struct("key.doc_id", "start")
+
+
+def _pages(docs: DataFrame) -> DataFrame:
+    """The hash and the length of each line of each distinct document, page by page from the line ``start``."""
+
+    def page_from(start: Column) -> Column:
+        parts = [F.slice(name, start + 1, PAGE_LINES + PAGE_OVERLAP).alias(name) for name in ("lines", "lengths")]
+        return F.struct(start.alias("start"), *parts)
+
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_SPACE)))
     return (
         docs.select("doc_id", "text")
@@ -166,19 +179,20 @@ def _outlines(docs: DataFrame) -> DataFrame:
             F.transform("trimmed", lambda line: F.length(line)).alias("lengths"),
         )
         .dropDuplicates(["key"])
+        .select("key", F.inline(F.transform(F.sequence(F.lit(0), F.size("lines") - 1, F.lit(PAGE_LINES)), page_from)))
     )
 
 
-def _copied_lines(outlines: DataFrame) -> DataFrame:
-    """Each document's distinct lines that an earlier one holds, with their first holder and number of holders."""
+def _copied_lines(pages: DataFrame) -> DataFrame:
+    """Each page's distinct lines that an earlier document holds, with their first holder and number of holders."""
     filled = F.array_remove(F.array_distinct("lines"), F.xxhash64(F.lit("")))
-    held = outlines.select("key", F.explode(filled).alias("line"))
+    held = pages.select("key", "start", F.explode(filled).alias("line"))
     shared = (
         held.groupBy("line")
-        .agg(F.min("key.doc_id").alias("first_holder"), F.count("*").alias("holders"))
+        .agg(F.min(_holder()).alias("first_holder"), F.count("*").alias("holders"))
         .where(F.col("holders") > 1)
     )
-    return join_summary(held, shared, ["line"]).where(F.col("first_holder") < F.col("key.doc_id"))
+    return join_summary(held, shared, ["line"]).where(F.col("first_holder.doc_id") < F.col("key.doc_id"))
 
 
 def _text_left() -> Column:
