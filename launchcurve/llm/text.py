@@ -75,8 +75,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word, read eight bytes at a time."""
-        eight_from = np.ndarray(len(self.data) + 1, "<u8", self.data + bytes(8), strides=(1,))
-        lengths = self.ends - self.starts
+        eight_from, lengths = self._eight_from(), self.ends - self.starts
         hashes = mix(eight_from[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64)
         long = np.flatnonzero(lengths > 8)
         pieces = (lengths[long] - 1) // 8
@@ -86,8 +85,15 @@ class Words:
         hashes[long] += np.add.reduceat(mix(mix(rest) + skipped.view(np.uint64)), bounds_of(pieces)[:-1])
         return mix(hashes)
 
+    def stems(self, length: int) -> np.ndarray:
+        """A 64-bit hash of each word's first ``length`` bytes, at most eight, unrelated to those of whole words."""
+        return mix(self._eight_from()[self.starts] & _LOW_BYTES[np.minimum(self.ends - self.starts, length)])
+
     def characters_before(self, texts: np.ndarray, places: np.ndarray) -> np.ndarray:
         """For byte positions such as ``starts``, how many characters of the given texts precede them."""
         continuations = np.flatnonzero(np.frombuffer(self.data, np.uint8) & 0xC0 == 0x80)
         begins = self.offsets[texts]
         return places - begins - (np.searchsorted(continuations, places) - np.searchsorted(continuations, begins))
+
+    def _eight_from(self) -> np.ndarray:
+        return np.ndarray(len(self.data) + 1, "<u8", self.data + bytes(8), strides=(1,))

@@ -24,6 +24,9 @@ PRIOR = 2.0
 # second, which is the 0.1% point of the G-test. All other words are pooled and share one score.
 MIN_LOG_ODDS = 2.0
 MIN_LOG_LIKELIHOOD = 5.41
+# A word's first bytes are its stem, which is counted and tested like a word. The higher of the two scores
+# applies, so the forms of an insult share their evidence, even with forms that no example holds.
+STEM_BYTES = 6
 # A segment is reported as a passage if clean text of that length would hold one as high this rarely.
 SIGNIFICANCE = 0.05
 
@@ -42,7 +45,7 @@ class Segments:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Counts of the words that lean toxic, and of all words, in toxic and in clean examples."""
+    """Counts of the words and stems that lean toxic, and of all of them, in toxic and in clean examples."""
 
     words: pd.Index
     toxic: np.ndarray
@@ -66,16 +69,9 @@ class Lexicon:
 
     def segments(self, words: Words, labels: np.ndarray | None = None) -> Segments:
         """All maximal segments. With ``labels``, the texts are examples, each scored without its own counts."""
-        entries = self.words.get_indexer(words.hashes().view(np.int64))
-        places = np.flatnonzero(entries >= 0)
-        entries, texts = entries[places], np.searchsorted(words.bounds, places, "right") - 1
-        toxic, clean = self.toxic[entries], self.clean[entries]
-        if labels is not None:
-            pairs, _ = pd.factorize(texts * len(self.words) + entries)
-            own = np.bincount(pairs)[pairs]
-            toxic, clean = np.maximum(toxic - own * labels[texts], 0), np.maximum(clean - own * ~labels[texts], 0)
-        scores, pooled = self.log_odds(toxic, clean), self.pooled_log_odds()
-        places, texts, scores = places[scores > 0], texts[scores > 0], scores[scores > 0]
+        scores = np.maximum(*[self._scores(terms, words.bounds, labels) for terms in _terms(words)])
+        places, pooled = np.flatnonzero(scores), self.pooled_log_odds()
+        texts, scores = np.searchsorted(words.bounds, places, "right") - 1, scores[places]
         found = [
             (texts[start], *segment)
             for start, size in zip(*runs(texts))
@@ -84,6 +80,19 @@ class Lexicon:
         table = np.array(found, float).reshape(-1, 4)
         return Segments(*table[:, :3].T.astype(np.int64), table[:, 3].copy())
 
+    def _scores(self, terms: np.ndarray, bounds: np.ndarray, labels: np.ndarray | None) -> np.ndarray:
+        entries = self.words.get_indexer(terms.view(np.int64))
+        places = np.flatnonzero(entries >= 0)
+        entries, texts = entries[places], np.searchsorted(bounds, places, "right") - 1
+        toxic, clean = self.toxic[entries], self.clean[entries]
+        if labels is not None:
+            pairs, _ = pd.factorize(texts * len(self.words) + entries)
+            own = np.bincount(pairs)[pairs]
+            toxic, clean = np.maximum(toxic - own * labels[texts], 0), np.maximum(clean - own * ~labels[texts], 0)
+        scores = np.zeros(len(terms))
+        scores[places] = self.log_odds(toxic, clean)
+        return scores
+
 
 @dataclass(frozen=True)
 class ChanceLaw:
@@ -216,8 +225,13 @@ def _words(texts: pa.Array) -> Words:
     return Words(pc.utf8_lower(texts), ALPHANUMERIC)
 
 
+def _terms(words: Words) -> np.ndarray:
+    """The two entries that each word may have in a lexicon: itself and its stem."""
+    return np.stack([words.hashes(), words.stems(STEM_BYTES)])
+
+
 def _word_counts(examples: DataFrame) -> DataFrame:
-    """Occurrences of each word in clean examples, and its distinct pairs of neighbours in toxic ones.
+    """Occurrences of each word and stem in clean examples, and its distinct pairs of neighbours in toxic ones.
 
     If a toxic text has many copies, its harmless words thus count once, and do not look toxic.
     """
@@ -225,13 +239,14 @@ def _word_counts(examples: DataFrame) -> DataFrame:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             words = _words(chunk["text"].filter(chunk["toxic"]))
-            hashes, filled = words.hashes(), words.counts > 0
-            before, after = np.roll(hashes, 1), np.roll(hashes, -1)
+            terms, filled = _terms(words), words.counts > 0
+            before, after = np.roll(terms[0], 1), np.roll(terms[0], -1)
             before[words.bounds[:-1][filled]] = after[words.bounds[1:][filled] - 1] = 0
-            clean = _words(chunk["text"].filter(pc.invert(chunk["toxic"]))).hashes()
+            clean = _terms(_words(chunk["text"].filter(pc.invert(chunk["toxic"]))))
             clean, counts = np.unique(clean, return_counts=True)
+            around = np.tile(chain(before, after).view(np.int64), len(terms))
             for word, neighbours, clean_count in (
-                (hashes, chain(before, after).view(np.int64), np.zeros(len(hashes), np.int64)),
+                (terms.ravel(), around, np.zeros(terms.size, np.int64)),
                 (clean, pa.nulls(len(clean), pa.int64()), counts),
             ):
                 yield pa.record_batch({"word": word.view(np.int64), "neighbours": neighbours, "clean": clean_count})

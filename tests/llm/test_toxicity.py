@@ -82,3 +82,10 @@ def test_query_is_accurate_on_held_out_labels(spark, small_dir):
     assert found.score.between(0, 1).all()
     assert unseen.predicted[unseen.toxic == 1].mean() > 0.6
     assert unseen.predicted[unseen.toxic == 0].mean() < 0.03
+
+
+def test_an_unseen_form_of_an_insult_is_known_by_its_stem(spark, model):
+    inflected = f"{corpus.prose(4, 30, 300)} grobniks w1 zindled grobnikish {corpus.prose(5, 30, 300)}"
+    (found,) = score_toxicity(corpus.frame(spark, [(1, inflected)]), model).collect()
+    assert [inflected[passage.start : passage.end] for passage in found.passages] == ["grobniks w1 zindled grobnikish"]
+    assert found.score > 0.5
