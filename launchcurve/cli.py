@@ -8,7 +8,7 @@ import datetime
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -105,7 +105,12 @@ HELP = {
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one job, and return the exit status."""
-    parser = build_parser()
+    parser = build_parser("launchcurve", "Forecast final admissions from a film's first week.", JOBS, HELP)
+    return run_job(parser, arguments, spark)
+
+
+def run_job(parser: argparse.ArgumentParser, arguments: Sequence[str] | None, spark: SparkSession | None) -> int:
+    """Run the job that the arguments choose from a parser of ``build_parser``, and return the exit status."""
     chosen = vars(parser.parse_args(arguments))
     try:
         values = {name: _value(chosen, name, kind) for name, kind, _ in _parameters(chosen["job"])}
@@ -121,19 +126,22 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("launchcurve", description="Forecast final admissions from a film's first week.")
+def build_parser(
+    program: str, description: str, jobs: Sequence[Callable], helps: Mapping[str, str]
+) -> argparse.ArgumentParser:
+    """A sub-command for each job. ``helps`` explains their arguments by name."""
+    parser = argparse.ArgumentParser(program, description=description)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in JOBS:
+    for job in jobs:
         about = inspect.getdoc(job)
         command = commands.add_parser(job.__name__.replace("_", "-"), help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
         for name, kind, default in _parameters(job):
             if dataclasses.is_dataclass(kind):
                 for field, field_kind in typing.get_type_hints(kind).items():
-                    _add_option(command, field, field_kind, getattr(default, field))
+                    _add_option(command, field, field_kind, getattr(default, field), helps[field])
             else:
-                _add_option(command, name, kind, default)
+                _add_option(command, name, kind, default, helps[name])
     return parser
 
 
@@ -150,7 +158,7 @@ def _value(chosen: dict, name: str, kind: type) -> object:
     return chosen[name]
 
 
-def _add_option(command: argparse.ArgumentParser, name: str, kind: type, default: object) -> None:
+def _add_option(command: argparse.ArgumentParser, name: str, kind: type, default: object, about: str) -> None:
     is_list = typing.get_origin(kind) is Sequence
     kind = next(iter(typing.get_args(kind)), kind)
     required = default is inspect.Parameter.empty
@@ -161,5 +169,5 @@ def _add_option(command: argparse.ArgumentParser, name: str, kind: type, default
         choices=FORMATS if name == "table_format" else None,
         required=required,
         default=default,
-        help=HELP[name] + ("" if required or default in (None, ()) else f" (default: {default})"),
+        help=about + ("" if required or default in (None, ()) else f" (default: {default})"),
     )

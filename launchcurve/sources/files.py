@@ -7,7 +7,7 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
-from launchcurve.errors import MissingInputError
+from launchcurve.errors import JobError, MissingInputError
 
 
 def join(folder: str, *names: str) -> str:
@@ -24,6 +24,12 @@ def require(spark: SparkSession, location: str) -> None:
         raise MissingInputError(f"nothing is stored at {location}")
 
 
+def require_free(spark: SparkSession, location: str) -> None:
+    system, path = resolve(spark, location)
+    if system.exists(path):
+        raise JobError(f"something is already stored at {location}")
+
+
 def is_file(spark: SparkSession, location: str) -> bool:
     system, path = resolve(spark, location)
     return system.isFile(path)
