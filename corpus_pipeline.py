@@ -8,17 +8,21 @@ stage once. Without documents, every stage returns none.
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from launchcurve.llm.decontamination import drop_contaminated
-from launchcurve.llm.frames import scratch_tables
+from launchcurve.llm.frames import write_new
 from launchcurve.llm.line_dedup import drop_repeated_lines
 from launchcurve.llm.mixing import cyclic_weights, mixed_documents, plan_mix
 from launchcurve.llm.near_dedup import drop_near_duplicates
 from launchcurve.llm.queries import SOURCE_WEIGHTS, read_table, training_labels
+from launchcurve.llm.stages import run_stages
 from launchcurve.llm.toxicity import drop_toxic, fit_toxicity
-from launchcurve.sources.scratch import new_folder
+from launchcurve.sources.files import require_free
+from launchcurve.sources.scratch import new_folder, temporary_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,15 +63,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output: str | None = None, work: str | None = None) -> DataFrame:
     """Apply the stages to the folder's ``documents``, each written as Parquet and read back for the next.
 
     The mix goes to ``output``, which must not exist yet, or else to a new folder under ``spark.checkpoint.dir``.
+    With a ``work`` folder, what each filter kept stays there, and a stopped run carries on after the last
+    filter that it finished.
     """
     docs, output = read_table(spark, sf_dir, "documents"), output or new_folder(spark, "training-mix")
+    require_free(spark, output)
     *filters, (_, last) = STAGES
-    with scratch_tables(spark, "corpus-pipeline") as store:
-        for _, stage in filters:
-            docs = store(stage(spark, docs, sf_dir))
-        last(spark, docs, sf_dir).write.parquet(output)
-    return spark.read.parquet(output)
+    with nullcontext(work) if work else temporary_folder(spark, "corpus-pipeline") as folder:
+        return write_new(last(spark, run_stages(filters, docs, sf_dir, folder), sf_dir), output)

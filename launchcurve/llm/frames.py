@@ -30,14 +30,14 @@ def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
     """Gives a function that writes rows to the shared folder and reads them back. The tables end with the block."""
     numbers = itertools.count()
     with temporary_folder(spark, purpose) as folder:
+        yield lambda rows: write_new(rows, files.join(folder, str(next(numbers))))
 
-        def store(rows: DataFrame) -> DataFrame:
-            location = files.join(folder, str(next(numbers)))
-            with _shuffles_released(spark):
-                rows.write.parquet(location, compression="zstd")
-            return spark.read.schema(rows.schema).parquet(location)
 
-        yield store
+def write_new(rows: DataFrame, location: str) -> DataFrame:
+    """Write a Parquet table where nothing is stored yet, and read it back."""
+    with _shuffles_released(rows.sparkSession):
+        rows.write.parquet(location, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
 def settle(rows: DataFrame) -> DataFrame:

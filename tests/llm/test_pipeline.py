@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from launchcurve.errors import JobError
 from launchcurve.llm.frames import scratch_tables
 from launchcurve.llm.queries import read_table
 from tests.llm import corpus
@@ -61,3 +62,27 @@ def test_no_documents_give_no_rows_at_every_stage(spark, folder):
         for _, stage in corpus_pipeline.STAGES:
             docs = store(stage(spark, docs, folder))
             assert docs.isEmpty()
+
+
+def test_a_stopped_run_carries_on_after_its_last_finished_stage(spark, folder, tmp_path, monkeypatch):
+    calls, work = [], f"{tmp_path}/work"
+
+    def without_multiples(factor: int):
+        def stage(spark, docs, sf_dir):
+            calls.append(factor)
+            return docs.where(F.raise_error("stopped").isNull() if calls == [2, 3] else F.col("doc_id") % factor != 0)
+
+        return f"without multiples of {factor}", stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [without_multiples(factor) for factor in (2, 3, 5)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, folder, f"{tmp_path}/mix", work)
+    left = corpus_pipeline.run(spark, folder, f"{tmp_path}/mix", work)
+    assert calls == [2, 3, 3, 5]
+    assert sorted(row.doc_id for row in left.where("doc_id < 20").collect()) == [1, 7, 11, 13, 17, 19]
+
+    with pytest.raises(JobError, match="already stored"):
+        corpus_pipeline.run(spark, folder, f"{tmp_path}/mix", work)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [without_multiples(factor) for factor in (2, 7, 5)])
+    with pytest.raises(JobError, match="other documents or stages"):
+        corpus_pipeline.run(spark, folder, work=work)
