@@ -49,6 +49,15 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     return rows.select("*", packed).join(summary.select(packed, *added), "_group", how).drop("_group")
 
 
+def overlapping(stored: DataFrame, first: str, last: str, batch: DataFrame, value: str, reach: int = 0) -> DataFrame:
+    """The stored rows whose span, from ``first`` to ``last``, comes within ``reach`` of the range of a batch's values.
+
+    Unlike a join with the batch, this filter reaches the scan of the stored rows.
+    """
+    low, high = batch.agg(F.min(value) - reach, F.max(value) + reach).first()
+    return stored.where((F.col(last) >= F.lit(low)) & (F.col(first) <= F.lit(high)))
+
+
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
     """Each group's first ``count`` rows, numbered in ``place``. Tasks cut their rows before the shuffle."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))

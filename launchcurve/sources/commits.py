@@ -96,13 +96,22 @@ class KeyedTable(CommitLog):
     """A table in which new rows replace all earlier rows with the same key.
 
     An upsert writes only its own rows. After ``compact_after`` of them the next one writes a full
-    snapshot, so a read merges one snapshot with a bounded number of changes.
+    snapshot, so a read merges one snapshot with a bounded number of changes. Snapshots are sorted by
+    ``order``, so that Parquet statistics lead a filter on those columns past most of the table.
     """
 
-    def __init__(self, spark: SparkSession, location: str, keys: Sequence[str], compact_after: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        keys: Sequence[str],
+        compact_after: int = 16,
+        order: Sequence[str] = (),
+    ):
         super().__init__(spark, location)
         self.keys = list(keys)
         self.compact_after = compact_after
+        self.order = list(order)
 
     def read(self) -> DataFrame:
         live = self._live_commits()
@@ -111,7 +120,8 @@ class KeyedTable(CommitLog):
     def replace(self, rows: DataFrame, number: int | None = None) -> None:
         """Make ``rows`` the whole table."""
         with self.commit("snapshot", number) as folder:
-            rows.write.parquet(folder)
+            # Sorting reads its input twice, once to choose the ranges.
+            (materialize(rows).orderBy(*self.order) if self.order else rows).write.parquet(folder)
             files.write_text(self.spark, files.join(folder, _KEYS), ",".join(self.keys))
 
     def upsert(self, rows: DataFrame, number: int | None = None, removed: DataFrame | None = None) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from launchcurve.operators import collection, collection_runs
 from launchcurve.operators import responses as feed
 from launchcurve.operators.collection_runs import SLOT_KEY
+from launchcurve.operators.grouped import overlapping
 from launchcurve.sources import files, tables
 from launchcurve.sources.chart_store import ChartStore
 from launchcurve.sources.commits import KeyedTable
@@ -60,9 +61,10 @@ def stream_collection_runs(spark: SparkSession, responses: str, output: str, pac
     """Keep a summary of each market's collection runs current. A late call can extend or join runs.
 
     Only the runs within reach of a batch's calls are summarised again, from their months of a log of
-    narrow calls, which the stream compacts as it goes.
+    narrow calls, which the stream compacts as it goes. Runs are stored in order of time, so a batch
+    skips those outside its own period.
     """
-    runs = KeyedTable(spark, files.join(output, "collection_runs"), ["first_response_id"])
+    runs = KeyedTable(spark, files.join(output, "collection_runs"), ["first_response_id"], order=["last_slot"])
     calls = collection_runs.slotted(feed.calls(tables.CHART_RESPONSES.stream(spark, responses, pace.files_per_batch)))
     call_log = MonthlyTable(spark, files.join(runs.location, "calls"), calls.schema, collection_runs.slot_month())
 
@@ -74,7 +76,8 @@ def stream_collection_runs(spark: SparkSession, responses: str, output: str, pac
         if not runs.commits():
             runs.upsert(collection_runs.summarise(fresh), number)
             return
-        reached = materialize(collection_runs.within_reach(runs.read(), fresh))
+        nearby = overlapping(runs.read(), "first_slot", "last_slot", fresh, "slot", reach=1)
+        reached = materialize(collection_runs.within_reach(nearby, fresh))
         slots = collection_runs.slots_of(reached).select(*SLOT_KEY).union(fresh.select(*SLOT_KEY).distinct())
         involved = materialize(call_log.read(call_log.months_of(slots)).join(slots, list(SLOT_KEY), "left_semi"))
         runs.upsert(collection_runs.summarise(involved), number, removed=reached)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from launchcurve.operators import evaluation, loss_histories, trial_reports
+from launchcurve.operators.grouped import overlapping
 from launchcurve.operators.loss_histories import MAX_EPOCHS, PATIENCE
 from launchcurve.sources import files, tables
 from launchcurve.sources.commits import KeyedTable
@@ -31,11 +32,15 @@ def stream_early_stop(
 
 
 def stream_leaderboard(spark: SparkSession, trial_log: str, output: str, pace: Pace = Pace()) -> KeyedTable:
-    """Keep the ten best trials of each search and stage current. The board itself is the state."""
-    board = KeyedTable(spark, files.join(output, "leaderboard"), trial_reports.STAGE_KEY)
+    """Keep the ten best trials of each search and stage current. The board itself is the state.
+
+    It is stored in order of search, so a batch skips the searches outside the range of its own.
+    """
+    board = KeyedTable(spark, files.join(output, "leaderboard"), trial_reports.STAGE_KEY, order=["search_id"])
 
     def update_board(batch: DataFrame, number: int) -> None:
-        board.upsert(trial_reports.standings(batch, board.read() if board.commits() else None), number)
+        earlier = overlapping(board.read(), "search_id", "search_id", batch, "search_id") if board.commits() else None
+        board.upsert(trial_reports.standings(batch, earlier), number)
 
     runner.run_into(tables.TRIAL_LOG.stream(spark, trial_log, pace.files_per_batch), board, update_board, pace)
     return board
