@@ -14,7 +14,7 @@ from launchcurve.plans.forecast import forecast
 from launchcurve.queries.inputs import RUN_DATE, archived_films, new_collection
 from launchcurve.schemas import TARGET
 from launchcurve.sources.model_store import load_models
-from launchcurve.sources.scratch import new_folder
+from launchcurve.sources.scratch import materialize, new_folder
 from launchcurve.sources.tables import FIRST_WEEKS, FORECAST_REQUESTS, HOLDOUT_SCORES
 
 
@@ -87,6 +87,12 @@ def error_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.error_quantiles(_counted_scores(spark, data_dir))
 
 
+def calibrated_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast bands per size of opening week that hold 90% of validation scores, and their share of test scores."""
+    films = features.feature_table(FIRST_WEEKS.load(spark, data_dir))
+    return evaluation.calibrated_bands(materialize(evaluation.log_misses(_counted_scores(spark, data_dir), films)))
+
+
 def _request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.request_features(requests.each_once(FORECAST_REQUESTS.load(spark, data_dir)))
 
