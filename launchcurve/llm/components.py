@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 from launchcurve.llm.frames import Store
 from launchcurve.operators.grouped import join_summary
 
-# Once no more links than this are left, one task finishes the job. The result is the same.
-LINKS_PER_TASK = 1_000_000
+# A task contracts about this many of its links at a time. The result does not depend on it.
+CONTRACTED_TOGETHER = 1_000_000
 
 LINKS = "node long, root long"
 
@@ -21,14 +22,13 @@ LINKS = "node long, root long"
 def connected_components(links: DataFrame, store: Store) -> DataFrame:
     """Turn links from a ``node`` to a smaller ``root`` into one row per node, with the least node that it can reach.
 
-    The least node of each component has no row.
+    The least node of each component has no row. Between star steps, each task contracts the links that
+    it happens to hold, which spares most steps. No task ever has to hold a whole component.
     """
-    links = store(links.distinct())
-    while links.count() > LINKS_PER_TASK:
-        if _is_settled(links):
-            return links
-        links = store(_small_star(store(_large_star(links))))
-    return store(links.coalesce(1).mapInArrow(_finish, LINKS))
+    links = store(_contracted(links.distinct()))
+    while not _is_settled(links):
+        links = store(_contracted(_small_star(store(_large_star(links)))))
+    return links
 
 
 def spanning_links(left: np.ndarray, right: np.ndarray) -> pa.Table:
@@ -45,10 +45,15 @@ def spanning_links(left: np.ndarray, right: np.ndarray) -> pa.Table:
     return pa.table({"node": nodes[joined], "root": nodes[roots[joined]]})
 
 
-def _finish(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if held := list(batches):
-        links = pa.Table.from_batches(held)
-        yield from spanning_links(links["node"].to_numpy(), links["root"].to_numpy()).to_batches()
+def _contracted(links: DataFrame) -> DataFrame:
+    """Links with the same components: no more of them, and to roots that are no larger."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for first in batches:
+            held = pa.Table.from_batches([first, *islice(batches, CONTRACTED_TOGETHER // max(len(first), 1))])
+            yield from spanning_links(held["node"].to_numpy(), held["root"].to_numpy()).to_batches()
+
+    return links.mapInArrow(contract, LINKS).distinct()
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:
