@@ -30,3 +30,8 @@ def whole_or_zero(number: str) -> Column:
 def as_vector(columns: Iterable[str]) -> Column:
     """The columns as one array of doubles."""
     return F.expr(f"array({', '.join(f'double({column})' for column in columns)})")
+
+
+def total_sql(count: str) -> str:
+    """The sum of partial counts, which is 0 if there are none."""
+    return f"coalesce(sum({count}), 0)"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from launchcurve.functions.numbers import whole_or_zero
+from launchcurve.functions.numbers import total_sql, whole_or_zero
 from launchcurve.functions.text import month_label, parse_date, parse_number, period_label, trimmed
 from launchcurve.operators.grouped import evaluate_once
 from launchcurve.schemas import DAILY_MEASURES, FEED_FIELDS, MEASURES
@@ -46,7 +46,7 @@ def clean_rows(chart: DataFrame) -> DataFrame:
 
 
 def null_counts() -> dict[str, Column]:
-    """The additive counts over typed rows that ``null_profile`` lays out."""
+    """The additive counts over typed rows that ``null_report`` adds up."""
     counts = {"row_count": F.expr("count(*)")}
     for name in MEASURES:
         counts[f"{name}_nulls"] = F.expr(f"count_if({name} IS NULL)")
@@ -54,12 +54,21 @@ def null_counts() -> dict[str, Column]:
     return counts
 
 
-def null_profile(totals: DataFrame) -> DataFrame:
-    """From one row of ``null_counts``: per measure, the values that were absent or junk."""
-    measures = ", ".join(f"'{name}', {name}_nulls, {name}_absent" for name in MEASURES)
-    return totals.selectExpr(
-        "row_count", f"stack({len(MEASURES)}, {measures}) AS (measure_name, null_count, absent_count)"
-    ).selectExpr("measure_name", "row_count", "null_count", "absent_count", "null_count - absent_count AS junk_count")
+def null_report() -> Column:
+    """An aggregate over rows of ``null_counts``: for each measure, how many values were absent or junk."""
+
+    def entry(name: str) -> str:
+        rows, nulls, absent = map(total_sql, ("row_count", f"{name}_nulls", f"{name}_absent"))
+        counts = f"{nulls} AS null_count, {absent} AS absent_count, {nulls} - {absent} AS junk_count"
+        return f"struct('{name}' AS measure_name, {rows} AS row_count, {counts})"
+
+    return F.expr(f"array({', '.join(map(entry, MEASURES))}) AS nulls")
+
+
+def null_profile(typed: DataFrame) -> DataFrame:
+    """The ``null_report`` of typed rows, as one row per measure."""
+    counted = typed.agg(*[count.alias(name) for name, count in null_counts().items()])
+    return counted.agg(null_report()).select(F.inline("nulls"))
 
 
 def film_days(clean: DataFrame) -> DataFrame:

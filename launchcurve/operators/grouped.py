@@ -71,16 +71,18 @@ def exact_quantiles(
     fractions: dict[str, float],
     aggregates: Sequence[Column] = (),
     buffered_values: int = BUFFERED_VALUES,
+    largest: int | None = None,
 ) -> DataFrame:
     """Exact, linearly interpolated quantiles per group, beside any other ``aggregates``.
 
     The built-in exact percentile keeps a group's distinct values in one buffer, so group sizes are
-    checked first. In larger groups, a sketch brackets each quantile, and values outside the
-    brackets are moved onto a bracket's edge. That leaves the wanted ranks as they were, and a
-    number of distinct values near the square root of the group's size.
+    checked first, unless the caller knows the ``largest``. In larger groups, a sketch brackets each
+    quantile, and values outside the brackets are moved onto a bracket's edge. That leaves the wanted
+    ranks as they were, and a number of distinct values near the square root of the group's size.
     """
     rows = rows.withColumn("_value", F.col(value).cast("double"))
-    largest = rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    if largest is None:
+        largest = rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
     if largest > buffered_values:
         rows = _narrowed(rows, keys, sorted(fractions.values()), accuracy=max(SKETCH_ACCURACY, math.isqrt(largest)))
     return _with_quantiles(rows, keys, F.percentile("_value", list(fractions.values())), fractions, aggregates)

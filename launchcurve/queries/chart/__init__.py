@@ -33,8 +33,7 @@ def chart_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chart_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per measure, how many raw values fail to become numbers."""
-    counts = [count.alias(name) for name, count in chart.null_counts().items()]
-    return chart.null_profile(chart.typed_rows(DAILY_CHART.load(spark, data_dir)).agg(*counts))
+    return chart.null_profile(chart.typed_rows(DAILY_CHART.load(spark, data_dir)))
 
 
 def chart_row_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
