@@ -45,9 +45,9 @@ def collection_summary(spark: SparkSession, data_dir: str, run_date: datetime.da
 
 def collection_gaps(spark: SparkSession, data_dir: str, run_date: datetime.date = RUN_DATE) -> DataFrame:
     """The stretches of missing dates, and how many films' first weeks each one cuts."""
-    chart = DAILY_CHART.load(spark, data_dir)
-    return collection.gaps(collection.coverage(MARKETS.load(spark, data_dir), chart, run_date), clean_rows(chart))
+    return collection.gaps(_coverage(spark, data_dir, run_date), clean_rows(DAILY_CHART.load(spark, data_dir)))
 
 
 def _coverage(spark: SparkSession, data_dir: str, run_date: datetime.date) -> DataFrame:
-    return collection.coverage(MARKETS.load(spark, data_dir), DAILY_CHART.load(spark, data_dir), run_date)
+    stored = collection.stored_dates(DAILY_CHART.load(spark, data_dir))
+    return collection.coverage(MARKETS.load(spark, data_dir), stored, run_date)

@@ -6,7 +6,7 @@ import json
 import uuid
 from collections.abc import Callable, Collection
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -62,9 +62,9 @@ class MonthlyTable:
             rows = rows.join(withdrawn, withdrawn.columns, "left_anti")
         return rows.select(*self.schema.names)
 
-    def note(self, kind: str, notes: dict) -> None:
-        """Commit changed notes, and no rows."""
-        self._commit(kind, lambda _: {"notes": self.notes | notes})
+    def note(self, kind: str, notes: Callable[[str], dict]) -> None:
+        """Commit changed notes, and no rows. They get the name of the commit's folder, where they may keep files."""
+        self._commit(kind, lambda folder: {"notes": self.notes | notes(folder)})
 
     def append(
         self,
@@ -79,11 +79,13 @@ class MonthlyTable:
         """
 
         def write(folder: str) -> dict:
-            rows.select(*self.schema.names, self.month.alias("month")).write.parquet(self._at(folder, "rows"))
+            dated, seen = rows.select(*self.schema.names, self.month.alias("month")), Observation()
+            observed = dated.observe(seen, F.collect_set("month").alias("months"), *map(F.expr, measures))
+            observed.write.parquet(self._at(folder, "rows"))
             if withdrawn is not None:
                 withdrawn.write.parquet(self._at(folder, "withdrawn"))
-            measured = self._scan([files.join(folder, "rows")]).selectExpr("collect_set(month)", *measures).first()
-            append = {"folder": folder, "months": sorted(measured[0]), "withdraws": withdrawn is not None}
+            measured = Row(**seen.get)
+            append = {"folder": folder, "months": sorted(measured.months), "withdraws": withdrawn is not None}
             return {"appends": [*self._state["appends"], append], "notes": self.notes | notes(measured)}
 
         return self._scan([files.join(self._commit("append", write), "rows")]).drop("month")
