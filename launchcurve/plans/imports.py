@@ -49,16 +49,16 @@ def import_feed_csv(
     store remembers each row's file and record, so a rerun adds only new files and new ends of files.
     """
     files.require(spark, feed_csv)
-    chart, texts = ChartStore(spark, store), csv_files.whole_files(spark, feed_csv)
+    chart, texts = ChartStore(spark, store), csv_files.pieces(spark, feed_csv)
     listed = spark.createDataFrame(pa.table({"file": pa.array(texts.inputFiles(), pa.string())}))
     if "market_id" not in texts.columns:
         if market_id is None and not listed.isEmpty():
             raise JobError(f"the files in {feed_csv} need a market: name one, or keep them in market_id=N folders")
         texts = texts.withColumn("market_id", F.lit(market_id))
-    texts = texts.select(_source_file(), F.col("market_id").cast("long"), "content", "header")
+    texts = texts.select(_source_file(), F.col("market_id").cast("long"), "content", "records_before", "header")
 
     is_feed = (F.col("header") == F.lit(FEED_HEADER)).alias("is_feed")
-    counted = materialize(texts.select("source_file", is_feed, csv_files.record_count().alias("size")))
+    counted = materialize(texts.groupBy("source_file", is_feed).agg(F.max(csv_files.last_record()).alias("size")))
     rejected = (
         listed.select(_source_file())
         .join(counted, "source_file", "left")
@@ -71,7 +71,7 @@ def import_feed_csv(
 
     unread = csv_files.records(texts.join(_unread_ends(counted.where("is_feed"), chart), "source_file"))
     rows = unread.where("record_no > imported").withColumns(
-        {"line_no": F.col("line_before") + F.col("record_no"), "record_no": F.col("record_no").cast("long")}
+        {"line_no": F.col("line_before") + F.col("record_no")}
         | {name: value(place) for place, name in enumerate(["chart_date", *schemas.FEED_FIELDS])}
     )
     done = FeedImport(chart.append_numbered(rows), tables.write_table(rejected, store, "rejected_files"))

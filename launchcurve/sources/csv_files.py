@@ -2,26 +2,33 @@
 
 Spark's CSV reader takes one line ending and one header for a whole folder, or else rewrites the line
 breaks inside values. So files are read as text and cut up by regular expressions on the executors,
-each by its own header. Records may end in LF or CRLF, even within one file.
+each by its own header. Records may end in LF or CRLF, even within one file. Large files are first cut
+into pieces of whole records, so that no task has to hold one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField, StructType
 
 from launchcurve.errors import MissingInputError
 from launchcurve.schemas import require_columns
+from launchcurve.sources.scratch import materialize
 
-# Titles may hold line breaks, so a task reads a whole file at once; short files keep that cheap and parallel.
+# A file of up to this size is one piece, and needs no shuffle. Files are written short enough for that.
+PIECE_BYTES = 1 << 26
 ROWS_PER_FILE = 100_000
+# Larger files are gathered in blocks of this many lines. It is prime, so as not to fall in step with the records.
+BLOCK_LINES = 4099
 
 # A field is a quoted part, in which quotes are doubled, or anything up to a comma or a line ending.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z|\A\x{{FEFF}}){_FIELD}(?:,{_FIELD})*+"
+# Lines that leave no quoted part open at their end.
+_CLOSED = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,\n]*+[,\n])*+\z'
 
 _DIALECT = {
     "header": True,
@@ -33,28 +40,39 @@ _DIALECT = {
 }
 
 
-def whole_files(spark: SparkSession, location: str) -> DataFrame:
-    """One row per file that is not empty: ``file``, ``content``, ``header``, and a column per ``name=value`` folder."""
-    texts = spark.read.text(location, wholetext=True).withColumn("file", F.col("_metadata.file_path"))
-    texts = texts.withColumnRenamed("value", "content").withColumn("header", F.regexp_extract("content", _RECORD, 0))
+def pieces(spark: SparkSession, location: str) -> DataFrame:
+    """The files that are not empty, in pieces of whole records.
+
+    A piece has its ``content``, the number of ``records_before`` it, its ``file`` and that file's
+    ``header``, and a column per ``name=value`` folder.
+    """
+
+    def scan(wanted: Column, **options) -> DataFrame:
+        return spark.read.text(location, **options).where(wanted).withColumn("file", F.col("_metadata.file_path"))
+
+    is_large = F.col("_metadata.file_size") > PIECE_BYTES
+    whole = scan(~is_large, wholetext=True).withColumnRenamed("value", "content")
+    texts = whole.withColumns({"records_before": F.lit(0).cast("long"), "header": _first_record()})
+    if not (lines := scan(is_large, lineSep="\n")).isEmpty():
+        texts = texts.unionByName(_numbered(_glued(_blocks(lines))))
     return texts.withColumn("header", _fields("header"))
 
 
-def record_count() -> Column:
-    """How many records follow the header of one of ``whole_files``."""
-    return F.greatest(F.regexp_count("content", F.lit(_RECORD)) - 1, F.lit(0)).cast("long")
+def last_record() -> Column:
+    """The ``record_no`` at which one of ``pieces`` ends; 0 if no record follows the header by then."""
+    return F.greatest(F.col("records_before") + _record_count() - 1, F.lit(0))
 
 
 def records(texts: DataFrame) -> DataFrame:
-    """The records after the header of each of ``whole_files``: a ``record_no`` from 1, and ``fields`` as text."""
+    """The records of ``pieces`` after their file's header: a ``record_no`` from 1, and ``fields`` as text."""
     each = F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD), 0)).alias("record_no", "record")
-    numbered = texts.select("*", each).drop("content", "header").where("record_no > 0")
-    return numbered.withColumn("fields", _fields("record")).drop("record")
+    numbered = texts.select("*", each).withColumn("record_no", F.col("records_before") + F.col("record_no"))
+    split = numbered.where("record_no > 0").withColumn("fields", _fields("record"))
+    return split.drop("content", "header", "records_before", "record")
 
 
-def read(spark: SparkSession, location: str, schema: StructType, aliases: Mapping[str, str] | None = None) -> DataFrame:
+def typed_rows(texts: DataFrame, schema: StructType, aliases: Mapping[str, str] | None = None) -> DataFrame:
     """Columns are found by name, or by their alias. Fields that are empty, absent or not of their type are null."""
-    texts = whole_files(spark, location)
     placed = texts.withColumn("places", F.array(*[_place(name, aliases or {}) for name in schema.names]))
 
     def typed(number: int, field: StructField) -> str:
@@ -67,10 +85,10 @@ def read(spark: SparkSession, location: str, schema: StructType, aliases: Mappin
     return records(placed).selectExpr(*[typed(number, field) for number, field in enumerate(schema)])
 
 
-def check_headers(spark: SparkSession, location: str, required: Sequence[str], aliases: Mapping[str, str]) -> list[str]:
+def check_headers(texts: DataFrame, location: str, required: Sequence[str], aliases: Mapping[str, str]) -> list[str]:
     """The first file's header. Fails with the name of any file that lacks required columns, and with all those."""
     found = F.array_compact(F.array(*[F.when(_place(name, aliases).isNotNull(), name) for name in required]))
-    judged = whole_files(spark, location).select("file", "header", found.alias("found"))
+    judged = texts.select("file", "header", found.alias("found"))
     worst = judged.orderBy(F.size("found"), "file").first()
     if worst is None:
         raise MissingInputError(f"there is no table in {location}")
@@ -89,6 +107,59 @@ def writer(rows: DataFrame) -> DataFrameWriter:
     )
 
 
+def _blocks(lines: DataFrame) -> DataFrame:
+    """The ``content`` of consecutive lines, with a ``block`` that rises through each file."""
+    in_files = [name for name in lines.columns if name != "value"]
+    placed = lines.withColumns({"split": F.col("_metadata.file_block_start"), "line": F.monotonically_increasing_id()})
+    block = F.expr(f"struct(split, line DIV {BLOCK_LINES} AS number) AS block")
+    return materialize(placed.groupBy(*in_files, block).agg(_joined("line", F.concat("value", F.lit("\n")))))
+
+
+def _glued(blocks: DataFrame) -> DataFrame:
+    """Join each block that starts inside a quoted field to the one before it.
+
+    A block ends in the state that it began in, or in the other one, or in the same state however it
+    began. So its start follows from the last block of the third kind, and those of the second since.
+    The window sees two flags per block, and no text.
+    """
+    opens, stays_open = (~F.concat(F.lit(before), "content").rlike(_CLOSED) for before in ("", '"'))
+    so_far = Window.partitionBy("file").orderBy("block")
+    earlier = so_far.rowsBetween(Window.unboundedPreceding, -1)
+    starts = (
+        blocks.select("file", "block", opens.alias("opens"), stays_open.alias("stays_open"))
+        .withColumn("flipped", F.expr("count_if(opens AND NOT stays_open)").over(earlier) % 2 == 1)
+        .withColumn("known", F.last(F.expr("IF(opens = stays_open, opens != flipped, NULL)"), True).over(earlier))
+        .select("file", "block", F.expr("count_if(coalesce(known, false) = flipped)").over(so_far).alias("piece"))
+    )
+    in_files = [name for name in blocks.columns if name not in ("block", "content")]
+    glued = blocks.join(starts, ["file", "block"]).groupBy(*in_files, "piece").agg(_joined("block", F.col("content")))
+    # The line reader has dropped the file's byte order mark. After an empty line, none is dropped from a piece.
+    return materialize(glued.withColumn("content", F.concat(F.lit("\n"), "content")))
+
+
+def _numbered(glued: DataFrame) -> DataFrame:
+    so_far = Window.partitionBy("file").orderBy("piece")
+    about = glued.select("file", "piece", _record_count().alias("size"), _first_record().alias("first")).select(
+        "file",
+        "piece",
+        (F.sum("size").over(so_far) - F.col("size")).alias("records_before"),
+        F.min_by("first", F.expr("struct(size = 0, piece)")).over(Window.partitionBy("file")).alias("header"),
+    )
+    return glued.join(about, ["file", "piece"]).drop("piece")
+
+
+def _joined(order: str, text: Column) -> Column:
+    return F.array_join(F.sort_array(F.collect_list(F.struct(order, text.alias("text"))))["text"], "").alias("content")
+
+
+def _first_record() -> Column:
+    return F.regexp_extract("content", _RECORD, 0)
+
+
+def _record_count() -> Column:
+    return F.regexp_count("content", F.lit(_RECORD))
+
+
 def _fields(record: str) -> Column:
     def unquoted(field: Column) -> Column:
         inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))

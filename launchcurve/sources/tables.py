@@ -56,10 +56,10 @@ class Table:
     def read_csv(self, spark: SparkSession, location: str) -> DataFrame:
         """Like ``read``, for CSV files under any name. Every file's header is checked."""
         files.require(spark, location)
-        in_folders = csv_files.whole_files(spark, location).columns
-        in_header = [name for name in self.required if name not in in_folders]
-        csv_files.check_headers(spark, location, in_header, self.aliases)
-        return csv_files.read(spark, location, self.schema, self.aliases)
+        texts = csv_files.pieces(spark, location)
+        in_header = [name for name in self.required if name not in texts.columns]
+        csv_files.check_headers(texts, location, in_header, self.aliases)
+        return csv_files.typed_rows(texts, self.schema, self.aliases)
 
     def stream(self, spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
         """Read the Parquet files of a landing folder as they arrive. A single file works too."""
@@ -106,7 +106,7 @@ def film_table(spark: SparkSession, location: str, as_csv: bool = False) -> Tabl
     """Whether a location holds a feature table or a first-week table, by one file's footer or header."""
     files.require(spark, location)
     if as_csv or is_csv(location):
-        found = csv_files.check_headers(spark, location, (), {})
+        found = csv_files.check_headers(csv_files.pieces(spark, location), location, (), {})
     else:
         committed = read_committed(spark, location)
         found = _parquet_columns(spark, location) if committed is None else committed.columns
@@ -120,7 +120,7 @@ def write_table(
     spark, location = rows.sparkSession, location_of(folder, name, table_format)
     _writer(rows, table_format).save(location, partitionBy=list(partition_by))
     if is_csv(location):
-        return csv_files.read(spark, location, rows.schema)
+        return csv_files.typed_rows(csv_files.pieces(spark, location), rows.schema)
     return spark.read.schema(rows.schema).parquet(location).select(*rows.columns)
 
 

@@ -11,6 +11,7 @@ from launchcurve.errors import MissingColumnsError, MissingInputError
 from launchcurve.plans import imports
 from launchcurve.plans.collect import compact_chart
 from launchcurve.schemas import FEED_SPELLINGS
+from launchcurve.sources import csv_files
 from launchcurve.sources.chart_store import ChartStore, read_chart
 from launchcurve.sources.tables import DAILY_CHART, FIRST_WEEKS, SEARCH_SPACE
 from tests import rows
@@ -28,7 +29,10 @@ def lay_out(folder: Path, contents: dict[str, str]) -> str:
     return str(folder)
 
 
-def test_file_order_numbers_the_lines_and_a_rerun_adds_only_what_is_new(spark, tmp_path):
+@pytest.mark.parametrize("piece_bytes", [csv_files.PIECE_BYTES, 30], ids=["whole files", "pieces"])
+def test_file_order_numbers_the_lines_and_a_rerun_adds_only_what_is_new(spark, tmp_path, monkeypatch, piece_bytes):
+    monkeypatch.setattr(csv_files, "PIECE_BYTES", piece_bytes)
+    monkeypatch.setattr(csv_files, "BLOCK_LINES", 1)
     contents = {
         "market_id=1/10.csv": f'{HEADER}\r\n\r\nc,"a ""b""\r\n\r\nc\\",NA\nd,5" disk,none',
         "market_id=2/9.csv": f"\N{BYTE ORDER MARK}{HEADER}\na, x \r\n{HEADER}\n",

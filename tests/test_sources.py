@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import json
 import math
+import random
 import threading
 from concurrent.futures import ThreadPoolExecutor
 from itertools import product
@@ -15,7 +16,7 @@ import pytest
 from launchcurve.errors import JobError, MissingColumnsError, MissingInputError
 from launchcurve.plans.collect import export_chart_csv
 from launchcurve.plans.report import publish_stage_log, publish_trial_log
-from launchcurve.sources import scratch, tables
+from launchcurve.sources import csv_files, scratch, tables
 from launchcurve.sources.commits import AppendTable, CommitLog, KeyedTable
 from launchcurve.sources.model_store import Models, load_models, save_models
 from launchcurve.sources.tables import DAILY_CHART, FORECAST_REQUESTS, MODEL_CONFIGS, MODEL_WEIGHTS, TRIAL_LOG
@@ -33,6 +34,28 @@ def test_csv_keeps_every_mix_of_awkward_characters(spark, tmp_path):
     assert [(row.movie_nm, row.movie_cd) for row in back] == [(text or None, text or None) for text in texts]
 
 
+@pytest.mark.parametrize("block_lines", [1, 3])
+def test_large_csv_files_give_the_same_records_in_pieces(spark, settings, monkeypatch, tmp_path, block_lines):
+    # Random mixes of quotes and line endings, made up for the test.
+    rng, parts = random.Random(0), ['"', '"', ',"', '",', ",", "\n", "\n", "\r\n", "\r", "가", "\N{BYTE ORDER MARK}"]
+    for number in range(12):
+        start = rng.choice(["", "\N{BYTE ORDER MARK}", "\n\r\n\n\n"])
+        text = f'{start}a,"b\n{number}"\r\n{"".join(rng.choices(parts, k=60 * number))}end'
+        (tmp_path / f"market_id={number}").mkdir()
+        (tmp_path / f"market_id={number}" / "chart.csv").write_bytes(text.encode())
+
+    def records(texts) -> list:
+        return csv_files.records(texts.withColumn("names", texts.header)).orderBy("file", "record_no").collect()
+
+    expected = records(csv_files.pieces(spark, str(tmp_path)))
+    monkeypatch.setattr(csv_files, "PIECE_BYTES", 200)
+    monkeypatch.setattr(csv_files, "BLOCK_LINES", block_lines)
+    with settings({"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "0"}):
+        cut = csv_files.pieces(spark, str(tmp_path))
+    assert cut.count() > 100
+    assert records(cut) == expected
+
+
 def test_export_adds_only_new_lines_and_leaves_earlier_files(spark, odd_dir, tmp_path):
     source, copy = DAILY_CHART.location(odd_dir), tmp_path / "daily_chart.csv"
     export_chart_csv(spark, source, str(tmp_path), through_line=100)
