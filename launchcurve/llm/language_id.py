@@ -20,6 +20,7 @@ from launchcurve.errors import JobError
 from launchcurve.llm.arrays import bounds_of, find, from_lists, mix, to_lists
 from launchcurve.llm.frames import scratch_tables, share, uniform
 from launchcurve.llm.text import chunks, utf8, whole_text
+from launchcurve.operators.grouped import join_summary
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 500
@@ -153,13 +154,13 @@ def fit_languages(
     """Learn the languages in ``lang`` from the ``text`` of a bounded sample of documents.
 
     Texts are drawn by their hash, so that a language has ``examples_per_language`` on average, or
-    all of its texts if it has no more; copies count once. The models hold the ``max_grams`` most
-    frequent n-grams of that sample. Confidence and rejection are calibrated on a fifth of the sample
-    against models of the rest, so that about ``reject_rate`` of texts in known languages are found too
-    unusual. Rows with a null ``lang`` or without a letter teach nothing.
+    all of its texts if it has no more; copies count once. The models hold the ``max_grams`` n-grams of
+    that sample with the highest shares of their own language. Confidence and rejection are calibrated on
+    a fifth of the sample against models of the rest, so that about ``reject_rate`` of texts in known
+    languages are found too unusual. Rows with a null ``lang`` or without a letter teach nothing.
     """
     labelled = docs.select(F.col("lang").cast("string"), whole_text()).where(F.col("lang").isNotNull())
-    sizes = labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)
+    sizes = labelled.groupBy("lang").agg(F.count_distinct(F.xxhash64("text"))).take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
         raise JobError(f"lang has more than {MAX_LANGUAGES} values")
     rates = F.create_map(*[F.lit(cell) for lang, size in sizes for cell in (lang, examples_per_language / size)])
@@ -167,7 +168,7 @@ def fit_languages(
     calibrates = uniform(F.col("text"), F.lit("calibration")) < CALIBRATION_SHARE
     with scratch_tables(docs.sparkSession, "language-id") as store:
         examples = store(drawn.distinct().withColumn("calibrates", calibrates))
-        counts = _gram_counts(examples, order).orderBy(F.desc("total"), "lang", "gram").limit(max_grams).toArrow()
+        counts = _commonest(store(_gram_counts(examples, order)), max_grams).toArrow()
         languages, trial = _models(counts, "total", order), _models(counts, "fitted", order)
         return _calibrated(languages, trial, examples.where("calibrates"), reject_rate)
 
@@ -222,6 +223,12 @@ def _gram_counts(examples: DataFrame, order: int) -> DataFrame:
     return counted.groupBy("lang", "gram").agg(F.sum("total").alias("total"), F.sum("fitted").alias("fitted"))
 
 
+def _commonest(counts: DataFrame, max_grams: int) -> DataFrame:
+    """N-grams compete by their share of their language, so that one with little text keeps a model too."""
+    sizes = counts.groupBy("lang").agg(F.sum("total").alias("size"))
+    return join_summary(counts, sizes, ["lang"]).orderBy(F.expr("size / total"), "lang", "gram").limit(max_grams)
+
+
 def _models(counts: pa.Table, column: str, order: int) -> LanguageModels:
     counts, models = counts.filter(pc.field(column) > 0), {}
     for lang in sorted(counts["lang"].unique().to_pylist()):

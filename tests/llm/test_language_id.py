@@ -90,3 +90,16 @@ def test_query_is_accurate_on_held_out_documents(spark, small_dir):
     found = queries.document_languages(spark, small_dir).toPandas()
     unseen = found[found.held_out].merge(pd.read_parquet(f"{small_dir}/documents.parquet"))
     assert (unseen.lang_pred == unseen.lang).mean() > 0.98
+
+
+def test_many_copies_of_a_few_texts_still_teach_their_language(spark):
+    rows = [(number, "abc cab bca", "copied") for number in range(3000)] + [(3000, "xyz zyx yzx", "single")]
+    identifier = fit_languages(corpus.frame(spark, rows), examples_per_language=2)
+    assert list(identifier.languages.models) == ["copied", "single"]
+
+
+def test_a_language_with_little_text_is_not_crowded_out_of_the_models(spark):
+    rows = [(1, "the quick brown fox jumps over lazy dogs " * 50, "wordy"), (2, "가나다 가나다", "terse")]
+    docs = corpus.frame(spark, rows)
+    found = identify_languages(docs, fit_languages(docs, max_grams=30))
+    assert dict(found.select("doc_id", "language").collect()) == {1: "wordy", 2: "terse"}
