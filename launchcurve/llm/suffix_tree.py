@@ -1,13 +1,15 @@
 """Scoring texts with a probabilistic suffix tree over words (Ron, Singer and Tishby, 1996).
 
-The tree of contexts has a bounded size and is broadcast. The counts of the words that follow each
-context grow with the corpus, so they stay in a bucketed table, and words travel there to be scored.
+The most frequent contexts are few and are broadcast. The counts of the words that follow them grow
+with the corpus, so they stay in a bucketed table, and words travel there to be scored. All other
+contexts stay in further tables, which ``rare_contexts`` keeps.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -16,8 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from launchcurve.llm import exchange
-from launchcurve.llm.arrays import GOLDEN, chain, find, mix, runs, spread, sum_by
+from launchcurve.llm import exchange, rare_contexts
+from launchcurve.llm.arrays import GOLDEN, chain, find, runs, spread, sum_by
 from launchcurve.llm.frames import scratch_tables, settle, share
 from launchcurve.llm.text import BETWEEN_SPACES, Words, chunks, whole_text
 
@@ -48,7 +50,7 @@ class Tokens:
 
 
 class Contexts:
-    """The candidate contexts, as nodes ordered by depth. Node 0 is the empty context; a parent is a word shorter."""
+    """The broadcast contexts, as nodes ordered by depth. Node 0 is the empty context; a parent is a word shorter."""
 
     def __init__(self, table: pa.Table):
         table = table.sort_by([("depth", "ascending"), ("count", "descending")])
@@ -69,7 +71,7 @@ class Contexts:
         return np.where(nodes > 0, nodes, hashes | _NO_ID)
 
     def walk(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's symbol, and the longest candidate context that precedes it."""
+        """Each token's symbol, and the longest broadcast context that precedes it."""
         symbols = self.symbols(tokens.hashes)
         nodes = np.roll(np.maximum(symbols, 0), 1)
         at = np.flatnonzero(nodes)
@@ -137,6 +139,8 @@ class Tree:
 class SuffixTreeModel:
     tree: Tree
     followers: DataFrame
+    rare: list[rare_contexts.RareContexts]
+    max_depth: int
     buckets: int
     train_documents: int
     train_tokens: int
@@ -149,18 +153,44 @@ def fit_suffix_tree(
 
     Tokens are the words between ASCII white space, with A to Z lower-cased, and then one end of text.
     They are told apart by 63-bit hashes. A context of up to ``max_depth`` words is a candidate if it
-    precedes ``min_share`` of all tokens, and ``min_count`` at least. It is retained, with its suffixes,
+    precedes at least ``min_count`` tokens, however large the corpus. It is retained, with its suffixes,
     if its count times the divergence of its next-word distribution from its parent's exceeds
     ``penalty`` times its distinct followers times the log of its count, as the Bayesian information
     criterion has it. Each distribution is smoothed by absolute discounting towards the parent's.
 
+    Contexts that precede ``min_share`` of all tokens are broadcast, and the others stay distributed.
+    That share decides only where a context is kept, and has no bearing on the scores.
+
     A null text is an empty one, and repeated rows each count. The model does not depend on how the
     rows are partitioned. Without rows, every token is the unknown word and has probability 1.
     """
     spark, texts = docs.sparkSession, docs.select(whole_text())
-    contexts, train_tokens = _candidates(texts, max_depth, min_share)
+    contexts, train_tokens = _frequent_contexts(texts, max_depth, min_share)
     buckets, load = exchange.bucket_count(train_tokens), share(spark, contexts)
     followers = settle(_count_followers(texts, load, buckets))
+    whole, gains = _whole_tree(followers, contexts, load)
+
+    rare, rare_buckets = [], math.ceil(buckets / rare_contexts.WAVES)
+    routes, load_whole = exchange.Routes(followers, buckets), share(spark, whole)
+    for wave in range(rare_contexts.WAVES):
+        with scratch_tables(spark, "rare-contexts") as store:
+            histories = _histories(load, max_depth, wave)
+            counted = store(rare_contexts.count_branches(texts, histories, rare_buckets, min_count))
+            replies = _ask_parents(counted, rare_buckets, followers, routes, load_whole)
+            rare.append(rare_contexts.prune_branches(counted, replies, whole.totals, rare_buckets, penalty, store))
+
+    passes = (whole.totals >= min_count) & rare_contexts.diverges(gains, whole.totals, whole.kinds, penalty)
+    passes[np.concatenate([own.nodes for own in rare])] = True
+    is_retained, states = np.zeros(contexts.size, bool), np.zeros(contexts.size, np.int64)
+    is_retained[contexts.suffixes[:, passes]] = True
+    for suffixes in contexts.suffixes:
+        states = np.where(is_retained[suffixes], suffixes, states)
+    tree = replace(whole, states=states)
+    return SuffixTreeModel(tree, followers, rare, max_depth, buckets, docs.count(), train_tokens)
+
+
+def _whole_tree(followers: DataFrame, contexts: Contexts, load: Callable[[], Contexts]) -> tuple[Tree, np.ndarray]:
+    """The tree that retains every broadcast context, and each node's count times its divergence from its parent."""
 
     def tallies(bucket: Followers) -> list[np.ndarray]:
         counted_here = (bucket.nodes > 0) | (bucket.symbols[bucket.numbers] < 0)
@@ -168,7 +198,7 @@ def fit_suffix_tree(
 
     totals, kinds, once, twice = _sum_per_node(followers, contexts.size, load, tallies, 4)
     kinds[0] += (contexts.depths == 1).sum()
-    load_totals = share(spark, totals)
+    load_totals = share(followers.sparkSession, totals)
 
     def divergence(bucket: Followers) -> list[np.ndarray]:
         sizes, parents = load_totals(), bucket.contexts.parents[bucket.nodes]
@@ -177,14 +207,7 @@ def fit_suffix_tree(
         return [bucket.counts * np.log(bucket.counts / sizes[bucket.nodes] / expected)]
 
     (gains,) = _sum_per_node(followers, contexts.size, load, divergence, 1)
-    is_frequent = totals >= max(min_share * train_tokens, min_count)
-    passes = is_frequent & (gains > penalty * kinds * np.log(np.maximum(totals, 1)))
-    is_retained, states = np.zeros(contexts.size, bool), np.zeros(contexts.size, np.int64)
-    is_retained[contexts.suffixes[:, passes]] = True
-    for suffixes in contexts.suffixes:
-        states = np.where(is_retained[suffixes], suffixes, states)
-    tree = Tree(contexts, totals, kinds, (once + 1) / (once + 2 * twice + 2), states)
-    return SuffixTreeModel(tree, followers, buckets, docs.count(), train_tokens)
+    return Tree(contexts, totals, kinds, rare_contexts.discounts_of(once, twice), np.arange(contexts.size)), gains
 
 
 def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
@@ -196,7 +219,8 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     empty table gives no rows.
     """
     buckets, load = model.buckets, share(docs.sparkSession, model.tree)
-    routes = exchange.Routes(model.followers, buckets, docs.count() / max(model.train_documents, 1))
+    scale = docs.count() / max(model.train_documents, 1)
+    routes = exchange.Routes(model.followers, buckets, scale)
     post = exchange.Post(routes.count, _shrink_requests, _expand_requests)
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,12 +242,17 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
                 yield _partial_sums(request, tree, followers)
 
     ids = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("id")
-    requests = docs.select(ids, F.hash("text").alias("tag"), whole_text()).mapInArrow(ask, exchange.MESSAGES)
+    texts = docs.select(ids, F.hash("text").alias("tag"), whole_text())
+    requests = post.relayed(texts.mapInArrow(ask, exchange.MESSAGES))
+    sums = routes.meet(model.followers, requests).mapInArrow(answer, _PARTIAL_SUMS)
+    for wave, rare in enumerate(model.rare):
+        if rare.size:
+            histories = _histories(lambda: load().contexts, model.max_depth, wave)
+            lifts = rare_contexts.sum_lifts(texts, histories, rare, scale)
+            sums = sums.unionByName(lifts, allowMissingColumns=True)
     # Rows of the same id and text are summed together, and the number of ends tells how many they were.
     return (
-        routes.meet(model.followers, post.relayed(requests))
-        .mapInArrow(answer, _PARTIAL_SUMS)
-        .groupBy("id", "tag")
+        sums.groupBy("id", "tag")
         .agg(*[F.sum(name).alias(name) for name in _SUMS])
         .withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))))
         .select(
@@ -234,7 +263,7 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     )
 
 
-def _candidates(texts: DataFrame, max_depth: int, min_share: float) -> tuple[Contexts, int]:
+def _frequent_contexts(texts: DataFrame, max_depth: int, min_share: float) -> tuple[Contexts, int]:
     """A set of contexts that holds all those with ``min_share``, and the number of tokens.
 
     Each chunk reports the contexts above half that share of its own tokens. What goes unreported
@@ -265,6 +294,55 @@ def _candidates(texts: DataFrame, max_depth: int, min_share: float) -> tuple[Con
         return Contexts(frequent.toArrow()), tokens
 
 
+def _histories(load: Callable[[], Contexts], max_depth: int, wave: int) -> rare_contexts.Histories:
+    """Finds the tokens that have a longer context than their longest broadcast one, in a branch of this wave."""
+
+    def histories(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, exchange.Arrays]]:
+        contexts = load()
+        for chunk in chunks(batches):
+            tokens = Tokens(chunk["text"])
+            symbols, nodes = contexts.walk(tokens)
+            depths = contexts.depths[nodes]
+            room = np.minimum(tokens.places + 1, max_depth) - depths
+            before = symbols.take(np.arange(-1, len(symbols) - 1) - depths, mode="wrap")
+            at = np.flatnonzero((room > 0) & (rare_contexts.waves_of(nodes, before) == wave))
+            if len(at):
+                firsts, room, steps = at - depths[at], room[at], range(1, max_depth + 1)
+                earlier = [symbols.take(firsts - step, mode="wrap") * (room >= step) for step in steps]
+                yield chunk, tokens.texts[at], [nodes[at], symbols[at], *earlier]
+
+    return histories
+
+
+def _ask_parents(
+    counted: DataFrame, rare_buckets: int, followers: DataFrame, routes: exchange.Routes, load: Callable[[], Tree]
+) -> DataFrame:
+    """Messages that tell each branch of rare contexts how its root's followers fare after its broadcast node."""
+    buckets = len(routes.copies)
+    there, back = exchange.Post(routes.count, _shrink_symbols, _expand_symbols), exchange.Post(rare_buckets)
+
+    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        contexts = load().contexts
+        for part, (arrays,) in exchange.received(batches):
+            roots = rare_contexts.levels_of(arrays)[0]
+            places = np.argsort(roots.symbols)
+            symbols, nodes = roots.symbols[places], np.repeat(roots.parents, roots.kinds)[places]
+            parts = routes.parts(contexts.buckets(symbols, nodes, buckets), places)
+            yield there.send(parts, [symbols, nodes, places, np.full(len(places), part)])
+
+    def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, messages in exchange.received(batches):
+            tree = load()
+            bucket = Followers(next(messages), tree.contexts)
+            for symbols, repeats, nodes, places, askers in messages:
+                overall, _, smoothed = tree.probabilities(bucket, symbols, repeats, nodes)
+                counts = bucket.after(np.repeat(bucket.numbers_of(symbols), repeats), nodes)
+                yield back.send(askers, [places, np.where(nodes == 0, overall, counts), smoothed.view(np.int64)])
+
+    requests = there.relayed(counted.mapInArrow(ask, exchange.MESSAGES))
+    return back.relayed(routes.meet(followers, requests).mapInArrow(answer, exchange.MESSAGES))
+
+
 def _count_followers(texts: DataFrame, load: Callable[[], Contexts], buckets: int) -> DataFrame:
     post = exchange.Post(buckets, _shrink_symbols, _expand_symbols)
 
@@ -339,10 +417,7 @@ def _expand_symbols(symbols: np.ndarray, repeats: np.ndarray, *others: np.ndarra
 
 def _shrink_requests(symbols: np.ndarray, states: np.ndarray, ids: np.ndarray, tags: np.ndarray) -> exchange.Arrays:
     """Each text's id and tag travel once too, and its tokens carry its number within the message."""
-    texts, distinct = pd.factorize(mix(ids).view(np.int64) + tags)
-    examples = np.empty(len(distinct), np.int64)
-    examples[texts] = np.arange(len(texts))
-    return _shrink_symbols(symbols, states, texts, ids[examples], tags[examples])
+    return _shrink_symbols(symbols, states, *rare_contexts.numbered_texts(ids, tags))
 
 
 def _expand_requests(*request: np.ndarray) -> exchange.Arrays:

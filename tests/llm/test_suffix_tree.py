@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from launchcurve.llm import exchange, queries, text
+from launchcurve.llm import exchange, queries, rare_contexts, text
 from launchcurve.llm.suffix_tree import fit_suffix_tree, score_texts
 from tests.compare import assert_same_rows
 from tests.llm import corpus
@@ -28,7 +28,7 @@ def predictions(one: str | None, depth: int) -> list[tuple[list[tuple], str]]:
 
 
 class PlainTree:
-    def __init__(self, texts: list[str | None], depth: int, min_share: float):
+    def __init__(self, texts: list[str | None], depth: int, min_share: float = 0):
         self.depth, self.after, self.retained = depth, defaultdict(Counter), {}
         for one in texts:
             for contexts, token in predictions(one, depth):
@@ -77,9 +77,11 @@ def test_scores_match_the_plain_tree_however_the_work_is_cut(spark, monkeypatch)
     training += corpus.ODD_ROWS[:-1]
     scored = [*training[150:], *[(n, patterned(n)) for n in range(300, 500)], corpus.ODD_ROWS[-1]]
     model = fit_suffix_tree(corpus.frame(spark, training), max_depth=3, min_share=0.002)
-    plain = PlainTree([row[1] for row in training], 3, 0.002)
+    plain, frequent_only = (PlainTree([row[1] for row in training], 3, share) for share in (0, 0.002))
 
-    assert len(set(model.tree.states)) - 1 == len(plain.retained) < model.tree.contexts.size / 2
+    assert len(frequent_only.retained) < model.tree.contexts.size / 2
+    assert frequent_only.retained.keys() < plain.retained.keys()
+    assert len(set(model.tree.states)) - 1 + sum(rare.size for rare in model.rare) == len(plain.retained)
     assert {len(context) for context in plain.retained} >= {1, 2}
     assert exchange.Routes(model.followers, model.buckets).copies.max() > 1
     assert_same_rows(score_texts(corpus.frame(spark, scored), model), [(n, *plain.scores(one)) for n, one in scored])
@@ -87,6 +89,22 @@ def test_scores_match_the_plain_tree_however_the_work_is_cut(spark, monkeypatch)
     assert sum(plain.probability(contexts, token) for token in [*plain.after[()], "unseen"]) == pytest.approx(1)
 
 
+@pytest.mark.parametrize(("min_share", "mark_bytes", "buckets"), [(0.02, 4096, 7), (0.2, 0, 1), (2.0, 4096, 1)])
+def test_contexts_too_rare_to_broadcast_count_like_all_others(spark, monkeypatch, min_share, mark_bytes, buckets):
+    monkeypatch.setattr(rare_contexts, "MARK_BYTES", mark_bytes)
+    monkeypatch.setattr(exchange, "bucket_count", lambda entries: buckets)
+    monkeypatch.setattr(exchange, "FAN_OUT", 2)
+    passages = [*["one over the hill north", "two over the hill south"] * 8, *["seldom seen"] * 7]
+    training = list(enumerate([*passages, *map(patterned, range(100))]))
+    scored = [*training, (500, "one over the hill south"), (501, "two over the moon"), (None, passages[0])]
+    plain = PlainTree([row[1] for row in training], 4)
+    assert ("one", "over", "the", "hill") in plain.retained and ("seldom",) not in plain.retained
+
+    model = fit_suffix_tree(corpus.frame(spark, training), min_share=min_share)
+    assert_same_rows(score_texts(corpus.frame(spark, scored), model), [(n, *plain.scores(one)) for n, one in scored])
+    assert len(set(model.tree.states)) - 1 + sum(rare.size for rare in model.rare) == len(plain.retained)
+
+
 def test_without_training_every_token_is_unknown(spark):
     model = fit_suffix_tree(corpus.frame(spark, []))
     assert_same_rows(score_texts(corpus.frame(spark, [(1, "a b")]), model), [(1, 3, 0, 0.0, 0.0)])
