@@ -7,10 +7,12 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from launchcurve.llm.arrays import bounds_of, chain, from_lists, mix, spread, to_lists
 from launchcurve.llm.frames import document_key, keyed, scratch_tables, settle
 from launchcurve.operators.grouped import join_summary
 
@@ -33,6 +35,9 @@ def line_edits(docs: DataFrame, rare_docs: int = 100, min_block_chars: int = 20)
     document loses the common blocks of at least ``min_block_chars`` characters, including those that
     the alignment shows to have moved. Shorter blocks are taken for coincidence.
 
+    A short line's first holder need not hold the block around it. So the shortest long enough spans
+    of lines that begin or end at a short line pair documents too, and go from all but their first holder.
+
     Frequent lines would pair unrelated documents, so they need no partner: each run of them that
     is long enough goes from all but their first holder. Boilerplate and very large groups of copies
     thus go too, and no line ever disappears from the corpus altogether.
@@ -123,6 +128,28 @@ def _in_long_blocks(matches: list[Match], lengths: Sequence[int], min_block_char
     return removed
 
 
+def _spans(lines: pa.Array, lengths: pa.Array, min_block_chars: int) -> pa.Array:
+    """Per page, the shortest long enough spans that begin or end at a short line: hash, first and last place.
+
+    Every short line of a long enough block lies in such a span within that block.
+    """
+    (hashes, counts), (sizes, _) = from_lists(lines), from_lists(lengths)
+    (pages, places), chars = spread(counts), bounds_of(sizes)
+    short = np.flatnonzero((sizes > 0) & (sizes < min_block_chars))
+    firsts = np.concatenate([short, np.searchsorted(chars, chars[short + 1] - min_block_chars, "right") - 1])
+    lasts = np.concatenate([np.searchsorted(chars, chars[short] + min_block_chars) - 1, short])
+    fits = (firsts >= 0) & (lasts < len(sizes)) & (pages.take(firsts, mode="clip") == pages.take(lasts, mode="clip"))
+    ends = np.unique(firsts[fits] << 32 | lasts[fits])
+    firsts, lasts = ends >> 32, ends & 0xFFFFFFFF
+    joined, at = mix(hashes[firsts]), np.arange(len(firsts))
+    for step in range(1, (lasts - firsts).max(initial=0) + 1):
+        at = at[firsts[at] + step <= lasts[at]]
+        joined[at] = chain(joined[at], hashes[firsts[at] + step].view(np.uint64))
+    columns = [joined.view(np.int64), places[firsts].astype(np.int32), places[lasts].astype(np.int32)]
+    found = pa.StructArray.from_arrays(columns, ["line", "first", "last"])
+    return to_lists(found, np.bincount(pages[firsts], minlength=len(counts)))
+
+
 def _with_removed_lines(docs: DataFrame, rare_docs: int, min_block_chars: int) -> DataFrame:
     """Each row as ``document``, with the numbers of the lines it loses in ``removed``, or null."""
 
@@ -141,16 +168,18 @@ def _with_removed_lines(docs: DataFrame, rare_docs: int, min_block_chars: int) -
 
     with scratch_tables(docs.sparkSession, "line-dedup") as store:
         pages, page = store(_pages(docs)), ["key", "start"]
-        copied = store(_copied_lines(pages))
+        copied = store(_copied_lines(pages, min_block_chars))
         is_rare = F.col("holders") <= rare_docs
         earlier = pages.select(_holder().alias("first_holder"), F.col("lines").alias("others"))
         partners = copied.where(is_rare).select(*page, "first_holder").distinct().join(earlier, "first_holder")
         frequent = copied.where(~is_rare).groupBy(*page).agg(F.collect_list("line").alias("others"))
+        spanned = copied.dropna(subset="first").select(*page, F.explode(F.sequence("first", "last")).alias("place"))
         removed = settle(
             partners.select(*page, "others", F.lit(True).alias("is_partner"))
             .unionByName(frequent.withColumn("is_partner", F.lit(False)))
             .join(pages, page)
             .select(*page, F.explode(repeated("lines", "lengths", "others", "is_partner")).alias("place"))
+            .unionByName(spanned)
             .groupBy("key")
             .agg(F.sort_array(F.collect_set(F.col("start") + F.col("place"))).alias("removed"))
         )
@@ -183,10 +212,20 @@ def _pages(docs: DataFrame) -> DataFrame:
     )
 
 
-def _copied_lines(pages: DataFrame) -> DataFrame:
-    """Each page's distinct lines that an earlier document holds, with their first holder and number of holders."""
+def _copied_lines(pages: DataFrame, min_block_chars: int) -> DataFrame:
+    """Each page's distinct lines that an earlier document holds, with their first holder and number of holders.
+
+    Each span around a short line counts as one more line, and has a ``first`` and a ``last`` place.
+    """
+
+    @F.arrow_udf("array<struct<line: long, first: int, last: int>>")
+    def spans(lines: pa.Array, lengths: pa.Array) -> pa.Array:
+        return _spans(lines, lengths, min_block_chars)
+
     filled = F.array_remove(F.array_distinct("lines"), F.xxhash64(F.lit("")))
-    held = pages.select("key", "start", F.explode(filled).alias("line"))
+    held = pages.select("key", "start", F.explode(filled).alias("line")).unionByName(
+        pages.select("key", "start", F.inline(spans("lines", "lengths"))), allowMissingColumns=True
+    )
     shared = (
         held.groupBy("line")
         .agg(F.min(_holder()).alias("first_holder"), F.count("*").alias("holders"))
