@@ -5,21 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from launchcurve.errors import JobError
+from launchcurve.llm import quality_rules
 from launchcurve.llm.decontamination import drop_contaminated
 from launchcurve.llm.frames import write_new
+from launchcurve.llm.hard_negatives import mine_hard_negatives
 from launchcurve.llm.importance_resampling import fit_importance, resample, selected_documents
 from launchcurve.llm.language_id import fit_languages, identify_languages
 from launchcurve.llm.line_dedup import drop_repeated_lines
 from launchcurve.llm.mixing import mixed_documents, plan_mix
 from launchcurve.llm.near_dedup import Similarity, drop_near_duplicates
+from launchcurve.llm.spelling import group_variants, letter_runs, vocabulary
 from launchcurve.llm.suffix_tree import fit_suffix_tree, score_texts
 from launchcurve.llm.token_counts import count_tokens, load_tokenizer
-from launchcurve.llm.top_k import quantize, top_k
+from launchcurve.llm.top_k import top_k
 from launchcurve.llm.toxicity import drop_toxic, fit_toxicity
+from launchcurve.llm.vectors import quantize
 from launchcurve.schemas import require_columns
 from launchcurve.sources import files
 
 _DOCUMENT = ("doc_id", "text")
+_LEDGER = ("key", "n_words", "failures")
+_CURRENT_POLICY = quality_rules.CURRENT_POLICY.version
 
 
 def remove_toxic(spark: SparkSession, documents: str, examples: str, output: str, max_score: float = 0.5) -> DataFrame:
@@ -94,12 +101,65 @@ def search_vectors(
 ) -> DataFrame:
     """Write each query's vectors of highest inner product. If both tables are the same, no row finds itself."""
     files.require_free(spark, output)
-    rounded = quantize(F.col("embedding"), scale).alias("vector")
-    asked, offered = (_read(spark, at, "vec_id", "embedding").select("vec_id", rounded) for at in (queries, vectors))
+    asked, offered = (_read_vectors(spark, location, scale) for location in (queries, vectors))
     is_same = files.qualified(spark, queries) == files.qualified(spark, vectors)
     return write_new(top_k(asked, offered, neighbours, skip_own_id=is_same), output)
 
 
+def mine_negatives(
+    spark: SparkSession,
+    anchors: str,
+    vectors: str,
+    output: str,
+    positives: int = 5,
+    negatives: int = 5,
+    lowest_percent: int = 80,
+    scale: int = 256,
+) -> DataFrame:
+    """Write triples of an anchor, a row of its ``label``, and a row of another label that scores just below that."""
+    files.require_free(spark, output)
+    asked, offered = (_read_vectors(spark, location, scale, "label") for location in (anchors, vectors))
+    return write_new(mine_hard_negatives(asked, offered, positives, negatives, lowest_percent), output)
+
+
+def group_spellings(
+    spark: SparkSession, documents: str, output: str, min_length: int = 6, min_count: int = 5, dominance: float = 5
+) -> DataFrame:
+    """Write the documents' vocabulary, with the common form of which each word is a variant."""
+    runs = letter_runs(_begin(spark, documents, output), min_length)
+    return write_new(group_variants(vocabulary(runs, min_length, min_count), dominance), output)
+
+
+def measure_quality(spark: SparkSession, documents: str, output: str) -> DataFrame:
+    """Write the ledger of each document's measurements and of the quality rules that it fails."""
+    return write_new(quality_rules.quality_ledger(_begin(spark, documents, output)), output)
+
+
+def apply_policy(
+    spark: SparkSession, documents: str, ledger: str, output: str, policy: int = _CURRENT_POLICY
+) -> DataFrame:
+    """Keep the documents that a version of the quality policy accepts by their ledger."""
+    docs, measured = _begin(spark, documents, output), _read(spark, ledger, *_LEDGER)
+    return write_new(quality_rules.kept_documents(docs, measured, _policy(policy)), output)
+
+
+def ablate_policy(spark: SparkSession, ledger: str, output: str, policy: int = _CURRENT_POLICY) -> DataFrame:
+    """Write, from a ledger alone, what each rule costs under a version of the quality policy."""
+    files.require_free(spark, output)
+    return write_new(quality_rules.ablations(_read(spark, ledger, *_LEDGER), _policy(policy)), output)
+
+
+def _policy(version: int) -> quality_rules.Policy:
+    if version not in quality_rules.POLICIES:
+        raise JobError(f"there is no quality policy {version}; choose from {sorted(quality_rules.POLICIES)}")
+    return quality_rules.POLICIES[version]
+
+
+def _read_vectors(spark: SparkSession, location: str, scale: int, *columns: str) -> DataFrame:
+    rows = _read(spark, location, "vec_id", "embedding", *columns)
+    return rows.select("vec_id", quantize(F.col("embedding"), scale).alias("vector"), *columns)
+
+
 def _begin(spark: SparkSession, documents: str, output: str, *columns: str) -> DataFrame:
     """A job's documents. An output that is taken fails the job now, and not after its work."""
     files.require_free(spark, output)

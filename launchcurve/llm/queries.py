@@ -14,16 +14,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from launchcurve.llm.decontamination import find_contamination
-from launchcurve.llm.frames import labelled_sample
+from launchcurve.llm.frames import labelled_sample, write_new
 from launchcurve.llm.importance_resampling import fit_importance, resample
 from launchcurve.llm.language_id import fit_languages, identify_languages
 from launchcurve.llm.line_dedup import line_edits
 from launchcurve.llm.mixing import cyclic_weights, plan_mix
 from launchcurve.llm.near_dedup import near_duplicate_classes
+from launchcurve.llm.quality_rules import BASE_POLICY, quality_ledger, verdicts
 from launchcurve.llm.suffix_tree import fit_suffix_tree, score_texts
 from launchcurve.llm.token_counts import count_tokens, load_tokenizer
-from launchcurve.llm.top_k import quantize, top_k
+from launchcurve.llm.top_k import top_k
 from launchcurve.llm.toxicity import fit_toxicity, score_toxicity
+from launchcurve.llm.vectors import quantize
 from launchcurve.sources import files
 from launchcurve.sources.scratch import new_folder
 
@@ -137,5 +139,13 @@ def quality_sample(spark: SparkSession, data_dir: str, max_examples: int = 200_0
     return draw.select("doc_id", _held_out(LABEL_FOLDS), "n_features", "log_weight", "score", "rank", "selected")
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's measurements, and what the base and the current policy make of its stored failure bits."""
+    ledger = write_new(quality_ledger(read_table(spark, data_dir, "documents")), new_folder(spark, "quality-ledger"))
+    measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    base_failed = (~BASE_POLICY.keeps(F.col("failures"))).alias("base_failed")
+    return verdicts(ledger).select("doc_id", *measures, base_failed, "kept", "failures", "policy_version")
+
+
 def _held_out(folds: int, fold: int = 0) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds == fold).alias("held_out")

@@ -7,11 +7,11 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from launchcurve.llm.arrays import from_lists, spread
 from launchcurve.llm.frames import scratch_tables, settle
+from launchcurve.llm.vectors import HIGHEST_SCORE, each_part, inner_products, matrices, own_part, usable_vectors
 from launchcurve.operators.grouped import first_per_group
 
 LEAF_ROWS = 128
@@ -19,13 +19,6 @@ LEAF_ROWS = 128
 WAVE_GROWTH = 8
 
 _HITS = "query_id long, vec_id long, score long"
-_HIGHEST = np.iinfo(np.int64).max
-
-
-def quantize(vector: Column, scale: int = 256) -> Column:
-    """``floor(scale * x)`` of every component, or null if any is null or not finite."""
-    finite = F.forall(vector, lambda x: F.abs(x) < math.inf)
-    return F.when(finite, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
 
 
 def top_k(
@@ -45,14 +38,15 @@ def top_k(
 
     Ties go to the smaller ``vec_id``. Rows with a null id, vector or component take no part, and an
     id that is repeated counts once, with its least vector. Shorter vectors are padded with zeros.
-    Scores are exact, but stop at the limits of a long. Without queries or vectors there are no rows.
+    Scores are exact, but stop at the limits of a long. Other columns are not read, whatever their
+    names. Without queries or vectors there are no rows.
     """
     spark = vectors.sparkSession
     with scratch_tables(spark, "top-k") as store:
-        queries, vectors = store(_usable(queries)), store(_usable(vectors))
+        queries, vectors = store(usable_vectors(queries)), store(usable_vectors(vectors))
         blocks, shards = math.ceil(queries.count() / block_rows), math.ceil(vectors.count() / shard_rows)
-        queries = queries.select(F.col("vec_id").alias("query_id"), "vector", _slot(blocks).alias("block"))
-        vectors = vectors.withColumn("shard", _slot(shards))
+        queries = queries.select(F.col("vec_id").alias("query_id"), "vector", own_part(blocks).alias("block"))
+        vectors = vectors.withColumn("shard", own_part(shards))
 
         def search(block: pa.Table, shard: pa.Table) -> pa.Table:
             return _search_shard(block, shard, k, skip_own_id)
@@ -61,8 +55,9 @@ def top_k(
         while blocks and done < shards:
             wave = range(done, min(max(done * WAVE_GROWTH, 1), shards))
             floors = best.where(F.col("place") == k).select("query_id", F.col("score").alias("floor"))
-            asking = queries.join(floors, "query_id", "left").withColumn("shard", _each(wave))
-            offered = vectors.where(F.col("shard").between(wave[0], wave[-1])).withColumn("block", _each(range(blocks)))
+            asking = queries.join(floors, "query_id", "left").withColumn("shard", each_part(wave))
+            in_wave = vectors.where(F.col("shard").between(wave[0], wave[-1]))
+            offered = in_wave.withColumn("block", each_part(range(blocks)))
             tiles = asking.groupBy("shard", "block").cogroup(offered.groupBy("shard", "block"))
             hits = tiles.applyInArrow(search, _HITS).unionByName(best.drop("place"))
             best, done = store(first_per_group(hits, ["query_id"], [F.desc("score"), "vec_id"], k)), wave.stop
@@ -100,13 +95,13 @@ class BallTree:
         current kth score it can still reach. ``products`` counts the scores that this took.
         """
         nobody = len(self.points)
-        rows, scores = np.full((len(queries), k), nobody), np.full((len(queries), k), -_HIGHEST)
+        rows, scores = np.full((len(queries), k), nobody), np.full((len(queries), k), -HIGHEST_SCORE)
         floors, real = floors.copy(), queries.astype(float)
         norms = np.linalg.norm(real, axis=1)
         waiting = [(-math.inf, 1, np.arange(len(queries)), np.full(len(queries), math.inf))]
         while waiting:
             _, node, active, bounds = heapq.heappop(waiting)
-            active = active[np.maximum(bounds, -_HIGHEST) >= floors[active]]
+            active = active[np.maximum(bounds, -HIGHEST_SCORE) >= floors[active]]
             if not len(active):
                 continue
             if node not in self.leaves:
@@ -116,13 +111,13 @@ class BallTree:
                     heapq.heappush(waiting, (-bounds.max(), child, active, bounds))
                 continue
             leaf = self.leaves[node]
-            found = _inner_products(queries[active], self.points[leaf])
+            found = inner_products(queries[active], self.points[leaf])
             self.products += found.size
             improved = found.max(axis=1) >= floors[active]
             active, found = active[improved], found[improved]
             counts = (found >= floors[active, None]) & (leaf != barred[active, None])
             all_rows = np.hstack([rows[active], np.where(counts, leaf, nobody)])
-            all_scores = np.hstack([scores[active], np.where(counts, found, -_HIGHEST)])
+            all_scores = np.hstack([scores[active], np.where(counts, found, -HIGHEST_SCORE)])
             order = np.lexsort((all_rows, -all_scores))[:, :k]
             rows[active] = np.take_along_axis(all_rows, order, 1)
             scores[active] = np.take_along_axis(all_scores, order, 1)
@@ -137,37 +132,8 @@ def _search_shard(block: pa.Table, shard: pa.Table, k: int, skip_own_id: bool) -
     query_ids, ids = block["query_id"].to_numpy(), shard["vec_id"].to_numpy()
     asked = rows = scores = np.zeros(0, np.int64)
     if len(block) and len(shard):
-        both = _padded(pa.chunked_array(block["vector"].chunks + shard["vector"].chunks))
+        queries, points = matrices(block, shard)
         own = np.where(np.isin(query_ids, ids) & skip_own_id, np.searchsorted(ids, query_ids), -1)
-        floors = block["floor"].fill_null(-_HIGHEST).to_numpy()
-        asked, rows, scores = BallTree(both[len(block) :]).search(both[: len(block)], floors, own, k)
+        floors = block["floor"].fill_null(-HIGHEST_SCORE).to_numpy()
+        asked, rows, scores = BallTree(points).search(queries, floors, own, k)
     return pa.table({"query_id": query_ids[asked], "vec_id": ids[rows], "score": scores})
-
-
-def _inner_products(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
-    left, right = queries.astype(float), points.astype(float)
-    # Doubles are fast, and exact as long as no partial sum can pass 2 ** 53.
-    if np.abs(left).max(initial=0) * np.abs(right).max(initial=0) * left.shape[1] < 2**53:
-        return (left @ right.T).astype(np.int64)
-    return np.clip(queries.astype(object) @ points.T.astype(object), -_HIGHEST, _HIGHEST).astype(np.int64)
-
-
-def _padded(vectors: pa.ChunkedArray) -> np.ndarray:
-    components, sizes = from_lists(vectors)
-    matrix = np.zeros((len(sizes), sizes.max()), np.int64)
-    matrix[spread(sizes)] = components
-    return matrix
-
-
-def _usable(rows: DataFrame) -> DataFrame:
-    typed = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    whole = typed.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
-    return whole.groupBy("vec_id").agg(F.min("vector").alias("vector"))
-
-
-def _slot(slots: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(max(slots, 1))).cast("int")
-
-
-def _each(numbers: range) -> Column:
-    return F.explode(F.sequence(F.lit(numbers[0]), F.lit(numbers[-1])))

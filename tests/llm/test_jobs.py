@@ -55,6 +55,28 @@ def test_a_table_searched_in_itself_finds_other_rows(spark, folder, tmp_path):
     assert dict(zip(found.query_id, found.vec_id)) == {1: 2, 2: 1, 3: 2}
 
 
+def test_one_ledger_serves_every_policy_and_its_ablations(spark, folder, tmp_path):
+    documents, ledger = ["--documents", f"{folder}/docs"], ["--ledger", f"{tmp_path}/ledger"]
+    assert cli.main(["measure-quality", *documents, "--output", ledger[1]], spark) == 0
+    for version, status in {"1": 0, "2": 0, "3": 1}.items():
+        arguments = ["apply-policy", *documents, *ledger, "--policy", version, "--output", f"{tmp_path}/{version}"]
+        assert cli.main(arguments, spark) == status
+    assert [len(pd.read_parquet(tmp_path / version)) for version in "12"] == [len(EVERY), 0]
+    assert cli.main(["ablate-policy", *ledger, "--output", f"{tmp_path}/out"], spark) == 0
+    assert pd.read_parquet(tmp_path / "out")[["rule", "rescued_docs"]].values.tolist() == [["few_letters", len(EVERY)]]
+
+
+def test_negatives_and_spellings_are_written(spark, tmp_path):
+    rows = {"vec_id": [1, 2, 3], "label": [0, 0, 1], "embedding": [[1.0], [2.0], [1.75]]}
+    pd.DataFrame(rows | {"doc_id": 1, "text": ["colour " * 5, "Color", None]}).to_parquet(tmp_path / "in")
+    tables = ["--anchors", f"{tmp_path}/in", "--vectors", f"{tmp_path}/in", "--output", f"{tmp_path}/triples"]
+    assert cli.main(["mine-negatives", "--scale", "4", *tables], spark) == 0
+    assert pd.read_parquet(tmp_path / "triples").values.tolist() == [[1, 2, 1, 3, 32, 28]]
+    tables = ["--documents", f"{tmp_path}/in", "--output", f"{tmp_path}/words"]
+    assert cli.main(["group-spellings", "--min-length", "5", "--min-count", "1", *tables], spark) == 0
+    assert list(pd.read_parquet(tmp_path / "words").root) == ["colour"] * 2
+
+
 @pytest.mark.parametrize(("documents", "output"), [("nowhere", "new"), ("weights", "new"), ("docs", "benchmark")])
 def test_a_missing_input_or_column_and_a_taken_output_are_refused(spark, folder, documents, output):
     places = ["--documents", f"{folder}/{documents}", "--output", f"{folder}/{output}"]

@@ -8,7 +8,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from launchcurve.llm import queries
-from launchcurve.llm.top_k import BallTree, quantize, top_k
+from launchcurve.llm.top_k import BallTree, top_k
+from launchcurve.llm.vectors import quantize
 from tests.compare import assert_same_rows, run_sql
 
 VECTORS = "vec_id long, vector array<long>"
