@@ -2,51 +2,45 @@
 
 from __future__ import annotations
 
-import itertools
-from bisect import bisect_left
-from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from launchcurve.llm.arrays import bounds_of, chain, from_lists, mix, spread, to_lists
 from launchcurve.llm.frames import document_key, keyed, scratch_tables, settle
+from launchcurve.llm.patience import Lines, common_blocks
 from launchcurve.operators.grouped import join_summary
 
-# Longer documents are aligned in overlapping pages of this many lines, so that a pair costs a bounded
-# amount even if one document has as many partners as lines. Each page counts as a holder of its lines.
-PAGE_LINES = 1024
-PAGE_OVERLAP = 64
+# A document meets its shorter partners in slices of about this many lines. It has no effect on results.
+SLICE_LINES = 8192
 
 _SPACE = " \t\x0b\x0c\r"
+_LOSSES = pa.schema({"key": pa.struct({"doc_id": pa.int64(), "text_hash": pa.int64()}), "lost": pa.list_(pa.int32())})
 
-Match = tuple[int, int]
 
-
-def line_edits(docs: DataFrame, rare_docs: int = 100, min_block_chars: int = 20) -> DataFrame:
+def line_edits(docs: DataFrame, min_block_chars: int = 20) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_lines``, the ``removed_lines`` (from 0), and the ``text`` that is left.
 
-    Lines end at line feeds, and are compared by a 64-bit hash, without outer white space. A line is
-    rare if at most ``rare_docs`` documents hold it. Each document is paired with the first holder,
-    by ``doc_id``, of each of its rare lines. Every pair is aligned with patience diff, and the later
-    document loses the common blocks of at least ``min_block_chars`` characters, including those that
-    the alignment shows to have moved. Shorter blocks are taken for coincidence.
-
-    A short line's first holder need not hold the block around it. So the shortest long enough spans
-    of lines that begin or end at a short line pair documents too, and go from all but their first holder.
+    Lines end at line feeds, and are compared by a 64-bit hash, without outer white space. A line of
+    ``min_block_chars`` characters is too rare to be shared by chance. A shorter one is not, and counts only
+    within the shortest spans of lines around it that are as long. Each rare line or span names a partner:
+    its first holder by ``doc_id``. So pairs grow with the lines, however many documents hold one.
 
-    Frequent lines would pair unrelated documents, so they need no partner: each run of them that
-    is long enough goes from all but their first holder. Boilerplate and very large groups of copies
-    thus go too, and no line ever disappears from the corpus altogether.
+    Only the alignment decides what goes. Every pair is aligned whole with patience diff, and the later
+    document loses the aligned blocks of at least ``min_block_chars`` characters. No line ever disappears
+    from the corpus altogether.
 
-    A null text stays null and has no lines; an empty one stays empty. Blank lines only go inside or
-    after a removed block. Rows without an id are left alone. Rows that share an id never remove
-    lines from each other, and repeated rows get the same result. An empty table gives no rows.
+    A null text stays null and has no lines; an empty one stays empty. Very long texts are not cut: a pair
+    costs about what its shorter document does. Blank lines only go inside or after a removed block. Rows
+    without an id are left alone. Rows that tie on their id never remove lines from each other, and repeated
+    rows get the same result. Other columns may have any names. An empty table gives no rows.
     """
-    texts = _with_removed_lines(docs.select("doc_id", "text"), rare_docs, min_block_chars)
+    texts = _with_removed_lines(docs.select("doc_id", "text"), min_block_chars)
     return texts.select(
         "document.doc_id",
         F.coalesce(F.array_size(F.split("document.text", "\n")), F.lit(0)).alias("n_lines"),
@@ -55,148 +49,56 @@ def line_edits(docs: DataFrame, rare_docs: int = 100, min_block_chars: int = 20)
     )
 
 
-def drop_repeated_lines(docs: DataFrame, rare_docs: int = 100, min_block_chars: int = 20) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_block_chars: int = 20) -> DataFrame:
     """The documents with the texts that ``line_edits`` leaves, without those that it leaves blank."""
-    edited = _with_removed_lines(docs, rare_docs, min_block_chars).select(
+    edited = _with_removed_lines(docs, min_block_chars).select(
         "removed", F.col("document").withField("text", _text_left()).alias("document")
     )
     return edited.where(F.col("removed").isNull() | F.col("document.text").rlike(r"\S")).select("document.*")
 
 
-def patience_matches(earlier: Sequence[int], later: Sequence[int]) -> list[Match]:
-    """The positions of aligned equal lines in two documents, rising in both."""
-    matches, gaps = [], [(0, len(earlier), 0, len(later))]
-    while gaps:
-        left, left_end, right, right_end = gaps.pop()
-        while left < left_end and right < right_end and earlier[left] == later[right]:
-            matches.append((left, right))
-            left, right = left + 1, right + 1
-        while left < left_end and right < right_end and earlier[left_end - 1] == later[right_end - 1]:
-            left_end, right_end = left_end - 1, right_end - 1
-            matches.append((left_end, right_end))
-        if left == left_end or right == right_end:
-            continue
-        candidates = _anchors(earlier[left:left_end], later[right:right_end])
-        anchors = [(left + i, right + j) for i, j in _longest_rising(candidates)]
-        if anchors:
-            matches += anchors
-            corners = [(left - 1, right - 1), *anchors, (left_end, right_end)]
-            gaps += [(i + 1, next_i, j + 1, next_j) for (i, j), (next_i, next_j) in itertools.pairwise(corners)]
-    return sorted(matches)
-
-
-def _anchors(earlier: Sequence[int], later: Sequence[int]) -> list[Match]:
-    """The lines that both sides hold exactly once. Failing those, the last occurrences of all common lines."""
-    left, right = ({line: place for place, line in enumerate(side)} for side in (earlier, later))
-    occurrences = Counter(itertools.chain(earlier, later))
-    common = left.keys() & right.keys()
-    unique = [line for line in common if occurrences[line] == 2]
-    return sorted((left[line], right[line]) for line in unique or common)
-
-
-def _longest_rising(matches: list[Match]) -> list[Match]:
-    """The most matches that rise on both sides, by patience sorting."""
-    tops, chains = [], []
-    for match in matches:
-        pile = bisect_left(tops, match[1])
-        tops[pile : pile + 1] = [match[1]]
-        chains[pile : pile + 1] = [(match, chains[pile - 1] if pile else None)]
-    found, chain = [], chains[-1] if chains else None
-    while chain:
-        match, chain = chain
-        found.append(match)
-    return found[::-1]
-
-
-def _with_moved(aligned: list[Match], earlier: Sequence[int], later: Sequence[int]) -> list[Match]:
-    """Add the common lines that an alignment has to leave out because they cross it, in the later document's order."""
-    partners, places = {j: i for i, j in aligned}, {line: i for i, line in reversed(list(enumerate(earlier)))}
-    for j, line in enumerate(later):
-        if j not in partners and line in places:
-            following = partners.get(j - 1, len(earlier)) + 1
-            partners[j] = following if line in earlier[following : following + 1] else places[line]
-    return [(partners[j], j) for j in sorted(partners)]
-
-
-def _in_long_blocks(matches: list[Match], lengths: Sequence[int], min_block_chars: int) -> list[int]:
-    """The later document's lines in long enough runs of matches, apart from blank lines that lead a run."""
-    removed = []
-    for _, block in itertools.groupby(enumerate(matches), lambda item: (item[1][0] - item[0], item[1][1] - item[0])):
-        lines = [line for _, (_, line) in block]
-        if sum(lengths[line] for line in lines) >= min_block_chars:
-            removed += itertools.dropwhile(lambda line: not lengths[line], lines)
-    return removed
-
-
-def _spans(lines: pa.Array, lengths: pa.Array, min_block_chars: int) -> pa.Array:
-    """Per page, the shortest long enough spans that begin or end at a short line: hash, first and last place.
-
-    Every short line of a long enough block lies in such a span within that block.
+def originals_of(docs: DataFrame, corpus: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of the corpus rows that documents were cut from: same id, and all of their lines."""
+    lines = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
+    cut = docs.select(F.col("doc_id").alias("cut_id"), lines.alias("cut_lines")).hint("shuffle_hash")
+    is_origin = (F.col("doc_id") == F.col("cut_id")) & (F.array_size(F.array_except("cut_lines", lines)) == 0)
+    return corpus.select("doc_id", "text").join(cut, is_origin, "left_semi")
+
+
+def _rare_hashes(lines: pa.Array, lengths: pa.Array, min_block_chars: int) -> pa.Array:
+    """Per document, the hashes of its long lines, and of the shortest long spans that begin or end at a short one.
+
+    Every line of a long enough block lies in such a span within that block.
     """
     (hashes, counts), (sizes, _) = from_lists(lines), from_lists(lengths)
-    (pages, places), chars = spread(counts), bounds_of(sizes)
-    short = np.flatnonzero((sizes > 0) & (sizes < min_block_chars))
-    firsts = np.concatenate([short, np.searchsorted(chars, chars[short + 1] - min_block_chars, "right") - 1])
-    lasts = np.concatenate([np.searchsorted(chars, chars[short] + min_block_chars) - 1, short])
-    fits = (firsts >= 0) & (lasts < len(sizes)) & (pages.take(firsts, mode="clip") == pages.take(lasts, mode="clip"))
+    (owners, _), chars, filled = spread(counts), bounds_of(sizes), np.flatnonzero(sizes)
+    firsts = np.concatenate([filled, np.searchsorted(chars, chars[filled + 1] - min_block_chars, "right") - 1])
+    lasts = np.concatenate([np.searchsorted(chars, chars[filled] + min_block_chars) - 1, filled])
+    fits = (firsts >= 0) & (lasts < len(sizes)) & (owners.take(firsts, mode="clip") == owners.take(lasts, mode="clip"))
     ends = np.unique(firsts[fits] << 32 | lasts[fits])
     firsts, lasts = ends >> 32, ends & 0xFFFFFFFF
     joined, at = mix(hashes[firsts]), np.arange(len(firsts))
     for step in range(1, (lasts - firsts).max(initial=0) + 1):
         at = at[firsts[at] + step <= lasts[at]]
         joined[at] = chain(joined[at], hashes[firsts[at] + step].view(np.uint64))
-    columns = [joined.view(np.int64), places[firsts].astype(np.int32), places[lasts].astype(np.int32)]
-    found = pa.StructArray.from_arrays(columns, ["line", "first", "last"])
-    return to_lists(found, np.bincount(pages[firsts], minlength=len(counts)))
+    return to_lists(joined.view(np.int64), np.bincount(owners[firsts], minlength=len(counts)))
 
 
-def _with_removed_lines(docs: DataFrame, rare_docs: int, min_block_chars: int) -> DataFrame:
+def _with_removed_lines(docs: DataFrame, min_block_chars: int) -> DataFrame:
     """Each row as ``document``, with the numbers of the lines it loses in ``removed``, or null."""
-
-    @F.arrow_udf("array<int>")
-    def repeated(own: pa.Array, lengths: pa.Array, others: pa.Array, is_partner: pa.Array) -> pa.Array:
-        found = []
-        for row in zip(own, lengths, others, is_partner):
-            lines, sizes, other = (cell.values.to_numpy().tolist() for cell in row[:3])
-            if row[3].as_py():
-                matches = _with_moved(patience_matches(other, lines), other, lines)
-            else:
-                frequent = set(other)
-                matches = [(at, at) for at, line in enumerate(lines) if line in frequent or not sizes[at]]
-            found.append(_in_long_blocks(matches, sizes, min_block_chars))
-        return pa.array(found, pa.list_(pa.int32()))
-
+    if min_block_chars < 1:
+        raise ValueError("a block has at least one character")
     with scratch_tables(docs.sparkSession, "line-dedup") as store:
-        pages, page = store(_pages(docs)), ["key", "start"]
-        copied = store(_copied_lines(pages, min_block_chars))
-        is_rare = F.col("holders") <= rare_docs
-        earlier = pages.select(_holder().alias("first_holder"), F.col("lines").alias("others"))
-        partners = copied.where(is_rare).select(*page, "first_holder").distinct().join(earlier, "first_holder")
-        frequent = copied.where(~is_rare).groupBy(*page).agg(F.collect_list("line").alias("others"))
-        spanned = copied.dropna(subset="first").select(*page, F.explode(F.sequence("first", "last")).alias("place"))
-        removed = settle(
-            partners.select(*page, "others", F.lit(True).alias("is_partner"))
-            .unionByName(frequent.withColumn("is_partner", F.lit(False)))
-            .join(pages, page)
-            .select(*page, F.explode(repeated("lines", "lengths", "others", "is_partner")).alias("place"))
-            .unionByName(spanned)
-            .groupBy("key")
-            .agg(F.sort_array(F.collect_set(F.col("start") + F.col("place"))).alias("removed"))
-        )
+        hashed = store(_hashed_lines(docs))
+        meetings = _meetings(store(_pairs(hashed, min_block_chars)), hashed)
+        losses = meetings.mapInArrow(partial(_align, min_block_chars=min_block_chars), from_arrow_schema(_LOSSES))
+        places = losses.select("key", F.explode("lost").alias("place"))
+        removed = settle(places.groupBy("key").agg(F.sort_array(F.collect_set("place")).alias("removed")))
     return keyed(docs).join(removed.hint("shuffle_hash"), "key", "left")
 
 
-def _holder() -> Column:
-    return F.struct("key.doc_id", "start")
-
-
-def _pages(docs: DataFrame) -> DataFrame:
-    """The hash and the length of each line of each distinct document, page by page from the line ``start``."""
-
-    def page_from(start: Column) -> Column:
-        parts = [F.slice(name, start + 1, PAGE_LINES + PAGE_OVERLAP).alias(name) for name in ("lines", "lengths")]
-        return F.struct(start.alias("start"), *parts)
-
+def _hashed_lines(docs: DataFrame) -> DataFrame:
+    """The hash and the length of each line of each distinct document."""
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_SPACE)))
     return (
         docs.select("doc_id", "text")
@@ -208,30 +110,45 @@ def _pages(docs: DataFrame) -> DataFrame:
             F.transform("trimmed", lambda line: F.length(line)).alias("lengths"),
         )
         .dropDuplicates(["key"])
-        .select("key", F.inline(F.transform(F.sequence(F.lit(0), F.size("lines") - 1, F.lit(PAGE_LINES)), page_from)))
     )
 
 
-def _copied_lines(pages: DataFrame, min_block_chars: int) -> DataFrame:
-    """Each page's distinct lines that an earlier document holds, with their first holder and number of holders.
+def _pairs(hashed: DataFrame, min_block_chars: int) -> DataFrame:
+    """Each document with each of its partners. The longer of the two is the ``host``, and the other the ``guest``."""
 
-    Each span around a short line counts as one more line, and has a ``first`` and a ``last`` place.
-    """
+    @F.arrow_udf("array<long>")
+    def rare_hashes(lines: pa.Array, lengths: pa.Array) -> pa.Array:
+        return _rare_hashes(lines, lengths, min_block_chars)
 
-    @F.arrow_udf("array<struct<line: long, first: int, last: int>>")
-    def spans(lines: pa.Array, lengths: pa.Array) -> pa.Array:
-        return _spans(lines, lengths, min_block_chars)
+    rare = F.explode_outer(F.array_distinct(rare_hashes("lines", "lengths"))).alias("rare")
+    held = hashed.select(F.expr("struct(key, size(lines) AS size) AS own"), rare).dropna()
+    firsts = held.groupBy("rare").agg(F.min("own").alias("first"), F.count("*").alias("holders")).where("holders > 1")
+    copied = join_summary(held, firsts, ["rare"]).where("first.key.doc_id < own.key.doc_id")
+    roles = ("IF(own.size > first.size, own, first).key AS host", "IF(own.size > first.size, first, own) AS guest")
+    return copied.selectExpr(*roles).distinct()
 
-    filled = F.array_remove(F.array_distinct("lines"), F.xxhash64(F.lit("")))
-    held = pages.select("key", "start", F.explode(filled).alias("line")).unionByName(
-        pages.select("key", "start", F.inline(spans("lines", "lengths"))), allowMissingColumns=True
-    )
-    shared = (
-        held.groupBy("line")
-        .agg(F.min(_holder()).alias("first_holder"), F.count("*").alias("holders"))
-        .where(F.col("holders") > 1)
-    )
-    return join_summary(held, shared, ["line"]).where(F.col("first_holder.doc_id") < F.col("key.doc_id"))
+
+def _meetings(pairs: DataFrame, hashed: DataFrame) -> DataFrame:
+    """Rows of a ``host`` and some of its ``guests``, so that a long document is not copied for every partner."""
+    slices = pairs.groupBy("host").agg(F.ceil(F.sum("guest.size") / SLICE_LINES).alias("slices"))
+    sliced = join_summary(pairs, slices, ["host"]).selectExpr("host", "guest.key", "pmod(hash(guest), slices) AS slice")
+    guests = sliced.join(hashed, "key").groupBy("host", "slice").agg(F.collect_list(F.struct(*hashed.columns)))
+    hosts = hashed.select(F.col("key").alias("host"), F.struct("*").alias("whole"))
+    return join_summary(guests.toDF("host", "slice", "guests"), hosts, ["host"]).selectExpr("whole AS host", "guests")
+
+
+def _align(batches: Iterable[pa.RecordBatch], min_block_chars: int) -> Iterator[pa.RecordBatch]:
+    def opened(document: pa.StructScalar) -> tuple[dict, Lines]:
+        hashes, lengths = (document[name].values.to_numpy().tolist() for name in ("lines", "lengths"))
+        return document["key"].as_py(), Lines(hashes, lengths)
+
+    for batch in batches:
+        losses = []
+        for host, guests in zip(map(opened, batch["host"]), batch["guests"]):
+            for guest in map(opened, guests):
+                (_, earlier), (key, later) = sorted([host, guest], key=lambda document: document[0]["doc_id"])
+                losses.append({"key": key, "lost": list(common_blocks(earlier, later, min_block_chars))})
+        yield pa.RecordBatch.from_pylist(losses, _LOSSES)
 
 
 def _text_left() -> Column:
