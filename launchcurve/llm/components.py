@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 from launchcurve.llm.frames import Store
 from launchcurve.operators.grouped import join_summary
 
-# Once no more links than this are left, one task finishes the job. The result is the same.
-LINKS_PER_TASK = 1_000_000
+# A task contracts about this many of its links at a time.
+CONTRACTED_TOGETHER = 1_000_000
 
 LINKS = "node long, root long"
 
@@ -21,14 +22,13 @@ LINKS = "node long, root long"
 def connected_components(links: DataFrame, store: Store) -> DataFrame:
     """Turn links from a ``node`` to a smaller ``root`` into one row per node, with the least node that it can reach.
 
-    The least node of each component has no row.
+    The least node of each component has no row. Each task first contracts the links that it happens to
+    hold, which spares rounds; the star steps then join what different tasks have seen.
     """
-    links = store(links.distinct())
-    while links.count() > LINKS_PER_TASK:
-        if _is_settled(links):
-            return links
-        links = store(_small_star(store(_large_star(links))))
-    return store(links.coalesce(1).mapInArrow(_finish, LINKS))
+    links = store(links.mapInArrow(_contract, LINKS))
+    while not _is_settled(links):
+        links = store(_large_star(_small_star(links)))
+    return links
 
 
 def spanning_links(left: np.ndarray, right: np.ndarray) -> pa.Table:
@@ -45,10 +45,15 @@ def spanning_links(left: np.ndarray, right: np.ndarray) -> pa.Table:
     return pa.table({"node": nodes[joined], "root": nodes[roots[joined]]})
 
 
-def _finish(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if held := list(batches):
-        links = pa.Table.from_batches(held)
-        yield from spanning_links(links["node"].to_numpy(), links["root"].to_numpy()).to_batches()
+def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, count = [], 0
+    for batch in itertools.chain(batches, [None]):
+        if batch is not None:
+            held.append(batch)
+            count += len(batch)
+        if held and (batch is None or count >= CONTRACTED_TOGETHER):
+            links, held, count = pa.Table.from_batches(held), [], 0
+            yield from spanning_links(links["node"].to_numpy(), links["root"].to_numpy()).to_batches()
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:

@@ -86,12 +86,11 @@ def test_an_oversized_model_is_not_broadcast(spark, monkeypatch):
         frames.share(spark, np.zeros(100))
 
 
-@pytest.mark.parametrize("links_per_task", [0, 1000], ids=["star steps", "one task"])
-def test_components_of_a_chain_a_star_and_a_pair(spark, monkeypatch, links_per_task):
-    monkeypatch.setattr(components, "LINKS_PER_TASK", links_per_task)
+@pytest.mark.parametrize("partitions", [1, 40])
+def test_components_of_a_chain_a_star_and_a_pair(spark, partitions):
     chain = random.Random(1).sample(range(12), 12)
     pairs = [*itertools.pairwise(chain), *[(120, leaf) for leaf in range(100, 120)], (200, 201), (200, 201)]
     links = spark.createDataFrame([(max(pair), min(pair)) for pair in pairs], components.LINKS)
     with frames.scratch_tables(spark, "components") as store:
-        found = sorted(map(tuple, components.connected_components(links, store).collect()))
+        found = sorted(map(tuple, components.connected_components(links.repartition(partitions), store).collect()))
     assert found == [(node, node // 100 * 100) for node in [*range(1, 12), *range(101, 121), 201]]
