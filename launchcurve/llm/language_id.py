@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import pickle
 import sys
 import unicodedata
 from collections.abc import Iterable, Iterator
@@ -18,9 +19,8 @@ from pyspark.sql import functions as F
 
 from launchcurve.errors import JobError
 from launchcurve.llm.arrays import bounds_of, find, from_lists, mix, to_lists
-from launchcurve.llm.frames import scratch_tables, share, uniform
+from launchcurve.llm.frames import BROADCAST_BYTES, scratch_tables, share, uniform
 from launchcurve.llm.text import chunks, utf8, whole_text
-from launchcurve.operators.grouped import join_summary
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 500
@@ -31,14 +31,19 @@ STEADY_CHARS = 1000
 # Characters whose n-grams are held in memory at a time.
 WINDOW_CHARS = 1 << 21
 
+_BUILT = "lang string, total binary, fitted binary"
 _PREDICTIONS = "doc_id long, language string, confidence double, cross_entropy double, rejected boolean"
 
 
+@dataclass(frozen=True)
 class CharacterModel:
     """One language's model. Each order has sorted hashes of its n-grams and of their contexts, with their weights."""
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray):
-        self.levels = []
+    levels: list[tuple[np.ndarray, ...]]
+
+    @classmethod
+    def of_counts(cls, grams: np.ndarray, counts: np.ndarray) -> CharacterModel:
+        levels = []
         while grams.size:
             hashes = _hashes(grams)
             contexts, members = np.unique(_hashes(grams[:, :-1]), return_inverse=True)
@@ -46,10 +51,11 @@ class CharacterModel:
             discount, totals = (once + 1) / (once + 2 * twice + 2), np.bincount(members, counts)
             order = np.argsort(hashes)
             discounted = ((counts - discount) / totals[members])[order]
-            self.levels.insert(0, (hashes[order], discounted, contexts, discount * np.bincount(members) / totals))
+            levels.insert(0, (hashes[order], discounted, contexts, discount * np.bincount(members) / totals))
             # A shorter n-gram counts the distinct characters that it follows.
             _, firsts, counts = np.unique(_hashes(grams[:, 1:]), return_index=True, return_counts=True)
             grams = grams[firsts, 1:]
+        return cls(levels)
 
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
         """For each row of code points, the probability of its last character after the others."""
@@ -145,19 +151,15 @@ class LanguageIdentifier:
 
 
 def fit_languages(
-    docs: DataFrame,
-    order: int = 4,
-    examples_per_language: int = 5_000,
-    max_grams: int = 2_000_000,
-    reject_rate: float = 0.01,
+    docs: DataFrame, order: int = 4, examples_per_language: int = 5_000, reject_rate: float = 0.01
 ) -> LanguageIdentifier:
     """Learn the languages in ``lang`` from the ``text`` of a bounded sample of documents.
 
     Texts are drawn by their hash, so that a language has ``examples_per_language`` on average, or
-    all of its texts if it has no more; copies count once. The models hold the ``max_grams`` n-grams of
-    that sample with the highest shares of their own language. Confidence and rejection are calibrated on
-    a fifth of the sample against models of the rest, so that about ``reject_rate`` of texts in known
-    languages are found too unusual. Rows with a null ``lang`` or without a letter teach nothing.
+    all of its texts if it has no more; copies count once. Each language's model is built in a task, and
+    holds every n-gram of its sample; models too large to broadcast fail the job. Confidence and rejection are
+    calibrated on a fifth of the sample against models of the rest, so that about ``reject_rate`` of texts in
+    known languages are found too unusual. Rows with a null ``lang`` or without a letter teach nothing.
     """
     labelled = docs.select(F.col("lang").cast("string"), whole_text()).where(F.col("lang").isNotNull())
     sizes = labelled.groupBy("lang").agg(F.count_distinct(F.xxhash64("text"))).take(MAX_LANGUAGES + 1)
@@ -168,8 +170,8 @@ def fit_languages(
     calibrates = uniform(F.col("text"), F.lit("calibration")) < CALIBRATION_SHARE
     with scratch_tables(docs.sparkSession, "language-id") as store:
         examples = store(drawn.distinct().withColumn("calibrates", calibrates))
-        counts = _commonest(store(_gram_counts(examples, order)), max_grams).toArrow()
-        languages, trial = _models(counts, "total", order), _models(counts, "fitted", order)
+        built = store(_gram_counts(examples, order).groupBy("lang").applyInArrow(_build_models, _BUILT))
+        languages, trial = _fetched(built, "total", order), _fetched(built, "fitted", order)
         return _calibrated(languages, trial, examples.where("calibrates"), reject_rate)
 
 
@@ -182,7 +184,8 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
     language unusually badly, as mixed text and unknown languages do.
 
     A text that is null or has no letter is ``und``, rejected, with confidence 0; so is every text if
-    no language was learned. Ids may be null or repeated. An empty table gives no rows.
+    no language was learned. Ids may be null or repeated. Other columns are not read, whatever their
+    names. An empty table gives no rows.
     """
     load = share(docs.sparkSession, identifier)
 
@@ -223,19 +226,20 @@ def _gram_counts(examples: DataFrame, order: int) -> DataFrame:
     return counted.groupBy("lang", "gram").agg(F.sum("total").alias("total"), F.sum("fitted").alias("fitted"))
 
 
-def _commonest(counts: DataFrame, max_grams: int) -> DataFrame:
-    """N-grams compete by their share of their language, so that one with little text keeps a model too."""
-    sizes = counts.groupBy("lang").agg(F.sum("total").alias("size"))
-    return join_summary(counts, sizes, ["lang"]).orderBy(F.expr("size / total"), "lang", "gram").limit(max_grams)
+def _build_models(counts: pa.Table) -> pa.Table:
+    """From one language's n-gram counts, the levels of its model and of its trial model."""
+    grams, built = from_lists(counts["gram"])[0].astype(np.uint32).reshape(len(counts), -1), {}
+    for column in ("total", "fitted"):
+        own = counts[column].to_numpy()
+        built[column] = [pickle.dumps(CharacterModel.of_counts(grams[own > 0], own[own > 0]).levels)]
+    return pa.table({"lang": counts["lang"][:1], **built})
 
 
-def _models(counts: pa.Table, column: str, order: int) -> LanguageModels:
-    counts, models = counts.filter(pc.field(column) > 0), {}
-    for lang in sorted(counts["lang"].unique().to_pylist()):
-        own = counts.filter(pc.field("lang") == lang)
-        grams = from_lists(own["gram"])[0].astype(np.uint32).reshape(-1, order)
-        models[lang] = CharacterModel(grams, own[column].to_numpy())
-    return LanguageModels(order, models)
+def _fetched(built: DataFrame, column: str, order: int) -> LanguageModels:
+    if (size := built.agg(F.sum(F.length(column))).first()[0] or 0) > BROADCAST_BYTES:
+        raise JobError(f"language models of {size:,} bytes are too large to broadcast; learn from fewer examples")
+    levels = {lang: pickle.loads(stored) for lang, stored in built.select("lang", column).collect()}
+    return LanguageModels(order, {lang: CharacterModel(levels[lang]) for lang in sorted(levels) if levels[lang]})
 
 
 def _calibrated(

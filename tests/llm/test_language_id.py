@@ -11,6 +11,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
+from launchcurve.errors import JobError
 from launchcurve.llm import language_id, queries
 from launchcurve.llm.language_id import fit_languages, identify_languages
 from tests.compare import assert_same_rows
@@ -58,6 +59,24 @@ def test_cross_entropies_match_plain_kneser_ney_across_windows(identifier, monke
         assert entropies[:, column] == pytest.approx([sum(own) / len(own) for own in bits])
 
 
+def test_predictions_match_plain_models_that_hold_every_ngram(spark, identifier):
+    langs = ["ka", "lö", "жи"]
+    counts = {lang: Counter(gram for row in TRAINING if row[2] == lang for gram in grams_of(row[1])) for lang in langs}
+    assert all(len(identifier.languages.models[lang].levels[-1][0]) == len(counts[lang]) for lang in langs)
+    texts, expected = [f"{speech(one, 1, 2)} {speech(other, 2, 2)}" for one in SYLLABLES for other in SYLLABLES], []
+    for n, grams in enumerate(map(grams_of, texts)):
+        bits = {lang: -sum(math.log2(plain_probability(counts[lang], gram)) for gram in grams) for lang in langs}
+        expected.append((n, min(bits, key=bits.get), min(bits.values()) / len(grams)))
+    found = identify_languages(corpus.frame(spark, enumerate(texts)), identifier)
+    assert_same_rows(found.select("doc_id", "language", "cross_entropy"), expected)
+
+
+def test_models_too_large_to_broadcast_fail_instead_of_being_cut(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "BROADCAST_BYTES", 100)
+    with pytest.raises(JobError, match="too large"):
+        fit_languages(corpus.frame(spark, TRAINING[:5]))
+
+
 def test_known_languages_are_named_and_an_unknown_one_is_rejected(spark, identifier):
     langs = [lang for lang in SYLLABLES for _ in range(50)]
     docs = corpus.frame(spark, [(n, speech(lang, 1000 + n, 5 + n % 50)) for n, lang in enumerate(langs)])
@@ -101,5 +120,5 @@ def test_many_copies_of_a_few_texts_still_teach_their_language(spark):
 def test_a_language_with_little_text_is_not_crowded_out_of_the_models(spark):
     rows = [(1, "the quick brown fox jumps over lazy dogs " * 50, "wordy"), (2, "가나다 가나다", "terse")]
     docs = corpus.frame(spark, rows)
-    found = identify_languages(docs, fit_languages(docs, max_grams=30))
+    found = identify_languages(docs, fit_languages(docs))
     assert dict(found.select("doc_id", "language").collect()) == {1: "wordy", 2: "terse"}
