@@ -39,19 +39,17 @@ def fit_importance(raw: DataFrame, target: DataFrame, bucket_bits: int = 16, pri
     return np.log(target_model / target_model.sum() / raw_model)
 
 
-def resample(
-    docs: DataFrame, log_ratios: np.ndarray, keep_share: float = 0.5, example_features: int = 256, seed: int = 0
-) -> DataFrame:
+def resample(docs: DataFrame, log_ratios: np.ndarray, keep_share: float = 0.5, seed: int = 0) -> DataFrame:
     """Draw ``keep_share`` of the rows without replacement, in proportion to their importance weights.
 
-    A text's log weight sums the log ratios of all its features. Beyond ``example_features`` it is scaled
-    to that length, or length would decide everything. Adding Gumbel noise and taking the exact top k
-    makes the draw; the noise comes from a hash, so reruns agree.
+    A text's weight is its probability under the target's model over that under the raw one: its log sums
+    the log ratios of all its features, however long it is. So long texts lie at both ends of the order.
+    Adding Gumbel noise and taking the exact top k makes the draw; the noise is a hash, so reruns agree.
 
     One row per input row: ``key``, ``doc_id``, ``n_features``, ``log_weight``, its logistic ``score``,
     the ``rank`` in the draw from 1, and ``selected``. Null and empty texts have no features, a null
     weight and score 0; they rank last and are never selected. Ties go to the smaller id, null first.
-    Repeated rows take consecutive ranks. An empty table gives no rows.
+    Repeated rows take consecutive ranks. Other columns may have any names. An empty table gives no rows.
     """
     load = share(docs.sparkSession, log_ratios)
 
@@ -60,8 +58,7 @@ def resample(
         for chunk in chunks(batches):
             features, owners = _features(chunk["text"], len(ratios))
             counts = np.bincount(owners, minlength=len(chunk))
-            sums = np.bincount(owners, ratios[features], len(chunk)) / np.maximum(counts / example_features, 1)
-            weights = pa.array(sums, mask=counts == 0)
+            weights = pa.array(np.bincount(owners, ratios[features], len(chunk)), pa.float64(), mask=counts == 0)
             yield pa.record_batch({"key": chunk["key"], "n_features": counts, "log_weight": weights})
 
     with scratch_tables(docs.sparkSession, "resampling") as store:

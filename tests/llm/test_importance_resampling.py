@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import itertools
 import math
+from collections import Counter
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from launchcurve.llm import queries
+from launchcurve.llm.frames import uniform
 from launchcurve.llm.importance_resampling import fit_importance, resample, selected_documents
 from tests.compare import assert_same_rows
 from tests.llm import corpus
@@ -31,12 +35,32 @@ def test_odd_rows_are_weighed_whole_and_empty_ones_are_never_selected(spark):
     draw = resample(docs, np.full(16, 0.01), keep_share=1.0)
     found = {row.doc_id: row for row in draw.collect()}
     assert (found[9004].n_features, found[9004].log_weight) == (5, pytest.approx(0.05))
-    assert (found[2**62].n_features, found[2**62].log_weight) == (59_999, pytest.approx(2.56))
+    assert (found[2**62].n_features, found[2**62].log_weight) == (59_999, pytest.approx(599.99))
     assert [(found[n].rank, found[n].score) for n in (9001, 9002, 9003)] == [(9, 0), (10, 0), (11, 0)]
     assert_same_rows(selected_documents(docs, draw), corpus.frame(spark, corpus.ODD_ROWS[3:]))
     assert_same_rows(resample(docs.repartition(3), np.full(16, 0.01), keep_share=1.0), draw)
 
 
+def test_weights_and_draw_match_plain_ngram_models(spark):
+    def features(text: str) -> list:
+        return [*text.split(), *itertools.pairwise(text.split())]
+
+    texts, buckets = [corpus.prose(n, 1 + 9 * n, 4 + n % 3) for n in range(60)], 1 << 16
+    raw, target = (Counter(feature for text in some for feature in features(text)) for some in (texts, texts[::3]))
+
+    def log_ratio(feature) -> float:
+        in_raw, prior = (raw[feature] + 1) / (raw.total() + buckets), 0.01 * buckets
+        return math.log((target[feature] + prior * in_raw) / (target.total() + prior) / in_raw)
+
+    docs = corpus.frame(spark, enumerate(texts))
+    draw = resample(docs, fit_importance(docs, docs.where("doc_id % 3 = 0"), prior=0.01), keep_share=0.25)
+    weights = [sum(map(log_ratio, features(text))) for text in texts]
+    noise = dict(draw.select("doc_id", uniform(F.col("key"), F.lit(0))).collect())
+    order = sorted(noise, key=lambda n: math.log(-math.log(noise[n])) - weights[n])
+    expected = [(n, weights[n], rank, rank <= 15) for rank, n in enumerate(order, 1)]
+    assert_same_rows(draw.select("doc_id", "log_weight", "rank", "selected"), expected)
+
+
 def test_empty_tables(spark):
     nothing = corpus.frame(spark, [])
     ratios = fit_importance(corpus.frame(spark, corpus.ODD_ROWS), nothing)
