@@ -129,7 +129,7 @@ def find_contamination(
     One row per input row: ``key``, ``doc_id``, ``n_words``, the ``hit_words`` (numbered from 0), the
     ``items`` that occur (distinct ids as strings, sorted), and ``contaminated``. The benchmark is
     broadcast in parts of at most ``part_bytes`` of text, or two of its longest items, with one scan of
-    the documents for each. Texts are never shuffled.
+    the documents for each. Texts are never shuffled. Other columns may have any names.
 
     Null and empty texts have no words, on either side. An item without an id hits words but is not
     listed. Repeated items count once, and repeated documents get a row each. With an empty benchmark

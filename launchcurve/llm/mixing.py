@@ -37,7 +37,8 @@ def plan_mix(
 
     A null source is a source like any other. A source without a positive weight has target 0. Null
     and empty texts have size 0 and never appear. Repeated rows and rows without an id each count.
-    Ties in finish time go by source. An empty table gives no rows. Reruns agree.
+    A very long text is counted whole, and taken whole or not at all. Ties in finish time go by source.
+    Other columns may have any names. An empty table gives no rows. Reruns agree.
     """
     with scratch_tables(docs.sparkSession, "mixing") as store:
         size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")
@@ -66,17 +67,23 @@ def plan_mix(
 
 
 def mixed_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The planned mix itself: the documents in order, with repeats, and with ``mix_position`` added or replaced."""
+    """The planned mix itself: the documents in order, with repeats, and with ``mix_position`` added or replaced.
+
+    Texts are shuffled twice: to meet their plan, and into ranges of positions, which need no sampling.
+    """
 
     def identity(source: str) -> Column:
-        return F.struct("key", F.col(source).alias("source")).alias("identity")
+        return F.to_json(F.struct("key", F.col(source).alias("source"))).alias("identity")
 
     distinct = keyed(docs).select(identity("document.source"), "document").dropDuplicates(["identity"])
     taken = plan.where(F.col("taken") > 0).select(identity("source"), "positions")
+    ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    range_words = (plan.agg(F.sum("taken")).first()[0] or 0) // ranges + 1
     return (
         distinct.join(taken.hint("shuffle_hash"), "identity")
         .select("document", F.explode("positions").alias("position"))
-        .orderBy("position")
+        .repartitionById(ranges, F.expr(f"int(position DIV {range_words})"))
+        .sortWithinPartitions("position")
         .select(F.col("document").withField("mix_position", F.col("position")).alias("document"))
         .select("document.*")
     )

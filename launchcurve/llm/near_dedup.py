@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from launchcurve.llm.arrays import from_lists, spread, to_lists
 from launchcurve.llm.components import LINKS, connected_components, spanning_links
-from launchcurve.llm.frames import Store, document_key, keyed, scratch_tables, settle
+from launchcurve.llm.frames import Store, broadcast_if_few, document_key, keyed, scratch_tables, settle
 from launchcurve.llm.shingles import Profile, map_profiles
 from launchcurve.llm.text import whole_text
 from launchcurve.llm.weighted_minhash import Sampler, band_keys, weighted_jaccard
@@ -59,7 +59,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
     Null and empty texts are equal, and a text without words joins only its exact copies. Rows without
     an id take part, and are kept only if their class has no id, which is then null. Repeated rows get
-    the same result; among different texts of one id, a hash decides. An empty table gives no rows.
+    the same result; among different texts of one id, a hash decides. Very long texts are shingled whole,
+    and make their slices smaller. Other columns may have any names. An empty table gives no rows.
     """
     with scratch_tables(docs.sparkSession, "near-dedup") as store:
         digest = F.unhex(F.md5(whole_text())).alias("digest")
@@ -89,6 +90,12 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return keyed(docs).join(kept.hint("shuffle_hash"), "key", "left_semi").dropDuplicates(["key"]).select("document.*")
 
 
+def drop_former_copies(docs: DataFrame, originals: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Edited documents without those whose original, by ``doc_id``, is in the class of an earlier one's."""
+    copies = near_duplicate_classes(originals, similarity).where(F.col("class_id") < F.col("doc_id"))
+    return docs.join(broadcast_if_few(copies.select("doc_id")), "doc_id", "left_anti").select(docs["*"])
+
+
 def _sketches(profiles: Iterator[Profile], similarity: Similarity) -> Iterator[pa.RecordBatch]:
     """Bands and features of the texts that can have a partner: those that share enough of their weight with others."""
     sampler, waiting, shingles = None, [], 0

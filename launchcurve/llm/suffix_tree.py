@@ -215,8 +215,8 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
 
     ``score`` is the log10 probability of the whole text, each token predicted from the longest
     retained context before it. ``base_score`` uses only the empty context. ``n_known`` counts the
-    tokens seen in training. A null or empty text is just its end. Ids may be null or repeated. An
-    empty table gives no rows.
+    tokens seen in training. A null or empty text is just its end. Ids may be null or repeated. Other
+    columns are not read, whatever their names. An empty table gives no rows.
     """
     buckets, load = model.buckets, share(docs.sparkSession, model.tree)
     scale = docs.count() / max(model.train_documents, 1)

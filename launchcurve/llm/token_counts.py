@@ -89,8 +89,8 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, cache: str) -> DataFrame
     are appended to it. When nothing is missing, only digests are shuffled. The cache takes one writer
     at a time; a stopped run can be repeated, as an entry that is stored twice does no harm.
 
-    A null text counts as empty. Long texts are counted whole. Ids may be null or repeated. An empty
-    table gives no rows and leaves the cache as it is.
+    A null text counts as empty. Long texts are counted whole. Ids may be null or repeated. Other columns
+    are not read, whatever their names. An empty table gives no rows and leaves the cache as it is.
     """
     spark, entries = docs.sparkSession, files.join(cache, f"tokenizer={tokenizer.version()}")
     load = share(spark, tokenizer)

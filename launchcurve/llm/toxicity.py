@@ -175,7 +175,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     and ``end`` (in characters from 0, the end excluded), its ``log_odds`` and its ``p_value``.
 
     Null and empty texts have no passages and get the lowest score. Ids are only carried along, so
-    they may be null or repeated. An empty table gives no rows.
+    they may be null or repeated. Segments that tie stay apart: they merge only if that raises the sum.
+    Other columns may have any names. An empty table gives no rows.
     """
     return docs.select("doc_id", _verdict(docs, model).alias("verdict")).select("doc_id", "verdict.*")
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import itertools
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from launchcurve.llm import queries
 from launchcurve.llm.mixing import cyclic_weights, mixed_documents, plan_mix
@@ -53,6 +55,27 @@ def test_odd_rows_each_count_and_sources_without_weight_are_left_out(spark):
     assert_same_rows(mix.select("doc_id"), 2 * [(n,) for n, _, taken in expected if taken])
 
 
+def test_the_mix_matches_a_plain_fair_queue_in_which_ties_go_by_source(spark):
+    sizes = {n: 4 if n % 3 else 1 + n % 7 for n in range(90)}
+    docs = corpus.frame(spark, [(n, corpus.prose(n, size), None, "cab"[n % 3]) for n, size in sizes.items()])
+    docs, budget = docs.withColumn("mix_position", F.lit("extra")), sum(sizes.values())
+    plan = plan_mix(docs, cyclic_weights(docs, (1, 1, 2)))
+    shuffled, timed = [row.doc_id for row in plan.orderBy(F.xxhash64("key", F.lit(0))).collect()], []
+    for source, weight in {"a": 1, "b": 1, "c": 2}.items():
+        queue = 3 * [n for n in shuffled if "cab"[n % 3] == source]
+        timed += [(end / weight, source, n) for end, n in zip(itertools.accumulate(map(sizes.get, queue)), queue)]
+    order = [n for _, _, n in sorted(timed)]
+    ends = zip(order, itertools.accumulate(map(sizes.get, order)))
+    mix = mixed_documents(docs, plan)
+    assert mix.columns == docs.columns
+    assert mix.select("doc_id", "mix_position").collect() == [(n, end - sizes[n]) for n, end in ends if end <= budget]
+
+
+def test_an_empty_table_gives_an_empty_mix(spark):
+    nothing = corpus.frame(spark, [])
+    assert mixed_documents(nothing, plan_mix(nothing, cyclic_weights(nothing, (1,)))).isEmpty()
+
+
 def test_query_brings_each_source_within_a_document_of_its_target(spark, small_dir):
     plan = queries.source_mix(spark, small_dir).toPandas()
     sources = plan.groupby("source").agg({"taken": "sum", "target": "first", "size": "max"})

@@ -75,3 +75,7 @@ def test_one_row_of_each_class_stays_whatever_its_id(spark):
 def test_query_matches_brute_force(spark, tiny_dir):
     rows = [(doc["doc_id"], doc["text"]) for doc in pq.read_table(f"{tiny_dir}/documents.parquet").to_pylist()]
     assert_same_rows(queries.near_duplicates(spark, tiny_dir), brute_force(rows))
+
+
+def test_an_empty_table_has_no_classes(spark):
+    assert near_duplicate_classes(corpus.frame(spark, [])).isEmpty()

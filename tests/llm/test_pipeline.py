@@ -15,11 +15,15 @@ from tests.llm.test_toxicity import insulting
 CLEAN = [(n, corpus.prose(n, 100, 300), "en", "ab"[n % 2]) for n in range(200)]
 TOXIC = [(n, insulting(n), "en", "a") for n in range(200, 250)]
 QUESTION = corpus.prose(1000, 20)
+ARTICLE = [corpus.prose(2000 + n, 40, 300) for n in range(4)]
 PLANTED = [
     (300, CLEAN[0][1]),
-    (301, f"{CLEAN[1][1]}\nonly this line is its own"),
+    (301, f"{CLEAN[1][1]}\n{CLEAN[5][1]}\nonly this line is its own"),
     (302, corpus.edited(CLEAN[2][1], 0, 1)),
     (303, f"{corpus.prose(1001, 50)} {QUESTION}"),
+    (304, "\n".join(ARTICLE)),
+    (305, "\n".join([*ARTICLE[:3], corpus.edited(ARTICLE[3], 0, 2)])),
+    (306, "\n".join([*ARTICLE[:2], corpus.edited(CLEAN[3][1], 0, 1)])),
 ]
 
 
@@ -49,7 +53,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder, monkey
     mix = corpus_pipeline.run(spark, folder).orderBy("mix_position").collect()
 
     ids = [{row.doc_id for row in rows} for rows in inputs]
-    assert [before - after for before, after in zip(ids, ids[1:])] == [set(range(200, 250)), {300}, {302, 9002}, {303}]
+    dropped = [before - after for before, after in zip(ids, ids[1:])]
+    assert dropped == [set(range(200, 250)), {300}, {302, 305, 306, 9002}, {303}]
     assert [(row.text, row.n_chars) for row in inputs[-1] if row.doc_id == 301] == [("only this line is its own", 25)]
     assert {row[:4] for row in inputs[-1]} >= {row[:4] for row in mix} >= set(CLEAN)
     for row, following in zip(mix, mix[1:]):

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -52,6 +54,30 @@ def test_the_scan_finds_exactly_the_maximal_segments(scores):
     assert maximal_segments(places, np.array(scores)[places], -2) == segments_by_definition(scores, 0, len(scores))
 
 
+def test_passages_match_a_plain_lexicon_and_a_search_of_all_stretches(spark):
+    toxic, clean = [insulting(n).split() for n in range(60)], [corpus.prose(n, 60, 300).split() for n in range(400)]
+    labels = spark.createDataFrame([(n, int(n < 60)) for n in range(460)], LABELS)
+    fitted = fit_toxicity(corpus.frame(spark, enumerate(map(" ".join, toxic + clean))), labels)
+
+    # No two of these words share a stem, so stems only double the totals.
+    in_toxic = Counter(at[1] for at in {at for text in toxic for at in zip([None, *text], text, [*text[1:], None])})
+    in_clean = Counter(word for text in clean for word in text)
+    rate = (2 * in_toxic.total() + 1) / (2 * in_toxic.total() + 2 * in_clean.total() + 2)
+    odds = {word: math.log((n / rate + 2) / (in_clean[word] / (1 - rate) + 2)) for word, n in in_toxic.items()}
+    lexicon = {word: score for word, score in odds.items() if score >= 2}
+    pooled = math.log(1 - 2 * sum(map(in_toxic.get, lexicon)) / (2 * in_toxic.total() + 1))
+
+    texts = [f"{insulting(n)} {corpus.prose(n, n % 5 * 30, 300)} {insulting(-n)}".split() for n in range(700, 710)]
+    for row in score_toxicity(corpus.frame(spark, enumerate(map(" ".join, texts))), fitted).collect():
+        scores = [lexicon.get(word, pooled) for word in texts[row.doc_id]]
+        sums = [total for _, _, total in segments_by_definition(scores, 0, len(scores))]
+        by_chance = [fitted.chance.segments_per_word * len(scores) / math.exp(total - 2) for total in sums]
+        significant = [total for total, expected in zip(sums, by_chance) if 1 - math.exp(-expected) <= 0.05]
+        assert [passage.log_odds for passage in row.passages] == pytest.approx(significant)
+        evidence = math.log(1 + sum(max(-math.log(expected), 0) for expected in by_chance))
+        assert row.score == pytest.approx(1 / (1 + math.exp(-fitted.intercept - fitted.slope * evidence)))
+
+
 def test_unseen_texts_are_told_apart_and_copies_do_not_taint_their_words(spark, model):
     clean = [(n, corpus.prose(n, 60, 300)) for n in range(1000, 1050)] + [(1, "harmless bystanders watch quietly")]
     docs = corpus.frame(spark, [*clean, *[(n, insulting(n)) for n in range(2000, 2050)], *corpus.ODD_ROWS])
