@@ -3,7 +3,9 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
 All but the last return the columns that they were given. Null and empty texts pass the filters,
 are merged into one by near-duplicate removal, and never enter the mix. Repeated rows leave that
-stage once. Without documents, every stage returns none.
+stage once. Very long texts are read whole. Of documents that tie as copies, the one of least id stays,
+and ties in the mix go by source. Further columns may have any names and pass unchanged, except that the
+mix replaces one called ``mix_position``. Without documents, every stage returns none.
 """
 
 from __future__ import annotations
@@ -15,9 +17,9 @@ from pyspark.sql import functions as F
 
 from launchcurve.llm.decontamination import drop_contaminated
 from launchcurve.llm.frames import write_new
-from launchcurve.llm.line_dedup import drop_repeated_lines
+from launchcurve.llm.line_dedup import drop_repeated_lines, originals_of
 from launchcurve.llm.mixing import cyclic_weights, mixed_documents, plan_mix
-from launchcurve.llm.near_dedup import drop_near_duplicates
+from launchcurve.llm.near_dedup import drop_former_copies, drop_near_duplicates
 from launchcurve.llm.queries import SOURCE_WEIGHTS, read_table, training_labels
 from launchcurve.llm.stages import run_stages
 from launchcurve.llm.toxicity import drop_toxic, fit_toxicity
@@ -40,8 +42,12 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each class of exact and near copies."""
-    return drop_near_duplicates(docs)
+    """Keep the first document of each class of exact and near copies, before and after their lines were edited.
+
+    A near copy that has lost the lines it shared no longer resembles its source. So the documents are
+    compared twice: as the folder holds them, and then, those that remain, as they are now.
+    """
+    return drop_near_duplicates(drop_former_copies(docs, originals_of(docs, read_table(spark, sf_dir, "documents"))))
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
