@@ -23,3 +23,7 @@ class NoUsableModelError(JobError):
 
 class NoTrialsError(JobError):
     """A search has no trial to build on or to choose."""
+
+
+class OvertakenError(JobError):
+    """Another job committed to the same table first."""

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from launchcurve.operators import collection, responses
 from launchcurve.operators.chart import clean_rows
-from launchcurve.plans.collect import collect
+from launchcurve.plans.collect import collect, correct_chart
 from launchcurve.queries.inputs import RUN_DATE, new_collection
 from launchcurve.schemas import FEED_FIELDS
-from launchcurve.sources.scratch import materialize
+from launchcurve.sources.chart_store import ChartStore
+from launchcurve.sources.scratch import materialize, new_folder
 from launchcurve.sources.tables import CHART_RESPONSES, DAILY_CHART, MARKETS
 
 
@@ -21,6 +22,13 @@ def collect_chart(spark: SparkSession, data_dir: str, run_date: datetime.date =
     return run.rows.select("market_id", "chart_date", "list_pos", *FEED_FIELDS)
 
 
+def chart_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole chart after stored lists have been replaced by the feed's latest answers."""
+    store = ChartStore(spark, new_folder(spark, "chart-store"), DAILY_CHART.location(data_dir))
+    corrected = correct_chart(spark, store.location, CHART_RESPONSES.location(data_dir))
+    return corrected.with_provenance().select("line_no", "market_id", "response_id", "chart_date", *FEED_FIELDS)
+
+
 def response_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chart rows of every usable response, revisions included."""
     return responses.chart_rows(responses.usable_lists(CHART_RESPONSES.load(spark, data_dir)))

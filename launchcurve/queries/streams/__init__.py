@@ -15,7 +15,8 @@ def stream_collect_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that landing responses add to the stored chart."""
     responses, archive = tables.CHART_RESPONSES.location(data_dir), tables.DAILY_CHART.location(data_dir)
     store = feeds.stream_chart(spark, responses, new_folder(spark, "chart-store"), archive)
-    return store.appended().select("market_id", "chart_date", "list_pos", "response_id", *FEED_FIELDS)
+    added = store.appended().where("is_streamed")
+    return added.select("market_id", "chart_date", "list_pos", "response_id", *FEED_FIELDS)
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:

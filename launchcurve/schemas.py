@@ -97,7 +97,9 @@ VALIDATION_SCORES = ("val_mae", "val_mape", "val_r2")
 
 MARKETS = _struct(market_id=_LONG, market_name=_TEXT, collect_start=_DATE, collect_end=_DATE)
 DAILY_CHART = _struct(line_no=_LONG, market_id=_LONG, chart_date=_TEXT, **dict.fromkeys(FEED_FIELDS, _TEXT))
-CHART_PROVENANCE = _struct(response_id=_LONG, list_pos=_INT, run_date=_DATE, source_file=_TEXT, record_no=_LONG)
+CHART_PROVENANCE = _struct(
+    response_id=_LONG, list_pos=_INT, run_date=_DATE, is_streamed=T.BooleanType(), source_file=_TEXT, record_no=_LONG
+)
 CHART_RESPONSES = _struct(
     response_id=_LONG,
     market_id=_LONG,

@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from launchcurve.errors import JobError, MissingInputError
+from launchcurve.errors import MissingInputError, OvertakenError
 from launchcurve.sources import files
 from launchcurve.sources.scratch import materialize
 
@@ -58,10 +58,10 @@ class CommitLog:
         yield files.join(self.location, name)
         claim = files.join(self.location, f"_claim-{name}")
         files.write_text(self.spark, files.join(claim, name, MARKER))
-        files.move_folder(self.spark, claim, files.join(self.location, _CLAIMS, str(number)))
+        files.move(self.spark, claim, files.join(self.location, _CLAIMS, str(number)))
         winner = self.find(number)
         if not (winner and winner.folder.endswith(name)):
-            raise JobError(f"another job wrote to {self.location} in the meantime; run this one again")
+            raise OvertakenError(f"another job wrote to {self.location} in the meantime; run this one again")
 
     def _claimed(self, numbers: str) -> list[Commit]:
         found = []

@@ -18,15 +18,18 @@ def glob_escape(location: str) -> str:
     return re.sub(r"([\\*?\[\]{},])", r"\\\1", str(location))
 
 
-def require(spark: SparkSession, location: str) -> None:
+def exists(spark: SparkSession, location: str) -> bool:
     system, path = resolve(spark, location)
-    if not system.exists(path):
+    return system.exists(path)
+
+
+def require(spark: SparkSession, location: str) -> None:
+    if not exists(spark, location):
         raise MissingInputError(f"nothing is stored at {location}")
 
 
 def require_free(spark: SparkSession, location: str) -> None:
-    system, path = resolve(spark, location)
-    if system.exists(path):
+    if exists(spark, location):
         raise JobError(f"something is already stored at {location}")
 
 
@@ -59,11 +62,31 @@ def read_text(spark: SparkSession, location: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
-def move_folder(spark: SparkSession, folder: str, destination: str) -> None:
-    """Rename a folder in one step. A destination that is already there keeps what it holds."""
+def mark(spark: SparkSession, location: str) -> None:
+    """Make a location exist, as an empty folder. Several jobs may do so at once."""
+    system, path = resolve(spark, location)
+    system.mkdirs(path)
+
+
+def move(spark: SparkSession, source: str, destination: str) -> None:
+    """Rename a file or folder in one step. A folder that is already at the destination keeps what it holds."""
     system, path = resolve(spark, destination)
     system.mkdirs(path.getParent())
-    system.rename(resolve(spark, folder)[1], path)
+    system.rename(resolve(spark, source)[1], path)
+
+
+def move_all(spark: SparkSession, folder: str, pattern: str, destination: str) -> None:
+    """Move the files that match a pattern to the same places under another folder; fail if any stays behind."""
+    for source in glob(spark, folder, pattern):
+        move(spark, source, join(destination, *source.split("/")[-1 - pattern.count("/") :]))
+    if left := glob(spark, folder, pattern):
+        raise JobError(f"{left[0]} could not be moved to {destination}")
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a uniquely named folder that the caller has itself made in this run."""
+    system, path = resolve(spark, folder)
+    system.delete(path, True)
 
 
 def resolve(spark: SparkSession, location: str):

@@ -1,45 +1,49 @@
-"""A growing table that can be read month by month, and whose small appends can be merged."""
+"""A Parquet table partitioned by month, whose changes survive a stop at any moment."""
 
 from __future__ import annotations
 
+import itertools
 import json
-import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from launchcurve.errors import JobError
+from launchcurve.errors import OvertakenError
 from launchcurve.sources import files
-from launchcurve.sources.commits import CommitLog
+from launchcurve.sources.commits import Commit, CommitLog
+from launchcurve.sources.scratch import changed_settings
 
-# Streams compact a table once it has this many appends.
+APPEND, COMPACTION, REPLACEMENT = "append", "compaction", "replacement"
+
+# Streams compact a table after this many commits. A month is compact unless it has several files below this size.
 COMPACT_AFTER = 16
+SMALL_FILE_BYTES = 16 << 20
 
-_STATE = "state.json"
+_ROWS, _NOTES, _IN_PLACE = "rows", "notes.json", "_IN_PLACE"
+# The calendar keeps the folders few, so listing them needs no job of its own.
+_LISTED_DIRECTLY = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1000"}
 
 
 class MonthlyTable:
-    """Rows in a folder per month, and in the appends since the last compaction.
+    """The folder ``rows`` is a plain table with a ``month=`` folder for each month, which Spark discovers and prunes.
 
-    Each commit records which folders hold which months, with the owner's ``notes``. So opening the table
-    reads one small file, and reading some months touches no folder that lacks them. An instance sees
-    the table as it was when opened, plus its own writes; if another writer overtakes it, its next
-    append fails. Folders that compaction has replaced stay for readers that are still at work.
+    A change is first written beside the table and committed, and only then put in place: appended files are
+    moved in, and rewritten months overwrite their partitions. If a job stops in between, readers take the
+    change from where it lies, and a later writer finishes it. A writer that another has overtaken fails.
+    Appends may run beside a rewrite, but keep to one rewriting job at a time.
     """
 
     def __init__(self, spark: SparkSession, location: str, schema: StructType, month: Column):
         self.spark, self.location, self.schema, self.month = spark, location, schema, month
-        self._log = CommitLog(spark, location)
+        self._log, self._table = CommitLog(spark, location), files.join(location, _ROWS)
         self._open()
 
     @property
-    def notes(self) -> dict:
-        return self._state["notes"]
-
-    def exists(self) -> bool:
-        return self._number > 0
+    def version(self) -> int:
+        """The number of the newest commit; -1 if there is no table yet."""
+        return len(self.commits) - 1
 
     def months_of(self, rows: DataFrame) -> list[str]:
         """The months that some rows lie in. The calendar bounds their number."""
@@ -47,86 +51,136 @@ class MonthlyTable:
 
     def read(self, months: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some months."""
+        return self._stored(months).select(*self.schema.names)
 
-        def is_wanted(month: str) -> bool:
-            return months is None or month in months
-
-        appends = [append for append in self._state["appends"] if any(map(is_wanted, append["months"]))]
-        compact = [folder for month, folder in self._state["months"].items() if is_wanted(month)]
-        rows = self._scan([*compact, *[files.join(append["folder"], "rows") for append in appends]])
-        if months is not None:
-            # Only appends have the column; a compact month is a folder of its own.
-            rows = rows.where(F.col("month").isNull() | F.col("month").isin(list(months)))
-        if lists := [self._at(append["folder"], "withdrawn") for append in appends if append["withdraws"]]:
-            withdrawn = self.spark.read.parquet(*lists)
-            rows = rows.join(withdrawn, withdrawn.columns, "left_anti")
-        return rows.select(*self.schema.names)
-
-    def note(self, kind: str, notes: Callable[[str], dict]) -> None:
-        """Commit changed notes, and no rows. They get the name of the commit's folder, where they may keep files."""
-        self._commit(kind, lambda folder: {"notes": self.notes | notes(folder)})
+    def added_since(self, version: int) -> DataFrame:
+        """The rows of later commits. Only the months that those touched are read."""
+        later = [commit for commit in self.commits[version + 1 :] if commit.kind != COMPACTION]
+        months = {month for commit in later for month in self._about(commit)["months"]}
+        return self._stored(months).where(F.col("added_by") > version).select(*self.schema.names)
 
     def append(
-        self,
-        rows: DataFrame,
-        measures: Collection[str] = (),
-        notes: Callable[[Row], dict] = lambda _: {},
-        withdrawn: DataFrame | None = None,
-    ) -> DataFrame:
-        """Add rows in one commit, with the ``notes`` that follow from their aggregate ``measures``; return them.
+        self, rows: DataFrame | None, measures: Collection[str] = (), notes: Callable[[Row], dict] = lambda _: {}
+    ) -> None:
+        """Add any rows in one commit, with the changes to the owner's ``notes`` that follow from their ``measures``."""
+        self._commit(APPEND, rows and self._as_added(rows), measures, notes)
 
-        The same commit hides the rows that match ``withdrawn``, which must lie in months of the new rows.
+    def replace(
+        self,
+        months: Collection[str],
+        removed: DataFrame,
+        added: DataFrame,
+        notes: Mapping | None = None,
+        records: Mapping[str, DataFrame] | None = None,
+    ) -> None:
+        """Rewrite some months in one commit, without the rows that match ``removed`` and with those of ``added``.
+
+        Each of the months must gain a row. ``records`` are tables that are kept with the commit.
         """
+        self._put_in_place(rewrites_too=True)
+        rows = self._stored(months).join(removed, removed.columns, "left_anti").unionByName(self._as_added(added))
+        self._commit(REPLACEMENT, rows, notes=lambda _: notes or {}, records=records)
 
-        def write(folder: str) -> dict:
-            dated, seen = rows.select(*self.schema.names, self.month.alias("month")), Observation()
-            observed = dated.observe(seen, F.collect_set("month").alias("months"), *map(F.expr, measures))
-            observed.write.parquet(self._at(folder, "rows"))
-            if withdrawn is not None:
-                withdrawn.write.parquet(self._at(folder, "withdrawn"))
-            measured = Row(**seen.get)
-            append = {"folder": folder, "months": sorted(measured.months), "withdraws": withdrawn is not None}
-            return {"appends": [*self._state["appends"], append], "notes": self.notes | notes(measured)}
+    def records(self, name: str) -> list[str]:
+        """The locations of the tables that replacements have kept under a name."""
+        folders = [commit.folder for commit in self.commits if commit.kind == REPLACEMENT]
+        return [location for folder in folders for location in files.glob(self.spark, folder, name)]
 
-        return self._scan([files.join(self._commit("append", write), "rows")]).drop("month")
+    def compact(self, after_commits: int = 0) -> None:
+        """Merge the files of each month that has several small ones, if there were that many commits since last time.
 
-    def compact(self, after_appends: int = 1) -> None:
-        """Merge the appends, if there are that many, into as few files per month as their size allows.
-
-        Months without appends stay as they are. Appends that another writer commits meanwhile are kept.
+        If an append gets in first, the merging starts again with its rows.
         """
-        merged = self._state["appends"]
-        if len(merged) < after_appends:
-            return
-        months, folder = {month for append in merged for month in append["months"]}, f"months-{uuid.uuid4().hex[:8]}"
-        rows = self.read(months).withColumn("month", self.month).hint("rebalance", "month")
-        rows.sortWithinPartitions("month", self.schema.names[0]).write.parquet(self._at(folder), partitionBy="month")
-        self._open()
-        if self._state["appends"][: len(merged)] != merged:
-            raise JobError(f"another job compacted {self.location} in the meantime")
-        folders = self._state["months"] | {month: files.join(folder, f"month={month}") for month in months}
-        self._commit("compaction", lambda _: {"months": folders, "appends": self._state["appends"][len(merged) :]})
+        last = max((commit.number for commit in self.commits if commit.kind == COMPACTION), default=-1)
+        while self.version - last >= after_commits:
+            self._put_in_place(rewrites_too=True)
+            if not (months := self._scattered_months()):
+                return
+            try:
+                return self._commit(COMPACTION, self._stored(months))
+            except OvertakenError:
+                self._open()
 
     def _open(self) -> None:
-        self._number, self._state = 0, {"months": {}, "appends": [], "notes": {}}
-        if newest := self._log.newest():
-            self._number = newest.number + 1
-            self._state = json.loads(files.read_text(self.spark, files.join(newest.folder, _STATE)))
-
-    def _commit(self, kind: str, change: Callable[[str], dict]) -> str:
-        with self._log.commit(kind, self._number) as location:
-            folder = location.rpartition("/")[2]
-            state = self._state | change(folder)
-            files.write_text(self.spark, files.join(location, _STATE), json.dumps(state))
-        self._number, self._state = self._number + 1, state
-        return folder
-
-    def _at(self, *names: str) -> str:
-        return files.join(self.location, *names)
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        stored = StructType([*self.schema, StructField("month", StringType())])
-        if folders:
-            return self.spark.read.schema(stored).parquet(*map(self._at, folders))
-        nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in stored]
-        return self.spark.range(0).selectExpr(*nulls).limit(0)
+        self.commits = self._log.commits()
+        self.notes = self._about(self.commits[-1])["notes"] if self.commits else {}
+
+    def _about(self, commit: Commit) -> dict:
+        return json.loads(files.read_text(self.spark, files.join(commit.folder, _NOTES)))
+
+    def _as_added(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.schema.names, F.lit(self.version + 1).alias("added_by"), self.month.alias("month"))
+
+    def _commit(
+        self,
+        kind: str,
+        rows: DataFrame | None,
+        measures: Collection[str] = (),
+        notes: Callable[[Row], dict] = lambda _: {},
+        records: Mapping[str, DataFrame] | None = None,
+    ) -> None:
+        with self._log.commit(kind, self.version + 1) as folder:
+            measured, seen = Row(months=[]), Observation()
+            if rows is not None:
+                aggregates = [F.collect_set("month").alias("months"), *map(F.expr, measures)]
+                self._write(rows.hint("rebalance", "month").observe(seen, *aggregates), files.join(folder, _ROWS))
+                measured = Row(**seen.get)
+            for name, record in (records or {}).items():
+                record.write.parquet(files.join(folder, name))
+            about = {"months": sorted(measured.months), "notes": self.notes | notes(measured)}
+            files.write_text(self.spark, files.join(folder, _NOTES), json.dumps(about))
+        self.commits, self.notes = [*self.commits, Commit(self.version + 1, kind, folder)], about["notes"]
+        self._put_in_place(rewrites_too=kind != APPEND)
+        if self.commits[-1] not in self._waiting():
+            files.remove_own(self.spark, files.join(folder, _ROWS))
+
+    def _write(self, rows: DataFrame, location: str, mode: str = "error") -> None:
+        ordered = rows.sortWithinPartitions("month", self.schema.names[0])
+        ordered.write.option("partitionOverwriteMode", "dynamic").parquet(location, mode, partitionBy="month")
+
+    def _waiting(self) -> list[Commit]:
+        """The commits whose rows are not in the table's own folder yet, oldest first."""
+
+        def is_waiting(commit: Commit) -> bool:
+            return not files.exists(self.spark, files.join(commit.folder, _IN_PLACE))
+
+        return list(itertools.takewhile(is_waiting, reversed(self.commits)))[::-1]
+
+    def _put_in_place(self, rewrites_too: bool) -> None:
+        for commit in self._waiting():
+            staged = files.join(commit.folder, _ROWS)
+            if commit.kind == APPEND:
+                files.move_all(self.spark, staged, "month=*/*.parquet", self._table)
+            elif rewrites_too:
+                self._write(self._scan(staged), self._table, "overwrite")
+            else:
+                # Its job may still be running, and would overwrite any files that were moved in now.
+                return
+            files.mark(self.spark, files.join(commit.folder, _IN_PLACE))
+
+    def _stored(self, months: Collection[str] | None) -> DataFrame:
+        waiting, rows = self._waiting(), self._scan(self._table)
+        for commit in waiting:
+            if commit.kind != APPEND:
+                rows = rows.where(~_is_in(self._about(commit)["months"]))
+            rows = rows.union(self._scan(files.join(commit.folder, _ROWS)))
+        return rows if months is None else rows.where(_is_in(months))
+
+    def _scan(self, folder: str) -> DataFrame:
+        stored = StructType(list(self.schema)).add("added_by", "integer").add("month", "string")
+        if not files.exists(self.spark, folder):
+            nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in stored]
+            return self.spark.range(0).selectExpr(*nulls).limit(0)
+        with changed_settings(self.spark, _LISTED_DIRECTLY):
+            return self.spark.read.schema(stored).parquet(folder)
+
+    def _scattered_months(self) -> list[str]:
+        if not files.glob(self.spark, self._table, "month=*"):
+            return []
+        with changed_settings(self.spark, _LISTED_DIRECTLY):
+            small = self.spark.read.format("binaryFile").load(self._table).where(F.col("length") < SMALL_FILE_BYTES)
+        return small.groupBy("month").count().where("count > 1").agg(F.collect_list("month")).first()[0]
+
+
+def _is_in(months: Collection[str]) -> Column:
+    return F.expr(f"month IN ({', '.join(map(repr, months))})" if months else "false")

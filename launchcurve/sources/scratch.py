@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,9 @@ from launchcurve.sources import files
 
 SETTING = "spark.checkpoint.dir"
 
+# Has Spark free an action's shuffle files when it ends, rather than at some later garbage collection.
+RELEASED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session can do without one."""
@@ -38,15 +41,27 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """A new folder that is removed again at the end of a ``with`` block."""
     folder = new_folder(spark, purpose)
-    system, path = files.resolve(spark, folder)
-    system.mkdirs(path)
+    files.mark(spark, folder)
     try:
         yield folder
     finally:
-        system.delete(path, True)
+        files.remove_own(spark, folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once for several readers, and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a ``with`` block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

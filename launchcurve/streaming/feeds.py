@@ -23,30 +23,34 @@ def stream_chart(
 ) -> ChartStore:
     """Add each date that the chart store lacks as its responses land, however late they come.
 
-    A date's list comes from its earliest usable response. Should that land after a later one, the
-    later one's rows are withdrawn in the same commit. Rows that the stream did not add stay as they
-    are. The store itself is the state, so a replayed batch finds nothing left to add. A batch reads
-    only the months of its own dates, and the stream compacts the store as it goes.
+    A date's list comes from its earliest usable response, which Spark's state store keeps for each market
+    and date. Should that land after a later one, the month is rewritten with the one list in place of the
+    other. Rows that the stream did not add stay as they are. A batch is held against the store's months of
+    its own dates, so a replay finds nothing left to do. The stream compacts the store as it goes.
     """
     chart = ChartStore(spark, store, archive)
-    landing = tables.CHART_RESPONSES.stream(spark, responses, pace.files_per_batch)
+    earliest = feed.first_lists(tables.CHART_RESPONSES.stream(spark, responses, pace.files_per_batch))
 
     def add_lists(batch: DataFrame, _number: int) -> None:
-        offered = materialize(feed.first_lists(batch))
+        offered = materialize(batch)
         months = chart.table.months_of(offered)
         known_dates = archived.where(F.col("month").isin(months))
         lists = materialize(collection.lists_to_add(offered, known_dates, chart.appended(months)))
-        added, corrected = lists.selectExpr("count(*)", "count(replaces)").first()
-        if added:
-            withdrawn = lists.where("replaces IS NOT NULL").selectExpr("replaces AS response_id")
-            chart.append(feed.chart_rows(lists), withdrawn=withdrawn if corrected else None)
+        new, earlier = lists.where("replaces IS NULL"), lists.where("replaces IS NOT NULL")
+        if not earlier.isEmpty():
+            chart.replace(earlier.selectExpr("replaces AS response_id"), materialize(rows_of(earlier)))
+        if not new.isEmpty():
+            chart.append_numbered(rows_of(new))
             chart.table.compact(COMPACT_AFTER)
 
+    def rows_of(lists: DataFrame) -> DataFrame:
+        return chart.numbered(feed.chart_rows(lists).withColumn("is_streamed", F.lit(True)))
+
     with temporary_folder(spark, "archived-dates") as folder:
         # Sorted by month, so that Parquet statistics lead a batch to its own months.
         dates = collection.stored_dates(chart.archived()).withColumn("month", chart.table.month)
         archived = tables.write_table(dates.orderBy("month", "market_id"), folder, "dates")
-        runner.run(landing, store, add_lists, pace)
+        runner.run(earliest, store, add_lists, pace)
     return chart
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from launchcurve.sources import files
 from launchcurve.sources.commits import CommitLog, KeyedTable
+from launchcurve.sources.scratch import changed_settings
 
 BatchWriter = Callable[[DataFrame, int], object]
 
@@ -28,13 +29,8 @@ def run(stream: DataFrame, location: str, write_batch: BatchWriter, pace: Pace)
 
     def write_adaptively(batch: DataFrame, number: int) -> None:
         """Spark plans a stateful stream without adaptive execution, but the joins on its output need that."""
-        settings = batch.sparkSession.conf
-        before = settings.get(_ADAPTIVE)
-        settings.set(_ADAPTIVE, stream.sparkSession.conf.get(_ADAPTIVE))
-        try:
+        with changed_settings(batch.sparkSession, {_ADAPTIVE: stream.sparkSession.conf.get(_ADAPTIVE)}):
             write_batch(batch, number)
-        finally:
-            settings.set(_ADAPTIVE, before)
 
     trigger = {"processingTime": f"{pace.poll_seconds} seconds"} if pace.poll_seconds else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(write_adaptively).trigger(**trigger)
