@@ -55,7 +55,8 @@ def import_feed_csv(
         if market_id is None and not listed.isEmpty():
             raise JobError(f"the files in {feed_csv} need a market: name one, or keep them in market_id=N folders")
         texts = texts.withColumn("market_id", F.lit(market_id))
-    texts = texts.select(_source_file(), F.col("market_id").cast("long"), "content", "records_before", "header")
+    market = F.col("market_id").cast("long")
+    texts = materialize(texts.select(_source_file(), market, "content", "records_before", "header"))
 
     is_feed = (F.col("header") == F.lit(FEED_HEADER)).alias("is_feed")
     counted = materialize(texts.groupBy("source_file", is_feed).agg(F.max(csv_files.last_record()).alias("size")))

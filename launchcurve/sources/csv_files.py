@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField, StructType
 
-from launchcurve.errors import MissingInputError
-from launchcurve.schemas import require_columns
+from launchcurve.errors import MissingColumnsError, MissingInputError
 from launchcurve.sources.scratch import materialize
 
 # A file of up to this size is one piece, and needs no shuffle. Files are written short enough for that.
@@ -51,7 +51,8 @@ def pieces(spark: SparkSession, location: str) -> DataFrame:
         return spark.read.text(location, **options).where(wanted).withColumn("file", F.col("_metadata.file_path"))
 
     is_large = F.col("_metadata.file_size") > PIECE_BYTES
-    whole = scan(~is_large, wholetext=True).withColumnRenamed("value", "content")
+    # Lines do not tell whether the last one had an ending. Giving every file one makes both ways of reading agree.
+    whole = scan(~is_large, wholetext=True).withColumn("content", F.concat("value", F.lit("\n"))).drop("value")
     texts = whole.withColumns({"records_before": F.lit(0).cast("long"), "header": _first_record()})
     if not (lines := scan(is_large, lineSep="\n")).isEmpty():
         texts = texts.unionByName(_numbered(_glued(_blocks(lines))))
@@ -71,12 +72,18 @@ def records(texts: DataFrame) -> DataFrame:
     return split.drop("content", "header", "records_before", "record")
 
 
-def typed_rows(texts: DataFrame, schema: StructType, aliases: Mapping[str, str] | None = None) -> DataFrame:
-    """Columns are found by name, or by their alias. Fields that are empty, absent or not of their type are null."""
+def typed_rows(
+    texts: DataFrame, schema: StructType, aliases: Mapping[str, str] | None = None, key: str | None = None
+) -> DataFrame:
+    """Columns are found by name, or by their alias. Fields that are empty, absent or not of their type are null.
+
+    The ``key`` column is never null in a table, so an empty field there is empty text.
+    """
     placed = texts.withColumn("places", F.array(*[_place(name, aliases or {}) for name in schema.names]))
 
     def typed(number: int, field: StructField) -> str:
-        text = field.name if field.name in texts.columns else f"nullif(try_element_at(fields, places[{number}]), '')"
+        text = f"try_element_at(fields, places[{number}])"
+        text = field.name if field.name in texts.columns else text if field.name == key else f"nullif({text}, '')"
         if isinstance(field.dataType, IntegralType):
             # Whole numbers that have been through a float column end in '.0'.
             text = f"IF(endswith({text}, '.0'), substring_index({text}, '.', 1), string({text}))"
@@ -85,15 +92,31 @@ def typed_rows(texts: DataFrame, schema: StructType, aliases: Mapping[str, str]
     return records(placed).selectExpr(*[typed(number, field) for number, field in enumerate(schema)])
 
 
-def check_headers(texts: DataFrame, location: str, required: Sequence[str], aliases: Mapping[str, str]) -> list[str]:
-    """The first file's header. Fails with the name of any file that lacks required columns, and with all those."""
-    found = F.array_compact(F.array(*[F.when(_place(name, aliases).isNotNull(), name) for name in required]))
-    judged = texts.select("file", "header", found.alias("found"))
-    worst = judged.orderBy(F.size("found"), "file").first()
-    if worst is None:
+def first_header(spark: SparkSession, location: str) -> list[str]:
+    """The header of one of the files, of which only the first lines are read. Fails if all are empty."""
+    line = spark.read.text(location).where("value != ''").select(_fields("value")).first()
+    if line is None:
         raise MissingInputError(f"there is no table in {location}")
-    require_columns(worst.found, required, worst.file)
-    return worst.header
+    return line[0]
+
+
+def checked_rows(
+    texts: DataFrame, schema: StructType, required: Sequence[str], aliases: Mapping[str, str], key: str | None
+) -> DataFrame:
+    """The ``typed_rows``, checkpointed. The one pass that parses the files also checks their headers.
+
+    It ends at the first file that lacks required columns, with the names of the file and of all those.
+    """
+    absent = [F.when(_place(name, aliases).isNull(), name) for name in required if name not in texts.columns]
+    complaint = F.format_string("%s lacks required columns: %s", "file", "absent")
+    judged = texts.withColumn("absent", F.concat_ws(", ", *absent))
+    sound = judged.where(F.assert_true(F.col("absent") == "", complaint).isNull()).drop("absent")
+    try:
+        return materialize(typed_rows(sound, schema, aliases, key))
+    except SparkRuntimeException as error:
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        raise MissingColumnsError(error.getMessageParameters()["errorMessage"]) from None
 
 
 def writer(rows: DataFrame) -> DataFrameWriter:

@@ -54,12 +54,11 @@ class Table:
         return committed.withColumns({name: F.lit(None) for name in self.optional if name not in found}).to(self.schema)
 
     def read_csv(self, spark: SparkSession, location: str) -> DataFrame:
-        """Like ``read``, for CSV files under any name. Every file's header is checked."""
+        """Like ``read``, for CSV files under any name. Each file is read once, and its header is checked."""
         files.require(spark, location)
+        csv_files.first_header(spark, location)
         texts = csv_files.pieces(spark, location)
-        in_header = [name for name in self.required if name not in texts.columns]
-        csv_files.check_headers(texts, location, in_header, self.aliases)
-        return csv_files.typed_rows(texts, self.schema, self.aliases)
+        return csv_files.checked_rows(texts, self.schema, self.required, self.aliases, _TEXT_KEYS.get(self.name))
 
     def stream(self, spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
         """Read the Parquet files of a landing folder as they arrive. A single file works too."""
@@ -91,6 +90,8 @@ STAGE_LOG = Table("stage_log", schemas.TRIAL_LOG[1:])
 EPOCH_LOSSES = Table("epoch_losses", schemas.EPOCH_LOSSES)
 HOLDOUT_SCORES = Table("holdout_scores", schemas.HOLDOUT_SCORES)
 
+_TEXT_KEYS = {FIRST_WEEKS.name: "movie_cd", FILM_FEATURES.name: "movie_cd"}
+
 
 def location_of(folder: str, name: str, table_format: str = "parquet") -> str:
     if table_format not in FORMATS:
@@ -106,7 +107,7 @@ def film_table(spark: SparkSession, location: str, as_csv: bool = False) -> Tabl
     """Whether a location holds a feature table or a first-week table, by one file's footer or header."""
     files.require(spark, location)
     if as_csv or is_csv(location):
-        found = csv_files.check_headers(csv_files.pieces(spark, location), location, (), {})
+        found = csv_files.first_header(spark, location)
     else:
         committed = read_committed(spark, location)
         found = _parquet_columns(spark, location) if committed is None else committed.columns
@@ -120,7 +121,7 @@ def write_table(
     spark, location = rows.sparkSession, location_of(folder, name, table_format)
     _writer(rows, table_format).save(location, partitionBy=list(partition_by))
     if is_csv(location):
-        return csv_files.typed_rows(csv_files.pieces(spark, location), rows.schema)
+        return csv_files.typed_rows(csv_files.pieces(spark, location), rows.schema, key=_TEXT_KEYS.get(name))
     return spark.read.schema(rows.schema).parquet(location).select(*rows.columns)
 
 

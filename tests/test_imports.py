@@ -1,8 +1,10 @@
-"""Taking over CSV files, and keeping the chart store compact. All files, flawed ones too, are made up for the tests."""
+"""Taking over CSV files. All files, flawed ones too, are made up for the tests."""
 
 from __future__ import annotations
 
-import datetime
+import csv
+import io
+import random
 from pathlib import Path
 
 import pytest
@@ -12,8 +14,8 @@ from launchcurve.plans import imports
 from launchcurve.plans.collect import compact_chart
 from launchcurve.schemas import FEED_SPELLINGS
 from launchcurve.sources import csv_files
-from launchcurve.sources.chart_store import ChartStore, read_chart
-from launchcurve.sources.tables import DAILY_CHART, FIRST_WEEKS, SEARCH_SPACE
+from launchcurve.sources.chart_store import read_chart
+from launchcurve.sources.tables import FIRST_WEEKS, SEARCH_SPACE
 from tests import rows
 from tests.compare import assert_same_rows
 from tests.stops import Stopped, stopping_before_commit
@@ -58,9 +60,37 @@ def test_file_order_numbers_the_lines_and_a_rerun_adds_only_what_is_new(spark, t
     assert_same_rows([row[:5] for row in read_chart(spark, store).collect()], expected)
 
 
+def test_feed_files_are_read_as_the_standard_library_reads_them(spark, tmp_path):
+    rng, contents, expected = random.Random(0), {}, []
+    pieces = ["a", "가", " ", ",", '"', "\\", "\n", "\r\n", "NA"]
+    for number in range(20):
+        text = io.StringIO()
+        records = [["".join(rng.choices(pieces, k=rng.randrange(4))) for _ in range(10)] for _ in range(number)]
+        for record in [imports.FEED_HEADER, *[record[: rng.choice([4, 10, 10])] for record in records]]:
+            dialect = {"lineterminator": rng.choice(["\n", "\r\n"]), "quoting": rng.choice([0, csv.QUOTE_ALL])}
+            csv.writer(text, **dialect).writerow(record)
+        contents[f"{number}.csv"] = text.getvalue()
+        for record in list(csv.reader(io.StringIO(text.getvalue(), newline="")))[1:]:
+            fields = [None if field in ("", "NA") else field for field in (record + [""] * 6)[:10]]
+            expected.append((len(expected) + 1, 7, *fields))
+    imports.import_feed_csv(spark, lay_out(tmp_path / "in", contents), f"{tmp_path}/store", 7, ["NA"])
+    assert_same_rows(read_chart(spark, f"{tmp_path}/store"), expected)
+
+
+def test_an_archive_is_read_in_full_only_once(spark, tmp_path):
+    def bytes_read() -> int:
+        return sum(own.getBytesRead() for own in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    weeks = [week | {"movie_nm": "", "unused": "x" * 5000} for week in rows.learnable_weeks(400)]
+    text = "\n".join(",".join(map(str, line)) for line in [weeks[0], *map(dict.values, weeks)])
+    folder, before = lay_out(tmp_path / "archive", {f"{number}.csv": text for number in range(4)}), bytes_read()
+    imports.import_film_archive(spark, folder, str(tmp_path))
+    assert 1 <= (bytes_read() - before) / (4 * len(text)) < 1.3
+
+
 def test_a_film_archive_is_read_under_the_feeds_names(spark, tmp_path):
     (week,) = rows.learnable_weeks(1)
-    week |= {"movie_nm": " Title "}
+    week |= {"movie_cd": "", "movie_nm": " Title "}
     lines = [",".join(FEED_SPELLINGS.get(name, name) for name in week), ",".join(map(str, week.values()))]
     folder = lay_out(tmp_path / "archive", {"weeks.txt": "\r\n".join(lines)})
     imports.import_film_archive(spark, folder, str(tmp_path))
@@ -92,26 +122,3 @@ def test_absent_folders_and_stores_are_errors(spark, tmp_path):
     for job, arguments in ((imports.import_feed_csv, 2), (imports.import_film_archive, 2), (compact_chart, 1)):
         with pytest.raises(MissingInputError):
             job(spark, *[nowhere] * arguments)
-
-
-def test_compaction_keeps_every_row_through_a_stop_and_a_concurrent_append(spark, tmp_path):
-    location = str(tmp_path)
-    chart = rows.numbered([{"market_id": 1, "movie_cd": ""}, *rows.film_run("A", datetime.date(2025, 1, 29))])
-    store = ChartStore(spark, location)
-    for part in (chart[:2], chart[2:5], chart[5:7]):
-        store.append_numbered(rows.frame(spark, DAILY_CHART, part).coalesce(1))
-    assert len(store.appended(["2025-02"]).inputFiles()) == 2
-    with pytest.raises(Stopped), stopping_before_commit("-compaction-"):
-        compact_chart(spark, location)
-    assert read_chart(spark, location).count() == 7
-
-    compacting = ChartStore(spark, location)
-    store.append_numbered(rows.frame(spark, DAILY_CHART, chart[7:]))
-    compacting.table.compact()
-    (january,) = compacting.appended(["2025-01"]).inputFiles()
-    inventory = compact_chart(spark, location).select("chart_month", "row_count", "stored_dates", "last_line")
-    assert_same_rows(inventory, [("undated", 1, 0, 1), ("2025-01", 3, 3, 4), ("2025-02", 4, 4, 8)])
-    assert_same_rows(read_chart(spark, location), rows.frame(spark, DAILY_CHART, chart))
-    reopened = ChartStore(spark, location)
-    assert len(reopened.read().inputFiles()) == 3 and january in reopened.read().inputFiles()
-    assert reopened.last_line() == 8

@@ -40,7 +40,8 @@ def test_large_csv_files_give_the_same_records_in_pieces(spark, settings, monkey
     rng, parts = random.Random(0), ['"', '"', ',"', '",', ",", "\n", "\n", "\r\n", "\r", "가", "\N{BYTE ORDER MARK}"]
     for number in range(12):
         start = rng.choice(["", "\N{BYTE ORDER MARK}", "\n\r\n\n\n"])
-        text = f'{start}a,"b\n{number}"\r\n{"".join(rng.choices(parts, k=60 * number))}end'
+        ending = ["", "\r", "\n"][number % 3]
+        text = f'{start}a,"b\n{number}"\r\n{"".join(rng.choices(parts, k=60 * number))}end{ending}'
         (tmp_path / f"market_id={number}").mkdir()
         (tmp_path / f"market_id={number}" / "chart.csv").write_bytes(text.encode())
 
