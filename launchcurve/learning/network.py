@@ -35,7 +35,7 @@ def vector_size(num_layers: int, hidden_units: int) -> int:
 
 
 class Network:
-    """Named views of a flat vector. Computes in that vector's precision."""
+    """Named views of a flat vector, or of several that are stacked. Computes in that vector's precision."""
 
     def __init__(self, vector: np.ndarray, num_layers: int, hidden_units: int):
         self.vector = vector
@@ -44,7 +44,7 @@ class Network:
         start = 0
         for layer, name, shape in layout(*self.dimensions):
             end = start + math.prod(shape)
-            self.layers[layer - 1][name] = vector[start:end].reshape(shape)
+            self.layers[layer - 1][name] = vector[..., start:end].reshape(*vector.shape[:-1], *shape)
             start = end
         *self.hidden, self.output = self.layers
 
@@ -72,6 +72,17 @@ class Network:
             layer["bn_weight"][:] = layer["bn_var"][:] = 1
         self.output["bias"][:] = mean_label
 
+    def calibrate(self, inputs: np.ndarray) -> None:
+        """Store, layer by layer, the normalisation statistics that these films have with nothing dropped out."""
+        for layer in self.hidden:
+            result = inputs @ layer["weight"].T
+            mean = result.mean(axis=0)
+            result -= mean
+            layer["bn_mean"][:], layer["bn_var"][:] = mean + layer["bias"], np.square(result).mean(axis=0)
+            result *= _gain(layer)
+            result += layer["bn_bias"]
+            inputs = np.maximum(result, 0, out=result)
+
     def predict(self, inputs: np.ndarray) -> np.ndarray:
         """Outputs under the stored normalisation statistics, with nothing dropped out."""
         outputs = np.empty(len(inputs))
@@ -96,63 +107,6 @@ class Network:
                 delta = (delta @ layers[depth]["weight"]) * (activations[depth] > 0) * _gain(layers[depth - 1])
         return float(errors @ errors)
 
-    def batch_gradient(
-        self,
-        inputs: np.ndarray,
-        labels: np.ndarray,
-        gradient: Network,
-        dropout_rate: float,
-        rng: np.random.Generator,
-        momentum: float = NORM_MOMENTUM,
-    ) -> float:
-        """Put a training batch's mean squared error gradient in ``gradient``; return the summed error.
-
-        The batch is normalised by its own statistics, which are blended into the stored ones.
-        That cancels the hidden biases, so they get no gradient.
-        """
-        rows, real = len(inputs), self.vector.dtype.type
-        average = np.full(rows, 1 / rows, real)
-        signal, trace = inputs, []
-        for layer in self.hidden:
-            normal = signal @ layer["weight"].T
-            mean = average @ normal
-            normal -= mean
-            variance = average @ np.square(normal)
-            layer["bn_mean"] += momentum * (mean + layer["bias"] - layer["bn_mean"])
-            layer["bn_var"] += momentum * (variance * (rows / max(rows - 1, 1)) - layer["bn_var"])
-            scale = 1 / np.sqrt(variance + NORM_EPSILON)
-            normal *= scale
-            result = normal * layer["bn_weight"]
-            result += layer["bn_bias"]
-            passes = result > 0
-            if dropout_rate:
-                passes &= rng.random(result.shape, np.float32) >= dropout_rate
-            gate = passes * real(1 / (1 - dropout_rate))
-            result *= gate
-            trace.append((signal, normal, scale, gate))
-            signal = result
-
-        errors = self._read_out(signal) - labels
-        pull = errors * (2 / rows)
-        gradient.output["weight"][0] = pull @ signal
-        gradient.output["bias"][0] = pull.sum()
-        delta = pull[:, None] * self.output["weight"]
-        for depth in reversed(range(len(self.hidden))):
-            layer, slopes = self.hidden[depth], gradient.hidden[depth]
-            signal, normal, scale, gate = trace[depth]
-            delta *= gate
-            shift, stretch = average @ delta, average @ (delta * normal)
-            np.multiply(shift, rows, out=slopes["bn_bias"])
-            np.multiply(stretch, rows, out=slopes["bn_weight"])
-            normal *= stretch
-            delta -= normal
-            delta -= shift
-            delta *= layer["bn_weight"] * scale
-            np.matmul(delta.T, signal, out=slopes["weight"])
-            if depth:
-                delta = delta @ layer["weight"]
-        return float(errors @ errors)
-
     def _activations(self, inputs: np.ndarray) -> list[np.ndarray]:
         activations = [inputs.astype(self.vector.dtype, copy=False)]
         for layer in self.hidden:

@@ -39,23 +39,36 @@ def with_split(
     """
     if sum(shares.values()) >= 1:
         raise ValueError(f"the shares must leave some films for {rest!r}")
+    ends = accumulate((f"floor(total * {share}D)" for share in shares.values()), "{} + {}".format)
+    dealt = _dealt(films, seed, keys, list(ends))
+    return dealt.selectExpr(*films.columns, f"array{(*shares, rest)}[_set] AS split_name")
+
+
+def with_folds(films: DataFrame, folds: int, seed: int = SEED) -> DataFrame:
+    """Add ``fold``, from 1, in the way of ``with_split``. The sizes of the folds differ by at most one."""
+    if folds < 2:
+        raise ValueError("there must be at least two folds")
+    ends = [f"total * {fold} DIV {folds}" for fold in range(1, folds)]
+    return _dealt(films, seed, (), ends).selectExpr(*films.columns, "_set + 1 AS fold")
+
+
+def _dealt(films: DataFrame, seed: int, keys: Sequence[str], ends: Sequence[str]) -> DataFrame:
+    """Number each film's ``_set`` from 0. ``ends`` say after how many of a group's ``total`` films a set ends."""
     drawn = films.withColumn("_draw", F.expr(f"struct(xxhash64({seed}L, movie_cd) AS hash, movie_cd)"))
-    borders = _borders(drawn.select(*keys, "_draw"), keys, shares)
-    choice = " ".join(f"WHEN _draw < _after_{name} THEN '{name}'" for name in shares)
-    split_name = f"CASE {choice} ELSE '{rest}' END AS split_name"
-    return join_summary(drawn, borders, keys).selectExpr(*films.columns, split_name)
+    borders = _borders(drawn.select(*keys, "_draw"), keys, {f"set{number}": end for number, end in enumerate(ends)})
+    choice = " ".join(f"WHEN _draw < _after_set{number} THEN {number}" for number in range(len(ends)))
+    return join_summary(drawn, borders, keys).withColumn("_set", F.expr(f"CASE {choice} ELSE {len(ends)} END"))
 
 
-def _borders(draws: DataFrame, keys: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
+def _borders(draws: DataFrame, keys: Sequence[str], ends: Mapping[str, str]) -> DataFrame:
     """Per group and named set, the first draw that is no longer in it."""
     draws = draws.withColumn("bucket", F.expr(f"shiftright(_draw.hash, {64 - _BUCKET_BITS})"))
     in_order = Window.partitionBy(*keys).orderBy("bucket")
     everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ends = accumulate((f"floor(total * {share}D)" for share in shares.values()), "{} + {}".format)
     # For each set: the range that holds the film after its last one, and that film's place within it.
     located = [
         F.expr(f"min(struct(bucket, {end} - through + count + 1 AS place)) FILTER (WHERE through > {end}) AS {name}")
-        for name, end in zip(shares, ends)
+        for name, end in ends.items()
     ]
     locations = (
         draws.groupBy(*keys, "bucket")
@@ -64,15 +77,15 @@ def _borders(draws: DataFrame, keys: Sequence[str], shares: Mapping[str, float])
         .groupBy(*keys)
         .agg(*located)
     )
-    sets = ", ".join(f"'{name}', {name}" for name in shares)
+    sets = ", ".join(f"'{name}', {name}" for name in ends)
     return (
         join_summary(draws, locations, keys)
-        .selectExpr(*draws.columns, f"stack({len(shares)}, {sets}) AS (set_name, border)")
+        .selectExpr(*draws.columns, f"stack({len(ends)}, {sets}) AS (set_name, border)")
         .where("bucket = border.bucket")
         .withColumn("place", F.row_number().over(Window.partitionBy(*keys, "set_name").orderBy("_draw")))
         .where("place = border.place")
         .groupBy(*keys)
-        .agg(*[F.expr(f"min(_draw) FILTER (WHERE set_name = '{name}') AS _after_{name}") for name in shares])
+        .agg(*[F.expr(f"min(_draw) FILTER (WHERE set_name = '{name}') AS _after_{name}") for name in ends])
     )
 
 

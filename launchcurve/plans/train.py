@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from launchcurve.errors import JobError, NoUsableModelError
 from launchcurve.functions.metrics import accuracy
 from launchcurve.learning import cohorts, fine_tuning, trainer
-from launchcurve.learning.options import KNOWN_BEST, Hyperparameters, TrainingOptions
+from launchcurve.learning.options import KNOWN_BEST, SIDE_BY_SIDE, Hyperparameters, TrainingOptions
 from launchcurve.learning.scoring import Scorer
 from launchcurve.learning.training_set import TrainingSet
 from launchcurve.operators import bundles, evaluation, features
@@ -26,6 +26,7 @@ from launchcurve.sources.scratch import materialize
 log = logging.getLogger(__name__)
 
 MODELS = "models"
+PROGRESS = "fit_progress"
 TEST_SCORES = ("test_mae", "test_mape", "test_r2")
 
 # With many models, the log shows only this many; the written tables have the scores of all.
@@ -50,7 +51,7 @@ def market_models(
     chart: str,
     output: str,
     parameters: Hyperparameters = Hyperparameters(),
-    options: TrainingOptions = TrainingOptions(),
+    options: TrainingOptions = SIDE_BY_SIDE,
 ) -> DataFrame:
     """Train, test and save one model for each market with enough films; its ``model_id`` is the market's.
 
@@ -72,7 +73,7 @@ def yearly_backtest(
     films: str,
     output: str,
     parameters: Hyperparameters = Hyperparameters(),
-    options: TrainingOptions = TrainingOptions(),
+    options: TrainingOptions = SIDE_BY_SIDE,
 ) -> DataFrame:
     """Forecast each year's films with a network that has seen only earlier years."""
     usable = read_usable_films(spark, films, "open_year")
@@ -83,6 +84,32 @@ def yearly_backtest(
     return tables.write_table(forecasts, output, "yearly_backtest")
 
 
+def cross_validate(
+    spark: SparkSession,
+    films: str,
+    output: str,
+    folds: int = 5,
+    parameters: Hyperparameters = Hyperparameters(),
+    options: TrainingOptions = SIDE_BY_SIDE,
+) -> DataFrame:
+    """Forecast every film with a network that never saw it, to show how far test metrics depend on the split.
+
+    Each fold's network learns, scaler included, from the other folds alone. Beside the forecasts with their
+    fold's metrics, the job writes each metric's mean and range over the folds. Too few films give no rows.
+    """
+    data = TrainingSet.of_split_films(cohorts.by_fold(read_usable_films(spark, films), folds, options.seed), options)
+    scorer = Scorer(trainer.as_models(data, fit_and_log(data, parameters, output)))
+    tested = scorer.score(data.films.where("split_name = 'test'"))
+    scored = materialize(tested.select("model_id", "movie_cd", "fold", TARGET, "pred_log", "forecast"))
+    per_fold = scored.where("forecast IS NOT NULL").groupBy("model_id").agg(*accuracy(TARGET, "forecast"))
+    spread = per_fold.unpivot("model_id", None, "metric", "value").groupBy("metric")
+    summary = spread.agg(*[F.expr(f"{measure}(value) AS {measure}_value") for measure in ("mean", "min", "max")])
+    for metric in tables.write_table(summary, output, "fold_summary").collect():
+        log.info("Over %s folds: %s", folds, metric.asDict())
+    forecasts = data.join_per_model(scored, per_fold.toDF("model_id", "fold_mae", "fold_mape", "fold_r2"))
+    return tables.write_table(forecasts.drop("model_id"), output, "cross_validation")
+
+
 def fine_tune(
     spark: SparkSession,
     films: str,
@@ -118,8 +145,9 @@ def fit_and_log(data: TrainingSet, parameters: Hyperparameters, output: str | No
     """Fit each model of the training set, log validation scores, and write those of all models to ``output``.
 
     Fits that diverged have no best epoch. They are reported, and the job fails only if no fit is sound.
+    Progress is saved in ``output`` too, so a restart goes on where the fits were.
     """
-    fits = trainer.fit_models(data, parameters)
+    fits = trainer.fit_models(data, parameters, output and files.join(output, PROGRESS))
     summary = fits.selectExpr("model_id", "size(history) AS epochs", "best_epoch", *VALIDATION_SCORES)
     if output:
         summary = tables.write_table(summary, output, "validation_scores")
@@ -150,7 +178,7 @@ def publish_models(data: TrainingSet, parameters: Hyperparameters, output: str)
     """
     fits = fit_and_log(data, parameters, output)
     models, tested = tested_models(data, fits)
-    tables.write_table(trainer.learning_curves(fits).drop("trial"), output, "learning_curve")
+    tables.write_table(trainer.learning_curves(fits), output, "learning_curve")
     tables.write_table(evaluation.predicted_vs_actual(tested, "model_id", TARGET), output, "predicted_vs_actual")
     save_models(stamped(models), files.join(output, MODELS))
 

@@ -29,7 +29,7 @@ def fit_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and validation loss for each epoch of the default network."""
     _, fits = _default_fit(spark, data_dir)
-    return trainer.learning_curves(fits).drop("model_id", "trial")
+    return trainer.learning_curves(fits).drop("model_id")
 
 
 def linear_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +81,17 @@ def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return train.yearly_backtest(spark, FIRST_WEEKS.location(data_dir), new_folder(spark, "backtest"))
 
 
+def cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every film forecast by a network that learnt from the four other folds, with its fold's accuracy."""
+    return train.cross_validate(spark, FIRST_WEEKS.location(data_dir), new_folder(spark, "cross-validation"))
+
+
+def publish_search_winners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refit, test and save the winning parameters of every logged search."""
+    inputs = (TRIAL_LOG.location(data_dir), FIRST_WEEKS.location(data_dir))
+    return release.publish_search_winners(spark, *inputs, new_folder(spark, "winners")).drop("model_id")
+
+
 def market_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save one network per market, straight from the raw chart."""
     return train.market_models(spark, DAILY_CHART.location(data_dir), new_folder(spark, "market-models"))

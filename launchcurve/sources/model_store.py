@@ -28,6 +28,10 @@ def no_models(spark: SparkSession) -> Models:
     return Models(*[spark.createDataFrame([], half).limit(0) for half in halves])
 
 
+def has_models(spark: SparkSession, location: str) -> bool:
+    return bool(CommitLog(spark, location).newest() or files.glob(spark, location, "model_*.parquet"))
+
+
 def save_models(models: Models, location: str) -> None:
     """Make these the models at ``location``. Readers get the earlier ones until both halves are whole."""
     with CommitLog(models.configs.sparkSession, location).commit("models") as folder:

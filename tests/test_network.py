@@ -6,11 +6,12 @@ import numpy as np
 import pytest
 
 from launchcurve.learning import adam, fitting
-from launchcurve.learning.fitting import Fit, Trial
+from launchcurve.learning.fitting import Films, Fit, Report, Trial
 from launchcurve.learning.network import Network, vector_size
 from launchcurve.learning.options import TrainingOptions
+from launchcurve.learning.stack import Stack
 
-TRIAL = Trial(1, 1, 0.01, 1, 2, 0.0, 4, mean_label=0.0, val_variance=1.0, film_count=10)
+TRIAL = Trial(0.01, 1, 2, 0.0, 4, mean_label=0.0, replicas=1)
 
 
 def random_network(num_layers: int = 2, hidden_units: int = 4) -> Network:
@@ -35,14 +36,13 @@ def slope(network: Network, loss, direction: np.ndarray, step: float = 1e-7) ->
 def test_training_gradient(dropout_rate):
     network, (inputs, labels) = random_network(), batch()
 
-    def loss(moved: Network, gradient: Network | None = None) -> float:
-        rng = np.random.default_rng(2)
-        return moved.batch_gradient(inputs, labels, gradient or moved.zeros_like(), dropout_rate, rng) / len(labels)
+    def loss_and_gradient(moved: Network) -> tuple[float, np.ndarray]:
+        stack = Stack(np.stack([-moved.vector, moved.vector]), *moved.dimensions, [0.5 * dropout_rate, dropout_rate])
+        errors = stack.differentiate(inputs, labels, np.random.default_rng(2), 1 / len(labels))
+        return errors[1] / len(labels), stack.gradients.vector[1]
 
-    gradient = network.zeros_like()
-    loss(network, gradient)
-    expected = [slope(network, loss, unit) for unit in np.eye(len(network.vector))]
-    np.testing.assert_allclose(gradient.vector, expected, atol=1e-6)
+    expected = [slope(network, lambda moved: loss_and_gradient(moved)[0], unit) for unit in np.eye(len(network.vector))]
+    np.testing.assert_allclose(loss_and_gradient(network)[1], expected, atol=1e-6)
 
 
 def test_frozen_gradient_moves_only_weights_and_biases():
@@ -64,7 +64,7 @@ def test_stored_statistics_follow_the_batches():
     first = network.hidden[0]
     before, linear = first["bn_mean"].copy(), inputs @ first["weight"].T + first["bias"]
     spread = 0.9 * first["bn_var"] + 0.1 * linear.var(axis=0, ddof=1)
-    network.batch_gradient(inputs, labels, network.zeros_like(), 0.0, np.random.default_rng(2))
+    Stack(network.vector[None], *network.dimensions, [0.0]).differentiate(inputs, labels, np.random.default_rng(2), 1)
     np.testing.assert_allclose(first["bn_mean"], 0.9 * before + 0.1 * linear.mean(axis=0))
     np.testing.assert_allclose(first["bn_var"], spread)
 
@@ -80,23 +80,52 @@ def test_adam_equals_the_textbook_update():
     np.testing.assert_allclose(state[0], weights, atol=1e-14)
 
 
+def test_a_calibrated_network_gives_its_films_the_outputs_of_one_training_batch():
+    network, (inputs, labels) = random_network(), batch()
+    stack = Stack(network.vector[None].copy(), *network.dimensions, [0.0])
+    (in_training,) = stack.differentiate(inputs, labels, np.random.default_rng(2), 1)
+    network.calibrate(inputs)
+    assert np.sum((network.predict(inputs) - labels) ** 2) == pytest.approx(in_training)
+
+
+def report(value: float, films: int = 1) -> Report:
+    return Report(np.full((3, vector_size(1, 2)), value, np.float32), films, batch()[0], films, 1.0, 0.0)
+
+
 def test_a_fit_stops_on_ties_and_keeps_its_best_weights():
-    fit = Fit(TRIAL, TrainingOptions(patience=2))
+    fit, options = Fit.begun(TRIAL, seed=1), TrainingOptions(patience=2)
     for epoch, loss in enumerate((5.0, 4.0, 4.0, np.nan), 1):
-        assert fit.epochs_left
-        fit.record(np.full(3, epoch), 1.0, np.array([1, loss, 0, 0, 0, 0]))
-    assert not fit.epochs_left and fit.best_epoch == 2 and set(fit.best_weights) == {2}
+        assert not fit.is_done(options)
+        fit.adopt(report(epoch), options.block_momentum)
+        fit.judge(np.array([1, loss, 0, 0, 0, 0]))
+    assert fit.is_done(options) and fit.best_epoch() == 2 and set(fit.best) == {2}
 
 
-@pytest.mark.parametrize("count, sizes", [(1, [1]), (3, [3]), (8, [4, 4]), (9, [4, 5]), (14, [4, 4, 4, 2])])
+@pytest.mark.parametrize("replicas, start", [(1, 5.0), (2, 7.0)])
+def test_replicas_are_averaged_by_their_films_and_start_beyond_the_average(replicas, start):
+    fit = Fit.begun(TRIAL._replace(replicas=replicas), seed=1)
+    fit.adopt(report(1), block_momentum=0.5)
+    fit.adopt(fitting.combined([report(2), report(6, films=3), report(99, films=0)]), block_momentum=0.5)
+    assert (fit.latest[0], list(fit.state[:, 0]), fit.steps) == (5, [start, 5, 5], 3)
+
+
+@pytest.mark.parametrize("count, sizes", [(0, []), (1, [1]), (3, [3]), (8, [4, 4]), (9, [4, 5]), (14, [4, 4, 4, 2])])
 def test_every_film_is_in_exactly_one_batch(monkeypatch, count, sizes):
-    monkeypatch.setattr(fitting, "WINDOW_FILMS", 5)
-    films, seen = np.zeros(count, fitting.FILM), []
-    films["actual"] = np.expm1(np.arange(count))
-    monkeypatch.setattr(Network, "batch_gradient", lambda _, inputs, labels, *rest: seen.append(labels) or 0.0)
-    stretch = fitting.Stretch(fitting.Replica(TRIAL, 0, seed=1))
-    for window in fitting.windows(fitting.Block(0, 0, at, films[at : at + 3].tobytes()) for at in range(0, count, 3)):
-        stretch.learn(window)
-    assert stretch.finish().films == count
+    films, seen = Films(np.zeros((count, 16), np.float32), np.expm1(np.arange(count))), []
+    monkeypatch.setattr(Stack, "differentiate", lambda _, inputs, labels, *rest: seen.append(labels) or 0.0)
+    assert fitting.learn([Fit.begun(TRIAL, seed=1)], films, replica=0, seed=1)[0].films == count
     assert [len(batch) for batch in seen] == sizes
-    assert sorted(np.concatenate(seen)) == pytest.approx(list(range(count)))
+    assert sorted(label for batch in seen for label in batch) == pytest.approx(list(range(count)))
+
+
+@pytest.mark.parametrize("hidden_units, batch_size", [(7, 5), (64, 16), (128, 128)])
+def test_a_trial_learns_the_same_bits_alone_and_in_a_stack(hidden_units, batch_size):
+    inputs, labels = batch(300)
+    films = Films(inputs.astype(np.float32), np.exp(labels))
+    trials = [Trial(rate, 3, hidden_units, drop, batch_size, 0.0, 1) for rate in (0.01, 1e30) for drop in (0, 0.3)]
+
+    def states(some: list[Trial]) -> list[np.ndarray]:
+        with np.errstate(all="ignore"):
+            return [own.state for own in fitting.learn([Fit.begun(trial, 1) for trial in some], films, 0, seed=1)]
+
+    np.testing.assert_array_equal(states(trials), [states([trial])[0] for trial in trials])
