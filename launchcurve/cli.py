@@ -13,7 +13,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import SparkSession
 
 from launchcurve.errors import JobError
-from launchcurve.plans import collect, daily, features, forecast, imports, release, report, train, tune
+from launchcurve.plans import collect, daily, features, forecast, handover, imports, release, report, train, tune
 from launchcurve.queries import catalogue
 from launchcurve.session import build_session
 from launchcurve.sources.tables import FORMATS
@@ -24,6 +24,7 @@ log = logging.getLogger(__name__)
 JOBS = (
     collect.collect,
     collect.compact_chart,
+    collect.correct_chart,
     collect.export_chart_csv,
     imports.import_feed_csv,
     imports.import_film_archive,
@@ -38,9 +39,14 @@ JOBS = (
     train.final_fit,
     train.market_models,
     train.yearly_backtest,
+    train.cross_validate,
     train.fine_tune,
     release.promote_model,
+    release.publish_search_winners,
+    handover.export_models,
+    handover.import_models,
     forecast.forecast,
+    forecast.settle_forecasts,
     report.trial_report,
     daily.refresh_and_forecast,
     daily.retrain,
@@ -59,10 +65,10 @@ JOBS = (
 
 HELP = {
     "archive": "chart table that a new store starts from; read in place and never changed",
-    "averagings_per_epoch": "how often in an epoch the replicas' weights are averaged",
     "batch_size": "films per training batch",
-    "block_films": "about the most films that are stored together; has no effect on results",
+    "block_momentum": "share of the last change of the replicas' average that the next epoch starts ahead",
     "chart": "raw chart: a table or a chart store",
+    "checkpoint_films": "films that a replica learns from before progress is saved; has no effect on results",
     "data_dir": "folder of NAME.parquet tables",
     "dropout_rate": "share of hidden units dropped in training",
     "epoch_losses": "landing folder of losses per trial and epoch",
@@ -70,6 +76,8 @@ HELP = {
     "files_per_batch": "most files to take in one batch",
     "films": "feature table or first-week table",
     "first_weeks": "first-week table",
+    "folders": "location of model_id=N folders, each with the two JSON files of a model",
+    "folds": "number of folds",
     "hidden_units": "units per hidden layer",
     "holdout_scores": "landing folder of network outputs on held-out films",
     "learning_rate": "step size of the optimiser",
@@ -85,6 +93,7 @@ HELP = {
     "patience": "epochs without a lower validation loss that end a fit",
     "poll_seconds": "keep running, and look for new files this often",
     "quota": "most dates to try per market",
+    "replica_films": "about the most training films of one replica; more films get more replicas",
     "replicas": "copies of a network that are trained side by side",
     "requests": "forecast requests",
     "responses": "landed responses of the feeds",

@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from launchcurve.learning.scoring import Scorer
-from launchcurve.operators import bundles
+from launchcurve.operators import bundles, features, films, settlement
+from launchcurve.operators.chart import clean_rows
 from launchcurve.operators.requests import each_once
+from launchcurve.schemas import TARGET
 from launchcurve.sources import tables
+from launchcurve.sources.chart_store import read_chart
 from launchcurve.sources.model_store import load_models
+from launchcurve.sources.scratch import materialize
+
+log = logging.getLogger(__name__)
 
 
 def forecast(spark: SparkSession, requests: str, models: str, output: str, table_format: str = "parquet") -> DataFrame:
@@ -19,3 +27,18 @@ def forecast(spark: SparkSession, requests: str, models: str, output: str, table
     asked = each_once(tables.FORECAST_REQUESTS.read(spark, requests))
     scorer = Scorer(bundles.usable(load_models(spark, models)))
     return tables.write_table(scorer.answer(asked), output, "forecasts", table_format)
+
+
+def settle_forecasts(spark: SparkSession, chart: str, models: str, output: str) -> DataFrame:
+    """Follow each charted film's run against the newest model's first-week forecast: did the band hold, and until when?
+
+    Beside the outcomes, the job writes the accuracy reached on finished runs next to the model's saved test metrics.
+    """
+    clean, model = clean_rows(read_chart(spark, chart)), bundles.newest_usable(load_models(spark, models))
+    scorable = features.scorable_films(features.with_features(films.labelled_openings(films.openings(clean))))
+    scored = Scorer(model).score_with_every_model(scorable.select("movie_cd", "features", "week1_total", TARGET))
+    kept = ("movie_cd", "model_id", "forecast", "lower_bound", "upper_bound", f"{TARGET} AS audience_so_far")
+    settled = materialize(settlement.settle(materialize(scored.selectExpr(*kept)), clean))
+    reached = tables.write_table(settlement.reached_accuracy(settled, model.configs), output, "settled_accuracy")
+    log.info("On finished runs: %s", reached.first().asDict())
+    return tables.write_table(settled.drop("still_charting"), output, "forecast_outcomes")

@@ -4,18 +4,21 @@ from __future__ import annotations
 
 import datetime
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from launchcurve.learning import reliance
 from launchcurve.learning.scoring import Scorer
+from launchcurve.ml import serving_pipeline
 from launchcurve.operators import bundles, evaluation, features, requests
-from launchcurve.plans import daily
-from launchcurve.plans.forecast import forecast
+from launchcurve.plans import daily, handover
+from launchcurve.plans.forecast import forecast, settle_forecasts
 from launchcurve.queries.inputs import RUN_DATE, archived_films, new_collection
 from launchcurve.schemas import TARGET
+from launchcurve.sources import files
 from launchcurve.sources.model_store import load_models
 from launchcurve.sources.scratch import materialize, new_folder
-from launchcurve.sources.tables import FIRST_WEEKS, FORECAST_REQUESTS, HOLDOUT_SCORES
+from launchcurve.sources.tables import DAILY_CHART, FIRST_WEEKS, FORECAST_REQUESTS, HOLDOUT_SCORES
 
 
 def forecast_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +32,32 @@ def refresh_and_forecast(spark: SparkSession, data_dir: str, run_date: datetime.
     return daily.refresh_and_forecast(spark, models=data_dir, output=new_folder(spark, "forecasts"), **collection)
 
 
+def forecast_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether, and when, each charted film's run broke or held the band of its first-week forecast."""
+    return settle_forecasts(spark, DAILY_CHART.location(data_dir), data_dir, new_folder(spark, "settlement"))
+
+
+def served_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive forecast by the newest usable model, after saving and loading that as a ``PipelineModel``."""
+    location = new_folder(spark, "pipeline-model")
+    serving_pipeline(load_models(spark, data_dir)).save(location)
+    served = PipelineModel.load(location).transform(FIRST_WEEKS.load(spark, data_dir))
+    return served.select("model_id", "movie_cd", "pred_log", "forecast", "lower_bound", "upper_bound")
+
+
+def model_handover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the usable models as folders of JSON, import those into a new store, and return all that it holds."""
+    output, store = new_folder(spark, "handover"), new_folder(spark, "models")
+    handover.export_models(spark, data_dir, output)
+    names = handover.import_models(spark, files.join(output, handover.FOLDERS), store)
+    configs, weights = load_models(spark, store)
+    metrics = [f"test_performance.{name} AS test_{name}" for name in ("mae", "mape", "r2")]
+    described = names.join(weights, ["model_id", "layer", "tensor"]).join(configs, "model_id")
+    return described.selectExpr(
+        *names.columns, "shape", "vals", "feature_mean", "feature_std", "best_hyperparameters.*", *metrics
+    )
+
+
 def forecast_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per requested model, the requests that it rejects and the answers that are implausible."""
     scorer = Scorer(bundles.usable(load_models(spark, data_dir)))
