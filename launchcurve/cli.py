@@ -66,7 +66,7 @@ JOBS = (
 HELP = {
     "archive": "chart table that a new store starts from; read in place and never changed",
     "batch_size": "films per training batch",
-    "block_momentum": "share of the last change of the replicas' average that the next epoch starts ahead",
+    "block_momentum": "share of the last change of the replicas' average by which they start ahead",
     "chart": "raw chart: a table or a chart store",
     "checkpoint_films": "films that a replica learns from before progress is saved; has no effect on results",
     "data_dir": "folder of NAME.parquet tables",

@@ -11,7 +11,8 @@ from launchcurve.learning.network import Network, vector_size
 from launchcurve.learning.options import TrainingOptions
 from launchcurve.learning.stack import Stack
 
-TRIAL = Trial(0.01, 1, 2, 0.0, 4, mean_label=0.0, replicas=1)
+TRIAL = Trial(0.01, 1, 2, 0.0, 4, mean_label=0.0, replicas=1, turn_epochs=1)
+OPTIONS = TrainingOptions(patience=2)
 
 
 def random_network(num_layers: int = 2, hidden_units: int = 4) -> Network:
@@ -93,12 +94,12 @@ def report(value: float, films: int = 1) -> Report:
 
 
 def test_a_fit_stops_on_ties_and_keeps_its_best_weights():
-    fit, options = Fit.begun(TRIAL, seed=1), TrainingOptions(patience=2)
+    fit = Fit.begun(TRIAL, seed=1)
     for epoch, loss in enumerate((5.0, 4.0, 4.0, np.nan), 1):
-        assert not fit.is_done(options)
-        fit.adopt(report(epoch), options.block_momentum)
-        fit.judge(np.array([1, loss, 0, 0, 0, 0]))
-    assert fit.is_done(options) and fit.best_epoch() == 2 and set(fit.best) == {2}
+        assert not fit.is_done(OPTIONS)
+        fit.adopt(report(epoch), OPTIONS.block_momentum)
+        fit.judge(np.array([[1, loss, 0, 0, 0, 0]]), OPTIONS)
+    assert fit.is_done(OPTIONS) and fit.best_epoch() == 2 and set(fit.best) == {2}
 
 
 @pytest.mark.parametrize("replicas, start", [(1, 5.0), (2, 7.0)])
@@ -106,14 +107,14 @@ def test_replicas_are_averaged_by_their_films_and_start_beyond_the_average(repli
     fit = Fit.begun(TRIAL._replace(replicas=replicas), seed=1)
     fit.adopt(report(1), block_momentum=0.5)
     fit.adopt(fitting.combined([report(2), report(6, films=3), report(99, films=0)]), block_momentum=0.5)
-    assert (fit.latest[0], list(fit.state[:, 0]), fit.steps) == (5, [start, 5, 5], 3)
+    assert (fit.latest[0, 0], list(fit.state[:, 0]), fit.steps) == (5, [start, 5, 5], 3)
 
 
 @pytest.mark.parametrize("count, sizes", [(0, []), (1, [1]), (3, [3]), (8, [4, 4]), (9, [4, 5]), (14, [4, 4, 4, 2])])
 def test_every_film_is_in_exactly_one_batch(monkeypatch, count, sizes):
     films, seen = Films(np.zeros((count, 16), np.float32), np.expm1(np.arange(count))), []
     monkeypatch.setattr(Stack, "differentiate", lambda _, inputs, labels, *rest: seen.append(labels) or 0.0)
-    assert fitting.learn([Fit.begun(TRIAL, seed=1)], films, replica=0, seed=1)[0].films == count
+    assert fitting.learn([Fit.begun(TRIAL, seed=1)], films, 0, OPTIONS)[0].films == count
     assert [len(batch) for batch in seen] == sizes
     assert sorted(label for batch in seen for label in batch) == pytest.approx(list(range(count)))
 
@@ -122,10 +123,10 @@ def test_every_film_is_in_exactly_one_batch(monkeypatch, count, sizes):
 def test_a_trial_learns_the_same_bits_alone_and_in_a_stack(hidden_units, batch_size):
     inputs, labels = batch(300)
     films = Films(inputs.astype(np.float32), np.exp(labels))
-    trials = [Trial(rate, 3, hidden_units, drop, batch_size, 0.0, 1) for rate in (0.01, 1e30) for drop in (0, 0.3)]
+    trials = [Trial(rate, 3, hidden_units, drop, batch_size, 0.0, 2, 3) for rate in (0.01, 1e30) for drop in (0, 0.3)]
 
     def states(some: list[Trial]) -> list[np.ndarray]:
         with np.errstate(all="ignore"):
-            return [own.state for own in fitting.learn([Fit.begun(trial, 1) for trial in some], films, 0, seed=1)]
+            return [own.state for own in fitting.learn([Fit.begun(trial, 1) for trial in some], films, 0, OPTIONS)]
 
     np.testing.assert_array_equal(states(trials), [states([trial])[0] for trial in trials])
