@@ -77,8 +77,15 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
 
 def move_all(spark: SparkSession, folder: str, pattern: str, destination: str) -> None:
     """Move the files that match a pattern to the same places under another folder; fail if any stays behind."""
-    for source in glob(spark, folder, pattern):
-        move(spark, source, join(destination, *source.split("/")[-1 - pattern.count("/") :]))
+    system, target = resolve(spark, destination)
+    found = system.globStatus(resolve(spark, join(glob_escape(folder), pattern))[1]) or ()
+    if found and not system.exists(target):
+        move(spark, folder, destination)
+    else:
+        for source in (status.getPath() for status in found):
+            moved = target.suffix("/" + "/".join(source.toString().split("/")[-1 - pattern.count("/") :]))
+            system.mkdirs(moved.getParent())
+            system.rename(source, moved)
     if left := glob(spark, folder, pattern):
         raise JobError(f"{left[0]} could not be moved to {destination}")
 

@@ -15,15 +15,17 @@ from launchcurve.sources import files
 from launchcurve.sources.commits import Commit, CommitLog
 from launchcurve.sources.scratch import changed_settings
 
-APPEND, COMPACTION, REPLACEMENT = "append", "compaction", "replacement"
+_REWRITES = COMPACTION, REPLACEMENT = "compaction", "replacement"
 
 # Streams compact a table after this many commits. A month is compact unless it has several files below this size.
 COMPACT_AFTER = 16
 SMALL_FILE_BYTES = 16 << 20
 
-_ROWS, _NOTES, _IN_PLACE = "rows", "notes.json", "_IN_PLACE"
+_ROWS, _RECORD, _NOTES, _IN_PLACE = "rows", "record", "notes.json", "_IN_PLACE"
 # The calendar keeps the folders few, so listing them needs no job of its own.
 _LISTED_DIRECTLY = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1000"}
+# However few the rows, every month costs a file, so small changes are spread over tasks too.
+_WRITTEN_IN_PARALLEL = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 
 class MonthlyTable:
@@ -42,8 +44,8 @@ class MonthlyTable:
 
     @property
     def version(self) -> int:
-        """The number of the newest commit; -1 if there is no table yet."""
-        return len(self.commits) - 1
+        """The number of commits so far."""
+        return len(self.commits)
 
     def months_of(self, rows: DataFrame) -> list[str]:
         """The months that some rows lie in. The calendar bounds their number."""
@@ -55,43 +57,48 @@ class MonthlyTable:
 
     def added_since(self, version: int) -> DataFrame:
         """The rows of later commits. Only the months that those touched are read."""
-        later = [commit for commit in self.commits[version + 1 :] if commit.kind != COMPACTION]
+        later = [commit for commit in self.commits[version:] if commit.kind != COMPACTION]
         months = {month for commit in later for month in self._about(commit)["months"]}
         return self._stored(months).where(F.col("added_by") > version).select(*self.schema.names)
 
+    def note(self, notes: Mapping) -> None:
+        """Commit changes to the owner's notes, and no rows."""
+        self._commit("note", None, notes=lambda _: notes)
+
     def append(
-        self, rows: DataFrame | None, measures: Collection[str] = (), notes: Callable[[Row], dict] = lambda _: {}
+        self, rows: DataFrame, measures: Collection[str] = (), notes: Callable[[Row], dict] = lambda _: {}
     ) -> None:
-        """Add any rows in one commit, with the changes to the owner's ``notes`` that follow from their ``measures``."""
-        self._commit(APPEND, rows and self._as_added(rows), measures, notes)
+        """Add rows in one commit, with the changes to the owner's ``notes`` that follow from their ``measures``."""
+        self._commit("append", self._as_added(rows), measures, notes)
 
     def replace(
         self,
         months: Collection[str],
         removed: DataFrame,
         added: DataFrame,
-        notes: Mapping | None = None,
-        records: Mapping[str, DataFrame] | None = None,
+        notes: Mapping,
+        record: DataFrame | None = None,
     ) -> None:
         """Rewrite some months in one commit, without the rows that match ``removed`` and with those of ``added``.
 
-        Each of the months must gain a row. ``records`` are tables that are kept with the commit.
+        Each of the months must gain a row. A ``record`` is a table that is kept with the commit.
         """
         self._put_in_place(rewrites_too=True)
         rows = self._stored(months).join(removed, removed.columns, "left_anti").unionByName(self._as_added(added))
-        self._commit(REPLACEMENT, rows, notes=lambda _: notes or {}, records=records)
+        self._commit(REPLACEMENT, rows, notes=lambda _: notes, record=record)
 
-    def records(self, name: str) -> list[str]:
-        """The locations of the tables that replacements have kept under a name."""
-        folders = [commit.folder for commit in self.commits if commit.kind == REPLACEMENT]
-        return [location for folder in folders for location in files.glob(self.spark, folder, name)]
+    def records(self) -> DataFrame | None:
+        """The records of all replacements so far, if there are any."""
+        kept = [files.join(commit.folder, _RECORD) for commit in self.commits if commit.kind == REPLACEMENT]
+        locations = [location for location in kept if files.exists(self.spark, location)]
+        return self.spark.read.parquet(*locations) if locations else None
 
     def compact(self, after_commits: int = 0) -> None:
         """Merge the files of each month that has several small ones, if there were that many commits since last time.
 
         If an append gets in first, the merging starts again with its rows.
         """
-        last = max((commit.number for commit in self.commits if commit.kind == COMPACTION), default=-1)
+        last = max((commit.number + 1 for commit in self.commits if commit.kind == COMPACTION), default=0)
         while self.version - last >= after_commits:
             self._put_in_place(rewrites_too=True)
             if not (months := self._scattered_months()):
@@ -117,26 +124,27 @@ class MonthlyTable:
         rows: DataFrame | None,
         measures: Collection[str] = (),
         notes: Callable[[Row], dict] = lambda _: {},
-        records: Mapping[str, DataFrame] | None = None,
+        record: DataFrame | None = None,
     ) -> None:
-        with self._log.commit(kind, self.version + 1) as folder:
+        with self._log.commit(kind, self.version) as folder:
             measured, seen = Row(months=[]), Observation()
             if rows is not None:
                 aggregates = [F.collect_set("month").alias("months"), *map(F.expr, measures)]
                 self._write(rows.hint("rebalance", "month").observe(seen, *aggregates), files.join(folder, _ROWS))
                 measured = Row(**seen.get)
-            for name, record in (records or {}).items():
-                record.write.parquet(files.join(folder, name))
+            if record is not None:
+                record.write.parquet(files.join(folder, _RECORD))
             about = {"months": sorted(measured.months), "notes": self.notes | notes(measured)}
             files.write_text(self.spark, files.join(folder, _NOTES), json.dumps(about))
-        self.commits, self.notes = [*self.commits, Commit(self.version + 1, kind, folder)], about["notes"]
-        self._put_in_place(rewrites_too=kind != APPEND)
+        self.commits, self.notes = [*self.commits, Commit(self.version, kind, folder)], about["notes"]
+        self._put_in_place(rewrites_too=kind in _REWRITES)
         if self.commits[-1] not in self._waiting():
             files.remove_own(self.spark, files.join(folder, _ROWS))
 
     def _write(self, rows: DataFrame, location: str, mode: str = "error") -> None:
         ordered = rows.sortWithinPartitions("month", self.schema.names[0])
-        ordered.write.option("partitionOverwriteMode", "dynamic").parquet(location, mode, partitionBy="month")
+        with changed_settings(rows.sparkSession, _WRITTEN_IN_PARALLEL):
+            ordered.write.option("partitionOverwriteMode", "dynamic").parquet(location, mode, partitionBy="month")
 
     def _waiting(self) -> list[Commit]:
         """The commits whose rows are not in the table's own folder yet, oldest first."""
@@ -149,7 +157,7 @@ class MonthlyTable:
     def _put_in_place(self, rewrites_too: bool) -> None:
         for commit in self._waiting():
             staged = files.join(commit.folder, _ROWS)
-            if commit.kind == APPEND:
+            if commit.kind not in _REWRITES:
                 files.move_all(self.spark, staged, "month=*/*.parquet", self._table)
             elif rewrites_too:
                 self._write(self._scan(staged), self._table, "overwrite")
@@ -161,7 +169,7 @@ class MonthlyTable:
     def _stored(self, months: Collection[str] | None) -> DataFrame:
         waiting, rows = self._waiting(), self._scan(self._table)
         for commit in waiting:
-            if commit.kind != APPEND:
+            if commit.kind in _REWRITES:
                 rows = rows.where(~_is_in(self._about(commit)["months"]))
             rows = rows.union(self._scan(files.join(commit.folder, _ROWS)))
         return rows if months is None else rows.where(_is_in(months))

@@ -38,7 +38,7 @@ def stream_chart(
         lists = materialize(collection.lists_to_add(offered, known_dates, chart.appended(months)))
         new, earlier = lists.where("replaces IS NULL"), lists.where("replaces IS NOT NULL")
         if not earlier.isEmpty():
-            chart.replace(earlier.selectExpr("replaces AS response_id"), materialize(rows_of(earlier)))
+            chart.replace_appended(earlier.selectExpr("replaces AS response_id"), materialize(rows_of(earlier)))
         if not new.isEmpty():
             chart.append_numbered(rows_of(new))
             chart.table.compact(COMPACT_AFTER)
