@@ -7,7 +7,7 @@ ablations need only the ledger, so trying another policy never touches the corpu
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -27,12 +27,14 @@ RULES = {
     "long_words": "word_chars > 12 * n_words",
     "symbols": "10 * n_symbols > n_words",
     "repeated_lines": "10 * n_dup_lines > 3 * n_lines",
-    "few_letters": "2 * n_letters < word_chars",
-    "shouting": "2 * n_capitals > n_letters",
+    "few_letters": "2 * n_non_letters > word_chars",
+    "shouting": "2 * n_capitals > word_chars - n_non_letters",
     "bullet_lines": "10 * n_bullet_lines > 9 * n_lines",
     "trailing_ellipses": "10 * n_ellipsis_lines > 3 * n_lines",
 }
 
+_PLACE_BITS = (1 << 31) - 1
+
 
 def mask_of(rules: Iterable[str]) -> int:
     return sum({1 << list(RULES).index(rule) for rule in rules})
@@ -81,24 +83,25 @@ def quality_ledger(docs: DataFrame) -> DataFrame:
     texts = evaluate_once(docs.select(document_key(), "text"), whole=whole_text())
     cut = evaluate_once(
         texts,
-        words=F.array_remove(F.split("whole", r"\s+"), ""),
+        words=F.array_remove(F.split(reduce(_as_space, "\t\n\x0b\x0c\r", F.col("whole")), " "), ""),
+        # Most characters are small letters or spaces. The patterns for other kinds see only what remains.
+        rest=F.regexp_replace("whole", r"[a-z \t-\r]++", ""),
         lines=F.filter(F.split("whole", "\n"), lambda line: line.rlike(r"\S")),
     )
     measures = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.array_join("words", "")),
-        "n_symbols": F.regexp_count("whole", F.lit("[#*$%&|<>]")),
+        "n_symbols": F.regexp_count("rest", F.lit("[#*$%&|<>]")),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": _repeated_words(F.col("phrases")),
+        "n_repeat_words": _repeated_words(F.col("words")),
         "n_lines": F.size("lines"),
-        "n_letters": F.length("whole") - F.regexp_count("whole", F.lit(r"[^a-z\p{L}\p{M}]")),
-        "n_capitals": F.regexp_count("whole", F.lit(r"\p{Lu}")),
+        "n_non_letters": F.regexp_count("rest", F.lit(r"[^\p{L}\p{M}]")),
+        "n_capitals": F.regexp_count("rest", F.lit(r"\p{Lu}")),
         "n_bullet_lines": _lines_like(r"\A\s*+[-*•]\s"),
         "n_ellipsis_lines": _lines_like(r"(?:\.\.\.|…)\s*+\z"),
     }
     counts = {name: measure.cast("long") for name, measure in measures.items()}
-    measured = evaluate_once(evaluate_once(cut, phrases=_sorted_phrases(F.col("words"))), **counts)
-    return with_failures(measured.select("key", "key.doc_id", *measures))
+    return with_failures(evaluate_once(cut, **counts).select("key", "key.doc_id", *measures))
 
 
 def with_failures(ledger: DataFrame, conditions: Mapping[str, str] | None = None) -> DataFrame:
@@ -161,18 +164,33 @@ def _lines_like(pattern: str) -> Column:
     return F.size(F.filter("lines", lambda line: line.rlike(pattern)))
 
 
-def _sorted_phrases(words: Column) -> Column:
-    """Every three words in a row, with the ``place`` of the first, sorted so that equal phrases are neighbours."""
+def _as_space(text: Column, character: str) -> Column:
+    return F.replace(text, F.lit(character), F.lit(" "))
+
+
+def _repeated_words(words: Column) -> Column:
+    """Phrases of three words are first sorted as numbers, half hash and half place; only the suspects then as text."""
+
+    def phrase(place: Column) -> list[Column]:
+        return [words[place], words[place + 1], words[place + 2]]
+
+    def as_text(number: Column) -> Column:
+        place = number.bitwiseAND(_PLACE_BITS).cast("int")
+        return F.struct(F.concat_ws(" ", *phrase(place)).alias("text"), place.alias("place"))
 
-    def phrase(word: Column, place: Column) -> Column:
-        return F.struct(F.concat_ws(" ", word, words[place + 1], words[place + 2]).alias("text"), place.alias("place"))
+    places = F.sequence(F.lit(0), F.size(words) - 3)
+    numbers = F.transform(places, lambda place: F.xxhash64(*phrase(place)).bitwiseAND(~_PLACE_BITS) + place)
+    suspects = _repeats(numbers, lambda number: number.bitwiseAND(~_PLACE_BITS))
+    starts = _repeats(F.transform(suspects, as_text), lambda spelt: spelt["text"])["place"]
+    covered = F.flatten(F.transform(starts, lambda start: F.array(start, start + 1, start + 2)))
+    return F.when(F.size(words) > 3, F.size(F.array_distinct(covered))).otherwise(0)
 
-    return F.sort_array(F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), phrase))
 
+def _repeats(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values that share their key, by which they sort, with another."""
 
-def _repeated_words(phrases: Column) -> Column:
-    def has_equal_neighbour(phrase: Column, at: Column) -> Column:
-        return (phrase["text"] == F.get(phrases, at - 1)["text"]) | (phrase["text"] == F.get(phrases, at + 1)["text"])
+    def with_equal_neighbour(ordered: Column) -> Column:
+        return F.filter(ordered, lambda own, at: key(own).isin([key(F.get(ordered, at + step)) for step in (-1, 1)]))
 
-    starts = F.filter(phrases, has_equal_neighbour)["place"]
-    return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda start: F.array(start, start + 1, start + 2)))))
+    # As the only element of an array, the values are sorted once instead of once for each of them.
+    return F.transform(F.array(F.sort_array(values)), with_equal_neighbour)[0]

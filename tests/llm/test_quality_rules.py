@@ -32,7 +32,8 @@ def plainly_kept(failed: set[str], policy: Policy) -> bool:
 
 
 def test_measurements_match_their_definitions(spark):
-    rng, pieces = random.Random(0), ["a", "A", "b", "é🎬", "#", "<|", " ", " ", " ", "\n", "\r\n", "\x0b", "\x85", "\xa0"]
+    rng = random.Random(0)
+    pieces = ["a", "A", "b", "é🎬", "#", "<|", " ", " ", " ", "\n", "\r\n", "\x0b", "\x85", "\xa0"]
     rows = [*corpus.ODD_ROWS, *[(n, "".join(rng.choices(pieces, k=rng.randrange(200)))) for n in range(300)]]
     found = quality_ledger(corpus.frame(spark, rows))
     measures = found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -79,7 +80,7 @@ def test_ablations_and_policy_changes_match_judging_every_text_again(spark):
         failing = [n for n, own in enumerate(failed) if rule in own]
         rejected = [n for n in failing if not plainly_kept(failed[n], CURRENT_POLICY)]
         rescued = [n for n in rejected if plainly_kept(failed[n] - {rule}, CURRENT_POLICY)]
-        others = [[one for one in RULES if one != rule and how(one in failed[n] for n in failing)] for how in (all, any)]
+        others = [[one for one in RULES if one != rule and by(one in failed[n] for n in failing)] for by in (all, any)]
         expected.append((rule, len(failing), sum(failing), len(rescued), sum(rescued), *others))
     assert_same_rows(quality_rules.ablations(ledger), expected)
     moves = Counter((plainly_kept(own, BASE_POLICY), plainly_kept(own, CURRENT_POLICY)) for own in failed)
