@@ -14,13 +14,11 @@ from pyspark.sql import functions as F
 
 from launchcurve.errors import JobError
 from launchcurve.sources import files
-from launchcurve.sources.scratch import materialize, temporary_folder
+from launchcurve.sources.scratch import RELEASED_SHUFFLES, changed_settings, materialize, temporary_folder
 
 BROADCAST_ROWS = 500_000
 BROADCAST_BYTES = 1 << 28
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 Value = TypeVar("Value")
 Store = Callable[[DataFrame], DataFrame]
 
@@ -35,14 +33,14 @@ def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
 
 def write_new(rows: DataFrame, location: str) -> DataFrame:
     """Write a Parquet table where nothing is stored yet, and read it back."""
-    with _shuffles_released(rows.sparkSession):
+    with changed_settings(rows.sparkSession, RELEASED_SHUFFLES):
         rows.write.parquet(location, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
 def settle(rows: DataFrame) -> DataFrame:
     """Checkpoint a result, so that it outlives the scratch tables and shuffles that it came from."""
-    with _shuffles_released(rows.sparkSession):
+    with changed_settings(rows.sparkSession, RELEASED_SHUFFLES):
         return materialize(rows)
 
 
@@ -104,14 +102,3 @@ def with_running_total(
     so_far = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     total = F.col("_offset") + F.sum(value).over(so_far)
     return ranged.select("*", part).join(offsets, "_part", "left").select(*rows.columns, total.alias(name))
-
-
-@contextmanager
-def _shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free an action's shuffle files when it ends, rather than at some later garbage collection."""
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
