@@ -62,8 +62,10 @@ class Policy:
 BASE_POLICY = Policy(1, fatal=("too_few_words", "repeated_phrases"))
 CURRENT_POLICY = Policy(
     2,
-    fatal=(*BASE_POLICY.fatal, "symbols", "repeated_lines", "few_letters"),
-    minor=("too_many_words", "short_words", "long_words", "shouting", "bullet_lines", "trailing_ellipses"),
+    fatal=(*BASE_POLICY.fatal, "symbols", "few_letters"),
+    minor=(
+        "too_many_words", "short_words", "long_words", "repeated_lines", "shouting", "bullet_lines", "trailing_ellipses"
+    ),
     tolerated=1,
 )
 POLICIES = {policy.version: policy for policy in (BASE_POLICY, CURRENT_POLICY)}

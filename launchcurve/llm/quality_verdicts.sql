@@ -33,9 +33,9 @@ WITH texts AS (
 )
 SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
        too_few_words OR repeated_phrases AS base_failed,
-       NOT (base_failed OR symbols OR repeated_lines OR few_letters)
-           AND list_sum([too_many_words, short_words, long_words, shouting, bullet_lines, trailing_ellipses]) <= 1
-           AS kept,
+       NOT (base_failed OR symbols OR few_letters)
+           AND list_sum([too_many_words, short_words, long_words, repeated_lines, shouting, bullet_lines,
+                         trailing_ellipses]) <= 1 AS kept,
        list_sum(list_transform(
            [too_few_words, repeated_phrases, too_many_words, short_words, long_words, symbols, repeated_lines,
             few_letters, shouting, bullet_lines, trailing_ellipses],

@@ -53,7 +53,7 @@ def test_each_rule_sets_its_own_bit_and_minor_ones_reject_only_together(spark):
         (GOOD.replace("word", ""), ["short_words"], True),
         (GOOD.replace("word", "uncommonlylong"), ["long_words"], True),
         (GOOD.replace("worda", "#worda"), ["symbols"], False),
-        (GOOD + "\nmenu" * 3, ["repeated_lines"], False),
+        (GOOD + "\nmenu" * 3, ["repeated_lines"], True),
         (GOOD.replace("word", "123"), ["few_letters"], False),
         (GOOD.upper(), ["shouting"], True),
         ("\n".join(f"- {word}" for word in WORDS), ["bullet_lines"], True),
