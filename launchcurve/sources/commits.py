@@ -61,6 +61,8 @@ class CommitLog:
         files.move(self.spark, claim, files.join(self.location, _CLAIMS, str(number)))
         winner = self.find(number)
         if not (winner and winner.folder.endswith(name)):
+            if winner:
+                files.remove_own(self.spark, files.join(self.location, name))
             raise OvertakenError(f"another job wrote to {self.location} in the meantime; run this one again")
 
     def _claimed(self, numbers: str) -> list[Commit]:
