@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from launchcurve.llm import exchange, rare_contexts
 from launchcurve.llm.arrays import GOLDEN, chain, find, runs, spread, sum_by
 from launchcurve.llm.frames import scratch_tables, settle, share
+from launchcurve.llm.rare_contexts import levels_of, numbered_texts, waves_of
 from launchcurve.llm.text import BETWEEN_SPACES, Words, chunks, whole_text
 
 # What the empty context adds to the count of every word, and of the unknown word.
@@ -305,7 +306,7 @@ def _histories(load: Callable[[], Contexts], max_depth: int, wave: int) -> rare_
             depths = contexts.depths[nodes]
             room = np.minimum(tokens.places + 1, max_depth) - depths
             before = symbols.take(np.arange(-1, len(symbols) - 1) - depths, mode="wrap")
-            at = np.flatnonzero((room > 0) & (rare_contexts.waves_of(nodes, before) == wave))
+            at = np.flatnonzero((room > 0) & (waves_of(nodes, before) == wave))
             if len(at):
                 firsts, room, steps = at - depths[at], room[at], range(1, max_depth + 1)
                 earlier = [symbols.take(firsts - step, mode="wrap") * (room >= step) for step in steps]
@@ -324,7 +325,7 @@ def _ask_parents(
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         contexts = load().contexts
         for part, (arrays,) in exchange.received(batches):
-            roots = rare_contexts.levels_of(arrays)[0]
+            roots = levels_of(arrays)[0]
             places = np.argsort(roots.symbols)
             symbols, nodes = roots.symbols[places], np.repeat(roots.parents, roots.kinds)[places]
             parts = routes.parts(contexts.buckets(symbols, nodes, buckets), places)
@@ -417,7 +418,7 @@ def _expand_symbols(symbols: np.ndarray, repeats: np.ndarray, *others: np.ndarra
 
 def _shrink_requests(symbols: np.ndarray, states: np.ndarray, ids: np.ndarray, tags: np.ndarray) -> exchange.Arrays:
     """Each text's id and tag travel once too, and its tokens carry its number within the message."""
-    return _shrink_symbols(symbols, states, *rare_contexts.numbered_texts(ids, tags))
+    return _shrink_symbols(symbols, states, *numbered_texts(ids, tags))
 
 
 def _expand_requests(*request: np.ndarray) -> exchange.Arrays:
