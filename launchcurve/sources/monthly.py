@@ -83,7 +83,7 @@ class MonthlyTable:
 
         Each of the months must gain a row. A ``record`` is a table that is kept with the commit.
         """
-        self._put_in_place(rewrites_too=True)
+        self.finish()
         rows = self._stored(months).join(removed, removed.columns, "left_anti").unionByName(self._as_added(added))
         self._commit(REPLACEMENT, rows, notes=lambda _: notes, record=record)
 
@@ -100,7 +100,7 @@ class MonthlyTable:
         """
         last = max((commit.number + 1 for commit in self.commits if commit.kind == COMPACTION), default=0)
         while self.version - last >= after_commits:
-            self._put_in_place(rewrites_too=True)
+            self.finish()
             if not (months := self._scattered_months()):
                 return
             try:
@@ -108,6 +108,10 @@ class MonthlyTable:
             except OvertakenError:
                 self._open()
 
+    def finish(self) -> None:
+        """Put in place whatever stopped jobs have committed. This counts as rewriting."""
+        self._put_in_place(rewrites_too=True)
+
     def _open(self) -> None:
         self.commits = self._log.commits()
         self.notes = self._about(self.commits[-1])["notes"] if self.commits else {}
