@@ -11,12 +11,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from launchcurve.errors import JobError
 from launchcurve.llm.arrays import bounds_of
-from launchcurve.llm.frames import broadcast_if_few, document_key, scratch_tables, settle, share
+from launchcurve.llm.frames import Store, broadcast_if_few, document_key, scratch_tables, settle, share
 from launchcurve.llm.text import BETWEEN_SPACES, Words, chunks, whole_text
 from launchcurve.operators.grouped import join_summary
 from launchcurve.sources import files
@@ -109,20 +109,15 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, cache: str) -> DataFrame
         digest = F.unhex(F.sha2(_normalised(tokenizer), 256)).alias("content_digest")
         n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
         digests = store(docs.select(document_key(), n_bytes, digest))
-        misses = store(
-            digests.groupBy("content_digest")
-            .agg(F.min("key").alias("key"))
-            .join(_stored(spark, entries), "content_digest", "left_anti")
-        )
+        known = _cached(digests, entries, store)
+        firsts = digests.groupBy("content_digest").agg(F.min("key").alias("key"))
+        misses = store(firsts.join(known, "content_digest", "left_anti"))
+        counts = known.withColumn("was_cached", F.lit(True))
         if not misses.isEmpty():
             missing = docs.select(document_key(), whole_text()).join(broadcast_if_few(misses), "key")
-            missing.drop("key").mapInArrow(encode, _ENTRIES).distinct().write.parquet(entries, mode="append")
-        counts = (
-            _stored(spark, entries)
-            .unionByName(misses, allowMissingColumns=True)
-            .groupBy("content_digest")
-            .agg(F.min("n_tokens").alias("n_tokens"), (F.count("key") == 0).alias("was_cached"))
-        )
+            encoded = store(missing.drop("key").mapInArrow(encode, _ENTRIES).distinct())
+            encoded.write.parquet(entries, mode="append")
+            counts = counts.union(encoded.withColumn("was_cached", F.lit(False)))
         counted = join_summary(digests, counts, ["content_digest"])
         return settle(counted.select("key.doc_id", "n_bytes", "n_tokens", "was_cached"))
 
@@ -134,10 +129,14 @@ def _normalised(tokenizer: Tokenizer) -> Column:
     return F.trim(F.regexp_replace(whole_text(), r"\s{2,}|[\x09-\x0D]", " "))
 
 
-def _stored(spark: SparkSession, entries: str) -> DataFrame:
+def _cached(digests: DataFrame, entries: str, store: Store) -> DataFrame:
+    """The cache's entries for these digests, once each. A small batch filters the scan, so no cache is shuffled."""
+    spark = digests.sparkSession
     if not files.glob(spark, entries, "*.parquet"):
         return spark.createDataFrame([], _ENTRIES).limit(0)
-    return spark.read.schema(_ENTRIES).parquet(files.glob_escape(entries))
+    stored = spark.read.schema(_ENTRIES).parquet(files.glob_escape(entries))
+    wanted = broadcast_if_few(store(digests.select("content_digest").distinct()))
+    return store(stored.join(wanted, "content_digest", "left_semi").distinct())
 
 
 def _whole(texts: list[str], encoder: Encoder) -> list[int]:
