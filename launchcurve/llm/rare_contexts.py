@@ -63,9 +63,12 @@ def discounts_of(once: np.ndarray, twice: np.ndarray) -> np.ndarray:
     return (once + 1) / (once + 2 * twice + 2)
 
 
-def waves_of(nodes: np.ndarray, earlier: np.ndarray) -> np.ndarray:
-    """The wave of each branch, given its node and the symbol before that."""
-    return (_extended(nodes, earlier) & 0xFFFFFFFF) * WAVES >> 32
+def waves_of(last: np.ndarray, last_but_one: np.ndarray) -> np.ndarray:
+    """Each token's wave, from the two symbols before it, so that a wave need not walk the tokens of the others.
+
+    All tokens of a branch follow the same word and, if that is a frequent one, the same two.
+    """
+    return (_extended(last, last_but_one * (last > 0)) & 0xFFFFFFFF) * WAVES >> 32
 
 
 def numbered_texts(ids: np.ndarray, tags: np.ndarray) -> exchange.Arrays:
@@ -92,17 +95,19 @@ def count_branches(texts: DataFrame, histories: Histories, buckets: int, min_cou
     def build(messages: Iterator[exchange.Arrays]) -> tuple[exchange.Arrays, int]:
         filled = (_expand_histories(*message) for message in messages if len(message[0]))
         contexts, symbols, *earlier = [np.concatenate(own) for own in zip(*filled)] or np.empty((3, 0), np.int64)
-        followers, vocabulary = pd.factorize(symbols)
         at, arrays = np.arange(len(symbols)), []
         for words in earlier:
-            reaches = words[at] != 0
+            reaches = np.flatnonzero(words[at] != 0)
             at, shorter = at[reaches], contexts[reaches]
             numbers, distinct = pd.factorize(_extended(shorter, words[at]))
             parents = np.empty_like(distinct)
             parents[numbers] = shorter
-            enough = np.bincount(numbers)[numbers] >= min_count
+            enough = np.flatnonzero((np.bincount(numbers) >= min_count)[numbers])
             at, numbers = at[enough], numbers[enough]
-            pairs, counts = np.unique(numbers << 32 | followers[at], return_counts=True)
+            if not arrays:
+                # Only the followers of the first level are numbered, as deeper levels have no others.
+                symbols[at], vocabulary = pd.factorize(symbols[at])
+            pairs, counts = np.unique(numbers << 32 | symbols[at], return_counts=True)
             starts, kinds = runs(pairs >> 32)
             kept, contexts = pairs[starts] >> 32, distinct[numbers]
             arrays += Level(distinct[kept], parents[kept], kinds, vocabulary[pairs & 0xFFFFFFFF], counts)
@@ -167,26 +172,30 @@ def sum_lifts(texts: DataFrame, histories: Histories, rare: RareContexts, scale:
             for words, kept in zip(earlier, marked):
                 contexts = _extended(contexts, words[at])
                 places, bits = _mark(contexts, marks.shape[1])
-                is_marked = marks[homes[at], places] & bits != 0
-                at, contexts = at[is_marked], contexts[is_marked]
+                found = np.flatnonzero(marks.take(homes[at] * marks.shape[1] + places) & bits != 0)
+                at, contexts = at[found], contexts[found]
                 kept[at] = words[at]
-            at = np.flatnonzero(marked[0])
+            at = np.flatnonzero(marked[0] != 0)
             ids, tags = (chunk[name].to_numpy()[owners[at]] for name in ("id", "tag"))
             yield post.send(routes.parts(homes[at], ids), [ids, tags, nodes[at], symbols[at], *marked.take(at, 1)])
 
     def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, messages in exchange.received(batches):
             retained, unseen_lifts, pairs, seen_lifts = next(messages)
+            retained, pairs = pd.Index(retained), pd.Index(pairs)
+            # What an index lacks is found at -1, and adds nothing.
+            unseen_lifts, seen_lifts = (np.append(own.view(np.float64), 0) for own in (unseen_lifts, seen_lifts))
             for owners, ids, tags, *request in messages:
                 contexts, symbols, *earlier = _expand_histories(*request)
                 at, lifts = np.arange(len(symbols)), np.zeros(len(symbols))
                 for words in earlier:
-                    reaches = words[at] != 0
+                    reaches = np.flatnonzero(words[at] != 0)
                     at = at[reaches]
                     contexts = _extended(contexts[reaches], words[at])
-                    unseen = find(retained, unseen_lifts.view(np.float64), contexts)
-                    seen = find(pairs, seen_lifts.view(np.float64), _extended(contexts, symbols[at]), np.nan)
-                    lifts[at] += np.where(np.isnan(seen), unseen, seen)
+                    seen = pairs.get_indexer(_extended(contexts, symbols[at]))
+                    unseen = np.flatnonzero(seen < 0)
+                    lifts[at] += seen_lifts[seen]
+                    lifts[at[unseen]] += unseen_lifts[retained.get_indexer(contexts[unseen])]
                 yield pa.record_batch({"id": ids, "tag": tags, "score": np.bincount(owners, lifts)})
 
     requests = post.relayed(texts.mapInArrow(ask, exchange.MESSAGES))
@@ -239,18 +248,18 @@ def _buckets(roots: np.ndarray, count: int) -> np.ndarray:
 
 def _mark(contexts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Each context's byte in a row of marks, and its bit there."""
-    return (contexts >> 3) % width, (1 << (contexts & 7)).astype(np.uint8)
+    return (contexts >> 3 & 0x1FFFFFFF) * width >> 29, 1 << (contexts.astype(np.uint8) & 7)
 
 
 def _shrink_histories(nodes: np.ndarray, *columns: np.ndarray) -> exchange.Arrays:
     """The small symbols of frequent words travel apart from the hashes of the others."""
     symbols = np.concatenate(columns)
-    return nodes, np.maximum(symbols, -1), symbols[symbols < 0]
+    return nodes, np.maximum(symbols, -1), symbols[np.flatnonzero(symbols < 0)]
 
 
 def _expand_histories(nodes: np.ndarray, small: np.ndarray, hashes: np.ndarray) -> exchange.Arrays:
     symbols = small.copy()
-    symbols[small < 0] = hashes
+    symbols[np.flatnonzero(small < 0)] = hashes
     return nodes, *symbols.reshape(-1, len(nodes))
 
 

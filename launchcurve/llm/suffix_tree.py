@@ -1,8 +1,8 @@
 """Scoring texts with a probabilistic suffix tree over words (Ron, Singer and Tishby, 1996).
 
-The most frequent contexts are few and are broadcast. The counts of the words that follow them grow
-with the corpus, so they stay in a bucketed table, and words travel there to be scored. All other
-contexts stay in further tables, which ``rare_contexts`` keeps.
+The most frequent contexts are few and are broadcast; see ``frequent_contexts``. The counts of the words
+that follow them grow with the corpus, so they stay in a bucketed table, and words travel there to be
+scored. All other contexts stay in further tables, which ``rare_contexts`` keeps.
 """
 
 from __future__ import annotations
@@ -14,89 +14,34 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from launchcurve.llm import exchange, rare_contexts
-from launchcurve.llm.arrays import GOLDEN, chain, find, runs, spread, sum_by
+from launchcurve.llm.arrays import find, runs, sum_by
 from launchcurve.llm.frames import scratch_tables, settle, share
+from launchcurve.llm.frequent_contexts import Contexts, Tokens, by_pieces, find_contexts
 from launchcurve.llm.rare_contexts import levels_of, numbered_texts, waves_of
-from launchcurve.llm.text import BETWEEN_SPACES, Words, chunks, whole_text
+from launchcurve.llm.text import chunks, whole_text
 
 # What the empty context adds to the count of every word, and of the unknown word.
 PSEUDO_COUNT = 0.1
 
-# The hashes that stand for the empty context, and for the border between texts.
-_ROOT, _BORDER = 0, GOLDEN
 _NO_ID = np.iinfo(np.int64).min
 _SUMS = ("copies", "n_tokens", "n_known", "base_score", "score")
 _PARTIAL_SUMS = "id long, tag long, copies long, n_tokens long, n_known long, base_score double, score double"
 
 
-class Tokens:
-    """The hashed words of some texts, each text followed by a border, which is also the next one's first context."""
-
-    def __init__(self, texts: pa.Array):
-        words = Words(pc.ascii_lower(texts), BETWEEN_SPACES)
-        self.hashes = np.insert(words.hashes(), words.bounds[1:], _BORDER)
-        self.texts, self.places = spread(words.counts + 1)
-
-    def longer(self, at: np.ndarray, contexts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Of the tokens ``at``, those with a context of this depth, its hash, and that of the one a word shorter."""
-        reaches = self.places[at] >= depth - 1
-        at, shorter = at[reaches], contexts[reaches]
-        earlier = self.hashes[at - depth]
-        return at, earlier if depth == 1 else chain(shorter, earlier), shorter
-
-
-class Contexts:
-    """The broadcast contexts, as nodes ordered by depth. Node 0 is the empty context; a parent is a word shorter."""
-
-    def __init__(self, table: pa.Table):
-        table = table.sort_by([("depth", "ascending"), ("count", "descending")])
-        hashes, parents, self.depths = (np.append(0, table[name].to_numpy()) for name in ("context", "parent", "depth"))
-        self.index = pd.Index(hashes)
-        self.parents = self.index.get_indexer(parents)
-        self.size, self.height = len(hashes), int(self.depths[-1])
-        # Row d has each node's suffix of d words, or the node itself if it is no longer.
-        self.suffixes = np.tile(np.arange(self.size), (self.height + 2, 1))
-        for depth in range(self.height - 1, -1, -1):
-            longer = self.suffixes[depth + 1]
-            self.suffixes[depth] = np.where(self.depths[longer] > depth, self.parents[longer], longer)
-
-    def symbols(self, hashes: np.ndarray) -> np.ndarray:
-        """A frequent word is known by its own node, and any other by a negative hash."""
-        hashes = hashes.view(np.int64)
-        nodes = self.index.get_indexer(hashes)
-        return np.where(nodes > 0, nodes, hashes | _NO_ID)
-
-    def walk(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's symbol, and the longest broadcast context that precedes it."""
-        symbols = self.symbols(tokens.hashes)
-        nodes = np.roll(np.maximum(symbols, 0), 1)
-        at = np.flatnonzero(nodes)
-        contexts = tokens.hashes[at - 1]
-        for depth in range(2, self.height + 1):
-            at, contexts, _ = tokens.longer(at, contexts, depth)
-            found = self.index.get_indexer(contexts.view(np.int64))
-            at, contexts = at[found > 0], contexts[found > 0]
-            nodes[at] = found[found > 0]
-        return symbols, nodes
-
-    def buckets(self, symbols: np.ndarray, nodes: np.ndarray, count: int) -> np.ndarray:
-        """A rare word has all its counts in one bucket. A frequent word's are spread by the word before it."""
-        branches = np.where(symbols > 0, self.suffixes[1][nodes], 0)
-        return ((chain(symbols.view(np.uint64), branches.view(np.uint64)) >> 32) * count >> 32).view(np.int64)
-
-
 class Followers:
     """One bucket of counts: how often each of its symbols follows each context, shorter contexts included."""
 
     def __init__(self, arrays: exchange.Arrays, contexts: Contexts):
         self.symbols, self.keys, self.counts = arrays
         self.contexts, self.places = contexts, np.arange(len(self.symbols))
-        self.numbers, self.nodes = np.divmod(self.keys, contexts.size)
+        self.numbers = self.keys // contexts.size
+        self.nodes = self.keys - self.numbers * contexts.size
+        # The last entry is for unknown symbols, whose number is -1.
+        self._overall = np.append(self.counts[np.flatnonzero(self.nodes == 0)], 0)
 
     def numbers_of(self, symbols: np.ndarray) -> np.ndarray:
         return find(self.symbols, self.places, symbols, default=-1)
@@ -104,9 +49,9 @@ class Followers:
     def after(self, numbers: np.ndarray, nodes: np.ndarray | int) -> np.ndarray:
         return find(self.keys, self.counts, numbers * self.contexts.size + nodes)
 
-    def anywhere(self, symbols: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    def anywhere(self, symbols: np.ndarray, numbers: np.ndarray, totals: np.ndarray) -> np.ndarray:
         """Counts in the whole corpus. A frequent word occurs as often as it is a context."""
-        return np.where(symbols > 0, totals[np.maximum(symbols, 0)], self.after(self.numbers_of(symbols), 0))
+        return np.where(symbols > 0, totals[np.maximum(symbols, 0)], self._overall[numbers])
 
 
 @dataclass(frozen=True)
@@ -121,19 +66,21 @@ class Tree:
 
     def probabilities(
         self, followers: Followers, symbols: np.ndarray, repeats: np.ndarray, states: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For symbols repeated once per state: the count, and the probability without and with the context."""
-        counts = np.repeat(followers.anywhere(symbols, self.totals), repeats)
-        numbers = np.repeat(followers.numbers_of(symbols), repeats)
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """For symbols repeated once per state: the count without and with the context, then the probability so."""
+        numbers = followers.numbers_of(symbols)
+        counts = np.repeat(followers.anywhere(symbols, numbers, self.totals), repeats)
+        numbers, seen = np.repeat(numbers, repeats), counts.copy()
         base = (counts + PSEUDO_COUNT) / (self.totals[0] + PSEUDO_COUNT * (self.kinds[0] + 1))
         smoothed, depths = base.copy(), self.contexts.depths[states]
         for depth in range(1, self.contexts.height + 1):
             at = np.flatnonzero(depths >= depth)
             nodes = self.contexts.suffixes[depth][states[at]]
             discounts = self.discounts[nodes]
-            kept = np.maximum(followers.after(numbers[at], nodes) - discounts, 0)
+            seen[at] = found = followers.after(numbers[at], nodes)
+            kept = np.maximum(found - discounts, 0)
             smoothed[at] = (kept + discounts * self.kinds[nodes] * smoothed[at]) / self.totals[nodes]
-        return counts, base, smoothed
+        return counts, seen, base, smoothed
 
 
 @dataclass(frozen=True)
@@ -166,7 +113,7 @@ def fit_suffix_tree(
     rows are partitioned. Without rows, every token is the unknown word and has probability 1.
     """
     spark, texts = docs.sparkSession, docs.select(whole_text())
-    contexts, train_tokens = _frequent_contexts(texts, max_depth, min_share)
+    contexts, train_tokens = find_contexts(texts, max_depth, min_share)
     buckets, load = exchange.bucket_count(train_tokens), share(spark, contexts)
     followers = settle(_count_followers(texts, load, buckets))
     whole, gains = _whole_tree(followers, contexts, load)
@@ -203,9 +150,10 @@ def _whole_tree(followers: DataFrame, contexts: Contexts, load: Callable[[], Con
 
     def divergence(bucket: Followers) -> list[np.ndarray]:
         sizes, parents = load_totals(), bucket.contexts.parents[bucket.nodes]
-        overall = bucket.anywhere(bucket.symbols, sizes)[bucket.numbers]
-        expected = np.where(parents == 0, overall, bucket.after(bucket.numbers, parents)) / sizes[parents]
-        return [bucket.counts * np.log(bucket.counts / sizes[bucket.nodes] / expected)]
+        above = bucket.anywhere(bucket.symbols, bucket.places, sizes)[bucket.numbers]
+        deep = np.flatnonzero(parents > 0)
+        above[deep] = bucket.after(bucket.numbers[deep], parents[deep])
+        return [bucket.counts * np.log(bucket.counts / sizes[bucket.nodes] / (above / sizes[parents]))]
 
     (gains,) = _sum_per_node(followers, contexts.size, load, divergence, 1)
     return Tree(contexts, totals, kinds, rare_contexts.discounts_of(once, twice), np.arange(contexts.size)), gains
@@ -227,10 +175,9 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree = load()
         for chunk in chunks(batches):
-            tokens = Tokens(chunk["text"])
-            symbols, nodes = tree.contexts.walk(tokens)
+            symbols, nodes, texts = by_pieces(chunk["text"], lambda tokens, own: (*tree.contexts.walk(tokens), own))
             order = np.argsort(symbols)
-            symbols, nodes, texts = symbols[order], nodes[order], tokens.texts[order]
+            symbols, nodes, texts = symbols[order], nodes[order], texts[order]
             ids, tags = chunk["id"].to_numpy()[texts], chunk["tag"].to_numpy()[texts]
             parts = routes.parts(tree.contexts.buckets(symbols, nodes, buckets), ids)
             yield post.send(parts, [symbols, tree.states[nodes], ids, tags])
@@ -264,53 +211,29 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     )
 
 
-def _frequent_contexts(texts: DataFrame, max_depth: int, min_share: float) -> tuple[Contexts, int]:
-    """A set of contexts that holds all those with ``min_share``, and the number of tokens.
-
-    Each chunk reports the contexts above half that share of its own tokens. What goes unreported
-    is thus at most half the share overall, so a frequent context's reports reach the other half. At
-    most ``2 / min_share`` contexts of each depth can.
-    """
-
-    def report(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            tokens = Tokens(chunk["text"])
-            at, contexts = np.arange(len(tokens.hashes)), np.full(len(tokens.hashes), _ROOT, np.uint64)
-            yield pa.record_batch({"depth": [0], "context": [_ROOT], "parent": [_ROOT], "count": [len(at)]})
-            for depth in range(1, max_depth + 1):
-                at, contexts, shorter = tokens.longer(at, contexts, depth)
-                numbers, distinct = pd.factorize(contexts.view(np.int64))
-                counts, parents = np.bincount(numbers), np.empty_like(distinct)
-                parents[numbers] = shorter.view(np.int64)
-                common = counts > min_share / 2 * len(tokens.hashes)
-                found = {"context": distinct[common], "parent": parents[common], "count": counts[common]}
-                yield pa.record_batch({"depth": np.full(common.sum(), depth), **found})
-                at, contexts = at[common[numbers]], contexts[common[numbers]]
-
-    with scratch_tables(texts.sparkSession, "suffix-tree") as store:
-        reports = texts.mapInArrow(report, "depth long, context long, parent long, count long")
-        reported = store(reports.groupBy("depth", "context", "parent").agg(F.sum("count").alias("count")))
-        tokens = reported.where(F.col("depth") == 0).agg(F.sum("count")).first()[0] or 0
-        frequent = reported.where((F.col("depth") > 0) & (F.col("count") >= min_share / 2 * tokens))
-        return Contexts(frequent.toArrow()), tokens
-
-
 def _histories(load: Callable[[], Contexts], max_depth: int, wave: int) -> rare_contexts.Histories:
     """Finds the tokens that have a longer context than their longest broadcast one, in a branch of this wave."""
 
     def histories(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, exchange.Arrays]]:
         contexts = load()
+
+        def read(tokens: Tokens, texts: np.ndarray) -> exchange.Arrays:
+            symbols = contexts.symbols(tokens.hashes)
+            at = np.flatnonzero(waves_of(np.roll(symbols, 1), np.roll(symbols, 2)) == wave)
+            nodes = contexts.longest(tokens, symbols, at)
+            firsts = at - contexts.depths[nodes]
+            longer = np.flatnonzero((at - firsts < max_depth) & ((nodes == 0) | (symbols[firsts] != contexts.border)))
+            at, nodes, firsts = at[longer], nodes[longer], firsts[longer]
+            earlier = [symbols[firsts - 1]]
+            for step in range(2, max_depth + 1):
+                goes_on = (earlier[-1] != 0) & (earlier[-1] != contexts.border) & (at - firsts <= max_depth - step)
+                earlier.append(symbols.take(firsts - step, mode="wrap") * goes_on)
+            return texts[at], nodes, symbols[at], *earlier
+
         for chunk in chunks(batches):
-            tokens = Tokens(chunk["text"])
-            symbols, nodes = contexts.walk(tokens)
-            depths = contexts.depths[nodes]
-            room = np.minimum(tokens.places + 1, max_depth) - depths
-            before = symbols.take(np.arange(-1, len(symbols) - 1) - depths, mode="wrap")
-            at = np.flatnonzero((room > 0) & (waves_of(nodes, before) == wave))
-            if len(at):
-                firsts, room, steps = at - depths[at], room[at], range(1, max_depth + 1)
-                earlier = [symbols.take(firsts - step, mode="wrap") * (room >= step) for step in steps]
-                yield chunk, tokens.texts[at], [nodes[at], symbols[at], *earlier]
+            texts, *columns = by_pieces(chunk["text"], read)
+            if len(texts):
+                yield chunk, texts, columns
 
     return histories
 
@@ -336,9 +259,8 @@ def _ask_parents(
             tree = load()
             bucket = Followers(next(messages), tree.contexts)
             for symbols, repeats, nodes, places, askers in messages:
-                overall, _, smoothed = tree.probabilities(bucket, symbols, repeats, nodes)
-                counts = bucket.after(np.repeat(bucket.numbers_of(symbols), repeats), nodes)
-                yield back.send(askers, [places, np.where(nodes == 0, overall, counts), smoothed.view(np.int64)])
+                _, counts, _, smoothed = tree.probabilities(bucket, symbols, repeats, nodes)
+                yield back.send(askers, [places, counts, smoothed.view(np.int64)])
 
     requests = there.relayed(counted.mapInArrow(ask, exchange.MESSAGES))
     return back.relayed(routes.meet(followers, requests).mapInArrow(answer, exchange.MESSAGES))
@@ -350,8 +272,8 @@ def _count_followers(texts: DataFrame, load: Callable[[], Contexts], buckets: in
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         contexts = load()
         for chunk in chunks(batches):
-            symbols, nodes = contexts.walk(Tokens(chunk["text"]))
-            symbols, nodes, counts = _sum_pairs(symbols, nodes, np.ones(len(nodes), np.int64))
+            symbols, nodes = by_pieces(chunk["text"], lambda tokens, _: contexts.walk(tokens))
+            symbols, nodes, counts = _sum_pairs(symbols, nodes)
             yield post.send(contexts.buckets(symbols, nodes, buckets), [symbols, nodes, counts])
 
     def build(messages: Iterator[exchange.Arrays]) -> tuple[exchange.Arrays, int]:
@@ -392,17 +314,18 @@ def _sum_per_node(
 
 def _partial_sums(request: exchange.Arrays, tree: Tree, followers: Followers) -> pa.RecordBatch:
     symbols, repeats, states, texts, ids, tags = request
-    counts, base, smoothed = tree.probabilities(followers, symbols, repeats, states)
-    is_end = np.repeat(symbols == tree.contexts.symbols(np.array([_BORDER]))[0], repeats)
+    counts, _, base, smoothed = tree.probabilities(followers, symbols, repeats, states)
+    is_end = np.repeat(symbols == tree.contexts.border, repeats)
     sums = [np.bincount(own, minlength=len(ids)) for own in (texts[is_end], texts, texts[counts > 0])]
     sums += [np.bincount(texts, np.log10(probabilities)) for probabilities in (base, smoothed)]
     return pa.record_batch({"id": ids, "tag": tags, **dict(zip(_SUMS, sums))})
 
 
-def _sum_pairs(symbols: np.ndarray, nodes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The distinct pairs of symbol and node, in order, with their summed counts."""
+def _sum_pairs(symbols: np.ndarray, nodes: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """The distinct pairs of symbol and node, in order, with their summed counts or else their number."""
     numbers, distinct = pd.factorize(symbols, sort=True)
-    keys, counts = sum_by(numbers << 32 | nodes, counts)
+    keys = numbers << 32 | nodes
+    keys, counts = np.unique(keys, return_counts=True) if counts is None else sum_by(keys, counts)
     return distinct[keys >> 32], keys & 0xFFFFFFFF, counts
 
 

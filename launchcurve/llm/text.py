@@ -74,20 +74,11 @@ class Words:
         return pa.LargeStringArray.from_buffers(len(self.starts), pa.py_buffer(offsets), pa.py_buffer(letters))
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each whole word, read eight bytes at a time."""
-        eight_from, lengths = self._eight_from(), self.ends - self.starts
-        hashes = mix(eight_from[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64)
-        long = np.flatnonzero(lengths > 8)
-        pieces = (lengths[long] - 1) // 8
-        words, places = spread(pieces)
-        words, skipped = long[words], 8 * (places + 1)
-        rest = eight_from[self.starts[words] + skipped] & _LOW_BYTES[np.minimum(lengths[words] - skipped, 8)]
-        hashes[long] += np.add.reduceat(mix(mix(rest) + skipped.view(np.uint64)), bounds_of(pieces)[:-1])
-        return mix(hashes)
+        return word_hashes(self.data, self.starts, self.ends - self.starts)
 
     def stems(self, length: int) -> np.ndarray:
         """A 64-bit hash of each word's first ``length`` bytes, at most eight, unrelated to those of whole words."""
-        return mix(self._eight_from()[self.starts] & _LOW_BYTES[np.minimum(self.ends - self.starts, length)])
+        return mix(_eight_from(self.data)[self.starts] & _LOW_BYTES[np.minimum(self.ends - self.starts, length)])
 
     def characters_before(self, texts: np.ndarray, places: np.ndarray) -> np.ndarray:
         """For byte positions such as ``starts``, how many characters of the given texts precede them."""
@@ -95,5 +86,19 @@ class Words:
         begins = self.offsets[texts]
         return places - begins - (np.searchsorted(continuations, places) - np.searchsorted(continuations, begins))
 
-    def _eight_from(self) -> np.ndarray:
-        return np.ndarray(len(self.data) + 1, "<u8", self.data + bytes(8), strides=(1,))
+
+def word_hashes(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each whole word, read eight bytes at a time."""
+    eight_from = _eight_from(data)
+    hashes = mix(eight_from[starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64)
+    long = np.flatnonzero(lengths > 8)
+    pieces = (lengths[long] - 1) // 8
+    words, places = spread(pieces)
+    words, skipped = long[words], 8 * (places + 1)
+    rest = eight_from[starts[words] + skipped] & _LOW_BYTES[np.minimum(lengths[words] - skipped, 8)]
+    hashes[long] += np.add.reduceat(mix(mix(rest) + skipped.view(np.uint64)), bounds_of(pieces)[:-1])
+    return mix(hashes)
+
+
+def _eight_from(data: bytes) -> np.ndarray:
+    return np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=(1,))
