@@ -39,10 +39,10 @@ def typed_rows(chart: DataFrame) -> DataFrame:
     )
 
 
-def clean_rows(chart: DataFrame) -> DataFrame:
+def clean_rows(chart: DataFrame, *further_columns: str) -> DataFrame:
     """The typed rows that are usable and dated on or after their film's opening. Repeats stay."""
     identified = chart.where("movie_cd != '' AND open_dt != ''")
-    return typed_rows(identified).where("day_offset >= 1").select(*CLEAN_COLUMNS)
+    return typed_rows(identified).where("day_offset >= 1").select(*CLEAN_COLUMNS, *further_columns)
 
 
 def null_counts() -> dict[str, Column]:

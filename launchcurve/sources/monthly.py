@@ -61,6 +61,11 @@ class MonthlyTable:
         months = {month for commit in later for month in self._about(commit)["months"]}
         return self._stored(months).where(F.col("added_by") > version).select(*self.schema.names)
 
+    def replaced_since(self, version: int) -> list[str]:
+        """The months that later commits may have taken rows from."""
+        later = [commit for commit in self.commits[version:] if commit.kind == REPLACEMENT]
+        return sorted({month for commit in later for month in self._about(commit)["months"]})
+
     def note(self, notes: Mapping) -> None:
         """Commit changes to the owner's notes, and no rows."""
         self._commit("note", None, notes=lambda _: notes)
