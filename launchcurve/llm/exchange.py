@@ -89,12 +89,13 @@ class Post:
         groups = (parts // span).astype(np.min_scalar_type(self.parts // span))
         order = np.argsort(groups, kind="stable")
         starts, sizes = runs(groups[order])
+        columns, parts = [column[order] for column in columns], parts[order]
         payloads = [
-            pack([*self.shrink(*[column[at] for column in columns]), *([parts[at]] if span > 1 else [])])
-            for at in (order[start : start + size] for start, size in zip(starts, sizes))
+            pack([*self.shrink(*[column[own] for column in columns]), *([parts[own]] if span > 1 else [])])
+            for own in map(slice, starts, starts + sizes)
         ]
         # The parts of a group take turns to relay for it, so no relay gets more than a part does.
-        firsts = parts[order[starts]] // span * span
+        firsts = parts[starts] // span * span
         receivers = firsts + TaskContext.get().partitionId() % np.minimum(span, self.parts - firsts)
         return pa.record_batch({"part": receivers.astype(np.int32), "payload": pa.array(payloads, pa.binary())})
 

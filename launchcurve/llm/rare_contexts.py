@@ -24,7 +24,7 @@ from launchcurve.llm.frames import Store, scratch_tables, settle, share
 
 # Histories are several times the size of their texts. So branches are dealt into this many tables, which
 # are built and asked one after the other, and only one wave's shuffle is on disk at a time.
-WAVES = 3
+WAVES = 2
 # A broadcast bitmap of at most this size marks the retained contexts. A full one only costs needless look-ups.
 MARK_BYTES = 1 << 25
 
@@ -97,9 +97,10 @@ def count_branches(texts: DataFrame, histories: Histories, buckets: int, min_cou
         contexts, symbols, *earlier = [np.concatenate(own) for own in zip(*filled)] or np.empty((3, 0), np.int64)
         at, arrays = np.arange(len(symbols)), []
         for words in earlier:
-            reaches = np.flatnonzero(words[at] != 0)
-            at, shorter = at[reaches], contexts[reaches]
-            numbers, distinct = pd.factorize(_extended(shorter, words[at]))
+            longer = _extended(contexts, words[at])
+            hopeful = np.flatnonzero((words[at] != 0) & _may_reach(longer, min_count))
+            at, shorter = at[hopeful], contexts[hopeful]
+            numbers, distinct = pd.factorize(longer[hopeful], size_hint=len(at) // max(min_count, 1))
             parents = np.empty_like(distinct)
             parents[numbers] = shorter
             enough = np.flatnonzero((np.bincount(numbers) >= min_count)[numbers])
@@ -242,6 +243,12 @@ def _extended(contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     return chain(contexts.view(np.uint64), symbols.view(np.uint64)).view(np.int64)
 
 
+def _may_reach(contexts: np.ndarray, min_count: int) -> np.ndarray:
+    """Counting by the last bits of the hashes is cheap, and can only overcount. It rules out most rare contexts."""
+    places = contexts & (1 << (len(contexts) // 4).bit_length()) - 1
+    return (np.bincount(places) >= min_count)[places]
+
+
 def _buckets(roots: np.ndarray, count: int) -> np.ndarray:
     return ((roots.view(np.uint64) >> 32) * count >> 32).view(np.int64)
 

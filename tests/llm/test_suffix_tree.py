@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from launchcurve.llm import exchange, queries, rare_contexts, text
+from launchcurve.llm import exchange, frequent_contexts, queries, rare_contexts, text
 from launchcurve.llm.suffix_tree import fit_suffix_tree, score_texts
 from tests.compare import assert_same_rows
 from tests.llm import corpus
@@ -70,6 +70,7 @@ def patterned(seed: int) -> str:
 
 def test_scores_match_the_plain_tree_however_the_work_is_cut(spark, monkeypatch):
     monkeypatch.setattr(text, "CHUNK_BYTES", 3000)
+    monkeypatch.setattr(frequent_contexts, "PIECE_BYTES", 700)
     monkeypatch.setattr(exchange, "BUCKET_ENTRIES", 4000)
     monkeypatch.setattr(exchange, "FEWEST_BUCKETS", 1)
     monkeypatch.setattr(exchange, "FAN_OUT", 2)
