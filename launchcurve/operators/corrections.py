@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from launchcurve.functions.text import compact_date, parse_date
 from launchcurve.operators import responses as feed
-from launchcurve.operators.grouped import join_summary
+from launchcurve.operators.grouped import join_summary, split_by_match
 from launchcurve.schemas import DAILY_CHART, FEED_FIELDS
 
 _DAY_KEY = ("market_id", "day")
@@ -24,7 +24,8 @@ def rows_of(chart: DataFrame, lists: DataFrame) -> DataFrame:
     """The stored rows of the lists' markets and days, each with the list's response as ``replaced_by``."""
     dated = chart.select(*DAILY_CHART.names, parse_date("chart_date").alias("day"))
     answers = lists.select(*_DAY_KEY, F.col("response_id").alias("replaced_by"))
-    return join_summary(dated, answers, _DAY_KEY, "inner").drop("day")
+    candidates, _ = split_by_match(dated, answers, _DAY_KEY)
+    return join_summary(candidates, answers, _DAY_KEY, "inner").drop("day")
 
 
 def differing(lists: DataFrame, stored_rows: DataFrame) -> DataFrame:
