@@ -14,6 +14,7 @@ from launchcurve import schemas
 from launchcurve.errors import MissingInputError
 from launchcurve.sources import csv_files, files
 from launchcurve.sources.commits import read_committed
+from launchcurve.sources.splits import read_in_splits
 
 FORMATS = ("parquet", "csv")
 
@@ -22,13 +23,15 @@ FORMATS = ("parquet", "csv")
 class Table:
     """A kind of table. Columns named in ``optional`` are read as null where a file lacks them.
 
-    A CSV header may call a column by its name in ``aliases``.
+    A CSV header may call a column by its name in ``aliases``. A table that ``is_dense`` has so many rows
+    for its bytes that it is read in small splits.
     """
 
     name: str
     schema: StructType
     optional: tuple[str, ...] = ()
     aliases: Mapping[str, str] = field(default_factory=dict, compare=False)
+    is_dense: bool = False
 
     @property
     def required(self) -> list[str]:
@@ -49,6 +52,8 @@ class Table:
         committed = read_committed(spark, location)
         found = _parquet_columns(spark, location) if committed is None else committed.columns
         schemas.require_columns(found, self.required, f"table {self.name} at {location}")
+        if committed is None and self.is_dense:
+            return read_in_splits(spark, location, self.schema)
         if committed is None:
             return spark.read.schema(self.schema).parquet(location)
         return committed.withColumns({name: F.lit(None) for name in self.optional if name not in found}).to(self.schema)
@@ -73,7 +78,7 @@ class Table:
 
 
 MARKETS = Table("markets", schemas.MARKETS, optional=("market_name",))
-DAILY_CHART = Table("daily_chart", schemas.DAILY_CHART)
+DAILY_CHART = Table("daily_chart", schemas.DAILY_CHART, is_dense=True)
 CHART_RESPONSES = Table("chart_responses", schemas.CHART_RESPONSES)
 FIRST_WEEKS = Table("first_weeks", schemas.FIRST_WEEKS, aliases=schemas.FEED_SPELLINGS)
 FILM_FEATURES = Table("film_features", schemas.FILM_FEATURES, aliases=schemas.FEED_SPELLINGS)

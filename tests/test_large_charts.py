@@ -8,6 +8,7 @@ import pytest
 
 from launchcurve.operators import grouped
 from launchcurve.plans.collect import correct_chart
+from launchcurve.queries import chart as chart_queries
 from launchcurve.sources import splits
 from launchcurve.sources.chart_store import ChartStore
 from launchcurve.sources.tables import CHART_RESPONSES, DAILY_CHART
@@ -62,3 +63,12 @@ def test_rows_whose_hashes_collide_with_removed_ones_stay(spark, monkeypatch):
     keys = spark.range(300).selectExpr("nullif(id % 150, 0) AS key")
     removed = spark.range(50).selectExpr("int(nullif(id, 0)) AS key")
     assert_same_rows(grouped.without(keys, removed), keys.where("key IS NULL OR key >= 50"))
+
+
+def test_film_days_are_grouped_in_small_splits_and_no_setting_changes(spark, chart_dir, as_if_large):
+    before = spark.conf.getAll
+    days = chart_queries.film_days_dedup(spark, chart_dir)
+    assert days.sparkSession is spark and spark.conf.getAll == before
+    with traffic(spark) as seen:
+        assert days.where("copies = 1").count() == 7 * FILMS
+    assert seen.most_tasks >= 20
