@@ -72,3 +72,9 @@ def test_film_days_are_grouped_in_small_splits_and_no_setting_changes(spark, cha
     with traffic(spark) as seen:
         assert days.where("copies = 1").count() == 7 * FILMS
     assert seen.most_tasks >= 20
+
+
+def test_first_weeks_are_sorted_in_small_splits(spark, chart_dir, as_if_large):
+    with traffic(spark) as seen:
+        assert chart_queries.first_week_table(spark, chart_dir).where("target_audience = 6").count() == FILMS
+    assert seen.most_tasks >= 20
