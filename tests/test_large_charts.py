@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from launchcurve.operators import grouped
+from launchcurve.operators import films, grouped
+from launchcurve.operators.chart import null_counts, typed_rows
 from launchcurve.plans.collect import correct_chart
 from launchcurve.queries import chart as chart_queries
 from launchcurve.sources import splits
@@ -78,3 +80,25 @@ def test_first_weeks_are_sorted_in_small_splits(spark, chart_dir, as_if_large):
     with traffic(spark) as seen:
         assert chart_queries.first_week_table(spark, chart_dir).where("target_audience = 6").count() == FILMS
     assert seen.most_tasks >= 20
+
+
+def counted_openings(spark, folder: str):
+    return films.openings(typed_rows(DAILY_CHART.load(spark, folder)), counts=films.row_counts() | null_counts())
+
+
+def test_no_task_sorts_a_whole_row_group_even_if_it_is_all_one_film(spark, chart_dir, tmp_path, as_if_large):
+    title_bytes = 8_000
+    one_film = {"movie_cd": F.lit("1"), "movie_nm": F.lit("x" * title_bytes), "audi_acc": F.expr("string(rand(1))")}
+    chart = spark.read.parquet(DAILY_CHART.location(chart_dir)).withColumns(one_film)
+    chart.coalesce(1).write.parquet(DAILY_CHART.location(str(tmp_path)))
+    with traffic(spark) as seen:
+        (film,) = counted_openings(spark, str(tmp_path)).collect()
+    assert (film.row_count, film.day7.line_no) == (7 * FILMS, 7)
+    assert 0 < seen.largest_task_bytes < 7 * FILMS * title_bytes / 2
+
+
+def test_cutting_a_chart_into_parts_changes_no_opening_and_no_count(spark, odd_dir, monkeypatch):
+    whole = counted_openings(spark, odd_dir).collect()
+    monkeypatch.setattr(splits, "SPLIT_BYTES", 1 << 13)
+    monkeypatch.setattr(films, "RUN_LINES", 5)
+    assert set(counted_openings(spark, odd_dir).collect()) == set(whole)

@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 class Traffic:
     shuffled_bytes: int = 0
     most_tasks: int = 0
+    largest_task_bytes: float = 0
 
 
 @contextmanager
@@ -27,9 +28,14 @@ def traffic(spark: SparkSession) -> Iterator[Traffic]:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    highest = context._gateway.new_array(context._jvm.double, 1)
+    highest[0] = 1.0
     for number in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
         # Skipped stages are the first to be forgotten.
         if tracker.getStageInfo(number):
             stage = store.lastStageAttempt(number)
             seen.shuffled_bytes += stage.shuffleWriteBytes()
             seen.most_tasks = max(seen.most_tasks, stage.numTasks())
+            tasks = store.taskSummary(number, stage.attemptId(), highest)
+            if tasks.isDefined():
+                seen.largest_task_bytes = max(seen.largest_task_bytes, tasks.get().peakExecutionMemory().apply(0))
