@@ -81,6 +81,21 @@ def test_adam_equals_the_textbook_update():
     np.testing.assert_allclose(state[0], weights, atol=1e-14)
 
 
+def test_a_dead_unit_leaves_no_subnormal_moment_and_no_weight_changes_for_it(monkeypatch):
+    def after_dying_and_reviving() -> tuple[np.ndarray, int]:
+        state, subnormal = adam.new_state(50, np.float32), 0
+        for step in range(1, 3001):
+            adam.update(state, np.logspace(-18.4, 0, 50, dtype=np.float32) * (step in (1, 3000)), step, 0.01)
+            if step >= 128:
+                subnormal += np.count_nonzero((state[2] > 0) & (state[2] < np.finfo(np.float32).tiny))
+        return state[0], subnormal
+
+    weights, subnormal = after_dying_and_reviving()
+    assert subnormal == 0
+    monkeypatch.setattr(adam, "_NEGLIGIBLE_SQUARE", 0)
+    np.testing.assert_array_equal(weights, after_dying_and_reviving()[0])
+
+
 def test_a_calibrated_network_gives_its_films_the_outputs_of_one_training_batch():
     network, (inputs, labels) = random_network(), batch()
     stack = Stack(network.vector[None].copy(), *network.dimensions, [0.0])
